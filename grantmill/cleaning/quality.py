@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.cleaning.rules import clean_table, describe_inventors, typed_grants
+from grantmill.functions.text import blank_to_null
 from grantmill.operators.ranking import commonest
 from grantmill.operators.totals import count_rows, sum_or_zero, union_all
 from grantmill.schemas import FEEDS
@@ -59,26 +60,31 @@ def _profile_feed(name: str, feed: DataFrame) -> DataFrame:
     )
 
 
-def rejects(name: str, feed: DataFrame) -> DataFrame:
-    """The records of a main feed that cleaning drops, each with its ``reason``."""
-    judged = feed.withColumn("reason", _defect(name))
+def rejects(name: str, delivered: DataFrame) -> DataFrame:
+    """The records of a main feed that cleaning drops, unchanged, each with its ``reason``."""
+    judged = delivered.withColumn("reason", _defect(name))
     if name not in _IDENTITY:
         return judged.where(F.isnotnull("reason"))
     sound = judged.where(F.isnull("reason"))
-    kept = sound.groupBy(*_IDENTITY[name]).agg(F.min("line_no").alias("line_no"))
+    kept = sound.groupBy(*map(_value, _IDENTITY[name])).agg(F.min("line_no").alias("line_no"))
     # line_no is unique, so this join stays even however often one record was repeated.
     return judged.join(kept, "line_no", "left_anti").fillna({"reason": "duplicate"})
 
 
+def _value(column: str) -> Column:
+    return blank_to_null(F.col(column).cast("string"))
+
+
 def _defect(feed: str) -> Column:
     """Why a record is unusable in itself, or null."""
-    no_patent = F.isnull("patent_id")
+    no_patent = _value("patent_id").isNull()
     if feed == "patent_feed":
         return F.when(F.col("withdrawn") == 1, "withdrawn").when(no_patent, "missing_id")
     if feed == "cpc_feed":
-        return F.when(no_patent, "missing_id").when(F.isnull("cpc_section"), "missing_section")
+        no_section = _value("cpc_section").isNull()
+        return F.when(no_patent, "missing_id").when(no_section, "missing_section")
     entity = "inventor_id" if feed == "inventor_feed" else "assignee_id"
-    return F.when(F.isnull(entity), "missing_id")
+    return F.when(_value(entity).isNull(), "missing_id")
 
 
 def reconcile(feeds: Feeds, name: str, rejected: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from grantmill.cleaning import quality
 from grantmill.cleaning.rules import clean_tables
 from grantmill.operators.totals import union_all
 from grantmill.session import side_by_side
-from grantmill.sources.feeds import open_feeds
+from grantmill.sources.feeds import open_feeds, read_as_delivered
 from grantmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,8 @@ def rejected_rows(spark: SparkSession, feed_dir: str, out_dir: str | None = None
     feeds, warehouse = open_feeds(spark, feed_dir), Warehouse(spark, out_dir)
 
     def quarantine(name: str) -> DataFrame:
-        rejected = warehouse.quarantine(name, quality.rejects(name, feeds(name)))
+        delivered = read_as_delivered(spark, feed_dir, name)
+        rejected = warehouse.quarantine(name, quality.rejects(name, delivered))
         balance = quality.reconcile(feeds, name, rejected).first()
         log.info("reconciled %s", balance.asDict())
         if not balance.balanced:

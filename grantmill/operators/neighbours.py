@@ -53,7 +53,7 @@ def nearest_neighbours(
 
 
 def _vectors(weights: DataFrame) -> DataFrame:
-    entry = F.struct(F.xxhash64("feature").alias("feature"), F.col("weight").cast("double"))
+    entry = F.struct(F.xxhash64("feature").alias("feature"), "weight")
     return weights.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
 
@@ -65,11 +65,12 @@ def _sorted_blocks(vectors: DataFrame, passes: range, block_size: int) -> DataFr
         return F.struct((-F.log(uniform) / entry["weight"] ** 2).alias("wait"), entry["feature"])
 
     signature = F.slice(F.sort_array(F.transform("entries", draw))["feature"], 1, _SIGNATURE_LENGTH)
+    stretch = F.expr(f"monotonically_increasing_id() DIV {block_size}")
     return (
         vectors.withColumn("pass", F.explode(F.lit(list(passes))))
         .withColumn("signature", signature)
         .orderBy("pass", "signature", F.xxhash64("pass", "id"))
-        .withColumn("block", F.expr(f"monotonically_increasing_id() DIV {block_size}"))
+        .withColumn("block", F.xxhash64("pass", stretch))
     )
 
 

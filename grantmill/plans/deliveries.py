@@ -129,13 +129,16 @@ class PatentsByYear:
 
     def read(self) -> DataFrame:
         """The stored patents with their ``year``, which is null for undated ones."""
-        schema = StructType(list(GRANT_RECORD)).add("year", "integer")
-        return self._spark.read.schema(schema).parquet(self._path)
+        return self._scan(year_type="integer")
 
     def yearly_counts(self) -> DataFrame:
         """The stored number of patents per year."""
         return self._spark.read.schema(RESULT_TABLES["yearly_trends"]).parquet(self._counts)
 
+    def _scan(self, year_type: str) -> DataFrame:
+        schema = StructType(list(GRANT_RECORD)).add("year", year_type)
+        return self._spark.read.schema(schema).parquet(self._path)
+
     def _write(self, rows: DataFrame, overwrite: str) -> None:
         # Rebalancing gathers a small year into one file and spreads a large one over many tasks.
         filed = rows.withColumn("year", F.year("grant_date")).hint("rebalance", "year")
@@ -145,10 +148,11 @@ class PatentsByYear:
     def _overwrite_with_nothing(self, year: int | None) -> None:
         """A dynamic overwrite only reaches years that get rows, so an emptied one is named."""
         view = f"patents_{uuid.uuid4().hex}"
-        self.read().createTempView(view)
+        folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+        self._scan(year_type="string").createTempView(view)
         try:
             self._spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION (year = {'NULL' if year is None else year}) "
+                f"INSERT OVERWRITE {view} PARTITION (year = '{folder}') "
                 f"SELECT {', '.join('NULL' for _ in GRANT_RECORD)} WHERE false"
             )
         finally:

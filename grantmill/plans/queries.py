@@ -19,7 +19,7 @@ from grantmill.sources.scratch import new_folder
 from grantmill.sources.warehouse import Warehouse
 
 
-def store_clean_tables(warehouse: Warehouse, feed_dir: str, names: Iterable[str]) -> None:
+def _store_clean_tables(warehouse: Warehouse, feed_dir: str, names: Iterable[str]) -> None:
     """Clean Parquet feeds straight into stored tables, without the detour through CSV."""
     tables = clean_tables(warehouse.spark, feed_dir)
     side_by_side(warehouse.spark, lambda name: warehouse.save(name, tables[name]), names)
@@ -28,14 +28,14 @@ def store_clean_tables(warehouse: Warehouse, feed_dir: str, names: Iterable[str]
 def analyze_and_export(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and export the nine patent, inventor and company results; return their audit."""
     warehouse = Warehouse(spark, out_dir)
-    store_clean_tables(warehouse, feed_dir, stages.ANALYSIS_INPUTS)
+    _store_clean_tables(warehouse, feed_dir, stages.ANALYSIS_INPUTS)
     return export_audit(warehouse, stages.analyse(warehouse))
 
 
 def cpc_analysis(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and export the three technology results; return all their rows in one table."""
     warehouse = Warehouse(spark, out_dir)
-    store_clean_tables(warehouse, feed_dir, stages.CLASSIFICATION_INPUTS)
+    _store_clean_tables(warehouse, feed_dir, stages.CLASSIFICATION_INPUTS)
     stages.analyse_classifications(warehouse)
     slices = {
         "technology_share": (F.lit("all"), "patent_count"),

@@ -1,17 +1,21 @@
 """Headered TSV and CSV files whose quoted fields may hold separators, quotes and line breaks."""
 
 import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from grantmill.errors import MissingColumnError, MissingInputError
 from grantmill.functions.parsing import parse_as
 from grantmill.operators.totals import union_all
-from grantmill.sources.files import data_files
+from grantmill.session import side_by_side
+from grantmill.sources.files import DataFile, data_files, first_line, literal
 from grantmill.sources.scratch import Scratch
 from grantmill.sources.splitting import split_files
 
@@ -33,6 +37,11 @@ TSV = Dialect("\t")
 CSV = Dialect(",")
 
 
+class _Header(NamedTuple):
+    names: tuple[str, ...]
+    crlf: bool
+
+
 def write_delimited(rows: DataFrame, path: str, dialect: Dialect = CSV) -> int:
     """Write a folder of headered files in place of the earlier one; return the number of rows."""
     written = Observation()
@@ -54,17 +63,16 @@ def read_written(
     spark: SparkSession, path: str, schema: StructType, dialect: Dialect = CSV
 ) -> DataFrame:
     """Read back what ``write_delimited`` wrote from rows of this schema."""
-    texts = _scan(spark, [path], schema.names, dialect.sep, has_header=True, crlf=False)
-    return texts.select(*(_value(name, schema, dialect) for name in schema.names))
+    header = _Header(tuple(schema.names), crlf=False)
+    return _scan(spark, [path], header, dialect).select(*_values(header, schema, dialect))
 
 
 def read_delimited(
     scratch: Scratch, path: str, schema: StructType, dialect: Dialect = CSV
 ) -> DataFrame:
-    """Read a file, or a folder of files with one header, picking the schema's columns by name.
+    """Read a file, or a folder of files, picking the schema's columns by their header names.
 
-    A value that does not fit its type is null. Where records end in CRLF, a CRLF inside a quoted
-    field is read as LF. The result can be used for as long as ``scratch`` is open.
+    A value that does not fit its type is null. The result can be used while ``scratch`` is open.
     """
     return _records(scratch, path, schema, dialect).select(*schema.names)
 
@@ -88,64 +96,69 @@ def read_numbered(
 
 def _records(scratch: Scratch, path: str, schema: StructType, dialect: Dialect) -> DataFrame:
     """Typed records with their ``file``, its ``piece``, and a ``row`` that counts up in a piece."""
-    spark = scratch.spark
+    spark, scans = scratch.spark, []
     files = [file for file in data_files(spark, path) if file.size]
     if not files:
         raise MissingInputError(f"no delimited files at {path}")
-    header, crlf = _header(spark, files[0].path, dialect.sep)
-    missing = [name for name in schema.names if name not in header]
-    if missing:
-        raise MissingColumnError(f"the header of {path} lacks {', '.join(missing)}")
-
-    def scan(paths: Sequence[str], has_header: bool, file: Column, piece: Column) -> DataFrame:
-        texts = _scan(spark, paths, header, dialect.sep, has_header, crlf)
-        values = [_value(field.name, schema, dialect) for field in schema]
-        row = F.monotonically_increasing_id().alias("row")
-        return texts.select(file.alias("file"), piece.cast("long").alias("piece"), row, *values)
-
-    scans = []
-    if whole := [file.path for file in files if file.size <= dialect.split_above]:
-        scans.append(scan(whole, True, F.col("_metadata.file_name"), F.lit(0)))
-    if oversized := [file.path for file in files if file.size > dialect.split_above]:
-        pieces = scratch.new_path()
-        split_files(spark, oversized, dialect.sep, pieces)
-        scans.append(scan([pieces], False, F.col("file").cast("string"), F.col("piece")))
+
+    row = F.monotonically_increasing_id().alias("row")
+    for header, alike in _by_header(spark, files, dialect.sep).items():
+        if missing := [name for name in schema.names if name not in header.names]:
+            raise MissingColumnError(f"the header of {alike[0].path} lacks {', '.join(missing)}")
+        values = _values(header, schema, dialect)
+        if whole := [file.path for file in alike if file.size <= dialect.split_above]:
+            texts = _scan(spark, [path] if len(whole) == len(files) else whole, header, dialect)
+            place = F.col("_metadata.file_name").alias("file"), F.lit(0).alias("piece")
+            scans.append(texts.select(*place, row, *values))
+        if oversized := [file.path for file in alike if file.size > dialect.split_above]:
+            pieces = scratch.new_path()
+            split_files(spark, oversized, dialect.sep, pieces)
+            texts = _scan(spark, [pieces], header, dialect, of_pieces=True)
+            scans.append(texts.select("file", "piece", row, *values))
     return union_all(scans)
 
 
-def _header(spark: SparkSession, file: str, sep: str) -> tuple[list[str], bool]:
-    """A file's column names, and whether its records end in CRLF."""
-    line = spark.read.text(file, lineSep="\n").first().value
-    return next(csv.reader([line], delimiter=sep)), line.endswith("\r")
+def _by_header(
+    spark: SparkSession, files: Sequence[DataFile], sep: str
+) -> dict[_Header, list[DataFile]]:
+    """Group files by header. The parts of one Spark write share theirs, so only one is opened."""
+    writes = defaultdict(list)
+    for file in files:
+        writes[re.sub(r"part-\d+-([0-9a-f-]{36})[^/]*$", r"\1", file.path)].append(file)
+    lines = side_by_side(spark, lambda write: first_line(spark, writes[write][0].path), writes)
+    groups = defaultdict(list)
+    for write, line in lines.items():
+        names = tuple(next(csv.reader([line], delimiter=sep)))
+        groups[_Header(names, crlf=line.endswith("\r"))] += writes[write]
+    return groups
 
 
 def _scan(
     spark: SparkSession,
     paths: Sequence[str],
-    header: Sequence[str],
-    sep: str,
-    has_header: bool,
-    crlf: bool,
+    header: _Header,
+    dialect: Dialect,
+    of_pieces: bool = False,
 ) -> DataFrame:
-    """All columns as text. A file with another header fails the read instead of being misread."""
-    texts = StructType()
-    for name in header:
-        texts.add(name, "string")
+    """All columns as text, named by their place, so that odd names of unwanted ones do no harm."""
+    fields = [f"field_{place} string" for place in range(len(header.names))]
     return spark.read.csv(
-        list(paths),
-        schema=texts,
-        sep=sep,
-        header=has_header,
-        enforceSchema=False,
+        list(map(literal, paths)),
+        schema=", ".join([*fields, "file string", "piece long"] if of_pieces else fields),
+        sep=dialect.sep,
+        header=not of_pieces,
         multiLine=True,
-        lineSep=None if crlf else "\n",
+        lineSep="\r\n" if header.crlf else "\n",
         escape='"',
         charToEscapeQuoteEscaping='"',
     )
 
 
-def _value(name: str, schema: StructType, dialect: Dialect) -> Column:
-    text = F.col(name)
-    if dialect.null_tokens:
-        text = F.when(~text.isin(*dialect.null_tokens), text)
-    return parse_as(text, schema[name].dataType).alias(name)
+def _values(header: _Header, schema: StructType, dialect: Dialect) -> list[Column]:
+    def value(field: StructField) -> Column:
+        text = F.col(f"field_{header.names.index(field.name)}")
+        if dialect.null_tokens:
+            text = F.when(~text.isin(*dialect.null_tokens), text)
+        return parse_as(text, field.dataType).alias(field.name)
+
+    return [value(field) for field in schema]

@@ -31,9 +31,14 @@ def without_blanks(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: blank_to_null(name) for name in texts})
 
 
-def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
+def read_as_delivered(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     """Read ``<feed_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return without_blanks(spark.read.schema(feed_schema(name)).parquet(f"{feed_dir}/{name}.parquet"))
+    return spark.read.schema(feed_schema(name)).parquet(f"{feed_dir}/{name}.parquet")
+
+
+def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
+    """A feed as the cleaning rules take it, with null in place of empty text."""
+    return without_blanks(read_as_delivered(spark, feed_dir, name))
 
 
 def open_feeds(spark: SparkSession, feed_dir: str) -> Feeds:

@@ -1,8 +1,11 @@
 """Small file operations through Hadoop, so that they work on any store that Spark can read."""
 
+import re
+from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -54,21 +57,37 @@ def data_files(spark: SparkSession, path: str) -> list[DataFile]:
     )
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def literal(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """A UTF-8 file up to its first line feed, decompressed if its name calls for that."""
     store, location = locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(store.getConf())
+    codec, head = codecs.getCodec(location), b""
     stream = store.open(location)
+    with closing(stream if codec is None else codec.createInputStream(stream)) as content:
+        while b"\n" not in head and (more := content.readNBytes(1024)):
+            head += more
+    return head.partition(b"\n")[0].decode("utf-8-sig")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file. Raises ``ValueError`` if it is damaged."""
+    store, location = locate(spark, path)
     try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+        with closing(store.open(location)) as stream:
+            return stream.readAllBytes().decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            raise ValueError(f"{path} does not match its checksum") from error
+        raise
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file under exactly this name, replacing its earlier content."""
     store, location = locate(spark, path)
-    stream = store.create(location, True)
-    try:
+    with closing(store.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
