@@ -22,5 +22,5 @@ def run_sql(spark: SparkSession, tables: Tables, text: str) -> DataFrame:
     """Run SQL over the clean tables. Only the tables that the text names have to exist."""
     for name in CLEAN_TABLES:
         if re.search(rf"\b{name}\b", text, re.IGNORECASE):
-            tables[name].createOrReplaceTempView(name)
+            tables.open_table(name).createOrReplaceTempView(name)
     return spark.sql(text)

@@ -28,11 +28,11 @@ def innovation_velocity(
     """The ``n`` companies whose patenting accelerated most. Ids that share a name are pooled."""
     dated = tables.grant_years(min(recent_from, baseline[0]))
     yearly = (
-        skew_join(tables["patent_companies"], dated, "patent_id")
+        skew_join(tables.patent_companies, dated, "patent_id")
         .groupBy("company_id", "year")
         .agg(F.count("*").alias("links"))
     )
-    named = yearly.join(tables["companies"].where(F.isnotnull("name")), "company_id")
+    named = yearly.join(tables.companies.where(F.isnotnull("name")), "company_id")
     ratios = (
         velocity(named, "name", recent_from, baseline, weight="links")
         .where(F.col("recent_patents") >= min_recent)
@@ -56,7 +56,7 @@ def yearly_leaders(
     percent = (F.col("patent_count") * 100 / F.col("all_patents")).alias("pct_of_year")
     return (
         _leading_holders(tables, tables.grant_years(*years), "year", n)
-        .join(tables["companies"], "company_id")
+        .join(tables.companies, "company_id")
         .select("year", "position", "company_id", "name", "patent_count", percent)
     )
 
@@ -71,7 +71,7 @@ def subclass_leaders(tables: Tables, n: int = 10) -> DataFrame:
 def portfolios(tables: Tables) -> DataFrame:
     """Every company's standing patents: number, years, claims, inventors and main area."""
     areas = tables.primary_cpc.select("patent_id", "technology_area")
-    patents = tables["patents"].select("patent_id", "year", "num_claims")
+    patents = tables.grants.select("patent_id", "year", "num_claims")
     held = skew_join(tables.holdings, patents.join(areas, "patent_id", "left"), "patent_id")
     summaries = (
         held.groupBy("company_id", "technology_area")
@@ -110,7 +110,7 @@ def portfolios(tables: Tables) -> DataFrame:
 def name_variants(tables: Tables) -> DataFrame:
     """Groups of company ids whose names differ only in case, spacing or punctuation."""
     keyed = (
-        tables["companies"]
+        tables.companies
         .select("company_id", "name", name_key("name").alias("name_key"))
         .where(F.isnotnull("name_key"))
     )
@@ -124,7 +124,7 @@ def name_variants(tables: Tables) -> DataFrame:
         .where(F.col("company_count") > 1)
     )
     patents = (
-        skew_join(tables["patent_companies"], keyed, "company_id")
+        skew_join(tables.owner_mentions, keyed, "company_id")
         .groupBy("name_key")
         .agg(F.count_distinct("patent_id").alias("patent_count"))
     )

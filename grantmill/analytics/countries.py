@@ -27,7 +27,7 @@ RACE_FROM = 1990
 def top_countries(tables: Tables, n: int = LISTED_COUNTRIES) -> DataFrame:
     """The ``n`` countries whose inventors appear on the most patents."""
     counts = (
-        skew_join(tables["patent_inventors"], tables.inventor_countries, "inventor_id")
+        skew_join(tables.inventor_mentions, tables.inventor_countries, "inventor_id")
         .groupBy("country")
         .agg(F.count_distinct("patent_id").alias("patent_count"))
     )
@@ -60,8 +60,8 @@ def country_race(
     )
 
 
-def _dated(tables: Tables, first: int, last: int | None = None) -> DataFrame:
-    return tables.patent_countries.join(tables.grant_years(first, last), "patent_id")
+def _dated(tables: Tables, *bounds: int) -> DataFrame:
+    return tables.patent_countries.join(tables.grant_years(*bounds), "patent_id")
 
 
 def _count_of(country: str) -> str:
@@ -148,7 +148,10 @@ def fractional_counts(tables: Tables, years: tuple[int, int] = REPORTING_YEARS)
     """Split each patent among countries by its inventors, so that country totals add up."""
     portion = F.col("inventors") / F.sum("inventors").over(Window.partitionBy("patent_id"))
     return (
-        _dated(tables, *years)
+        skew_join(tables.team_members, tables.inventor_countries, "inventor_id")
+        .groupBy("patent_id", "country")
+        .agg(F.count("*").alias("inventors"))
+        .join(tables.grant_years(*years), "patent_id")
         .withColumn("portion", portion)
         .groupBy("year", "country")
         .agg(F.sum("portion").alias("fractional_patents"), F.count("*").alias("whole_patents"))
@@ -169,10 +172,11 @@ def collaboration(tables: Tables) -> DataFrame:
 def city_hubs(tables: Tables, n: int = 10) -> DataFrame:
     """Each country's ``n`` leading cities by the patents of the inventors based there."""
     place = ["country", "state", "city"]
-    residents = tables["inventors"].where(F.isnotnull("country") & F.isnotnull("city"))
-    patents = skew_join(tables.team_members, residents, "inventor_id").select(*place, "patent_id")
+    residents = tables.inventors.where(F.isnotnull("country") & F.isnotnull("city"))
+    mentions = skew_join(tables.inventor_mentions, residents, "inventor_id")
+    patents = mentions.select(*place, "patent_id").distinct()
     cities = (
-        union_all([residents.select(*place, "inventor_id"), patents.distinct()])
+        union_all([residents.select(*place, "inventor_id"), patents])
         .groupBy(*place)
         .agg(F.count("inventor_id").alias("inventor_count"), F.count("patent_id").alias("patent_count"))
     )

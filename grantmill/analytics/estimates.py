@@ -24,7 +24,7 @@ def active_inventors(
     Links are sketched once per country and year; the rolling periods only merge those sketches.
     """
     first, last = years
-    links = tables["patent_inventors"]
+    links = tables.inventor_mentions
     dated = skew_join(links, tables.grant_years(first - span + 1, last), "patent_id")
     periods = F.sequence(
         F.greatest("year", F.lit(first)), F.least(F.col("year") + span - 1, F.lit(last))
@@ -68,7 +68,7 @@ def frequent_groups(tables: Tables, support: float = 0.001) -> DataFrame:
     tracked = int(_FREQUENCY_ERROR_FACTOR / tolerance)
     most_reported = int(1 / (cut - tolerance))
     sketches = (
-        tables["cpc_classifications"]
+        tables.cpc_classifications
         .where(F.isnotnull("cpc_group"))
         .select("cpc_group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")

@@ -70,8 +70,7 @@ def full_ranking(tables: Tables) -> DataFrame:
 def careers(tables: Tables) -> DataFrame:
     """Each inventor's dated patents: how many, how many led, their span and the longest streak."""
     roles = (
-        tables["patent_inventors"]
-        .groupBy("patent_id", "inventor_id")
+        tables.inventor_mentions.groupBy("patent_id", "inventor_id")
         .agg(F.bool_or(F.col("inventor_sequence") == 0).alias("is_lead"))
     )
     years = F.collect_set("year")
@@ -92,12 +91,11 @@ def careers(tables: Tables) -> DataFrame:
 def moves(tables: Tables) -> DataFrame:
     """Flows between companies: successive patents of one inventor with different lead owners."""
     lead_owners = (
-        tables["patent_companies"]
-        .where(F.col("assignee_sequence") == 0)
+        tables.owner_mentions.where("assignee_sequence = 0")
         .groupBy("patent_id")
         .agg(F.min("company_id").alias("company_id"))
     )
-    dated = tables["patents"].select("patent_id", "grant_date").where(F.isnotnull("grant_date"))
+    dated = tables.grants.select("patent_id", "grant_date").where(F.isnotnull("grant_date"))
     histories = skew_join(tables.team_members, dated.join(lead_owners, "patent_id"), "patent_id")
     return (
         successions(histories, "inventor_id", "grant_date", "patent_id", "company_id")
@@ -109,7 +107,7 @@ def moves(tables: Tables) -> DataFrame:
 
 def team_trends(tables: Tables, years: tuple[int, int] = REPORTING_YEARS) -> DataFrame:
     """Per year, the mean team size and the shares of solo, mixed and cross-border teams."""
-    people = tables["inventors"].select("inventor_id", "country", "gender_code")
+    people = tables.inventors.select("inventor_id", "country", "gender_code")
     teams = (
         skew_join(tables.team_members, people, "inventor_id")
         .groupBy("patent_id")

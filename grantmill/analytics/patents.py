@@ -16,9 +16,9 @@ def dataset_summary(tables: Tables, years: tuple[int, int] = REPORTING_YEARS) ->
     """One row: how many patents, inventors and companies there are, and the years covered."""
     everything = union_all(
         [
-            tables["patents"].select("patent_id", "year"),
-            tables["inventors"].select("inventor_id"),
-            tables["companies"].select("company_id"),
+            tables.grants.select("patent_id", "year"),
+            tables.inventors.select("inventor_id"),
+            tables.companies.select("company_id"),
         ]
     )
     reported_year = F.when(F.col("year").between(*years), F.col("year"))
@@ -39,18 +39,18 @@ def yearly_trends(tables: Tables, years: tuple[int, int] = REPORTING_YEARS) -> D
 
 def _lead_links(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return (
-        tables["patent_inventors"].where(F.col("inventor_sequence") == 0),
-        tables["patent_companies"].where(F.col("assignee_sequence") == 0),
+        tables.patent_inventors.where(F.col("inventor_sequence") == 0),
+        tables.patent_companies.where(F.col("assignee_sequence") == 0),
     )
 
 
 def _with_leads(
     tables: Tables, patents: DataFrame, lead_inventors: DataFrame, lead_owners: DataFrame
 ) -> DataFrame:
-    inventors = skew_join(lead_inventors, tables["inventors"], "inventor_id").select(
+    inventors = skew_join(lead_inventors, tables.inventors, "inventor_id").select(
         "patent_id", F.col("name").alias("inventor_name"), F.col("country").alias("inventor_country")
     )
-    owners = skew_join(lead_owners, tables["companies"], "company_id").select(
+    owners = skew_join(lead_owners, tables.companies, "company_id").select(
         "patent_id", F.col("name").alias("company_name")
     )
     with_inventors = patents.select("patent_id", "title", "year").join(inventors, "patent_id", "left")
@@ -59,12 +59,12 @@ def _with_leads(
 
 def patent_leads(tables: Tables) -> DataFrame:
     """Every patent with its lead inventor and lead company; several leads give several rows."""
-    return _with_leads(tables, tables["patents"], *_lead_links(tables))
+    return _with_leads(tables, tables.grants, *_lead_links(tables))
 
 
 def patent_leads_preview(tables: Tables, n: int = 1000) -> DataFrame:
     """The first ``n`` rows of ``patent_leads``. Only the first ``n`` patents need to be joined."""
-    patents = top_k(tables["patents"], ["patent_id"], n)
+    patents = top_k(tables.grants, ["patent_id"], n)
     links = (matching(leads, patents, "patent_id") for leads in _lead_links(tables))
     return top_k(_with_leads(tables, patents, *links), RESULT_ORDER["patent_leads_preview"], n)
 
@@ -72,20 +72,18 @@ def patent_leads_preview(tables: Tables, n: int = 1000) -> DataFrame:
 def documents(tables: Tables) -> DataFrame:
     """One nested record per patent, with all its inventors, owners and codes in their order."""
     lists = {
-        "inventor_ids": ("patent_inventors", "inventor_id", "inventor_sequence"),
-        "company_ids": ("patent_companies", "company_id", "assignee_sequence"),
-        "cpc_groups": ("cpc_classifications", "cpc_group", "cpc_sequence"),
+        "inventor_ids": (tables.inventor_mentions, "inventor_id", "inventor_sequence"),
+        "company_ids": (tables.owner_mentions, "company_id", "assignee_sequence"),
+        "cpc_groups": (tables.cpc_classifications, "cpc_group", "cpc_sequence"),
     }
-    records = tables["patents"].select("patent_id", "title", "year")
-    for name, (table, value, sequence) in lists.items():
-        entry = F.struct(F.isnull("place"), "place", value)
+    records = tables.grants.select("patent_id", "title", "year")
+    for name, (rows, value, sequence) in lists.items():
+        # Repeats fall out before the shuffle; of a value at several places, the first one stays.
+        entries = F.collect_set(F.struct(F.isnull(sequence), sequence, value))
         ordered = (
-            tables[table]
-            .where(F.isnotnull("patent_id") & F.isnotnull(value))
-            .groupBy("patent_id", value)
-            .agg(F.min(sequence).alias("place"))
+            rows.where(f"patent_id IS NOT NULL AND {value} IS NOT NULL")
             .groupBy("patent_id")
-            .agg(F.sort_array(F.collect_list(entry))[value].alias(name))
+            .agg(F.array_distinct(F.sort_array(entries)[value]).alias(name))
         )
         records = records.join(ordered, "patent_id", "left")
     return records.withColumns({name: F.coalesce(name, F.array()) for name in lists})
@@ -117,5 +115,5 @@ def emerging_terms(
 ) -> DataFrame:
     """How fast each word of titles and abstracts spreads. A patent counts once for a word."""
     term = F.explode(F.array_distinct(terms("title", "abstract"))).alias("term")
-    uses = tables["patents"].select("year", term)
+    uses = tables.patents.select("year", term)
     return velocity(uses, "term", recent_from, baseline).where(F.col("recent_patents") >= min_recent)

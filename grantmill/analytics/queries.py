@@ -1,247 +1,247 @@
-"""The analyses with their usual settings, ready to run on a folder of Parquet feeds."""
+"""The analyses with their usual settings, for a warehouse or a folder of Parquet feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grantmill.analytics import companies, countries, estimates, inventors, patents, technology
 from grantmill.analytics.adhoc import question, run_sql
-from grantmill.cleaning.rules import clean_tables
+from grantmill.cleaning.views import open_tables
 
 
-def top_inventors(spark: SparkSession, feed_dir: str) -> DataFrame:
+def top_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 inventors with the most patents."""
-    return inventors.top_inventors(clean_tables(spark, feed_dir))
+    return inventors.top_inventors(open_tables(spark, data_dir))
 
 
-def country_leaders(spark: SparkSession, feed_dir: str) -> DataFrame:
+def country_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top inventor of each of the 20 most productive countries."""
-    return inventors.country_leaders(clean_tables(spark, feed_dir))
+    return inventors.country_leaders(open_tables(spark, data_dir))
 
 
-def inventor_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
+def inventor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 50 inventors, ranked overall and within their country."""
-    return inventors.inventor_ranking(clean_tables(spark, feed_dir))
+    return inventors.inventor_ranking(open_tables(spark, data_dir))
 
 
-def full_inventor_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
+def full_inventor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inventor's rank, overall and within their country."""
-    return inventors.full_ranking(clean_tables(spark, feed_dir))
+    return inventors.full_ranking(open_tables(spark, data_dir))
 
 
-def inventor_careers(spark: SparkSession, feed_dir: str) -> DataFrame:
+def inventor_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inventor's span, active years, longest streak and patents led."""
-    return inventors.careers(clean_tables(spark, feed_dir))
+    return inventors.careers(open_tables(spark, data_dir))
 
 
-def inventor_moves(spark: SparkSession, feed_dir: str) -> DataFrame:
+def inventor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many inventors went from one company to another."""
-    return inventors.moves(clean_tables(spark, feed_dir))
+    return inventors.moves(open_tables(spark, data_dir))
 
 
-def team_trends(spark: SparkSession, feed_dir: str) -> DataFrame:
+def team_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team size, solo work, women's participation and cross-border teams by year."""
-    return inventors.team_trends(clean_tables(spark, feed_dir))
+    return inventors.team_trends(open_tables(spark, data_dir))
 
 
-def top_companies(spark: SparkSession, feed_dir: str) -> DataFrame:
+def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 companies that own the most patents."""
-    return companies.top_companies(clean_tables(spark, feed_dir))
+    return companies.top_companies(open_tables(spark, data_dir))
 
 
-def innovation_velocity(spark: SparkSession, feed_dir: str) -> DataFrame:
+def innovation_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 companies whose patenting accelerated most since 2015."""
-    return companies.innovation_velocity(clean_tables(spark, feed_dir))
+    return companies.innovation_velocity(open_tables(spark, data_dir))
 
 
-def yearly_company_leaders(spark: SparkSession, feed_dir: str) -> DataFrame:
+def yearly_company_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten leading companies."""
-    return companies.yearly_leaders(clean_tables(spark, feed_dir))
+    return companies.yearly_leaders(open_tables(spark, data_dir))
 
 
-def subclass_leaders(spark: SparkSession, feed_dir: str) -> DataFrame:
+def subclass_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subclass's ten leading companies."""
-    return companies.subclass_leaders(clean_tables(spark, feed_dir))
+    return companies.subclass_leaders(open_tables(spark, data_dir))
 
 
-def company_portfolios(spark: SparkSession, feed_dir: str) -> DataFrame:
+def company_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's portfolio: size, years, claims, inventors and main area."""
-    return companies.portfolios(clean_tables(spark, feed_dir))
+    return companies.portfolios(open_tables(spark, data_dir))
 
 
-def company_name_variants(spark: SparkSession, feed_dir: str) -> DataFrame:
+def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company ids whose names differ only in case, spacing or punctuation."""
-    return companies.name_variants(clean_tables(spark, feed_dir))
+    return companies.name_variants(open_tables(spark, data_dir))
 
 
-def top_countries(spark: SparkSession, feed_dir: str) -> DataFrame:
+def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 countries whose inventors appear on the most patents."""
-    return countries.top_countries(clean_tables(spark, feed_dir))
+    return countries.top_countries(open_tables(spark, data_dir))
 
 
-def country_share(spark: SparkSession, feed_dir: str) -> DataFrame:
+def country_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading countries' shares of the top 30 countries' patents."""
-    return countries.country_share(top_countries(spark, feed_dir))
+    return countries.country_share(top_countries(spark, data_dir))
 
 
-def country_share_with_others(spark: SparkSession, feed_dir: str) -> DataFrame:
+def country_share_with_others(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country pie: ten leading countries and a slice for the next twenty."""
-    return countries.country_pie(top_countries(spark, feed_dir))
+    return countries.country_pie(top_countries(spark, data_dir))
 
 
-def country_race(spark: SparkSession, feed_dir: str) -> DataFrame:
+def country_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly patents of inventors in the US and in China since 1990."""
-    return countries.country_race(clean_tables(spark, feed_dir))
+    return countries.country_race(open_tables(spark, data_dir))
 
 
-def crossover_year(spark: SparkSession, feed_dir: str) -> DataFrame:
+def crossover_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first year in which China's count reached that of the US."""
-    return countries.crossover_year(country_race(spark, feed_dir))
+    return countries.crossover_year(country_race(spark, data_dir))
 
 
-def area_crossover_years(spark: SparkSession, feed_dir: str) -> DataFrame:
+def area_crossover_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """When China first reached the US in each technology area."""
-    return countries.area_crossover_years(clean_tables(spark, feed_dir))
+    return countries.area_crossover_years(open_tables(spark, data_dir))
 
 
-def latest_by_country(spark: SparkSession, feed_dir: str) -> DataFrame:
+def latest_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent yearly count of the US and of China."""
-    return countries.latest_by_country(country_race(spark, feed_dir))
+    return countries.latest_by_country(country_race(spark, data_dir))
 
 
-def country_growth(spark: SparkSession, feed_dir: str) -> DataFrame:
+def country_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's yearly series with growth, five-year mean and running total."""
-    return countries.growth(clean_tables(spark, feed_dir))
+    return countries.growth(open_tables(spark, data_dir))
 
 
-def fractional_country_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+def fractional_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patents per year and country, each split in proportion to its inventors."""
-    return countries.fractional_counts(clean_tables(spark, feed_dir))
+    return countries.fractional_counts(open_tables(spark, data_dir))
 
 
-def country_collaboration(spark: SparkSession, feed_dir: str) -> DataFrame:
+def country_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patents that each two countries invented together."""
-    return countries.collaboration(clean_tables(spark, feed_dir))
+    return countries.collaboration(open_tables(spark, data_dir))
 
 
-def city_hubs(spark: SparkSession, feed_dir: str) -> DataFrame:
+def city_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's ten leading cities."""
-    return countries.city_hubs(clean_tables(spark, feed_dir))
+    return countries.city_hubs(open_tables(spark, data_dir))
 
 
-def dataset_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline totals and the range of years."""
-    return patents.dataset_summary(clean_tables(spark, feed_dir))
+    return patents.dataset_summary(open_tables(spark, data_dir))
 
 
-def yearly_trends(spark: SparkSession, feed_dir: str) -> DataFrame:
+def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patents granted per year."""
-    return patents.yearly_trends(clean_tables(spark, feed_dir))
+    return patents.yearly_trends(open_tables(spark, data_dir))
 
 
-def patent_leads(spark: SparkSession, feed_dir: str) -> DataFrame:
+def patent_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patent with its lead inventor and lead company."""
-    return patents.patent_leads(clean_tables(spark, feed_dir))
+    return patents.patent_leads(open_tables(spark, data_dir))
 
 
-def patent_leads_preview(spark: SparkSession, feed_dir: str) -> DataFrame:
+def patent_leads_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 1,000 rows of patents with their leads."""
-    return patents.patent_leads_preview(clean_tables(spark, feed_dir))
+    return patents.patent_leads_preview(open_tables(spark, data_dir))
 
 
-def grant_lag_by_area(spark: SparkSession, feed_dir: str) -> DataFrame:
+def grant_lag_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from filing to grant by year and technology area."""
-    return patents.grant_lag_by_area(clean_tables(spark, feed_dir))
+    return patents.grant_lag_by_area(open_tables(spark, data_dir))
 
 
-def emerging_terms(spark: SparkSession, feed_dir: str) -> DataFrame:
+def emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that spread in titles and abstracts since 2015."""
-    return patents.emerging_terms(clean_tables(spark, feed_dir))
+    return patents.emerging_terms(open_tables(spark, data_dir))
 
 
-def technology_share(spark: SparkSession, feed_dir: str) -> DataFrame:
+def technology_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patents per technology area."""
-    return technology.technology_share(clean_tables(spark, feed_dir))
+    return technology.technology_share(open_tables(spark, data_dir))
 
 
-def technology_share_with_others(spark: SparkSession, feed_dir: str) -> DataFrame:
+def technology_share_with_others(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technology pie: the eight largest areas and a slice for the rest."""
-    return technology.technology_pie(technology_share(spark, feed_dir))
+    return technology.technology_pie(technology_share(spark, data_dir))
 
 
-def technology_trends(spark: SparkSession, feed_dir: str) -> DataFrame:
+def technology_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patents per grant year and technology area."""
-    return technology.technology_trends(clean_tables(spark, feed_dir))
+    return technology.technology_trends(open_tables(spark, data_dir))
 
 
-def technology_trend_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
+def technology_trend_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly counts of the six largest areas side by side."""
-    return technology.trend_matrix(technology_trends(spark, feed_dir))
+    return technology.trend_matrix(technology_trends(spark, data_dir))
 
 
-def technology_decade_shift(spark: SparkSession, feed_dir: str) -> DataFrame:
+def technology_decade_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which areas rise or fall from decade to decade."""
-    return technology.decade_shift(technology_trends(spark, feed_dir))
+    return technology.decade_shift(technology_trends(spark, data_dir))
 
 
-def country_specialisation(spark: SparkSession, feed_dir: str) -> DataFrame:
+def country_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patents per technology area for lead inventors of eight major countries."""
-    return technology.country_specialisation(clean_tables(spark, feed_dir))
+    return technology.country_specialisation(open_tables(spark, data_dir))
 
 
-def specialisation_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
+def specialisation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap of eight major countries by technology area."""
-    return technology.specialisation_matrix(country_specialisation(spark, feed_dir))
+    return technology.specialisation_matrix(country_specialisation(spark, data_dir))
 
 
-def specialisation_index(spark: SparkSession, feed_dir: str) -> DataFrame:
+def specialisation_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each country leans to each area, relative to the world."""
-    return technology.specialisation_index(clean_tables(spark, feed_dir))
+    return technology.specialisation_index(open_tables(spark, data_dir))
 
 
-def subclass_velocity(spark: SparkSession, feed_dir: str) -> DataFrame:
+def subclass_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each subclass has accelerated since 2015."""
-    return technology.subclass_velocity(clean_tables(spark, feed_dir))
+    return technology.subclass_velocity(open_tables(spark, data_dir))
 
 
-def cpc_hierarchy_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+def cpc_hierarchy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patents at every level of the classification tree."""
-    return technology.hierarchy_counts(clean_tables(spark, feed_dir))
+    return technology.hierarchy_counts(open_tables(spark, data_dir))
 
 
-def subclass_cooccurrence(spark: SparkSession, feed_dir: str) -> DataFrame:
+def subclass_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of subclasses that are assigned to the same patents."""
-    return technology.subclass_cooccurrence(clean_tables(spark, feed_dir))
+    return technology.subclass_cooccurrence(open_tables(spark, data_dir))
 
 
-def approx_active_inventors(spark: SparkSession, feed_dir: str) -> DataFrame:
+def approx_active_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active inventors per country over rolling five-year periods."""
-    return estimates.active_inventors(clean_tables(spark, feed_dir))
+    return estimates.active_inventors(open_tables(spark, data_dir))
 
 
-def approx_grant_lag_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+def approx_grant_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and worst-case waits for a grant in every subclass."""
-    return estimates.grant_lag_quantiles(clean_tables(spark, feed_dir))
+    return estimates.grant_lag_quantiles(open_tables(spark, data_dir))
 
 
-def approx_frequent_groups(spark: SparkSession, feed_dir: str) -> DataFrame:
+def approx_frequent_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most used classification groups, with estimated counts."""
-    return estimates.frequent_groups(clean_tables(spark, feed_dir))
+    return estimates.frequent_groups(open_tables(spark, data_dir))
 
 
-def sql_top_inventors(spark: SparkSession, feed_dir: str) -> DataFrame:
+def sql_top_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL leaderboard of inventors, which keeps those without a name or country."""
-    return run_sql(spark, clean_tables(spark, feed_dir), question("top_inventors"))
+    return run_sql(spark, open_tables(spark, data_dir), question("top_inventors"))
 
 
-def sql_top_companies(spark: SparkSession, feed_dir: str) -> DataFrame:
+def sql_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL leaderboard of companies, which keeps those without a country."""
-    return run_sql(spark, clean_tables(spark, feed_dir), question("top_companies"))
+    return run_sql(spark, open_tables(spark, data_dir), question("top_companies"))
 
 
-def sql_country_leaders(spark: SparkSession, feed_dir: str) -> DataFrame:
+def sql_country_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL list of each country's top inventors, which keeps all who tie."""
-    return run_sql(spark, clean_tables(spark, feed_dir), question("country_leaders"))
+    return run_sql(spark, open_tables(spark, data_dir), question("country_leaders"))
 
 
-def sql_inventor_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
+def sql_inventor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL ranking of the top 50 inventors, which counts nameless ones too."""
-    return run_sql(spark, clean_tables(spark, feed_dir), question("inventor_ranking"))
+    return run_sql(spark, open_tables(spark, data_dir), question("inventor_ranking"))

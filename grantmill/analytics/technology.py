@@ -96,7 +96,7 @@ def decade_shift(trends: DataFrame) -> DataFrame:
 
 def _leads_by_area(tables: Tables) -> DataFrame:
     """Lead inventors per country and technology area. A patent with two leads counts twice."""
-    leads = tables["patent_inventors"].where(F.col("inventor_sequence") == 0)
+    leads = tables.patent_inventors.where(F.col("inventor_sequence") == 0)
     placed = skew_join(leads, tables.inventor_countries, "inventor_id")
     return (
         skew_join(placed, tables.primary_cpc, "patent_id")
@@ -137,7 +137,7 @@ def subclass_velocity(
 
 def hierarchy_counts(tables: Tables) -> DataFrame:
     """Rows and exact distinct patents for every code at every level of the classification."""
-    cpc = tables["cpc_classifications"]
+    cpc = tables.cpc_classifications
     levels = ["all", "section", "class", "subclass", "group"]
     codes = F.array(F.lit("all"), *(f"cpc_{level}" for level in levels[1:]))
     per_patent = (

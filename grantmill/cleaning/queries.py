@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.cleaning import quality
-from grantmill.cleaning.rules import clean_tables
+from grantmill.cleaning.views import clean_tables
 from grantmill.operators.totals import union_all
 from grantmill.session import side_by_side
 from grantmill.sources.feeds import open_feeds, read_as_delivered
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def _build(spark: SparkSession, feed_dir: str, out_dir: str | None, table: str) -> DataFrame:
-    return Warehouse(spark, out_dir).save(table, clean_tables(spark, feed_dir)[table])
+    return Warehouse(spark, out_dir).save(table, clean_tables(spark, feed_dir).open_table(table))
 
 
 def clean_patents(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,9 +4,7 @@ Where records of one id disagree, the first in file order wins as a whole: a lat
 fills its nulls.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.functions.parsing import parse_date
@@ -15,8 +13,7 @@ from grantmill.functions.text import company_name, full_name
 from grantmill.operators.joins import skew_join
 from grantmill.operators.rows import keep_first
 from grantmill.schemas import CLEAN_TABLES
-from grantmill.sources.feeds import Feeds, open_feeds
-from grantmill.tables import Tables
+from grantmill.sources.feeds import Feeds
 
 
 def typed_grants(patent_feed: DataFrame) -> DataFrame:
@@ -34,12 +31,12 @@ def typed_grants(patent_feed: DataFrame) -> DataFrame:
 
 def standing_grants(patent_feed: DataFrame) -> DataFrame:
     """The grant records that are not withdrawn. A missing flag does not withdraw a record."""
-    return typed_grants(patent_feed).where(~F.col("is_withdrawn")).drop("is_withdrawn")
+    return typed_grants(patent_feed).where("NOT is_withdrawn").drop("is_withdrawn")
 
 
 def first_grants(patent_feed: DataFrame) -> DataFrame:
     """Each patent's first standing record, so a later record replaces a withdrawn first one."""
-    return keep_first(standing_grants(patent_feed), "patent_id")
+    return keep_first(standing_grants(patent_feed), "patent_id").drop("line_no")
 
 
 def typed_abstracts(abstract_feed: DataFrame) -> DataFrame:
@@ -54,11 +51,11 @@ def typed_filings(application_feed: DataFrame) -> DataFrame:
 
 def places(location_feed: DataFrame) -> DataFrame:
     """(location_id, country, city, state), one row per id."""
-    return keep_first(location_feed, "location_id").select(
+    return keep_first(location_feed, "location_id").selectExpr(
         "location_id",
-        F.col("disambig_country").alias("country"),
-        F.col("disambig_city").alias("city"),
-        F.col("disambig_state").alias("state"),
+        "disambig_country AS country",
+        "disambig_city AS city",
+        "disambig_state AS state",
     )
 
 
@@ -106,17 +103,26 @@ def clean_companies(assignee_feed: DataFrame, location_feed: DataFrame) -> DataF
     return placed.select(*CLEAN_TABLES["companies"].names)
 
 
+def inventor_mentions(inventor_feed: DataFrame) -> DataFrame:
+    """(patent, inventor, position) of every record that has an inventor id."""
+    links = inventor_feed.select("patent_id", "inventor_id", "inventor_sequence")
+    return links.where("inventor_id IS NOT NULL")
+
+
+def owner_mentions(assignee_feed: DataFrame) -> DataFrame:
+    """(patent, company, position) of every record that has an owner id."""
+    links = assignee_feed.selectExpr("patent_id", "assignee_id AS company_id", "assignee_sequence")
+    return links.where("company_id IS NOT NULL")
+
+
 def inventor_links(inventor_feed: DataFrame) -> DataFrame:
-    """Distinct (patent, inventor, position). Links to missing or unknown patents stay."""
-    links = inventor_feed.select(*CLEAN_TABLES["patent_inventors"].names)
-    return links.where(F.isnotnull("inventor_id")).distinct()
+    """Each mention of an inventor once. Links to missing or unknown patents stay."""
+    return inventor_mentions(inventor_feed).distinct()
 
 
 def company_links(assignee_feed: DataFrame) -> DataFrame:
-    """Distinct (patent, company, position). Links to missing or unknown patents stay."""
-    renamed = assignee_feed.withColumnRenamed("assignee_id", "company_id")
-    links = renamed.select(*CLEAN_TABLES["patent_companies"].names)
-    return links.where(F.isnotnull("company_id")).distinct()
+    """Each mention of an owner once. Links to missing or unknown patents stay."""
+    return owner_mentions(assignee_feed).distinct()
 
 
 def clean_cpc(cpc_feed: DataFrame) -> DataFrame:
@@ -124,7 +130,7 @@ def clean_cpc(cpc_feed: DataFrame) -> DataFrame:
 
     Repeats stay, and so does ``line_no``, which picks the primary code later. Works on streams too.
     """
-    usable = cpc_feed.where(F.isnotnull("patent_id") & F.isnotnull("cpc_section"))
+    usable = cpc_feed.where("patent_id IS NOT NULL AND cpc_section IS NOT NULL")
     return usable.withColumn("technology_area", technology_area("cpc_section"))
 
 
@@ -144,8 +150,3 @@ def clean_table(feeds: Feeds, name: str) -> DataFrame:
     """Apply one table's rule to its feeds."""
     rule, inputs = RULES[name]
     return rule(*map(feeds, inputs))
-
-
-def clean_tables(spark: SparkSession, feed_dir: str) -> Tables:
-    """The clean tables as views of a folder of Parquet feeds, cleaned as far as a query needs."""
-    return Tables(partial(clean_table, open_feeds(spark, feed_dir)))

@@ -9,14 +9,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from grantmill.catalog import QUERIES
-from grantmill.cleaning.rules import clean_tables
+from grantmill.cleaning.views import clean_tables
 from grantmill.errors import MissingColumnError, MissingInputError, StageError
 from grantmill.plans import audit, stages
 from grantmill.plans.deliveries import AppendOnlyPatents, MergedPatents, PatentsByYear
 from grantmill.plans.refresh import STAGE_OUTPUTS, Refresh
 from grantmill.reports.dashboard import Dashboard
 from grantmill.schemas import FEEDS
-from grantmill.session import start_session
+from grantmill.session import side_by_side, start_session
 from grantmill.sources.delimited import TSV, read_numbered
 from grantmill.sources.feeds import read_feed, stream_feed
 from grantmill.sources.scratch import Scratch
@@ -54,6 +54,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return audit.inventory(warehouse)
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store raw tab-separated feeds as Parquet feeds in OUT/landed, without cleaning them."""
+    warehouse, paths = Warehouse(spark, args.out), stages.delivered_feeds(spark, args.raw)
+    side_by_side(spark, lambda feed: stages.land(warehouse, feed, paths[feed]), paths)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load clean CSV data sets into named tables."""
     log.info("rows loaded: %s", stages.load(Warehouse(spark, args.out), args.clean, args.mode))
@@ -70,10 +76,10 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run one named job on a folder of Parquet feeds, such as a warehouse's landed folder."""
+    """Run one named job on Parquet feeds or, if it is an analysis, on a warehouse."""
     job = QUERIES[args.name]
     stores = "out_dir" in inspect.signature(job).parameters
-    return job(spark, args.feeds, out_dir=args.out) if stores else job(spark, args.feeds)
+    return job(spark, args.data, out_dir=args.out) if stores else job(spark, args.data)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     extent.add_argument("--resume", action="store_true", help="skip the stages already finished")
     extent.add_argument("--stage", action="append", choices=STAGE_OUTPUTS, help="run only this")
 
+    command(_land).add_argument("--raw", required=True, help="folder of the delivered .tsv files")
+
     load = command(_load)
     load.add_argument("--clean", help="folder of the data sets (default: OUT/clean)")
     load.add_argument("--mode", choices=["overwrite", "append", "errorifexists"], default="overwrite")
@@ -131,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query, needs_out=False)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--feeds", required=True, help="folder that holds <feed>.parquet")
+    query.add_argument("--data", required=True, help="a warehouse, or a folder of <feed>.parquet")
 
     deliver = command(_deliver)
     deliver.add_argument("policy", choices=_POLICIES)

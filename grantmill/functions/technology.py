@@ -23,5 +23,5 @@ AREAS = (*AREA_OF_SECTION.values(), OTHER_AREA)
 
 def technology_area(section: Column | str) -> Column:
     """The label of a section. The match is exact, so a lower-case letter is ``Other``."""
-    labels = F.create_map(*(F.lit(text) for entry in AREA_OF_SECTION.items() for text in entry))
-    return F.coalesce(F.try_element_at(labels, section), F.lit(OTHER_AREA))
+    entries = ", ".join(f"'{letter}', '{area}'" for letter, area in AREA_OF_SECTION.items())
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), section), F.lit(OTHER_AREA))

@@ -1,4 +1,4 @@
-"""The models with their usual settings, ready to run on a folder of Parquet feeds.
+"""The models with their usual settings, for a warehouse or a folder of Parquet feeds.
 
 A model that reports on itself logs the figures and writes them to ``reports/<name>.json`` in the
 warehouse at ``out_dir``, or else in a new shared folder.
@@ -9,7 +9,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantmill.cleaning.rules import clean_tables
+from grantmill.cleaning.views import open_tables
 from grantmill.models.forecast import subclass_forecasts
 from grantmill.models.grant_lag import predict_lags
 from grantmill.models.rivals import closest_rivals
@@ -31,38 +31,38 @@ def _report(name: str, figures: DataFrame, out_dir: str | None) -> None:
 
 
 def predict_technology_area(
-    spark: SparkSession, feed_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The section that their text suggests for recent, undated and unclassified patents."""
-    prediction = predict_sections(clean_tables(spark, feed_dir))
+    prediction = predict_sections(open_tables(spark, data_dir))
     _report("section_accuracy", prediction.quality, out_dir)
     return prediction.rows
 
 
-def predict_grant_lag(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_grant_lag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predicted and actual days from filing to grant for recent patents."""
-    prediction = predict_lags(clean_tables(spark, feed_dir))
+    prediction = predict_lags(open_tables(spark, data_dir))
     _report("grant_lag_error", prediction.quality, out_dir)
     return prediction.rows
 
 
-def cluster_companies(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+def cluster_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The technology segment of every company with at least five classified patents."""
-    segments = segment_companies(clean_tables(spark, feed_dir))
+    segments = segment_companies(open_tables(spark, data_dir))
     _report("company_clusters", segments.clusters, out_dir)
     return segments.companies
 
 
-def similar_companies(spark: SparkSession, feed_dir: str) -> DataFrame:
+def similar_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five closest rivals of every company with at least ten classified patents."""
-    return closest_rivals(clean_tables(spark, feed_dir))
+    return closest_rivals(open_tables(spark, data_dir))
 
 
-def forecast_subclass_patents(spark: SparkSession, feed_dir: str) -> DataFrame:
+def forecast_subclass_patents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subclass's expected patents in the next three years."""
-    return subclass_forecasts(clean_tables(spark, feed_dir))
+    return subclass_forecasts(open_tables(spark, data_dir))
 
 
-def abstract_topics(spark: SparkSession, feed_dir: str) -> DataFrame:
+def abstract_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve themes found in the abstracts, with their share of each grant year."""
-    return topic_shares(clean_tables(spark, feed_dir))
+    return topic_shares(open_tables(spark, data_dir))

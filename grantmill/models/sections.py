@@ -63,7 +63,7 @@ def predict_sections(tables: Tables, holdout_from: int = HOLDOUT_FROM) -> Predic
     """Learn from labelled patents granted before ``holdout_from`` and classify all the others."""
     labels = tables.primary_cpc.where(F.col("cpc_section").isin(*SECTIONS))
     labels = labels.select("patent_id", F.col("cpc_section").alias("actual_section"))
-    patents = tables["patents"].join(labels, "patent_id", "left")
+    patents = tables.patents.join(labels, "patent_id", "left")
     teaches = (F.isnotnull("actual_section") & (F.col("year") < holdout_from)).eqNullSafe(True)
     with Scratch(patents.sparkSession) as scratch:
         texts = scratch.save(

@@ -1,5 +1,6 @@
 """Segment companies by the mix of sections in their portfolios, with k-means."""
 
+import json
 import math
 from typing import NamedTuple
 
@@ -46,7 +47,7 @@ def segment_companies(
     tighten the clusters, so they are never worse than that grouping, and do not depend on a seed.
     """
     mixes = materialize(section_mixes(tables, min_patents), "section-mixes")
-    cluster = _position_of_least(F.array(*(-F.col(name) for name in _MIX)))
+    cluster = _largest_section()
     centres = []
     for _ in range(max_iterations):
         earlier = centres
@@ -66,12 +67,16 @@ def _describe(mixes: DataFrame, cluster: Column) -> DataFrame:
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    def squared_distance(centre: list[float]) -> Column:
-        gaps = (f"({name} - {value!r}D)" for name, value in zip(_MIX, centre, strict=True))
-        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    """The centres travel as one value, so that every iteration runs the same compiled code."""
 
-    return _position_of_least(F.array(*map(squared_distance, centres)))
+    def entry(centre: Column, number: Column) -> Column:
+        gaps = F.zip_with(centre, F.array(*_MIX), lambda mean, share: mean - share)
+        distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+        return F.struct(distance, number.alias("cluster"))
 
+    listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.array_min(F.transform(listed, entry))["cluster"]
 
-def _position_of_least(values: Column) -> Column:
-    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
+
+def _largest_section() -> Column:
+    return (F.array_position(F.array(*_MIX), F.greatest(*_MIX)) - 1).cast("int")

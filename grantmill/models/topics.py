@@ -21,14 +21,14 @@ _BOILERPLATE_SHARE = 0.15
 _FEWEST_ABSTRACTS = 2
 
 # Each iteration of the online optimiser learns from a new random batch of about this many abstracts.
-_BATCH_ABSTRACTS = 4000
+_BATCH_ABSTRACTS = 2000
 
 
 def topic_shares(
     tables: Tables,
     topics: int = 12,
     vocabulary_size: int = 50_000,
-    iterations: int = 30,
+    iterations: int = 20,
     top_terms: int = 8,
     seed: int = 7,
 ) -> DataFrame:
@@ -38,7 +38,7 @@ def topic_shares(
     ``patent_count`` counts the abstracts in which it is the strongest. Every abstract is scored
     whole; those with nothing but boilerplate and one-off words have no theme and are not counted.
     """
-    abstracts = tables["patents"].where(F.isnotnull("abstract") & F.isnotnull("year"))
+    abstracts = tables.patents.where(F.isnotnull("abstract") & F.isnotnull("year"))
     spark = abstracts.sparkSession
     with Scratch(spark) as scratch:
         texts = scratch.save(abstracts.select("patent_id", "year", terms("abstract").alias("terms")))

@@ -83,7 +83,7 @@ def _numbered(scratch: Scratch, tables: Tables) -> tuple[DataFrame, DataFrame]:
     The iterations then shuffle numbers instead of text. Storing the numbers first keeps them the
     same if a task is run again.
     """
-    ids = tables["patent_inventors"].select("inventor_id").distinct().orderBy("inventor_id")
+    ids = tables.inventor_mentions.select("inventor_id").distinct().orderBy("inventor_id")
     inventors = scratch.save(ids.withColumn("node", F.monotonically_increasing_id()))
     members = skew_join(tables.team_members, inventors, "inventor_id")
     return inventors, scratch.save(members.select(F.col("patent_id").alias("group"), "node"))

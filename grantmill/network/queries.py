@@ -1,26 +1,26 @@
-"""The network jobs with their usual settings, ready to run on a folder of Parquet feeds."""
+"""The network jobs with their usual settings, for a warehouse or a folder of Parquet feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantmill.cleaning.rules import clean_tables
+from grantmill.cleaning.views import open_tables
 from grantmill.network import coinventors
 
 
-def coinventor_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
+def coinventor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two inventors who share a patent, with the strength of their tie."""
-    return coinventors.ties(clean_tables(spark, feed_dir))
+    return coinventors.ties(open_tables(spark, data_dir))
 
 
-def coinventor_components(spark: SparkSession, feed_dir: str) -> DataFrame:
+def coinventor_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate networks that shared patents connect."""
-    return coinventors.networks(clean_tables(spark, feed_dir))
+    return coinventors.networks(open_tables(spark, data_dir))
 
 
-def inventor_influence(spark: SparkSession, feed_dir: str) -> DataFrame:
+def inventor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inventor's centrality among co-inventors."""
-    return coinventors.influence(clean_tables(spark, feed_dir))
+    return coinventors.influence(open_tables(spark, data_dir))
 
 
-def inventor_communities(spark: SparkSession, feed_dir: str) -> DataFrame:
+def inventor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closely knit research groups inside the networks."""
-    return coinventors.communities(clean_tables(spark, feed_dir))
+    return coinventors.communities(open_tables(spark, data_dir))

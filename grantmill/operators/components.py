@@ -13,9 +13,9 @@ def connected_components(scratch: Scratch, members: DataFrame) -> DataFrame:
     """(node, component) for every node that shares a ``group`` with another ``node``.
 
     A group is wired as a star around one member, so edges grow with the members, not their pairs.
-    The graph then shrinks by randomised contraction (Boegeholz, Brand and Todor, 2020): every node
-    moves to whichever of itself and its neighbours hashes lowest. Each step removes a constant part
-    of the nodes on average, so even a long chain takes only logarithmically many steps.
+    The graph then shrinks by randomised contraction (Boegeholz, Brand and Todor, 2020), in which
+    nodes merge into a nearby one with a low hash. Each step removes a constant part of the nodes on
+    average, so even a long chain takes only logarithmically many steps.
     """
     hubs = members.groupBy("group").agg(F.min("node").alias("partner"))
     edges = scratch.save(_simplified(skew_join(members, hubs, "group")))
@@ -43,15 +43,23 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
+    """Send each node to its lowest-hashed neighbour, or on to that one's if it hashes lower still.
+
+    Looking two hops ahead folds a whole star in one step, wherever its centre's hash falls.
+    """
+
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        # As text, the seed stays out of the generated code, which is then compiled only once.
+        return F.xxhash64(F.lit(str(seed)), node)
 
-    lower_end = F.when(priority("node") < priority("partner"), F.col("node"))
-    offers = edges.select(
-        F.explode(F.array("node", "partner")).alias("node"),
-        lower_end.otherwise(F.col("partner")).alias("offer"),
+    both_ways = "inline(array(struct(node, partner), struct(partner AS node, node AS partner)))"
+    picks = (
+        edges.selectExpr(both_ways)
+        .groupBy("node")
+        .agg(F.min_by("partner", priority("partner")).alias("near"))
     )
-    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
+    lower = F.when(priority("near") < priority("far"), F.col("near")).otherwise(F.col("far"))
+    return skew_join(picks, picks.toDF("near", "far"), "near").select("node", lower.alias("component"))
 
 
 def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:

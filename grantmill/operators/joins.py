@@ -9,20 +9,17 @@ from pyspark.sql import functions as F
 def skew_join(
     rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join ``rows``, in which any key may be hot, to ``details``.
+    """Like ``rows.join(details, on, how)`` for inner and left joins, where any key may be hot.
 
-    Spark broadcasts ``details`` if its measured size allows. Otherwise adaptive execution splits a
-    hot partition over many tasks, but only where both sides come straight from a shuffle and no
-    later step leans on the join's partitioning. A side just aggregated by the key breaks the first
-    condition and a following step on the same key the second, so both links are cut here.
+    Spark broadcasts a side if its measured size allows. Otherwise adaptive execution splits a hot
+    partition over many tasks, but only if both sides come straight from a shuffle and no later step
+    leans on the join's partitioning. A side just aggregated by the key breaks the first condition,
+    and a following aggregate on the key the second. Comparing ``greatest(key, key)`` with
+    ``least(key, key)`` changes no value but gives the join shuffles of its own.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return _unpartitioned(rows.join(_unpartitioned(details, keys), keys, how), keys)
-
-
-def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with keys that the planner no longer knows them to be partitioned by."""
-    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+    keys = {key: f"{key}_of_details" for key in ([on] if isinstance(on, str) else on)}
+    same = " AND ".join(f"greatest({a}, {a}) = least({b}, {b})" for a, b in keys.items())
+    return rows.join(details.withColumnsRenamed(keys), F.expr(same), how).drop(*keys.values())
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

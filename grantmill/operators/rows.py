@@ -1,23 +1,21 @@
 """Pick one whole row per key."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def keep_first(rows: DataFrame, key: str, order: str = "line_no") -> DataFrame:
     """The row with the lowest ``order`` for each non-null key, with its nulls left as they are."""
-    return _keep(rows, key, order, F.min_by)
+    return _keep(rows, key, order, "min_by")
 
 
 def keep_last(rows: DataFrame, key: str, order: str = "line_no") -> DataFrame:
     """The row with the highest ``order`` for each non-null key, with its nulls left as they are."""
-    return _keep(rows, key, order, F.max_by)
+    return _keep(rows, key, order, "max_by")
 
 
-def _keep(rows: DataFrame, key: str, order: str, pick: Callable[[str, str], Column]) -> DataFrame:
+def _keep(rows: DataFrame, key: str, order: str, pick: str) -> DataFrame:
     # An aggregate shrinks a hot key before the shuffle. With one aggregate per column, Spark reads
     # only the columns that a query goes on to use, and drops a left join to rows it does not use.
-    picked = [pick(name, order).alias(name) for name in rows.columns if name != key]
-    return rows.where(F.isnotnull(key)).groupBy(key).agg(*picked)
+    picked = [F.expr(f"{pick}({name}, {order}) AS {name}") for name in rows.columns if name != key]
+    return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*picked)

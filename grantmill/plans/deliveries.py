@@ -22,11 +22,6 @@ from grantmill.sources.versioned import DELETED, VersionedTable
 _VALUES = GRANT_RECORD.names[1:]
 
 
-def grant_records(patent_feed: DataFrame) -> DataFrame:
-    """A delivery's patents under the first-row rule, as they are stored."""
-    return first_grants(patent_feed).select(*GRANT_RECORD.names)
-
-
 def changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """What a delivery changes: only a patent's newest record applies, and it applies whole.
 
@@ -61,12 +56,12 @@ class AppendOnlyPatents:
 
     def create(self, patent_feed: DataFrame, source: str) -> None:
         """Start the table from a first delivery; ``source`` is recorded on its rows."""
-        rows = grant_records(patent_feed).withColumn("source", F.lit(source))
+        rows = first_grants(patent_feed).withColumn("source", F.lit(source))
         rows.write.parquet(self._path, mode="overwrite")
 
     def append(self, delivery: DataFrame, source: str) -> None:
         """Add the delivery's patents that are not stored yet, in new files."""
-        unseen = exclude_seen(grant_records(delivery), self.read(), "patent_id")
+        unseen = exclude_seen(first_grants(delivery), self.read(), "patent_id")
         unseen.withColumn("source", F.lit(source)).write.parquet(self._path, mode="append")
 
     def read(self) -> DataFrame:
@@ -83,7 +78,7 @@ class MergedPatents:
 
     def create(self, patent_feed: DataFrame) -> None:
         """Start the table from a first delivery."""
-        self.table.replace(grant_records(patent_feed), self.table.next_version())
+        self.table.replace(first_grants(patent_feed), self.table.next_version())
 
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Apply a delivery. Returns every patent stored before or after, with its ``change``."""
@@ -105,7 +100,7 @@ class PatentsByYear:
 
     def create(self, patent_feed: DataFrame) -> None:
         """Start the table from a first delivery."""
-        self._write(grant_records(patent_feed), "static")
+        self._write(first_grants(patent_feed), "static")
         self._recount()
 
     def merge(self, delivery: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantmill.cleaning.rules import clean_tables
+from grantmill.cleaning.views import clean_tables
 from grantmill.operators.totals import union_all
 from grantmill.plans import stages
 from grantmill.plans.audit import export_audit
@@ -22,7 +22,7 @@ from grantmill.sources.warehouse import Warehouse
 def _store_clean_tables(warehouse: Warehouse, feed_dir: str, names: Iterable[str]) -> None:
     """Clean Parquet feeds straight into stored tables, without the detour through CSV."""
     tables = clean_tables(warehouse.spark, feed_dir)
-    side_by_side(warehouse.spark, lambda name: warehouse.save(name, tables[name]), names)
+    side_by_side(warehouse.spark, lambda name: warehouse.save(name, tables.open_table(name)), names)
 
 
 def analyze_and_export(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:

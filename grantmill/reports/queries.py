@@ -1,65 +1,82 @@
-"""Reports and exports, ready to run on a folder of Parquet feeds.
+"""Reports and exports, for a warehouse or a folder of Parquet feeds.
 
 Each stores the results that it needs in the warehouse at ``out_dir``, or else in a new shared
 folder, and then works from the stored results.
 """
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantmill.analytics import countries, patents
-from grantmill.cleaning.rules import clean_tables
+from grantmill.cleaning.views import open_tables
 from grantmill.reports import document, results, text
 from grantmill.reports.dashboard import Dashboard
-from grantmill.sources.scratch import materialize
+from grantmill.sources.scratch import Scratch, materialize
 from grantmill.sources.warehouse import Warehouse
+from grantmill.tables import Tables
+
 
+@contextmanager
+def _analysed(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> Iterator[Tables]:
+    """Store the named results, cleaning what they have in common only once."""
+    tables = open_tables(warehouse.spark, data_dir)
+    with Scratch(warehouse.spark) as scratch:
+        tables.share(
+            scratch,
+            grants=["patent_id", "year"],
+            inventors=["inventor_id", "name", "country"],
+            companies=["company_id", "name", "country"],
+        )
+        results.store_results(warehouse, tables, names)
+        yield tables
 
-def json_report(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def json_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``reports/report.json`` and return its entries as read back."""
-    tables, warehouse = clean_tables(spark, feed_dir), Warehouse(spark, out_dir)
-    results.store_results(warehouse, tables, document.NEEDED_RESULTS)
-    report = document.report_document(patents.dataset_summary(tables), warehouse.table)
+    warehouse = Warehouse(spark, out_dir)
     path = warehouse.path("reports", "report.json")
-    document.write_document(report, path)
+    with _analysed(warehouse, data_dir, document.NEEDED_RESULTS) as tables:
+        report = document.report_document(patents.dataset_summary(tables), warehouse.table)
+        document.write_document(report, path)
     return document.read_entries(spark, path)
 
 
-def _text(warehouse: Warehouse, feed_dir: str, file: str, sections: tuple[str, ...]) -> DataFrame:
-    tables = clean_tables(warehouse.spark, feed_dir)
-    results.store_results(warehouse, tables, text.NEEDED_RESULTS)
-    lines = text.report_lines(patents.dataset_summary(tables), warehouse.table, sections)
-    lines = materialize(lines, "report-lines")
+def _text(warehouse: Warehouse, data_dir: str, file: str, sections: tuple[str, ...]) -> DataFrame:
+    with _analysed(warehouse, data_dir, text.NEEDED_RESULTS) as tables:
+        lines = text.report_lines(patents.dataset_summary(tables), warehouse.table, sections)
+        lines = materialize(lines, "report-lines")
     text.write_report(lines, warehouse.path("reports", file), sections)
     return lines
 
 
-def text_report(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+def text_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``reports/report.txt`` and return its data lines."""
-    return _text(Warehouse(spark, out_dir), feed_dir, "report.txt", text.FULL_SECTIONS)
+    return _text(Warehouse(spark, out_dir), data_dir, "report.txt", text.FULL_SECTIONS)
 
 
-def brief_report(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+def brief_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``reports/brief.txt``, which ends with the rivals' latest counts; return its lines."""
-    return _text(Warehouse(spark, out_dir), feed_dir, "brief.txt", text.BRIEF_SECTIONS)
+    return _text(Warehouse(spark, out_dir), data_dir, "brief.txt", text.BRIEF_SECTIONS)
 
 
-def dashboard_slices(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The dashboard's charts for the top 15 and the years 2000 to 2025."""
     warehouse = Warehouse(spark, out_dir)
-    shown = (*document.NEEDED_RESULTS, "inventor_ranking")
-    results.store_results(warehouse, clean_tables(spark, feed_dir), shown)
-    return Dashboard(warehouse).charts()
+    with _analysed(warehouse, data_dir, [*document.NEEDED_RESULTS, "inventor_ranking"]):
+        return Dashboard(warehouse).charts()
 
 
-def recent_periods(spark: SparkSession, feed_dir: str) -> DataFrame:
+def recent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest rows of the yearly series and of the US and China series."""
-    tables = clean_tables(spark, feed_dir)
+    tables = open_tables(spark, data_dir)
     return results.recent_periods(patents.yearly_trends(tables), countries.country_race(tables))
 
 
-def patent_documents(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+def patent_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export one JSON record per patent, nulls and empty lists included; return them as read back."""
-    records = patents.documents(clean_tables(spark, feed_dir))
+    records = patents.documents(open_tables(spark, data_dir))
     path = Warehouse(spark, out_dir).path("exports", "patent_documents")
     records.write.json(path, mode="overwrite", ignoreNullFields=False)
     return spark.read.json(path, records.schema, mode="FAILFAST")

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grantmill.functions.text import blank_to_null
-from grantmill.schemas import FEEDS, LATER_FEEDS, TEXT, numbered
+from grantmill.schemas import FEEDS, LATER_FEEDS, numbered
 
 # Gives the feed of a name: typed, with ``line_no``, and with null in place of empty text.
 Feeds = Callable[[str], DataFrame]
@@ -27,8 +26,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def without_blanks(rows: DataFrame) -> DataFrame:
     """Turn every empty text value into null."""
-    texts = [field.name for field in rows.schema if field.dataType == TEXT]
-    return rows.withColumns({name: blank_to_null(name) for name in texts})
+    return rows.selectExpr(
+        [f"nullif({name}, '') AS {name}" if kind == "string" else name for name, kind in rows.dtypes]
+    )
 
 
 def read_as_delivered(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:

@@ -16,11 +16,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from grantmill.analytics.countries import RACE_FROM, RIVALS
 from grantmill.cleaning.rules import clean_cpc, standing_grants
-from grantmill.operators.joins import matching
+from grantmill.operators.joins import matching, skew_join
 from grantmill.operators.rows import keep_first
 from grantmill.operators.totals import union_all
 from grantmill.schemas import LONG, RESULT_TABLES, TEXT, columns
-from grantmill.sources.scratch import write_and_read
 from grantmill.sources.versioned import VersionedTable
 from grantmill.streaming.job import StreamingJob
 from grantmill.tables import REPORTING_YEARS, Tables
@@ -115,19 +114,18 @@ class RaceCounts(_RunningCounts):
         countries: Sequence[str] = RIVALS,
         first_year: int = RACE_FROM,
     ) -> StreamingQuery:
-        """Follow a stream of grant records. The inventors in ``tables`` are read once per start."""
-        rivals = write_and_read(
-            tables.patent_countries.where(F.col("country").isin(*countries))
-            .groupBy("patent_id")
-            .agg(F.collect_list("country").alias("countries")),
-            f"{self.root}/patent_countries",
-            "overwrite",
-        )
+        """Follow a stream of grant records, looking their inventors up in ``tables``."""
+        residents = tables.inventor_countries.where(F.col("country").isin(*countries))
         per_country = F.transform("countries", lambda code: F.struct("year", code.alias("country")))
         cells = F.when(F.col("year") >= first_year, per_country)
 
         def place(firsts: DataFrame) -> DataFrame:
-            known = matching(rivals, firsts, "patent_id")
-            return firsts.join(known, "patent_id", "left").withColumn("cells", cells)
+            mentions = matching(tables.inventor_mentions, firsts, "patent_id")
+            origins = (
+                skew_join(mentions, residents, "inventor_id")
+                .groupBy("patent_id")
+                .agg(F.collect_set("country").alias("countries"))
+            )
+            return firsts.join(origins, "patent_id", "left").withColumn("cells", cells)
 
         return self._count(_grant_years(patent_feed), place)

@@ -9,94 +9,120 @@ Only ``patents`` loses withdrawn records. An analysis that does not join it ther
 to withdrawn and unknown patents too.
 """
 
-from collections.abc import Callable
-from functools import cache, cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import skew_join
 from grantmill.operators.rows import keep_first
+from grantmill.session import side_by_side
+from grantmill.sources.scratch import Scratch
 
 # The first and last complete grant year of the feeds.
 REPORTING_YEARS = (1976, 2025)
 
 
-class Tables:
-    """Lazy access to the clean tables, wherever ``open_table`` finds them.
+def _table(name: str) -> cached_property[DataFrame]:
+    return cached_property(lambda tables: tables.open_table(name))
+
 
-    A job that runs several analyses can compute a shared relation once by assigning a stored copy,
-    as in ``tables.primary_cpc = scratch.save(tables.primary_cpc)``.
-    """
+class Tables:
+    """The clean tables, wherever ``open_table`` finds them. Each is opened on first use."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = cache(open_table)
+        self.open_table = open_table
+
+    patents = _table("patents")
+    inventors = _table("inventors")
+    patent_inventors = _table("patent_inventors")
+    companies = _table("companies")
+    patent_companies = _table("patent_companies")
+    cpc_classifications = _table("cpc_classifications")
+
+    def share(self, scratch: Scratch, **columns: Sequence[str]) -> None:
+        """Compute the named tables or relations once, with the given columns, for all later uses."""
+
+        def store(name: str) -> None:
+            setattr(self, name, scratch.save(getattr(self, name).select(*columns[name])))
+
+        side_by_side(scratch.spark, store, columns)
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self._open_table(name)
+    @cached_property
+    def grants(self) -> DataFrame:
+        """The patents without what their abstract and application add."""
+        return self.patents.drop("abstract", "filing_date")
 
-    def grant_years(self, first: int | None = None, last: int | None = None) -> DataFrame:
-        """(patent_id, year) of the dated patents, within whichever bounds are given."""
-        years = self["patents"].select("patent_id", "year").where(F.isnotnull("year"))
-        if first is not None:
-            years = years.where(F.col("year") >= first)
-        if last is not None:
-            years = years.where(F.col("year") <= last)
-        return years
+    @cached_property
+    def inventor_mentions(self) -> DataFrame:
+        """``patent_inventors`` for analyses that do not mind a link being repeated."""
+        return self.patent_inventors
+
+    @cached_property
+    def owner_mentions(self) -> DataFrame:
+        """``patent_companies`` for analyses that do not mind a link being repeated."""
+        return self.patent_companies
+
+    def grant_years(self, first: int = 1, last: int = 9999) -> DataFrame:
+        """(patent_id, year) of the patents granted within the bounds."""
+        return self.grants.select("patent_id", "year").where(f"year BETWEEN {first:d} AND {last:d}")
 
     @cached_property
     def grant_lags(self) -> DataFrame:
         """The patents granted on or after their filing day, with the wait in ``lag_days``."""
         lag = F.datediff("grant_date", "filing_date")
-        return self["patents"].withColumn("lag_days", lag).where(F.col("lag_days") >= 0)
+        return self.patents.withColumn("lag_days", lag).where("lag_days >= 0")
 
     @cached_property
     def primary_cpc(self) -> DataFrame:
         """Each patent's first classification at sequence 0. Patents without one are absent."""
-        candidates = self["cpc_classifications"].where(F.col("cpc_sequence") == 0)
+        candidates = self.cpc_classifications.where("cpc_sequence = 0")
         return keep_first(candidates, "patent_id").drop("line_no", "cpc_sequence")
 
     @cached_property
     def patent_subclasses(self) -> DataFrame:
         """Distinct (patent_id, cpc_subclass), from codes at any sequence."""
-        return self._pairs("cpc_classifications", "cpc_subclass")
+        return _per_patent(self.cpc_classifications, "cpc_subclass")
 
     @cached_property
     def team_members(self) -> DataFrame:
         """Distinct (patent_id, inventor_id), from links at any position."""
-        return self._pairs("patent_inventors", "inventor_id")
+        return _per_patent(self.inventor_mentions, "inventor_id")
 
     @cached_property
     def holdings(self) -> DataFrame:
         """Distinct (patent_id, company_id), from links at any position."""
-        return self._pairs("patent_companies", "company_id")
+        return _per_patent(self.owner_mentions, "company_id")
 
     @cached_property
     def inventor_countries(self) -> DataFrame:
         """(inventor_id, country) of the inventors that have a country."""
-        return self["inventors"].select("inventor_id", "country").where(F.isnotnull("country"))
+        return self.inventors.select("inventor_id", "country").where("country IS NOT NULL")
 
     @cached_property
     def patent_countries(self) -> DataFrame:
-        """(patent_id, country, inventors): how many of a patent's inventors a country has."""
-        placed = skew_join(self.team_members, self.inventor_countries, "inventor_id")
-        return placed.groupBy("patent_id", "country").agg(F.count("*").alias("inventors"))
+        """Distinct (patent_id, country), from inventors at any position."""
+        placed = skew_join(self.inventor_mentions, self.inventor_countries, "inventor_id")
+        return _per_patent(placed, "country")
 
     @cached_property
     def inventor_counts(self) -> DataFrame:
         """(inventor_id, name, country, patent_count); two positions on a patent count twice."""
-        return self._link_counts("inventors", "patent_inventors", "inventor_id")
+        return _link_counts(self.inventors, self.patent_inventors, "inventor_id")
 
     @cached_property
     def company_counts(self) -> DataFrame:
         """(company_id, name, country, patent_count); two positions on a patent count twice."""
-        return self._link_counts("companies", "patent_companies", "company_id")
+        return _link_counts(self.companies, self.patent_companies, "company_id")
+
+
+def _per_patent(rows: DataFrame, column: str) -> DataFrame:
+    filled = rows.where(f"patent_id IS NOT NULL AND {column} IS NOT NULL")
+    return filled.select("patent_id", column).distinct()
 
-    def _pairs(self, table: str, column: str) -> DataFrame:
-        filled = F.isnotnull("patent_id") & F.isnotnull(column)
-        return self[table].where(filled).select("patent_id", column).distinct()
 
-    def _link_counts(self, entities: str, links: str, key: str) -> DataFrame:
-        # Counting first leaves one row per id on both sides, so no busy id can skew the join.
-        counts = self[links].groupBy(key).agg(F.count("patent_id").alias("patent_count"))
-        return self[entities].select(key, "name", "country").join(counts, key)
+def _link_counts(entities: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    # Counting first leaves one row per id on both sides, so no busy id can skew the join.
+    counts = links.groupBy(key).agg(F.count("patent_id").alias("patent_count"))
+    return entities.select(key, "name", "country").join(counts, key)

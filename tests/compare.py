@@ -1,6 +1,7 @@
 """Compare Spark results with plain values and with DuckDB."""
 
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -33,7 +34,8 @@ def ask_duckdb(feed_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL, which may use ``${definitions}``, over a folder of feeds."""
     connection = duckdb.connect()
     for name in (*FEEDS, *LATER_FEEDS):
-        connection.read_parquet(f"{feed_dir}/{name}.parquet").create_view(name)
+        path = Path(feed_dir, f"{name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection.execute(expand(sql))
 
 

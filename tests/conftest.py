@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from grantmill.cleaning.rules import clean_tables
+from grantmill.cleaning.views import clean_tables
 from grantmill.session import start_session
 from grantmill.sources.scratch import Scratch
 from grantmill.sources.warehouse import Warehouse

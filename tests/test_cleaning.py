@@ -3,7 +3,7 @@
 from datetime import date
 
 from grantmill.cleaning import queries
-from grantmill.cleaning.rules import clean_tables
+from grantmill.cleaning.views import clean_tables
 from grantmill.schemas import CLEAN_TABLES
 from tests.compare import rows_of
 from tests.feeds import code, grant, inventor, locations, owner, write_feeds
@@ -12,7 +12,7 @@ from tests.feeds import code, grant, inventor, locations, owner, write_feeds
 def test_tables_have_their_declared_columns_and_types(spark, empty_dir):
     tables = clean_tables(spark, empty_dir)
     for name, schema in CLEAN_TABLES.items():
-        assert tables[name].schema.simpleString() == schema.simpleString()
+        assert tables.open_table(name).schema.simpleString() == schema.simpleString()
 
 
 def test_only_a_flag_of_one_withdraws_and_a_later_record_takes_over(tables_of):
@@ -24,7 +24,7 @@ def test_only_a_flag_of_one_withdraws_and_a_later_record_takes_over(tables_of):
         grant("7", title="third"),
         grant(""),
     ]
-    patents = tables_of(patent_feed=records)["patents"]
+    patents = tables_of(patent_feed=records).patents
     assert rows_of(patents, "patent_id", "title") == [("007", "Widget"), ("7", "second")]
 
 
@@ -34,7 +34,7 @@ def test_later_side_records_never_fill_a_null(tables_of):
         abstract_feed=[dict(patent_id="1"), dict(patent_id="1", patent_abstract="late")],
         application_feed=[dict(patent_id="1", filing_date=day) for day in ("?", "2019-01-01")],
     )
-    assert rows_of(tables["patents"], "patent_id", "abstract", "filing_date", "grant_date") == [
+    assert rows_of(tables.patents, "patent_id", "abstract", "filing_date", "grant_date") == [
         ("1", None, None, None),
         ("2", None, None, date(1074, 8, 14)),
     ]
@@ -49,13 +49,13 @@ def test_an_inventor_keeps_the_country_of_their_first_record(tables_of):
             dict(location_id="", disambig_country="DE"),
         ],
     )
-    assert rows_of(tables["inventors"], "inventor_id", "country") == [("a", "NA"), ("b", None)]
+    assert rows_of(tables.inventors, "inventor_id", "country") == [("a", "NA"), ("b", None)]
 
 
 def test_links_are_distinct_on_all_three_columns(tables_of):
     records = [owner("1", "c"), owner("1", "c"), owner("1", "c", 1), owner("1", None)]
     records += [owner("", "c", None), owner(None, "c", None)]
-    links = tables_of(assignee_feed=records)["patent_companies"]
+    links = tables_of(assignee_feed=records).patent_companies
     assert rows_of(links) == [(None, "c", None), ("1", "c", 0), ("1", "c", 1)]
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from grantmill.cleaning.rules import clean_tables
+from grantmill.cleaning.views import clean_tables
 from grantmill.definitions import definition
 from grantmill.sources.feeds import read_feed, stream_feed
 from grantmill.streaming.counts import RaceCounts, TechnologyCounts, YearlyCounts
