@@ -68,6 +68,26 @@ def subclass_leaders(tables: Tables, n: int = 10) -> DataFrame:
     return leaders.select("cpc_subclass", "position", "company_id", "patent_count", share)
 
 
+def subclass_concentration(tables: Tables) -> DataFrame:
+    """How far each subclass is in few hands. Every owner of a shared patent holds it in full.
+
+    ``herfindahl`` sums the squared shares: 1 for a single holder, 1/n for n equal ones.
+    """
+    holdings = F.sum("count")
+    return (
+        skew_join(tables.holdings, tables.patent_subclasses, "patent_id")
+        .groupBy("cpc_subclass", "company_id")
+        .count()
+        .groupBy("cpc_subclass")
+        .agg(
+            F.count("*").alias("company_count"),
+            holdings.alias("holdings"),
+            (F.max("count") / holdings).alias("leader_share"),
+            (F.sum(F.pow("count", 2)) / holdings**2).alias("herfindahl"),
+        )
+    )
+
+
 def portfolios(tables: Tables) -> DataFrame:
     """Every company's standing patents: number, years, claims, inventors and main area."""
     areas = tables.primary_cpc.select("patent_id", "technology_area")

@@ -1,4 +1,4 @@
-"""Countries: output, rivalry, growth, collaboration and cities.
+"""Countries: output, rivalry, growth, collaboration, ownership and cities.
 
 A patent belongs to every country that one of its inventors is based in.
 """
@@ -169,6 +169,22 @@ def collaboration(tables: Tables) -> DataFrame:
     )
 
 
+def ownership(tables: Tables) -> DataFrame:
+    """Where the patents invented in each country are owned, as counts and as shares of them all."""
+    homes = tables.companies.select("company_id", "country").where("country IS NOT NULL")
+    owned = skew_join(tables.owner_mentions, homes, "company_id")
+    owned = owned.selectExpr("patent_id", "country AS owner_country").distinct()
+    invented = tables.patent_countries.withColumnRenamed("country", "inventor_country")
+    share = (F.col("patent_count") / F.col("count")).alias("share")
+    return (
+        invented.join(owned, "patent_id")
+        .groupBy("inventor_country", "owner_country")
+        .agg(F.count("*").alias("patent_count"))
+        .join(invented.groupBy("inventor_country").count(), "inventor_country")
+        .select("inventor_country", "owner_country", "patent_count", share)
+    )
+
+
 def city_hubs(tables: Tables, n: int = 10) -> DataFrame:
     """Each country's ``n`` leading cities by the patents of the inventors based there."""
     place = ["country", "state", "city"]

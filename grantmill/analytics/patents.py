@@ -47,14 +47,21 @@ def _lead_links(tables: Tables) -> tuple[DataFrame, DataFrame]:
 def _with_leads(
     tables: Tables, patents: DataFrame, lead_inventors: DataFrame, lead_owners: DataFrame
 ) -> DataFrame:
-    inventors = skew_join(lead_inventors, tables.inventors, "inventor_id").select(
-        "patent_id", F.col("name").alias("inventor_name"), F.col("country").alias("inventor_country")
-    )
-    owners = skew_join(lead_owners, tables.companies, "company_id").select(
-        "patent_id", F.col("name").alias("company_name")
-    )
-    with_inventors = patents.select("patent_id", "title", "year").join(inventors, "patent_id", "left")
-    return with_inventors.join(owners, "patent_id", "left")
+    """Spark cannot split the right side of a left join, so the joins on the patent are inner ones.
+
+    To that end, a patent without a lead is given a row of nulls in its place.
+    """
+
+    def described(links: DataFrame, entities: DataFrame, key: str, *columns: str) -> DataFrame:
+        leads = skew_join(links, entities, key, "left").selectExpr("patent_id", *columns)
+        led = links.select("patent_id").distinct()
+        return union_all([leads, patents.select("patent_id").join(led, "patent_id", "left_anti")])
+
+    person = "name AS inventor_name", "country AS inventor_country"
+    inventors = described(lead_inventors, tables.inventors, "inventor_id", *person)
+    owners = described(lead_owners, tables.companies, "company_id", "name AS company_name")
+    both = skew_join(inventors, owners, "patent_id")
+    return skew_join(patents.select("patent_id", "title", "year"), both, "patent_id")
 
 
 def patent_leads(tables: Tables) -> DataFrame:

@@ -62,6 +62,11 @@ def subclass_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.subclass_leaders(open_tables(spark, data_dir))
 
 
+def subclass_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each subclass's patents are concentrated in few companies."""
+    return companies.subclass_concentration(open_tables(spark, data_dir))
+
+
 def company_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's portfolio: size, years, claims, inventors and main area."""
     return companies.portfolios(open_tables(spark, data_dir))
@@ -122,6 +127,11 @@ def country_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.collaboration(open_tables(spark, data_dir))
 
 
+def cross_border_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which countries' owners hold the patents invented in each country."""
+    return countries.ownership(open_tables(spark, data_dir))
+
+
 def city_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's ten leading cities."""
     return countries.city_hubs(open_tables(spark, data_dir))

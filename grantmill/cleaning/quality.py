@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.cleaning.rules import clean_table, describe_inventors, typed_grants
+from grantmill.functions.parsing import parse_date
 from grantmill.functions.text import blank_to_null
 from grantmill.operators.ranking import commonest
 from grantmill.operators.totals import count_rows, sum_or_zero, union_all
@@ -172,3 +173,23 @@ def conflicting_inventors(inventor_feed: DataFrame, location_feed: DataFrame) ->
             "usual_country",
         )
     )
+
+
+def unreadable_dates(feeds: Feeds) -> DataFrame:
+    """The dates that cleaning turns into null, counted by their shape, with an example of each.
+
+    In a shape, every digit is ``9`` and every run of letters is ``a``. A new shape shows that a
+    supplier has changed its format; ``9999-99-99`` stands for days that do not exist.
+    """
+
+    def in_feed(feed: str, column: str) -> DataFrame:
+        lost = F.isnotnull(column) & parse_date(F.col(column)).isNull()
+        shape = F.regexp_replace(F.regexp_replace(column, "[0-9]", "9"), r"\p{L}+", "a")
+        return (
+            feeds(feed)
+            .where(lost)
+            .groupBy(F.lit(feed).alias("feed"), shape.alias("shape"))
+            .agg(F.count("*").alias("row_count"), F.min(column).alias("example"))
+        )
+
+    return in_feed("patent_feed", "patent_date").union(in_feed("application_feed", "filing_date"))

@@ -3,8 +3,6 @@
 Jobs that store something do so in the warehouse at ``out_dir``, or else in a new shared folder.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from grantmill.session import side_by_side
 from grantmill.sources.feeds import open_feeds, read_as_delivered
 from grantmill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def _build(spark: SparkSession, feed_dir: str, out_dir: str | None, table: str) -> DataFrame:
     return Warehouse(spark, out_dir).save(table, clean_tables(spark, feed_dir).open_table(table))
@@ -68,14 +64,16 @@ def rejected_rows(spark: SparkSession, feed_dir: str, out_dir: str | None = None
 
     def quarantine(name: str) -> DataFrame:
         delivered = read_as_delivered(spark, feed_dir, name)
-        rejected = warehouse.quarantine(name, quality.rejects(name, delivered))
-        balance = quality.reconcile(feeds, name, rejected).first()
-        log.info("reconciled %s", balance.asDict())
-        if not balance.balanced:
-            raise RuntimeError(f"records are unaccounted for: {balance.asDict()}")
-        return rejected.select(F.lit(name).alias("feed"), "line_no", "reason")
+        return warehouse.quarantine(name, quality.rejects(name, delivered))
 
-    return union_all(side_by_side(spark, quarantine, quality.SURVIVORS).values())
+    held = side_by_side(spark, quarantine, quality.SURVIVORS)
+    balances = union_all(quality.reconcile(feeds, name, held[name]) for name in held).collect()
+    warehouse.report_figures("reconciliation", balances)
+    if lost := [balance.feed for balance in balances if not balance.balanced]:
+        raise RuntimeError(f"records are unaccounted for in {', '.join(lost)}")
+    return union_all(
+        rows.select(F.lit(name).alias("feed"), "line_no", "reason") for name, rows in held.items()
+    )
 
 
 def feed_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -96,3 +94,8 @@ def inventor_conflicts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Inventors whose records disagree on name or country, which the first-row rule hides."""
     feeds = open_feeds(spark, feed_dir)
     return quality.conflicting_inventors(feeds("inventor_feed"), feeds("location_feed"))
+
+
+def unreadable_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The shapes of the grant and filing dates that cleaning silently turns into null."""
+    return quality.unreadable_dates(open_feeds(spark, feed_dir))

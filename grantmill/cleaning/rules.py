@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from grantmill.functions.parsing import parse_date
 from grantmill.functions.technology import technology_area
 from grantmill.functions.text import company_name, full_name
-from grantmill.operators.joins import skew_join
 from grantmill.operators.rows import keep_first
 from grantmill.schemas import CLEAN_TABLES
 from grantmill.sources.feeds import Feeds
@@ -50,7 +49,10 @@ def typed_filings(application_feed: DataFrame) -> DataFrame:
 
 
 def places(location_feed: DataFrame) -> DataFrame:
-    """(location_id, country, city, state), one row per id."""
+    """(location_id, country, city, state), one row per id.
+
+    Places do not grow with the patents, so Spark finds them small enough to broadcast by itself.
+    """
     return keep_first(location_feed, "location_id").selectExpr(
         "location_id",
         "disambig_country AS country",
@@ -78,7 +80,7 @@ def describe_inventors(inventor_rows: DataFrame, location_feed: DataFrame) -> Da
     """Add the name, country, city and state that each inventor record states."""
     name = full_name("disambig_inventor_name_first", "disambig_inventor_name_last")
     named = inventor_rows.withColumn("name", name)
-    return skew_join(named, places(location_feed), "location_id", "left")
+    return named.join(places(location_feed), "location_id", "left")
 
 
 def clean_inventors(inventor_feed: DataFrame, location_feed: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def clean_companies(assignee_feed: DataFrame, location_feed: DataFrame) -> DataF
         "assignee_type",
         "location_id",
     )
-    placed = skew_join(owners, places(location_feed), "location_id", "left")
+    placed = owners.join(places(location_feed), "location_id", "left")
     return placed.select(*CLEAN_TABLES["companies"].names)
 
 

@@ -101,7 +101,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         inputs.append(read_feed(spark, args.feeds, "location_feed"))
     if kind is counts.RaceCounts:
         inputs.append(clean_tables(spark, args.feeds))
-    job = kind(spark, args.out, args.every)
+    job = kind(spark, args.out, args.every, args.partitions)
     job.start(*inputs).awaitTermination()
     return job.read()
 
@@ -129,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_load)
     load.add_argument("--clean", help="folder of the data sets (default: OUT/clean)")
-    load.add_argument("--mode", choices=["overwrite", "append", "errorifexists"], default="overwrite")
+    load.add_argument("--mode", choices=stages.LOAD_MODES, default="overwrite")
 
     command(_sql).add_argument("text", help="a Spark SQL statement")
 
@@ -150,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--feeds", required=True, help="folder that holds <feed>.parquet")
     stream.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
+    stream.add_argument("--partitions", type=int, help="state partitions, fixed at the first start")
     return parser
 
 

@@ -4,9 +4,6 @@ A model that reports on itself logs the figures and writes them to ``reports/<na
 warehouse at ``out_dir``, or else in a new shared folder.
 """
 
-import json
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from grantmill.cleaning.views import open_tables
@@ -16,40 +13,29 @@ from grantmill.models.rivals import closest_rivals
 from grantmill.models.sections import predict_sections
 from grantmill.models.segments import segment_companies
 from grantmill.models.topics import topic_shares
-from grantmill.sources.files import write_text
 from grantmill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-
-def _report(name: str, figures: DataFrame, out_dir: str | None) -> None:
-    spark = figures.sparkSession
-    text = json.dumps([row.asDict() for row in sorted(figures.collect())], indent=2)
-    path = Warehouse(spark, out_dir).path("reports", f"{name}.json")
-    write_text(spark, path, text)
-    log.info("%s: %s", path, text)
-
 
 def predict_technology_area(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The section that their text suggests for recent, undated and unclassified patents."""
     prediction = predict_sections(open_tables(spark, data_dir))
-    _report("section_accuracy", prediction.quality, out_dir)
+    Warehouse(spark, out_dir).report_figures("section_accuracy", prediction.quality.collect())
     return prediction.rows
 
 
 def predict_grant_lag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predicted and actual days from filing to grant for recent patents."""
     prediction = predict_lags(open_tables(spark, data_dir))
-    _report("grant_lag_error", prediction.quality, out_dir)
+    Warehouse(spark, out_dir).report_figures("grant_lag_error", prediction.quality.collect())
     return prediction.rows
 
 
 def cluster_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The technology segment of every company with at least five classified patents."""
     segments = segment_companies(open_tables(spark, data_dir))
-    _report("company_clusters", segments.clusters, out_dir)
+    Warehouse(spark, out_dir).report_figures("company_clusters", segments.clusters.collect())
     return segments.companies
 
 

@@ -21,7 +21,7 @@ _BOILERPLATE_SHARE = 0.15
 _FEWEST_ABSTRACTS = 2
 
 # Each iteration of the online optimiser learns from a new random batch of about this many abstracts.
-_BATCH_ABSTRACTS = 2000
+_BATCH_ABSTRACTS = 8000
 
 
 def topic_shares(
@@ -41,7 +41,9 @@ def topic_shares(
     abstracts = tables.patents.where(F.isnotnull("abstract") & F.isnotnull("year"))
     spark = abstracts.sparkSession
     with Scratch(spark) as scratch:
-        texts = scratch.save(abstracts.select("patent_id", "year", terms("abstract").alias("terms")))
+        # An abstract repeats the names of its parts many times, which says nothing about its theme.
+        used = F.array_distinct(terms("abstract")).alias("terms")
+        texts = scratch.save(abstracts.select("patent_id", "year", used))
         size = texts.count()
         vocabulary = _vocabulary(texts, size, vocabulary_size)
         if not vocabulary:
@@ -70,7 +72,7 @@ def _vocabulary(texts: DataFrame, size: int, most: int) -> list[str]:
     """The ``most`` widespread terms that are neither boilerplate nor noise."""
     ceiling = max(size * _BOILERPLATE_SHARE, _FEWEST_ABSTRACTS)
     telling = (
-        texts.select(F.explode(F.array_distinct("terms")).alias("term"))
+        texts.select(F.explode("terms").alias("term"))
         .groupBy("term")
         .count()
         .where(F.col("count").between(_FEWEST_ABSTRACTS, ceiling))

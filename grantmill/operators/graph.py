@@ -146,36 +146,41 @@ def label_propagation(scratch: Scratch, network: Network, iterations: int) -> Da
     A partner votes the tie's weight for its label, and a node votes its heaviest tie's weight for
     its own, which stops two partners from swapping labels for ever. The lowest label wins a draw.
     """
-    tied = union_all([network.ties, network.crowds.members]) if network.crowds else network.ties
-    labels = tied.select("node", F.col("node").alias("label")).distinct()
     heaviest = (
-        _votes(network.ties, network.crowds, labels)
+        _votes(network.ties, network.crowds, labels=None)
         .where(F.col("label") != F.col("node"))
         .groupBy("node")
         .agg(F.max("votes").alias("weight"))
     )
     ballots = scratch.save(_corrected_ties(network).union(_own_ties(heaviest, F.col("weight"))))
-    winner = commonest("label", "votes").alias("label")
+    winner, labels = commonest("label", "votes").alias("label"), None
     for done in range(1, iterations + 1):
         chosen = _votes(ballots, network.crowds, labels).groupBy("node").agg(winner)
         labels = _settled(scratch, network, chosen, done)
     return labels
 
 
-def _votes(ties: DataFrame, crowds: Crowds | None, labels: DataFrame) -> DataFrame:
-    """(node, label, votes), in full for every label that could win at the node."""
+def _votes(ties: DataFrame, crowds: Crowds | None, labels: DataFrame | None) -> DataFrame:
+    """(node, label, votes), in full for every label that could win at the node.
+
+    Without ``labels``, every node is its own label.
+    """
+
+    def cast(ballots: DataFrame) -> DataFrame:
+        if labels is None:
+            return ballots.withColumnRenamed("partner", "label")
+        return skew_join(ballots, labels.toDF("partner", "label"), "partner")
 
     def tally(rows: DataFrame, receiver: str) -> DataFrame:
         return rows.groupBy(receiver, "label").agg(F.sum("weight").alias("votes"))
 
-    voters = labels.toDF("partner", "label")
-    direct = skew_join(ties, voters, "partner")
+    direct = cast(ties)
     if not crowds:
         return tally(direct, "node")
 
     # Of the labels that reach a node only through its crowd, just the crowd's favourite can win, or
     # the runner-up if the favourite is the node's own label.
-    in_crowd = tally(skew_join(crowds.ties, voters, "partner"), "crowd")
+    in_crowd = tally(cast(crowds.ties), "crowd")
     favourites = top_k_per_group(in_crowd, "crowd", ["-votes", "label"], 2)
     offered = skew_join(crowds.members, favourites, "crowd").withColumn("weight", F.lit(0))
     candidates = skew_join(tally(union_all([direct, offered]), "node"), crowds.members, "node", "left")

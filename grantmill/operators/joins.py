@@ -24,7 +24,7 @@ def skew_join(
 
 def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key is in ``batch``; a small batch costs a scan and no shuffle."""
-    return stored.join(batch.select(key), key, "left_semi")
+    return stored.join(batch.select(key).distinct(), key, "left_semi")
 
 
 def exclude_seen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:

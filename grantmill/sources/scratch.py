@@ -12,14 +12,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach. Only a local session may do without the setting."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if folder:
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="grantmill-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="grantmill-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -37,12 +37,17 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version."""
         snapshot, later = self._parts(before)
-        rows = self._scan("snapshots", snapshot, self.schema).drop("version")
+        stands = F.col("change") != DELETED
+        if later and not snapshot:
+            # A first change set, such as a stream's backlog, serves as the snapshot.
+            base = self._scan("changes", [later.pop(0)], self._change_schema()).where(stands)
+        else:
+            base = self._scan("snapshots", snapshot, self.schema)
         if not later:
-            return rows
+            return base.select(*self.schema.names)
         changes = self._scan("changes", later, self._change_schema())
-        newest = keep_last(changes, self.key, "version").where(F.col("change") != DELETED)
-        untouched = rows.join(changes, self.key, "left_anti")
+        newest = keep_last(changes, self.key, "version").where(stands)
+        untouched = base.join(changes, self.key, "left_anti")
         return untouched.select(*self.schema.names).union(newest.select(*self.schema.names))
 
     def replace(self, rows: DataFrame, version: int) -> None:

@@ -1,18 +1,22 @@
 """One output location and everything that the jobs keep in it."""
 
+import json
+import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from grantmill.errors import MissingInputError
 from grantmill.operators.ranking import sort_keys
 from grantmill.schemas import CLEAN_TABLES, RESULT_ORDER, RESULT_TABLES
 from grantmill.sources.delimited import write_delimited
 from grantmill.sources.feeds import no_rows
-from grantmill.sources.files import is_complete
+from grantmill.sources.files import is_complete, write_text
 from grantmill.sources.scratch import new_folder, write_and_read
 from grantmill.tables import Tables
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {**CLEAN_TABLES, **RESULT_TABLES}
 
 
@@ -26,7 +30,7 @@ class Warehouse:
         tables/<table>          clean tables and result tables
         exports/<result>        results as CSV, in display order
         quarantine/<feed>       records that were set aside
-        reports/                the JSON and text reports
+        reports/                the JSON and text reports, and jobs' figures about themselves
 
     Without a root, a new folder under ``spark.checkpoint.dir`` is used.
     """
@@ -78,6 +82,12 @@ class Warehouse:
         """Set a feed's unusable records aside, in place of its earlier ones."""
         return write_and_read(rows, self.path("quarantine", feed), "overwrite")
 
+    def report_figures(self, name: str, figures: Iterable[Row]) -> None:
+        """Log a few rows in which a job accounts for itself, and keep them as a JSON report."""
+        records = [row.asDict() for row in sorted(figures)]
+        log.info("%s: %s", name, records)
+        write_text(self.spark, self.path("reports", f"{name}.json"), json.dumps(records, indent=2))
+
     def register_views(self) -> None:
         """Let this session's SQL read every stored table by name."""
         for name in SCHEMAS:

@@ -1,15 +1,33 @@
 """What all streaming jobs share."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
+@dataclass
 class StreamingJob:
-    """A job under ``root``. It takes what has arrived and stops, or runs on if given an interval."""
+    """A job under ``root``. It takes what has arrived and stops, or runs on ``every`` so often.
+
+    Spark fixes the number of state partitions for good at a job's first start, so choose
+    ``partitions`` for the size that the state will reach. By default the session's number applies.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, every: str | None = None):
-        self.spark, self.root, self.every = spark, root, every
+    spark: SparkSession
+    root: str
+    every: str | None = None
+    partitions: int | None = None
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger)
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        # A query copies the session's settings as it starts.
+        self.spark.conf.set(_PARTITIONS_SETTING, self.partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)

@@ -57,7 +57,8 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, scratc
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(session)
 
