@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grantmill.functions.numbers import round_places
 from grantmill.functions.text import name_key
+from grantmill.operators.crowds import distinct_partners
 from grantmill.operators.joins import skew_join
 from grantmill.operators.periods import BASELINE_YEARS, RECENT_FROM, velocity
 from grantmill.operators.ranking import commonest, top_k, top_k_per_group
@@ -111,11 +112,8 @@ def portfolios(tables: Tables) -> DataFrame:
             commonest("technology_area", "patents").alias("main_area"),
         )
     )
-    staff = (
-        skew_join(tables.team_members, held.select("patent_id", "company_id"), "patent_id")
-        .groupBy("company_id")
-        .agg(F.count_distinct("inventor_id").alias("inventors"))
-    )
+    standing = skew_join(tables.holdings, tables.grants, "patent_id", "left_semi")
+    staff = distinct_partners(standing, tables.team_members).toDF("company_id", "inventors")
     return summaries.join(staff, "company_id", "left").select(
         "company_id",
         "patent_count",

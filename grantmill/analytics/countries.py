@@ -43,7 +43,7 @@ def country_share(listed: DataFrame, n: int = 10) -> DataFrame:
 
 
 def country_pie(listed: DataFrame, k: int = 10, among: int = LISTED_COUNTRIES) -> DataFrame:
-    """Slices for the first ``k`` of ``top_countries`` and one for the rest of the first ``among``."""
+    """A pie of the first ``among`` of ``top_countries``; the first ``k`` get a slice each."""
     return top_with_others(listed, "country", "patent_count", k, among)
 
 
@@ -70,14 +70,12 @@ def _count_of(country: str) -> str:
 
 def _head_to_head(race: DataFrame, keys: Sequence[str], rivals: Sequence[str]) -> DataFrame:
     """The rivals' counts in one row per key, in columns such as ``us_patents``."""
-    return race.groupBy(*keys).agg(
-        *(
-            sum_or_zero(F.when(F.col("country") == rival, F.col("patent_count"))).alias(
-                _count_of(rival)
-            )
-            for rival in rivals
-        )
-    )
+
+    def total(rival: str) -> Column:
+        own = F.when(F.col("country") == rival, F.col("patent_count"))
+        return sum_or_zero(own).alias(_count_of(rival))
+
+    return race.groupBy(*keys).agg(*map(total, rivals))
 
 
 def _has_caught_up(rivals: tuple[str, str]) -> Column:
@@ -132,7 +130,8 @@ def latest_by_country(race: DataFrame, countries: Sequence[str] = RIVALS) -> Dat
 
 def growth(tables: Tables, years: tuple[int, int] = REPORTING_YEARS) -> DataFrame:
     """Every country's gap-free yearly series, with growth, five-year mean and running total."""
-    counts = _dated(tables, *years).groupBy("country", "year").agg(F.count("*").alias("patent_count"))
+    dated = _dated(tables, *years)
+    counts = dated.groupBy("country", "year").agg(F.count("*").alias("patent_count"))
     series = fill_gaps(counts, "country", "year", "patent_count", F.sequence(*map(F.lit, years)))
     by_year = Window.partitionBy("country").orderBy("year")
     previous = F.lag("patent_count").over(by_year)
@@ -194,7 +193,10 @@ def city_hubs(tables: Tables, n: int = 10) -> DataFrame:
     cities = (
         union_all([residents.select(*place, "inventor_id"), patents])
         .groupBy(*place)
-        .agg(F.count("inventor_id").alias("inventor_count"), F.count("patent_id").alias("patent_count"))
+        .agg(
+            F.count("inventor_id").alias("inventor_count"),
+            F.count("patent_id").alias("patent_count"),
+        )
     )
     hubs = top_k_per_group(cities, "country", ["-patent_count", "city", "state"], n)
     return hubs.select("country", "position", "state", "city", "inventor_count", "patent_count")

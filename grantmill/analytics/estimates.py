@@ -79,9 +79,10 @@ def frequent_groups(tables: Tables, support: float = 0.001) -> DataFrame:
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})"
     # Combining zero sketches is an error, and a grouped aggregate of no rows never tries to.
-    merged = sketches.groupBy(F.lit(True)).agg(F.expr(top).alias("top"), F.sum("rows").alias("rows"))
     return (
-        merged.select("rows", F.inline("top").alias("cpc_group", "estimated_rows"))
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(top).alias("top"), F.sum("rows").alias("rows"))
+        .select("rows", F.inline("top").alias("cpc_group", "estimated_rows"))
         .where(F.col("estimated_rows") >= F.col("rows") * cut)
         .drop("rows")
     )

@@ -62,9 +62,9 @@ def inventor_ranking(tables: Tables, n: int = 50) -> DataFrame:
 
 def full_ranking(tables: Tables) -> DataFrame:
     """The same ranks for every inventor with a name and a country, the percent unrounded."""
-    counts = _identified(tables)
-    percent = F.try_divide(F.col("patent_count") * 100, grand_total(counts, F.sum("patent_count")))
-    return with_count_ranks(counts, "patent_count", "country").withColumn("pct_of_all", percent)
+    ranked = with_count_ranks(_identified(tables), "patent_count", "country")
+    percent = F.try_divide(F.col("patent_count") * 100, "total")
+    return ranked.withColumn("pct_of_all", percent).drop("total")
 
 
 def careers(tables: Tables) -> DataFrame:

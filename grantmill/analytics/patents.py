@@ -37,43 +37,50 @@ def yearly_trends(tables: Tables, years: tuple[int, int] = REPORTING_YEARS) -> D
     return counts.orderBy("year")
 
 
-def _lead_links(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    return (
-        tables.patent_inventors.where(F.col("inventor_sequence") == 0),
-        tables.patent_companies.where(F.col("assignee_sequence") == 0),
-    )
+def patent_leads(tables: Tables) -> DataFrame:
+    """Every patent with its lead inventor and lead company; several leads give several rows."""
+    leads = _leads(tables, tables.grants, tables.patent_inventors, tables.patent_companies)
+    return _combined(tables.grants, *leads)
 
 
-def _with_leads(
-    tables: Tables, patents: DataFrame, lead_inventors: DataFrame, lead_owners: DataFrame
-) -> DataFrame:
-    """Spark cannot split the right side of a left join, so the joins on the patent are inner ones.
+def patent_leads_preview(tables: Tables, n: int = 1000) -> DataFrame:
+    """The first ``n`` rows of ``patent_leads``.
 
-    To that end, a patent without a lead is given a row of nulls in its place.
+    They can only come from the first ``n`` patents, lead inventors and lead companies, so no others
+    are joined.
     """
+    patents = top_k(tables.grants, ["patent_id"], n)
+    links = tables.patent_inventors, tables.patent_companies
+    leads = _leads(tables, patents, *(matching(rows, patents, "patent_id") for rows in links))
+    rows = _combined(patents, *(top_k(side, side.columns, n) for side in leads))
+    return top_k(rows, RESULT_ORDER["patent_leads_preview"], n)
 
-    def described(links: DataFrame, entities: DataFrame, key: str, *columns: str) -> DataFrame:
-        leads = skew_join(links, entities, key, "left").selectExpr("patent_id", *columns)
-        led = links.select("patent_id").distinct()
-        return union_all([leads, patents.select("patent_id").join(led, "patent_id", "left_anti")])
 
-    person = "name AS inventor_name", "country AS inventor_country"
-    inventors = described(lead_inventors, tables.inventors, "inventor_id", *person)
-    owners = described(lead_owners, tables.companies, "company_id", "name AS company_name")
-    both = skew_join(inventors, owners, "patent_id")
-    return skew_join(patents.select("patent_id", "title", "year"), both, "patent_id")
+def _leads(
+    tables: Tables, patents: DataFrame, inventor_links: DataFrame, company_links: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The patents' lead inventors and lead companies, with a row of nulls where one has none.
 
+    Those rows stand in for left joins, whose right side Spark cannot split if one patent is hot.
+    """
 
-def patent_leads(tables: Tables) -> DataFrame:
-    """Every patent with its lead inventor and lead company; several leads give several rows."""
-    return _with_leads(tables, tables.grants, *_lead_links(tables))
+    def described(leads: DataFrame, entities: DataFrame, key: str, *columns: str) -> DataFrame:
+        known = skew_join(leads, entities, key).selectExpr("patent_id", *columns)
+        led = leads.select("patent_id").distinct()
+        return union_all([known, patents.select("patent_id").join(led, "patent_id", "left_anti")])
+
+    inventors = inventor_links.where("inventor_sequence = 0")
+    owners = company_links.where("assignee_sequence = 0")
+    person = "name AS inventor_name", "country AS inventor_country"
+    return (
+        described(inventors, tables.inventors, "inventor_id", *person),
+        described(owners, tables.companies, "company_id", "name AS company_name"),
+    )
 
 
-def patent_leads_preview(tables: Tables, n: int = 1000) -> DataFrame:
-    """The first ``n`` rows of ``patent_leads``. Only the first ``n`` patents need to be joined."""
-    patents = top_k(tables.grants, ["patent_id"], n)
-    links = (matching(leads, patents, "patent_id") for leads in _lead_links(tables))
-    return top_k(_with_leads(tables, patents, *links), RESULT_ORDER["patent_leads_preview"], n)
+def _combined(patents: DataFrame, inventors: DataFrame, owners: DataFrame) -> DataFrame:
+    leads = skew_join(inventors, owners, "patent_id")
+    return skew_join(patents.select("patent_id", "title", "year"), leads, "patent_id")
 
 
 def documents(tables: Tables) -> DataFrame:
@@ -123,4 +130,5 @@ def emerging_terms(
     """How fast each word of titles and abstracts spreads. A patent counts once for a word."""
     term = F.explode(F.array_distinct(terms("title", "abstract"))).alias("term")
     uses = tables.patents.select("year", term)
-    return velocity(uses, "term", recent_from, baseline).where(F.col("recent_patents") >= min_recent)
+    ratios = velocity(uses, "term", recent_from, baseline)
+    return ratios.where(F.col("recent_patents") >= min_recent)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from grantmill.functions.technology import AREAS
@@ -38,6 +38,11 @@ AREA_COLUMNS = (
 )
 
 
+def _whole_grid() -> WindowSpec:
+    """A window over counts per area and year, decade or country: a table that stays small."""
+    return Window.partitionBy()
+
+
 def technology_share(tables: Tables) -> DataFrame:
     """Patents per technology area, largest first."""
     counts = tables.primary_cpc.groupBy("technology_area").agg(F.count("*").alias("patent_count"))
@@ -63,14 +68,15 @@ def trend_matrix(trends: DataFrame, k: int = 6, years: tuple[int, int] = (2000,
 
     The areas are chosen over all years, so the columns stay the same when ``years`` is narrowed.
     """
-    totals = trends.groupBy("technology_area").agg(F.sum("patent_count").alias("total"))
-    by_size = F.sort_array(F.collect_list(F.struct(F.negative("total"), "technology_area")))
+    total = F.sum("patent_count").over(Window.partitionBy("technology_area"))
+    by_size = F.collect_set(F.struct(F.negative("total"), "technology_area")).over(_whole_grid())
     counts = F.map_from_entries(F.collect_list(F.struct("technology_area", "patent_count")))
     yearly = (
-        trends.groupBy("year")
-        .agg(counts.alias("counts"))
+        trends.withColumn("total", total)
+        .withColumn("areas", F.sort_array(by_size)["technology_area"])
         .where(F.col("year").between(*years))
-        .withColumn("areas", grand_total(totals, by_size["technology_area"]))
+        .groupBy("year", "areas")
+        .agg(counts.alias("counts"))
     )
     columns = []
     for place in range(1, k + 1):
@@ -83,8 +89,9 @@ def trend_matrix(trends: DataFrame, k: int = 6, years: tuple[int, int] = (2000,
 def decade_shift(trends: DataFrame) -> DataFrame:
     """Each area's share of every decade in ``technology_trends``, and its change in ten years."""
     decade = (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")
-    counts = trends.groupBy(decade, "technology_area").agg(F.sum("patent_count").alias("patent_count"))
-    decades = grand_total(counts, F.collect_set("decade"))
+    total = F.sum("patent_count").alias("patent_count")
+    counts = trends.groupBy(decade, "technology_area").agg(total)
+    decades = F.collect_set("decade").over(_whole_grid())
     share = F.col("patent_count") / F.sum("patent_count").over(Window.partitionBy("decade"))
     decade_before = Window.partitionBy("technology_area").orderBy("decade").rangeBetween(-10, -10)
     return (
@@ -118,12 +125,11 @@ def specialisation_matrix(specialisation: DataFrame) -> DataFrame:
 
 def specialisation_index(tables: Tables) -> DataFrame:
     """How strongly each country leans to each area; 1 is the world average."""
-    counts = _leads_by_area(tables)
     country_share = F.col("patents") / F.sum("patents").over(Window.partitionBy("country"))
     in_area = F.sum("patents").over(Window.partitionBy("technology_area"))
-    world_share = in_area / grand_total(counts, F.sum("patents"))
-    return counts.select(
-        "*", country_share.alias("country_share"), (country_share / world_share).alias("specialisation")
+    world_share = in_area / F.sum("patents").over(_whole_grid())
+    return _leads_by_area(tables).withColumns(
+        {"country_share": country_share, "specialisation": country_share / world_share}
     )
 
 

@@ -102,12 +102,12 @@ def audit_keys(feeds: Feeds) -> DataFrame:
     grants = typed_grants(feeds("patent_feed")).where(F.isnotnull("patent_id"))
     grants = grants.select("patent_id", (~F.col("is_withdrawn")).alias("stands"))
     return union_all(
-        _audit_links(clean_table(feeds, table), grants).select(F.lit(table).alias("table_name"), "*")
+        _audit_links(table, clean_table(feeds, table), grants)
         for table in ("patent_inventors", "patent_companies")
     )
 
 
-def _audit_links(links: DataFrame, grants: DataFrame) -> DataFrame:
+def _audit_links(table: str, links: DataFrame, grants: DataFrame) -> DataFrame:
     pairs = (
         links.toDF("patent_id", "entity_id", "position")
         .groupBy("patent_id", "entity_id")
@@ -133,45 +133,29 @@ def _audit_links(links: DataFrame, grants: DataFrame) -> DataFrame:
         "several_leads": F.count_if(stands & (F.col("leads") > 1)),
     }
     totals = patents.agg(*(count.alias(rule) for rule, count in breaches.items()))
-    return totals.unpivot([], list(breaches), "rule", "violations")
+    return totals.unpivot(F.lit(table).alias("table_name"), list(breaches), "rule", "violations")
 
 
 def conflicting_inventors(inventor_feed: DataFrame, location_feed: DataFrame) -> DataFrame:
     """Inventors whose records disagree on name or country, with the kept and the usual country."""
-    wordings = (
-        inventor_feed.where(F.isnotnull("inventor_id"))
-        .groupBy(
-            "inventor_id",
-            "disambig_inventor_name_first",
-            "disambig_inventor_name_last",
-            "location_id",
+    records = describe_inventors(inventor_feed.where("inventor_id IS NOT NULL"), location_feed)
+    by_name, by_country = ["inventor_id", "name"], ["inventor_id", "country"]
+    is_country = F.grouping("country") == 0
+    return (
+        records.groupingSets([by_name, by_country], "inventor_id", "name", "country")
+        .agg(
+            F.when(is_country, F.count("*")).alias("rows"),
+            F.when(is_country, F.min("line_no")).alias("line_no"),
         )
-        .agg(F.count("*").alias("rows"), F.min("line_no").alias("line_no"))
-    )
-    described = describe_inventors(wordings, location_feed)
-    names = described.groupBy("inventor_id").agg(F.count_distinct("name").alias("name_count"))
-    countries = (
-        described.groupBy("inventor_id", "country")
-        .agg(F.sum("rows").alias("rows"), F.min("line_no").alias("line_no"))
         .groupBy("inventor_id")
         .agg(
             F.sum("rows").alias("row_count"),
+            F.count("name").alias("name_count"),
             F.count("country").alias("country_count"),
             F.min_by("country", "line_no").alias("kept_country"),
             commonest("country", "rows").alias("usual_country"),
         )
-    )
-    return (
-        countries.join(names, "inventor_id")
-        .where(F.greatest("name_count", "country_count") > 1)
-        .select(
-            "inventor_id",
-            "row_count",
-            "name_count",
-            "country_count",
-            "kept_country",
-            "usual_country",
-        )
+        .where("name_count > 1 OR country_count > 1")
     )
 
 

@@ -16,7 +16,7 @@ from grantmill.sources.feeds import Feeds
 
 
 def typed_grants(patent_feed: DataFrame) -> DataFrame:
-    """Every grant record under its clean column names, with its date parsed and ``is_withdrawn``."""
+    """Every grant record under its clean column names, with its date and its flag parsed."""
     return patent_feed.select(
         "line_no",
         "patent_id",
@@ -79,7 +79,7 @@ def clean_patents(
 def describe_inventors(inventor_rows: DataFrame, location_feed: DataFrame) -> DataFrame:
     """Add the name, country, city and state that each inventor record states."""
     name = full_name("disambig_inventor_name_first", "disambig_inventor_name_last")
-    named = inventor_rows.withColumn("name", name)
+    named = inventor_rows.select(name.alias("name"), "*")
     return named.join(places(location_feed), "location_id", "left")
 
 

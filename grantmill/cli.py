@@ -114,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         added.add_argument("--out", required=needs_out, help="folder that holds the stored tables")
-        added.add_argument("--to", help="write the answer to this new Parquet folder, not the screen")
+        added.add_argument("--to", help="store the whole answer in this new Parquet folder")
         return added
 
     refresh = command(_refresh)

@@ -1,7 +1,7 @@
 """What each job must return, stated a second time as plain DuckDB SQL over the raw feeds.
 
-The statements lie beside the jobs, in each package's ``sql`` folder, and are written to be obviously
-right rather than fast. ``${name}`` stands for the rows of another statement.
+The statements lie beside the jobs, in each package's ``sql`` folder, and are written to be
+obviously right rather than fast. ``${name}`` stands for the rows of another statement.
 """
 
 import re

@@ -64,7 +64,7 @@ def predict_lags(tables: Tables, holdout_from: int = HOLDOUT_FROM) -> Prediction
             scored = recent.withColumn("predicted_days", F.lit(None).cast("double"))
         else:
             scored = estimate(train(past), recent)
-        scored = scored.select("patent_id", F.col("lag_days").alias("actual_days"), "predicted_days")
+        scored = scored.selectExpr("patent_id", "lag_days AS actual_days", "predicted_days")
         scored = materialize(scored, "grant-lags")
 
     def mean_error(answer: Column) -> Column:

@@ -1,6 +1,6 @@
 """Tell a patent's primary section from its title and abstract, by naive Bayes.
 
-The model is a table with a row per term, so the vocabulary needs no cap and lives on no one machine.
+The model is a table with a row per term, so the vocabulary needs no cap.
 """
 
 import math
@@ -66,9 +66,8 @@ def predict_sections(tables: Tables, holdout_from: int = HOLDOUT_FROM) -> Predic
     patents = tables.patents.join(labels, "patent_id", "left")
     teaches = (F.isnotnull("actual_section") & (F.col("year") < holdout_from)).eqNullSafe(True)
     with Scratch(patents.sparkSession) as scratch:
-        texts = scratch.save(
-            patents.select("patent_id", "title", "abstract", "actual_section", teaches.alias("teaches"))
-        )
+        needed = "patent_id", "title", "abstract", "actual_section"
+        texts = scratch.save(patents.select(*needed, teaches.alias("teaches")))
         model = scratch.save(train(texts.where("teaches")))
         scored = materialize(classify(model, texts.where("NOT teaches")), "sections")
 

@@ -50,8 +50,8 @@ def segment_companies(
     cluster = _largest_section()
     centres = []
     for _ in range(max_iterations):
-        earlier = centres
-        centres = [[row[name] for name in _MIX] for row in sorted(_describe(mixes, cluster).collect())]
+        means = sorted(_describe(mixes, cluster).collect())
+        earlier, centres = centres, [[mean[name] for name in _MIX] for mean in means]
         if len(earlier) == len(centres) and all(
             math.dist(old, new) <= tolerance for old, new in zip(earlier, centres, strict=True)
         ):

@@ -20,7 +20,7 @@ _SCHEMA = "year int, topic int, top_terms string, patent_count bigint, share dou
 _BOILERPLATE_SHARE = 0.15
 _FEWEST_ABSTRACTS = 2
 
-# Each iteration of the online optimiser learns from a new random batch of about this many abstracts.
+# Each step of the online optimiser learns from a new random batch of about this many abstracts.
 _BATCH_ABSTRACTS = 8000
 
 

@@ -8,19 +8,15 @@ from pyspark.sql import functions as F
 
 from grantmill.operators.components import connected_components
 from grantmill.operators.cooccurrence import cooccurrence
-from grantmill.operators.graph import (
-    LARGEST_LISTED_GROUP,
-    build_network,
-    label_propagation,
-    pagerank,
-)
+from grantmill.operators.crowds import LARGEST_LISTED_GROUP
+from grantmill.operators.graph import build_network, label_propagation, pagerank
 from grantmill.operators.joins import skew_join
 from grantmill.sources.scratch import Scratch, materialize
 from grantmill.tables import Tables
 
 
 def ties(tables: Tables) -> DataFrame:
-    """Every two co-inventors, their shared patents, and those as a part of the patents of either."""
+    """Every two co-inventors, their shared patents, and what part of all their patents that is."""
     either = F.col("groups_a") + F.col("groups_b") - F.col("shared")
     return cooccurrence(tables.team_members, "patent_id", "inventor_id").select(
         F.col("item_a").alias("inventor_a"),
@@ -68,10 +64,11 @@ def communities(
     with Scratch(tables.team_members.sparkSession) as scratch:
         inventors, members = _numbered(scratch, tables)
         network = build_network(scratch, members, largest_listed)
-        placed = inventors.join(label_propagation(scratch, network, iterations), "node", "left").select(
+        labels = label_propagation(scratch, network, iterations)
+        placed = inventors.join(labels, "node", "left").select(
             "inventor_id", F.coalesce("label", "node").alias("label")
         )
-        names = inventors.select(F.col("node").alias("label"), F.col("inventor_id").alias("community_id"))
+        names = inventors.selectExpr("node AS label", "inventor_id AS community_id")
         sizes = placed.groupBy("label").agg(F.count("*").alias("community_size"))
         described = skew_join(placed, names.join(sizes, "label"), "label")
         return materialize(described.drop("label"), "communities")

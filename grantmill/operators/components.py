@@ -59,7 +59,8 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
         .agg(F.min_by("partner", priority("partner")).alias("near"))
     )
     lower = F.when(priority("near") < priority("far"), F.col("near")).otherwise(F.col("far"))
-    return skew_join(picks, picks.toDF("near", "far"), "near").select("node", lower.alias("component"))
+    two_hops = skew_join(picks, picks.toDF("near", "far"), "near")
+    return two_hops.select("node", lower.alias("component"))
 
 
 def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def cooccurrence(
     shared = (
         tiles.select(F.posexplode("low_items").alias("index", "one"), "low_items", "high_items")
         .select("one", F.explode(F.coalesce("high_items", _items_after("index"))).alias("other"))
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
+        .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("shared"))
     )
     totals = members.groupBy(item).count()
@@ -54,9 +55,8 @@ def _tiles(members: DataFrame, group: str, block_size: int) -> DataFrame:
     )
     is_low = F.col("block") <= F.col("meets")
     return (
-        placed.groupBy(
-            group, F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high")
-        )
+        placed.withColumns({"low": F.least("block", "meets"), "high": F.greatest("block", "meets")})
+        .groupBy(group, "low", "high")
         .agg(
             F.collect_list(F.when(is_low, F.col("item"))).alias("low_items"),
             F.collect_list(F.when(~is_low, F.col("item"))).alias("high_items"),

@@ -1,41 +1,31 @@
 """Centrality and communities in the network that shared groups form.
 
-Two nodes are tied by the number of groups that hold both. Listing the ties of a group takes the
-square of its size, so only groups up to a fixed size are listed. The members of larger groups are
-sorted into *crowds*: nodes that are in exactly the same large groups. All of a crowd's nodes have
-the same ties through those groups, so the ties are kept and added up once per crowd. Results are the
-same as if every tie had been listed.
+Two nodes are tied by the number of groups that hold both. Ties through very large groups are never
+listed; they are added up once per crowd, as ``operators.crowds`` explains.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantmill.operators.crowds import (
+    LARGEST_LISTED_GROUP,
+    Crowds,
+    count_partners,
+    find_crowds,
+    large_groups,
+)
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ranking import commonest, top_k_per_group
 from grantmill.operators.totals import union_all
 from grantmill.sources.scratch import Scratch
 
-LARGEST_LISTED_GROUP = 100
-
 # Iterations between two stored copies of the state. More save writes, but lengthen the plan.
 _ITERATIONS_PER_PLAN = 5
 
 
-@dataclass(frozen=True)
-class Crowds:
-    """``members`` is (node, crowd, large_groups); ``ties`` is (crowd, partner, weight).
-
-    A crowd's partners include its own nodes, each with the weight ``large_groups``.
-    """
-
-    members: DataFrame
-    ties: DataFrame
-
-
-@dataclass(frozen=True)
-class Network:
+class Network(NamedTuple):
     """``ties`` is (node, partner, weight) in both directions, through the listed groups."""
 
     ties: DataFrame
@@ -46,96 +36,48 @@ def build_network(
     scratch: Scratch, members: DataFrame, largest_listed: int = LARGEST_LISTED_GROUP
 ) -> Network:
     """The network of distinct, non-null (group, node) rows."""
-    large = scratch.save(members.groupBy("group").count().where(F.col("count") > largest_listed))
-    if large.isEmpty():
-        return Network(scratch.save(_listed_ties(members)), None)
-    ties = _listed_ties(skew_join(members, large, "group", "left_anti"))
-    return Network(
-        scratch.save(ties), _crowds(scratch, skew_join(members, large, "group", "left_semi"))
-    )
-
-
-def _listed_ties(members: DataFrame) -> DataFrame:
-    return (
+    large, crowds = large_groups(members, largest_listed), None
+    if not large.isEmpty():
+        large = scratch.save(large)
+        crowded = skew_join(members, large, "group", "left_semi")
+        crowds = Crowds(*map(scratch.save, find_crowds(crowded, crowded)))
+        members = skew_join(members, large, "group", "left_anti")
+    ties = (
         members.groupBy("group")
         .agg(F.collect_list("node").alias("nodes"))
         .select(F.explode("nodes").alias("node"), "nodes")
         .select("node", F.explode("nodes").alias("partner"))
-        .where(F.col("node") != F.col("partner"))
+        .where("node != partner")
         .groupBy("node", "partner")
         .agg(F.count("*").alias("weight"))
     )
-
-
-def _crowds(scratch: Scratch, members: DataFrame) -> Crowds:
-    """A set of groups is known by a 128-bit digest, and its crowd by the lowest node that has it."""
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in range(2)))
-    signed = members.groupBy("node").agg(digest.alias("digest"), F.count("*").alias("large_groups"))
-    names = signed.groupBy("digest").agg(F.min("node").alias("crowd"))
-    crowd_members = scratch.save(skew_join(signed, names, "digest").drop("digest"))
-    namesakes = crowd_members.where(F.col("node") == F.col("crowd"))
-    crowd_groups = members.join(namesakes, "node").select("group", "crowd")
-    ties = (
-        skew_join(members, crowd_groups, "group")
-        .groupBy("crowd", F.col("node").alias("partner"))
-        .agg(F.count("*").alias("weight"))
-    )
-    return Crowds(crowd_members, scratch.save(ties))
-
-
-def _own_ties(nodes: DataFrame, weight: Column) -> DataFrame:
-    return nodes.select("node", F.col("node").alias("partner"), weight.alias("weight"))
-
-
-def _corrected_ties(network: Network) -> DataFrame:
-    """The listed ties, plus negative ones that take each node back out of its own crowd's sum."""
-    if not network.crowds:
-        return network.ties
-    return network.ties.union(_own_ties(network.crowds.members, -F.col("large_groups")))
-
-
-def degrees(network: Network) -> DataFrame:
-    """(node, partners, strength): each tied node's distinct partners and total tie weight."""
-    shares = network.ties.select("node", F.lit(1).alias("partners"), "weight")
-    if crowds := network.crowds:
-        through_crowd = crowds.ties.select("crowd", "partner", F.lit(0).alias("partners"))
-        listed = skew_join(network.ties, crowds.members, "node", "left")
-        listed = skew_join(listed, through_crowd, ["crowd", "partner"], "left")
-        totals = crowds.ties.groupBy("crowd").agg(
-            (F.count("*") - 1).alias("partners"), F.sum("weight").alias("weight")
-        )
-        crowded = skew_join(crowds.members, totals, "crowd").withColumn(
-            "weight", F.col("weight") - F.col("large_groups")
-        )
-        shares = union_all([listed.fillna({"partners": 1}), crowded])
-    return shares.groupBy("node").agg(
-        F.sum("partners").alias("partners"), F.sum("weight").alias("strength")
-    )
+    return Network(scratch.save(ties), crowds)
 
 
 def pagerank(scratch: Scratch, network: Network, iterations: int, damping: float) -> DataFrame:
     """(node, partners, score): weighted PageRank of the tied nodes, from an even start."""
-    nodes = scratch.save(degrees(network))
+    crowds = network.crowds
+    nodes = scratch.save(_degrees(network))
     even_share = 1 / max(nodes.count(), 1)
 
-    def fractions(ties: DataFrame, receiver: str) -> DataFrame:
-        givers = nodes.select(F.col("node").alias("partner"), "strength")
-        fraction = (F.col("weight") / F.col("strength")).alias("fraction")
-        return scratch.save(skew_join(ties, givers, "partner").select(receiver, "partner", fraction))
+    def flows(ties: DataFrame, receiver: str) -> DataFrame:
+        givers = skew_join(ties, nodes.selectExpr("node AS partner", "strength"), "partner")
+        return scratch.save(givers.selectExpr(receiver, "partner", "weight / strength AS fraction"))
 
-    def payments(flows: DataFrame, scores: DataFrame) -> DataFrame:
-        paid = skew_join(flows, scores.toDF("partner", "score"), "partner")
+    def payments(along: DataFrame, scores: DataFrame) -> DataFrame:
+        paid = skew_join(along, scores.toDF("partner", "score"), "partner")
         return paid.withColumn("amount", F.col("fraction") * F.col("score"))
 
-    flows = fractions(_corrected_ties(network), "node")
-    crowd_flows = fractions(network.crowds.ties, "crowd") if network.crowds else None
-    new_score = ((1 - damping) * even_share + damping * F.sum("amount")).alias("score")
+    to_nodes = flows(_corrected_ties(network), "node")
+    to_crowds = flows(crowds.ties, "crowd") if crowds else None
+    total = F.sum("amount")
+    new_score = ((1 - damping) * even_share + damping * total).alias("score")
     scores = nodes.select("node", F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
-        received = payments(flows, scores)
-        if network.crowds:
-            pooled = payments(crowd_flows, scores).groupBy("crowd").agg(F.sum("amount").alias("amount"))
-            received = union_all([received, skew_join(network.crowds.members, pooled, "crowd")])
+        received = payments(to_nodes, scores)
+        if crowds:
+            pooled = payments(to_crowds, scores).groupBy("crowd").agg(total.alias("amount"))
+            received = union_all([received, skew_join(crowds.members, pooled, "crowd")])
         scores = _settled(scratch, network, received.groupBy("node").agg(new_score), done)
     return nodes.drop("strength").join(scores, "node")
 
@@ -146,9 +88,11 @@ def label_propagation(scratch: Scratch, network: Network, iterations: int) -> Da
     A partner votes the tie's weight for its label, and a node votes its heaviest tie's weight for
     its own, which stops two partners from swapping labels for ever. The lowest label wins a draw.
     """
+    if iterations < 1:
+        raise ValueError("label propagation takes at least one iteration")
     heaviest = (
         _votes(network.ties, network.crowds, labels=None)
-        .where(F.col("label") != F.col("node"))
+        .where("label != node")
         .groupBy("node")
         .agg(F.max("votes").alias("weight"))
     )
@@ -160,6 +104,31 @@ def label_propagation(scratch: Scratch, network: Network, iterations: int) -> Da
     return labels
 
 
+def _own_ties(nodes: DataFrame, weight: Column) -> DataFrame:
+    return nodes.select("node", F.col("node").alias("partner"), weight.alias("weight"))
+
+
+def _corrected_ties(network: Network) -> DataFrame:
+    """A crowd's partners include its own nodes. A negative tie takes each out of its own sum."""
+    if not network.crowds:
+        return network.ties
+    return network.ties.union(_own_ties(network.crowds.members, -F.col("large_groups")))
+
+
+def _degrees(network: Network) -> DataFrame:
+    """(node, partners, strength): each node's distinct partners and the weight of all its ties."""
+    weights = _corrected_ties(network)
+    if crowds := network.crowds:
+        totals = crowds.ties.groupBy("crowd").agg(F.sum("weight").alias("weight"))
+        weights = union_all([weights, skew_join(crowds.members, totals, "crowd")])
+    return (
+        weights.groupBy("node")
+        .agg(F.sum("weight").alias("strength"), F.expr("count_if(node = partner) AS itself"))
+        .join(count_partners(network.ties, crowds), "node")
+        .selectExpr("node", "partners - itself AS partners", "strength")
+    )
+
+
 def _votes(ties: DataFrame, crowds: Crowds | None, labels: DataFrame | None) -> DataFrame:
     """(node, label, votes), in full for every label that could win at the node.
 
@@ -174,18 +143,18 @@ def _votes(ties: DataFrame, crowds: Crowds | None, labels: DataFrame | None) ->
     def tally(rows: DataFrame, receiver: str) -> DataFrame:
         return rows.groupBy(receiver, "label").agg(F.sum("weight").alias("votes"))
 
-    direct = cast(ties)
     if not crowds:
-        return tally(direct, "node")
+        return tally(cast(ties), "node")
 
     # Of the labels that reach a node only through its crowd, just the crowd's favourite can win, or
     # the runner-up if the favourite is the node's own label.
-    in_crowd = tally(cast(crowds.ties), "crowd")
-    favourites = top_k_per_group(in_crowd, "crowd", ["-votes", "label"], 2)
+    in_crowd = tally(cast(crowds.ties), "crowd").withColumnRenamed("votes", "crowd_votes")
+    favourites = top_k_per_group(in_crowd, "crowd", ["-crowd_votes", "label"], 2)
     offered = skew_join(crowds.members, favourites, "crowd").withColumn("weight", F.lit(0))
-    candidates = skew_join(tally(union_all([direct, offered]), "node"), crowds.members, "node", "left")
-    backed = skew_join(candidates, in_crowd.toDF("crowd", "label", "more"), ["crowd", "label"], "left")
-    return backed.select("node", "label", (F.col("votes") + F.zeroifnull("more")).alias("votes"))
+    direct = tally(union_all([cast(ties), offered]), "node")
+    placed = skew_join(direct, crowds.members, "node", "left")
+    backed = skew_join(placed, in_crowd, ["crowd", "label"], "left")
+    return backed.selectExpr("node", "label", "votes + zeroifnull(crowd_votes) AS votes")
 
 
 def _settled(scratch: Scratch, network: Network, state: DataFrame, done: int) -> DataFrame:

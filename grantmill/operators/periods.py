@@ -44,9 +44,9 @@ def fill_gaps(series: DataFrame, key: str, period: str, count: str, periods: Col
     """
     known = F.map_from_entries(F.collect_list(F.struct(period, count)))
     return (
-        series.groupBy(key)
-        .agg(known.alias("known"))
-        .withColumn("periods", periods)
+        series.withColumn("periods", periods)
+        .groupBy(key)
+        .agg(known.alias("known"), F.any_value("periods").alias("periods"))
         .withColumn(period, F.explode("periods"))
         .select(key, period, F.coalesce(F.try_element_at("known", period), F.lit(0)).alias(count))
     )

@@ -43,27 +43,24 @@ def commonest(value: str, count: str) -> Column:
 
 
 def with_count_ranks(rows: DataFrame, count: str, group: str) -> DataFrame:
-    """Add ``overall_rank`` and ``rank_in_<group>`` by descending count; ties share a rank.
+    """Add ``overall_rank`` and ``rank_in_<group>`` by descending count, and the counts' ``total``.
 
-    ``rank()`` over the rows would put them all in one task. The ranks are taken from a histogram of
-    the counts instead: counts that sum to n have at most sqrt(2n) + 1 different values.
-    Rows with a null group are left out.
+    Ties share a rank, and the group must not be null. ``rank()`` over the rows would put them all
+    in one task, so the ranks come from a histogram instead: counts that sum to n have at most
+    sqrt(2n) + 1 different values.
     """
-    histogram = rows.where(F.isnotnull(group)).groupBy(group, count).agg(F.count("*").alias("tied"))
+    histogram = rows.groupBy(group, count).agg(F.count("*").alias("tied"))
 
     def rank(*within: str) -> Column:
-        higher = (
-            Window.partitionBy(*within)
-            .orderBy(F.desc(count))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return F.coalesce(F.sum("tied").over(higher), F.lit(0)) + 1
-
-    overall = (
-        histogram.groupBy(count)
-        .agg(F.sum("tied").alias("tied"))
-        .select(count, rank().alias("overall_rank"))
+        at_least_as_high = Window.partitionBy(*within).orderBy(F.desc(count))
+        equal = Window.partitionBy(*within, count)
+        return F.sum("tied").over(at_least_as_high) - F.sum("tied").over(equal) + 1
+
+    ranks = histogram.select(
+        group,
+        count,
+        rank().alias("overall_rank"),
+        rank(group).alias(f"rank_in_{group}"),
+        F.sum(F.col(count) * F.col("tied")).over(Window.partitionBy()).alias("total"),
     )
-    in_group = histogram.select(group, count, rank(group).alias(f"rank_in_{group}"))
-    ranked = skew_join(rows, in_group.join(overall, count), [group, count])
-    return ranked.select(*rows.columns, "overall_rank", f"rank_in_{group}")
+    return skew_join(rows, ranks, [group, count])

@@ -18,7 +18,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def grand_total(rows: DataFrame, aggregate: Column) -> Column:
-    """One aggregate over all of ``rows``, as a value that any other frame can use."""
+    """One aggregate over all of ``rows``, as a value that any other frame can use.
+
+    It runs ``rows`` again as a subquery; over a small grid of counts, a window is cheaper.
+    """
     return rows.agg(aggregate).scalar()
 
 

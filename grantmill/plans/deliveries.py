@@ -4,7 +4,6 @@ Three policies, each safe to repeat: add only unseen patents, merge corrections,
 a table that is filed by grant year.
 """
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +15,7 @@ from grantmill.operators.joins import exclude_seen, matching
 from grantmill.operators.rows import keep_last
 from grantmill.operators.totals import sum_or_zero, union_all
 from grantmill.schemas import GRANT_RECORD, RESULT_TABLES
+from grantmill.sources.feeds import no_rows
 from grantmill.sources.scratch import Scratch, materialize
 from grantmill.sources.versioned import DELETED, VersionedTable
 
@@ -29,12 +29,13 @@ def changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     ``change`` of ``inserted``, ``updated`` or ``deleted``.
     """
     newest = keep_last(typed_grants(delivery), "patent_id")
-    held = matching(stored, delivery, "patent_id").select("patent_id", F.struct(*_VALUES).alias("held"))
+    values = F.struct(*_VALUES)
+    held = matching(stored, delivery, "patent_id").select("patent_id", values.alias("held"))
     is_held, is_withdrawn = F.isnotnull("held"), F.col("is_withdrawn")
     change = (
         F.when(is_withdrawn, F.when(is_held, DELETED))
         .when(~is_held, "inserted")
-        .when(F.col("held") != F.struct(*_VALUES), "updated")
+        .when(F.col("held") != values, "updated")
     )
     return (
         newest.join(held, "patent_id", "left")
@@ -104,7 +105,7 @@ class PatentsByYear:
         self._recount()
 
     def merge(self, delivery: DataFrame) -> DataFrame:
-        """Apply a delivery, rewriting only the years that it changes. Returns each year's balance."""
+        """Apply a delivery, rewriting only the years it changes. Returns each year's balance."""
         stored = self.read()
         with Scratch(self._spark) as scratch:
             changed = scratch.save(changes(stored, delivery))
@@ -124,16 +125,13 @@ class PatentsByYear:
 
     def read(self) -> DataFrame:
         """The stored patents with their ``year``, which is null for undated ones."""
-        return self._scan(year_type="integer")
+        schema = StructType(list(GRANT_RECORD)).add("year", "integer")
+        return self._spark.read.schema(schema).parquet(self._path)
 
     def yearly_counts(self) -> DataFrame:
         """The stored number of patents per year."""
         return self._spark.read.schema(RESULT_TABLES["yearly_trends"]).parquet(self._counts)
 
-    def _scan(self, year_type: str) -> DataFrame:
-        schema = StructType(list(GRANT_RECORD)).add("year", year_type)
-        return self._spark.read.schema(schema).parquet(self._path)
-
     def _write(self, rows: DataFrame, overwrite: str) -> None:
         # Rebalancing gathers a small year into one file and spreads a large one over many tasks.
         filed = rows.withColumn("year", F.year("grant_date")).hint("rebalance", "year")
@@ -141,20 +139,13 @@ class PatentsByYear:
         writer.parquet(self._path, mode="overwrite")
 
     def _overwrite_with_nothing(self, year: int | None) -> None:
-        """A dynamic overwrite only reaches years that get rows, so an emptied one is named."""
-        view = f"patents_{uuid.uuid4().hex}"
+        """A dynamic overwrite skips a year that gets no rows, so that one is written apart."""
         folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
-        self._scan(year_type="string").createTempView(view)
-        try:
-            self._spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION (year = '{folder}') "
-                f"SELECT {', '.join('NULL' for _ in GRANT_RECORD)} WHERE false"
-            )
-        finally:
-            self._spark.catalog.dropTempView(view)
+        nothing = no_rows(self._spark, GRANT_RECORD)
+        nothing.write.parquet(f"{self._path}/year={folder}", mode="overwrite")
 
     def _recount(self) -> None:
-        """Counting reads only file footers, and heals the counts if an earlier merge was stopped."""
+        """Reads only file footers, and heals the counts if an earlier merge was stopped."""
         dated = self.read().where(F.isnotnull("year"))
         counts = dated.groupBy("year").agg(F.count("*").alias("patent_count"))
         counts.write.parquet(self._counts, mode="overwrite")

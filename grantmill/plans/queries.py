@@ -50,14 +50,18 @@ def cpc_analysis(spark: SparkSession, feed_dir: str, out_dir: str | None = None)
     )
 
 
-def merge_patent_updates(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_patent_updates(
+    spark: SparkSession, feed_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the patents, merge ``patent_updates`` into them, and say what became of each."""
     patents = MergedPatents(spark, out_dir or new_folder(spark, "merged"))
     patents.create(read_feed(spark, feed_dir, "patent_feed"))
     return patents.merge(read_feed(spark, feed_dir, "patent_updates"))
 
 
-def refresh_changed_years(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_changed_years(
+    spark: SparkSession, feed_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the patents by year, merge ``patent_updates``, and say which years were rewritten."""
     patents = PatentsByYear(spark, out_dir or new_folder(spark, "by-year"))
     patents.create(read_feed(spark, feed_dir, "patent_feed"))

@@ -75,7 +75,7 @@ def recent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patent_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export one JSON record per patent, nulls and empty lists included; return them as read back."""
+    """Export one JSON record per patent, with nulls and empty lists; return them as read back."""
     records = patents.documents(open_tables(spark, data_dir))
     path = Warehouse(spark, out_dir).path("exports", "patent_documents")
     records.write.json(path, mode="overwrite", ignoreNullFields=False)

@@ -26,9 +26,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def without_blanks(rows: DataFrame) -> DataFrame:
     """Turn every empty text value into null."""
-    return rows.selectExpr(
-        [f"nullif({name}, '') AS {name}" if kind == "string" else name for name, kind in rows.dtypes]
-    )
+    texts = {
+        name: f"nullif({name}, '') AS {name}" for name, kind in rows.dtypes if kind == "string"
+    }
+    return rows.selectExpr([texts.get(name, name) for name in rows.columns])
 
 
 def read_as_delivered(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
@@ -50,5 +51,5 @@ def stream_feed(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A feed as a stream of the Parquet files that arrive in ``inbox``."""
-    reader = spark.readStream.schema(feed_schema(name)).option("maxFilesPerTrigger", files_per_batch)
-    return without_blanks(reader.parquet(inbox))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return without_blanks(reader.schema(feed_schema(name)).parquet(inbox))

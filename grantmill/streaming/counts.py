@@ -3,7 +3,7 @@
 A patent's first record puts it into some cells of the result, such as its year. If a record with a
 lower ``line_no`` arrives, the patent must leave those cells and enter others. A streaming aggregate
 cannot take a count back, so each batch is compared with a stored ledger of first records, and only
-the difference is added to the previous counts.
+the difference is added to the previous counts. A batch thus costs one scan of that narrow ledger.
 """
 
 from collections.abc import Callable, Sequence
@@ -60,7 +60,8 @@ class _RunningCounts(StreamingJob):
             "patent_id", F.col("line_no").alias("held_line_no"), F.col("cells").alias("left_cells")
         )
         takes_over = F.isnull("held_line_no") | (F.col("line_no") < F.col("held_line_no"))
-        moves = self.ledger.merge(arrived.join(held, "patent_id", "left").where(takes_over), batch_id)
+        winners = arrived.join(held, "patent_id", "left").where(takes_over)
+        moves = self.ledger.merge(winners, batch_id)
         steps = [
             self.table.read(before=batch_id),
             moves.select(F.inline("cells"), F.lit(1).alias("patent_count")),
@@ -72,7 +73,8 @@ class _RunningCounts(StreamingJob):
 
 
 def _grant_years(patent_feed: DataFrame) -> DataFrame:
-    return standing_grants(patent_feed).select("line_no", "patent_id", F.year("grant_date").alias("year"))
+    year = F.year("grant_date").alias("year")
+    return standing_grants(patent_feed).select("line_no", "patent_id", year)
 
 
 def _in_cells(cells: Column) -> Callable[[DataFrame], DataFrame]:
@@ -84,7 +86,9 @@ class YearlyCounts(_RunningCounts):
 
     result = "yearly_trends"
 
-    def start(self, patent_feed: DataFrame, years: tuple[int, int] = REPORTING_YEARS) -> StreamingQuery:
+    def start(
+        self, patent_feed: DataFrame, years: tuple[int, int] = REPORTING_YEARS
+    ) -> StreamingQuery:
         """Follow a stream of grant records."""
         cells = F.when(F.col("year").between(*years), F.array(F.struct("year")))
         return self._count(_grant_years(patent_feed), _in_cells(cells))

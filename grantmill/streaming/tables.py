@@ -24,7 +24,8 @@ class ClassificationLog(StreamingJob):
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
-        return self.spark.read.schema(CLEAN_TABLES["cpc_classifications"]).parquet(f"{self.root}/table")
+        schema = CLEAN_TABLES["cpc_classifications"]
+        return self.spark.read.schema(schema).parquet(f"{self.root}/table")
 
 
 class _KeyedTable(StreamingJob):
@@ -88,7 +89,9 @@ class AssembledPatents(_KeyedTable):
 class LatestPatents(_KeyedTable):
     """The newest version of each patent in a stream of corrections, withdrawn ones included."""
 
-    schema = StructType([*GRANT_RECORD, *columns(is_withdrawn=BOOLEAN, last_line_no=LONG, versions=LONG)])
+    schema = StructType(
+        [*GRANT_RECORD, *columns(is_withdrawn=BOOLEAN, last_line_no=LONG, versions=LONG)]
+    )
 
     def start(self, patent_updates: DataFrame) -> StreamingQuery:
         """A record delivered twice counts once, and an older one never overwrites a newer one."""

@@ -42,7 +42,7 @@ class Tables:
     cpc_classifications = _table("cpc_classifications")
 
     def share(self, scratch: Scratch, **columns: Sequence[str]) -> None:
-        """Compute the named tables or relations once, with the given columns, for all later uses."""
+        """Compute the named relations once, narrowed to the given columns, for all later uses."""
 
         def store(name: str) -> None:
             setattr(self, name, scratch.save(getattr(self, name).select(*columns[name])))

@@ -35,7 +35,8 @@ def ask_duckdb(feed_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in (*FEEDS, *LATER_FEEDS):
         path = Path(feed_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection.execute(expand(sql))
 
 

@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # The tests run many tiny queries, whose time goes into compiling them.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -48,7 +51,11 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def tables_of(spark, tmp_path_factory):
     """Build clean tables from a few hand-written feed records."""
-    return lambda **feeds: clean_tables(spark, write_feeds(tmp_path_factory.mktemp("feeds"), **feeds))
+
+    def build(**feeds):
+        return clean_tables(spark, write_feeds(tmp_path_factory.mktemp("feeds"), **feeds))
+
+    return build
 
 
 @pytest.fixture

@@ -84,12 +84,13 @@ def write_raw(folder: Path, **feeds) -> str:
 # Deliberately hostile values, made up for the tests.
 NO_BREAK = "\N{NO-BREAK SPACE}"
 ALPHA = "\N{MATHEMATICAL ITALIC SMALL ALPHA}"
-TEXTS = [
-    *("Gear pump", "gear GEAR valve", f"{ALPHA}-phase émulsion", "試作 pump", " padded ", "NA", "null"),
-    *('3/4" pipe', '"quoted"', "tab\there", "two\nlines", "cr\r\nlf\r", "back\\slash\\", "a,b", "#1"),
-]
+TEXTS = ["Gear pump", "gear GEAR valve", f"{ALPHA}-phase émulsion", "試作 pump", " padded ", "NA"]
+TEXTS += ["null", '3/4" pipe', '"quoted"', "tab\there", "two\nlines", "cr\r\nlf\r", "back\\slash\\"]
+TEXTS += ["a,b", "#1"]
 NAMES = ["Ada", "ada", " Bo ", f"{NO_BREAK}Cy\t", "Dé  Da", " ", ALPHA * 45, "NA"]
-ORGANIZATIONS = ["Acme, Inc.", "ACME INC", " acme-inc ", "Ácme Inc", "...", ALPHA * 45, "Zed 2", None]
+ORGANIZATIONS = [
+    "Acme, Inc.", "ACME INC", " acme-inc ", "Ácme Inc", "...", ALPHA * 45, "Zed 2", None
+]
 BAD_DATES = ["2019-02-30", "2019-06-00", "06/04/2019", "20190604", "2019-6-4", "0000-01-01"]
 BAD_DATES += ["2019-06-04 ", "2019-06-04\n", "2019-06-04T00", "+2019-06-04"]
 RARE_DATES = ["0001-01-01", "1582-10-10", "1975-12-31", "1976-01-01", "2026-01-01", "9999-12-31"]
@@ -163,7 +164,9 @@ def awkward_feeds(seed: int, size: int = 300) -> dict[str, list[dict]]:
     updates = feed(size // 2, grant_record)
     return dict(
         patent_feed=feed(2 * size, grant_record),
-        abstract_feed=feed(size, lambda: dict(patent_id=text(patents), patent_abstract=text(TEXTS))),
+        abstract_feed=feed(
+            size, lambda: dict(patent_id=text(patents), patent_abstract=text(TEXTS))
+        ),
         application_feed=feed(2 * size, lambda: dict(patent_id=text(patents), filing_date=date())),
         inventor_feed=feed(4 * size, inventor_record),
         assignee_feed=feed(4 * size, owner_record),

@@ -13,15 +13,17 @@ def busy(person, count, **details):
 
 def test_two_positions_count_twice_for_the_inventor_and_once_for_the_country(tables_of):
     records = [inventor("1", "a"), inventor("1", "a"), inventor("1", "a", 1)]
-    tables = tables_of(
-        inventor_feed=[*records, inventor(None, "b", place="JP")], location_feed=locations("US", "JP")
-    )
-    assert rows_of(inventors.top_inventors(tables), "inventor_id", "patent_count") == [("a", 2), ("b", 0)]
+    records.append(inventor(None, "b", place="JP"))
+    tables = tables_of(inventor_feed=records, location_feed=locations("US", "JP"))
+    leaders = inventors.top_inventors(tables)
+    assert rows_of(leaders, "inventor_id", "patent_count") == [("a", 2), ("b", 0)]
     assert rows_of(countries.top_countries(tables)) == [("JP", 0), ("US", 1)]
 
 
 def test_only_the_sql_leaderboard_keeps_inventors_without_a_country(spark, tables_of):
-    tables = tables_of(inventor_feed=busy("a", 3, place=None) + busy("b", 1), location_feed=locations("US"))
+    tables = tables_of(
+        inventor_feed=busy("a", 3, place=None) + busy("b", 1), location_feed=locations("US")
+    )
     assert rows_of(inventors.top_inventors(tables), "inventor_id") == [("b",)]
     assert run_sql(spark, tables, question("top_inventors")).first().inventor_id == "a"
 
@@ -30,7 +32,8 @@ def test_tied_leaders(spark, tables_of):
     records = busy("b", 3) + busy("a", 3) + busy("c", 2)
     tables = tables_of(inventor_feed=records, location_feed=locations("US"))
     assert rows_of(inventors.country_leaders(tables), "inventor_id", "country_total") == [("a", 8)]
-    assert rows_of(run_sql(spark, tables, question("country_leaders")), "inventor_id") == [("a",), ("b",)]
+    all_leaders = run_sql(spark, tables, question("country_leaders"))
+    assert rows_of(all_leaders, "inventor_id") == [("a",), ("b",)]
     ranking = inventors.inventor_ranking(tables, n=2)
     assert rows_of(ranking, "overall_rank", "rank_in_country", "pct_of_all") == [(1, 1, 37.5)] * 2
 
@@ -69,7 +72,9 @@ def test_several_leads_multiply_and_the_preview_may_cut_inside_a_patent(tables_o
 
 
 def test_velocity_pools_ids_by_name_and_rounds_half_to_even(tables_of):
-    sizes = {"few": (49, 0), "even": (51, 24), "slow": (203, 200), "twin1": (25, 0), "twin2": (25, 0)}
+    sizes = {
+        "few": (49, 0), "even": (51, 24), "slow": (203, 200), "twin1": (25, 0), "twin2": (25, 0)
+    }
     grants, owners = [], []
     for company, counts in sizes.items():
         for year, count in zip((2015, 2014), counts, strict=True):

@@ -42,7 +42,9 @@ def test_later_side_records_never_fill_a_null(tables_of):
 
 def test_an_inventor_keeps_the_country_of_their_first_record(tables_of):
     tables = tables_of(
-        inventor_feed=[inventor(None, "a", place="NA"), inventor("1", "a"), inventor("1", "b", place="")],
+        inventor_feed=[
+            inventor(None, "a", place="NA"), inventor("1", "a"), inventor("1", "b", place="")
+        ],
         location_feed=[
             *locations("NA", "US"),
             dict(location_id="NA", disambig_country="JP"),
@@ -60,7 +62,9 @@ def test_links_are_distinct_on_all_three_columns(tables_of):
 
 
 def test_the_primary_code_is_the_first_usable_one_at_sequence_zero(tables_of):
-    records = [code("1", None), code("1", "A", 1), code("1", "H"), code("1", "G"), code("2", "G", 1)]
+    records = [
+        code("1", None), code("1", "A", 1), code("1", "H"), code("1", "G"), code("2", "G", 1)
+    ]
     primary = tables_of(cpc_feed=records).primary_cpc
     assert rows_of(primary, "patent_id", "technology_area") == [("1", "Electricity")]
 

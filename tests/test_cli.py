@@ -41,12 +41,18 @@ def test_land_then_stream(spark, raw_dir, warehouse, tmp_path):
     assert main(["land", "--raw", raw_dir, "--out", warehouse.root]) == 0
     places = ["--feeds", warehouse.path("landed"), "--out", str(tmp_path / "race")]
     assert main(["stream", "country-race", *places, "--to", str(tmp_path / "answer")]) == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(2020, "US", 1), (2021, "US", 1)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [
+        (2020, "US", 1), (2021, "US", 1)
+    ]
 
 
 @pytest.mark.parametrize(
     ("policy", "table", "title"),
-    [("append", AppendOnlyPatents, "old"), ("merge", MergedPatents, "new"), ("by-year", PatentsByYear, "new")],
+    [
+        ("append", AppendOnlyPatents, "old"),
+        ("merge", MergedPatents, "new"),
+        ("by-year", PatentsByYear, "new"),
+    ],
 )
 def test_deliver(spark, tmp_path, policy, table, title):
     out = str(tmp_path / "patents")

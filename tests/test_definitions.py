@@ -1,25 +1,37 @@
 """Every job that SQL can state returns what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from grantmill.catalog import QUERIES
 from grantmill.definitions import definition, is_defined
 from tests.compare import assert_matches_sql
 
-DEFINED = [name for name in QUERIES if is_defined(name)]
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """Run the selected jobs on one folder of feeds, several at a time, as each is too small to
+    keep the cores busy."""
+    feed_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if hasattr(item, "callspec") and item.callspec.params.get("comparisons") == request.param
+    ]
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, feed_dir), feed_dir, definition(name))
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-@pytest.mark.parametrize("feeds", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, request, name, feeds):
-    feed_dir = request.getfixturevalue(feeds)
-    assert_matches_sql(QUERIES[name](spark, feed_dir), feed_dir, definition(name))
+@pytest.mark.parametrize("name", [name for name in QUERIES if is_defined(name)])
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "feed_profile"])
-def test_job_copes_with_empty_feeds(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if is_defined(name):
-        assert_matches_sql(result, empty_dir, definition(name))
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("name", [name for name in QUERIES if not is_defined(name)])
+def test_other_jobs_find_nothing_in_empty_feeds(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).isEmpty()

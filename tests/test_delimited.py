@@ -52,7 +52,9 @@ def test_windows_files_and_odd_extra_columns_are_read(scratch, tmp_path, dialect
     path = tmp_path / "feed.tsv"
     content = '"id"\tfile\tfile\t\ttext\r\n1\t\t\t\t"a\nb\r\n"\r\n2\t\t\t\tc\r\n'
     path.write_bytes(content.encode("utf-8-sig"))
-    assert rows_of(read_numbered(scratch, str(path), PAIR, dialect)) == [(1, "1", "a\nb\r\n"), (2, "2", "c")]
+    assert rows_of(read_numbered(scratch, str(path), PAIR, dialect)) == [
+        (1, "1", "a\nb\r\n"), (2, "2", "c")
+    ]
 
 
 def test_records_are_numbered_by_file_name_then_row(scratch, tmp_path):
@@ -98,7 +100,9 @@ def test_a_large_file_reads_the_same_wherever_it_is_cut(scratch, tmp_path, confi
     records = [(value(), value()) for _ in range(250)]
     records[40:40] = [("many blocks", "line\n" * 60), ("one long line", "x" * 300)]
     path = tmp_path / "feed.tsv"
-    path.write_bytes("".join(f"{field(a)}\t{field(b)}\n" for a, b in [PAIR.names, *records]).encode())
+    path.write_bytes(
+        "".join(f"{field(a)}\t{field(b)}\n" for a, b in [PAIR.names, *records]).encode()
+    )
     configure({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
     numbered = read_numbered(scratch, str(path), PAIR, SPLIT_EVERYTHING)
     assert rows_of(numbered) == [(n, *record) for n, record in enumerate(records, start=1)]

@@ -36,7 +36,9 @@ def test_appending_adds_unseen_patents_once_and_keeps_stored_files(spark, root,
     patents = AppendOnlyPatents(spark, str(root))
     patents.create(delivery(grant("kept", title="old"), grant("back", withdrawn=1)), "first")
     stored = files_in(root)
-    later = delivery(grant("kept", title="new"), grant("back", title="one"), grant("back", title="two"))
+    later = delivery(
+        grant("kept", title="new"), grant("back", title="one"), grant("back", title="two")
+    )
     for source in ("second", "third"):
         patents.append(later, source)
     assert stored < files_in(root)
@@ -54,7 +56,8 @@ def test_merging_twice_stores_what_the_definition_says(spark, root, awkward_dir,
     for _ in range(2):
         outcome = patents.merge(updates)
         assert_matches_sql(patents.read().drop("year"), awkward_dir, "FROM ${merged_patents}")
-    assert outcome.where("rewritten" if policy is PatentsByYear else "change != 'unchanged'").isEmpty()
+    has_changed = "rewritten" if policy is PatentsByYear else "change != 'unchanged'"
+    assert outcome.where(has_changed).isEmpty()
 
 
 @pytest.mark.parametrize("policy", [MergedPatents, PatentsByYear])
@@ -87,7 +90,9 @@ class TestPatentsByYear:
             grant("undated", "2004-02-02"),
         )
 
-    def test_only_changed_years_are_rewritten_and_emptied_ones_vanish(self, patents, root, later):
+    def test_only_changed_years_are_rewritten_and_emptied_ones_vanish(
+        self, spark, patents, root, later
+    ):
         untouched = files_in(root / "patents/year=2001")
         assert rows_of(patents.merge(later)) == [
             (2001, 1, 1, 0, False),
@@ -96,8 +101,8 @@ class TestPatentsByYear:
             (2004, 0, 2, 2, True),
         ]
         assert files_in(root / "patents/year=2001") == untouched
-        folders = sorted(path.name for path in (root / "patents").glob("year=*"))
-        assert folders == ["year=2001", "year=2003", "year=2004"]
+        on_disk = spark.read.parquet(str(root / "patents"))
+        assert rows_of(on_disk, "year") == [(2001,), (2003,), (2004,), (2004,)]
         assert rows_of(patents.yearly_counts()) == [(2001, 1), (2003, 1), (2004, 2)]
 
     def test_a_merge_stopped_between_two_years_is_finished_by_the_next(

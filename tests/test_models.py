@@ -30,7 +30,9 @@ def report(warehouse, name):
     return json.loads(Path(warehouse.path("reports", f"{name}.json")).read_text())
 
 
-def test_sections_are_predicted_for_every_patent_not_trained_on(spark, feed_dir, sample_dir, warehouse):
+def test_sections_are_predicted_for_every_patent_not_trained_on(
+    spark, feed_dir, sample_dir, warehouse
+):
     rows = queries.predict_technology_area(spark, feed_dir, warehouse.root)
     held_out = f"""
         SELECT patent_id, cpc_section AS actual_section
@@ -55,7 +57,9 @@ def test_held_out_labels_teach_nothing_and_no_text_gets_the_commonest_section(ta
         cpc_feed=[code(name, section) for name, (_, section) in {**past, **recent}.items()],
     )
     answers = predict_sections(tables).rows
-    assert rows_of(answers, "patent_id", "predicted_section") == [("x", "G"), ("y", "H"), ("z", "H")]
+    assert rows_of(answers, "patent_id", "predicted_section") == [
+        ("x", "G"), ("y", "H"), ("z", "H")
+    ]
     untrained = predict_sections(tables, holdout_from=1900).rows
     assert rows_of(untrained, "predicted_section") == [(None,)] * 6
 
@@ -78,7 +82,9 @@ def test_lags_are_predicted_for_every_recent_patent(spark, feed_dir, sample_dir,
 def test_lags_from_one_example_and_from_none(tables_of):
     tables = tables_of(
         patent_feed=[grant("old", "2019-01-11"), grant("new", "2020-01-01")],
-        application_feed=[dict(patent_id=name, filing_date="2019-01-01") for name in ("old", "new")],
+        application_feed=[
+            dict(patent_id=name, filing_date="2019-01-01") for name in ("old", "new")
+        ],
     )
     assert rows_of(predict_lags(tables).rows) == [("new", 365, pytest.approx(10))]
     assert rows_of(predict_lags(tables, holdout_from=1900).rows, "predicted_days") == [(None,)] * 2
@@ -93,7 +99,8 @@ def test_clusters_are_no_looser_than_grouping_by_largest_section(spark, feed_dir
     def cost(groups):
         return ((mixes - mixes.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
 
-    answer = queries.cluster_companies(spark, feed_dir, warehouse.root).toPandas().set_index("company_id")
+    answer = queries.cluster_companies(spark, feed_dir, warehouse.root)
+    answer = answer.toPandas().set_index("company_id")
     assert answer.patent_count.to_dict() == counts.sum(axis=1).to_dict()
     assert answer.cluster.between(0, 8).all()
     assert cost(answer.cluster) <= cost(mixes.idxmax(axis=1)) + 1e-12
@@ -121,7 +128,8 @@ def test_rivals_of_few_companies_are_exact(spark, feed_dir):
     sql = """
         WITH held AS (FROM ${holdings} JOIN ${patent_subclasses} USING (patent_id))
         SELECT company_id AS id, cpc_subclass AS feature, count(*) AS weight FROM held
-        WHERE id IN (SELECT company_id FROM held GROUP BY ALL HAVING count(DISTINCT patent_id) >= 10)
+        WHERE id IN (SELECT company_id FROM held
+                     GROUP BY ALL HAVING count(DISTINCT patent_id) >= 10)
         GROUP BY ALL"""
     found = rows_of(queries.similar_companies(spark, feed_dir))
     assert share_of_good_peers(ask_duckdb(feed_dir, sql).df(), found, tolerance=1e-9) == 1
@@ -132,11 +140,14 @@ def test_many_vectors_are_searched_without_comparing_them_all(spark, scratch, mo
     for name in range(1500):
         if name % 3:
             field = rng.randrange(25)
-            draws = [f"{field}-{rng.randrange(6)}" for _ in range(14)] + ["common"] * rng.randint(1, 6)
+            draws = [f"{field}-{rng.randrange(6)}" for _ in range(14)]
+            draws += ["common"] * rng.randint(1, 6)
         else:
             draws = ["common"]
         rows += [(name, feature, weight) for feature, weight in Counter(draws).items()]
-    weights = pd.DataFrame([*rows, (-1, "shared with nobody", 1)], columns=["id", "feature", "weight"])
+    weights = pd.DataFrame(
+        [*rows, (-1, "shared with nobody", 1)], columns=["id", "feature", "weight"]
+    )
     monkeypatch.delattr(neighbours, "_paired_halves")
     found = neighbours.nearest_neighbours(
         scratch, spark.createDataFrame(weights), k=5, tolerance=0.02, recall=0.96, block_size=40
@@ -146,7 +157,9 @@ def test_many_vectors_are_searched_without_comparing_them_all(spark, scratch, mo
 
 def test_topics_recover_planted_themes_and_their_trend(tables_of):
     rng = random.Random(6)
-    themes = [[f"{stem}{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"] for stem in ("old", "new")]
+    themes = [
+        [f"{stem}{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"] for stem in ("old", "new")
+    ]
     grants, abstracts = [], []
     for number in range(600):
         year = 2000 + number % 2

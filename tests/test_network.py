@@ -68,7 +68,9 @@ def brute_communities(ties, iterations=10):
 
 @pytest.fixture(scope="module")
 def sample_ties(sample_dir):
-    return all_ties(ask_duckdb(sample_dir, "SELECT patent_id, inventor_id FROM inventor_feed").fetchall())
+    return all_ties(
+        ask_duckdb(sample_dir, "SELECT patent_id, inventor_id FROM inventor_feed").fetchall()
+    )
 
 
 @pytest.fixture
@@ -76,9 +78,14 @@ def tangle(tables_of):
     """Overlapping teams of all sizes, some repeated, with loners, repeats and nulls."""
     rng = random.Random(4)
     teams = [rng.sample(range(90), rng.choice([1, 2, 2, 2, 3, 3, 5, 12])) for _ in range(50)]
-    links = [(f"p{n}", f"i{person}") for n, team in enumerate(teams + teams[:15]) for person in team]
-    links += [*links[:9], (None, "alone"), (None, "apart"), ("", "alone"), ("", "apart"), ("p1", None)]
-    return tables_of(inventor_feed=[inventor(*link, rng.randrange(2)) for link in links]), all_ties(links)
+    links = [
+        (f"p{n}", f"i{person}") for n, team in enumerate(teams + teams[:15]) for person in team
+    ]
+    links += [
+        *links[:9], (None, "alone"), (None, "apart"), ("", "alone"), ("", "apart"), ("p1", None)
+    ]
+    records = [inventor(*link, position=rng.randrange(2)) for link in links]
+    return tables_of(inventor_feed=records), all_ties(links)
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantmill.operators.cooccurrence import cooccurrence
+from grantmill.operators.crowds import distinct_partners
 from grantmill.operators.joins import exclude_seen, skew_join
 from grantmill.operators.periods import fill_gaps
 from grantmill.operators.ranking import top_k_per_group, with_count_ranks
@@ -37,7 +38,9 @@ def test_exclude_seen(spark):
 
 
 def test_top_k_per_group_breaks_ties_by_the_order(spark):
-    rows = spark.createDataFrame([(1, 5, "b"), (1, 5, "a"), (1, 9, "z"), (2, 0, "q")], "g n id".split())
+    rows = spark.createDataFrame(
+        [(1, 5, "b"), (1, 5, "a"), (1, 9, "z"), (2, 0, "q")], "g n id".split()
+    )
     top = top_k_per_group(rows, "g", ["-n", "id"], 2)
     assert rows_of(top, "g", "position", "id") == [(1, 1, "z"), (1, 2, "a"), (2, 1, "q")]
 
@@ -50,6 +53,7 @@ def test_histogram_ranks_count_those_who_are_ahead(spark):
             *(number, land, count),
             1 + sum(other > count for _, _, other in people),
             1 + sum(other > count and home == land for _, home, other in people),
+            sum(other for _, _, other in people),
         )
         for number, land, count in people
     ]
@@ -67,7 +71,9 @@ def test_others_slice_appears_only_if_it_holds_anything(spark):
 
 def test_pivot_and_gap_filling_give_zeros(spark):
     rows = spark.createDataFrame([("a", 1, 5), ("a", 3, 7)], "key string, year int, n long")
-    assert rows_of(pivot_sum(rows, "year", "key", "n", {"a": "x", "b": "y"})) == [(1, 5, 0), (3, 7, 0)]
+    assert rows_of(pivot_sum(rows, "year", "key", "n", {"a": "x", "b": "y"})) == [
+        (1, 5, 0), (3, 7, 0)
+    ]
     filled = fill_gaps(rows, "key", "year", "n", F.lit([1, 2, 3]))
     assert rows_of(filled) == [("a", 1, 5), ("a", 2, 0), ("a", 3, 7)]
 
@@ -89,9 +95,22 @@ def test_longest_run(spark):
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_cooccurrence_is_exact_however_groups_are_tiled(spark, block_size):
     rng = random.Random(2)
-    groups = [list(range(40))] + [sorted(rng.sample(range(50), rng.randint(1, 9))) for _ in range(30)]
+    groups = [list(range(40))] + [
+        sorted(rng.sample(range(50), rng.randint(1, 9))) for _ in range(30)
+    ]
     shared = Counter(pair for items in groups for pair in combinations(items, 2))
     totals = Counter(item for items in groups for item in items)
     members = [(group, item) for group, items in enumerate(groups) for item in items]
     pairs = cooccurrence(spark.createDataFrame(members, ["team", "who"]), "team", "who", block_size)
     assert rows_of(pairs) == sorted((a, b, n, totals[a], totals[b]) for (a, b), n in shared.items())
+
+
+@pytest.mark.parametrize("largest_listed", [0, 4, 1000])
+def test_distinct_partners_are_exact_whichever_groups_count_as_large(spark, largest_listed):
+    rng = random.Random(3)
+    owners = {(rng.randrange(30), f"c{rng.randrange(25)}") for _ in range(60)}
+    staff = {(int(30 * rng.random() ** 2), f"i{rng.randrange(40)}") for _ in range(120)}
+    pairs = {(owner, person) for group, owner in owners for team, person in staff if group == team}
+    frames = (spark.createDataFrame(sorted(rows), ["patent", "who"]) for rows in (owners, staff))
+    counts = distinct_partners(*frames, largest_listed)
+    assert dict(counts.collect()) == Counter(owner for owner, _ in pairs)

@@ -56,7 +56,12 @@ def test_the_json_document(stored, summary, tmp_path):
         ],
         "yearly_trends": [{"year": 1999, "patents": 2}, {"year": 2024, "patents": 1500}],
         "fastest_accelerating_companies": [
-            {"name": "Acme", "recent_patents": 9001, "historical_patents": 4, "velocity_ratio": 2250.25}
+            {
+                "name": "Acme",
+                "recent_patents": 9001,
+                "historical_patents": 4,
+                "velocity_ratio": 2250.25,
+            }
         ],
     }
     assert json.dumps(json.loads(path.read_bytes())) == json.dumps(expected)

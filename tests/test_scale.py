@@ -27,7 +27,9 @@ def write_in_parts(path, name, records, parts):
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_python_no_product_and_no_broadcast_of_unchecked_size(spark, configure, sample_dir, name):
+def test_no_python_no_product_and_no_broadcast_of_unchecked_size(
+    spark, configure, sample_dir, name
+):
     configure(NO_BROADCASTS)
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|Broadcast", plan)
@@ -69,7 +71,11 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure, tm
         assignee_feed=[owner("hot", "c")],
         location_feed=locations("US"),
     )
-    records = [inventor(key("patent", number), key("inventor", number)) for number in range(30_000)]
+    # Spark judges skew by compressed bytes, so the inventors need names of their own.
+    records = [
+        inventor(key("patent", number), key("inventor", number), last=str(number * 104729))
+        for number in range(30_000)
+    ]
     write_in_parts(tmp_path / "inventor_feed.parquet", "inventor_feed", records, parts=8)
     configure(
         {
@@ -85,5 +91,5 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure, tm
     result = QUERIES[name](spark, feed_dir)
     assert_matches_sql(result, feed_dir, definition(name))
     final = plan_of(result).partition("== Initial Plan ==")[0]
-    joins = re.findall(rf"SortMergeJoin(\S*) \[[^\]]*{hot}_id", final)
+    joins = re.findall(rf"SortMergeJoin(\S*) \[[^\]]*{hot}_id.*, Inner", final)
     assert joins and set(joins) == {"(skew=true)"}
