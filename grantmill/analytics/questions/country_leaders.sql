@@ -11,7 +11,8 @@ residents AS (
     WHERE country IS NOT NULL
 ),
 first_places AS (
-    SELECT country, max(inventor_patents) AS inventor_patents, sum(inventor_patents) AS country_total
+    SELECT country, max(inventor_patents) AS inventor_patents,
+           sum(inventor_patents) AS country_total
     FROM residents
     GROUP BY country
 )

@@ -7,7 +7,8 @@ WITH cities AS (
 )
 SELECT country,
        (row_number() OVER (
-           PARTITION BY country ORDER BY patent_count DESC, city, state NULLS FIRST))::INT AS position,
+           PARTITION BY country
+           ORDER BY patent_count DESC, city, state NULLS FIRST))::INT AS position,
        state, city, inventor_count, patent_count
 FROM cities
 QUALIFY position <= 10

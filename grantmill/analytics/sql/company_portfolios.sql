@@ -1,6 +1,7 @@
 WITH held AS (
     SELECT *, count(technology_area) OVER (PARTITION BY company_id, technology_area) AS in_area
-    FROM ${holdings} JOIN ${clean_patents} USING (patent_id) LEFT JOIN ${primary_cpc} USING (patent_id)
+    FROM ${holdings} JOIN ${clean_patents} USING (patent_id)
+    LEFT JOIN ${primary_cpc} USING (patent_id)
 ),
 staff AS (
     SELECT company_id, count(DISTINCT inventor_id) AS inventor_count

@@ -1,5 +1,6 @@
 WITH invented AS (
-    SELECT patent_id, country AS inventor_country, count(*) OVER (PARTITION BY country) AS all_patents
+    SELECT patent_id, country AS inventor_country,
+           count(*) OVER (PARTITION BY country) AS all_patents
     FROM ${patent_countries}
 )
 SELECT inventor_country, country AS owner_country, count(DISTINCT patent_id) AS patent_count,

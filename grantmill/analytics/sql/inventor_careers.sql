@@ -5,7 +5,8 @@ WITH dated AS (
     WHERE year IS NOT NULL
 ),
 measured AS (
-    SELECT *, count(DISTINCT year) OVER (PARTITION BY inventor_id, streak) AS streak_years FROM dated
+    SELECT *, count(DISTINCT year) OVER (PARTITION BY inventor_id, streak) AS streak_years
+    FROM dated
 )
 SELECT inventor_id, count(DISTINCT patent_id) AS patent_count,
        count(DISTINCT patent_id) FILTER (inventor_sequence = 0) AS lead_count,

@@ -9,4 +9,5 @@ lead_owners AS (
     WHERE assignee_sequence = 0
 )
 SELECT patent_id, title, year, inventor_name, inventor_country, company_name
-FROM ${clean_patents} LEFT JOIN lead_inventors USING (patent_id) LEFT JOIN lead_owners USING (patent_id)
+FROM ${clean_patents} LEFT JOIN lead_inventors USING (patent_id)
+LEFT JOIN lead_owners USING (patent_id)

@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT cpc_subclass, count(*) AS patents, patents / sum(patents) OVER (PARTITION BY cpc_subclass) AS share
+    SELECT cpc_subclass, count(*) AS patents,
+           patents / sum(patents) OVER (PARTITION BY cpc_subclass) AS share
     FROM ${patent_subclasses} JOIN ${holdings} USING (patent_id)
     GROUP BY cpc_subclass, company_id
 )

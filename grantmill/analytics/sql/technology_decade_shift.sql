@@ -8,7 +8,9 @@ counts AS (
     FROM grid LEFT JOIN trends USING (decade, technology_area)
     GROUP BY ALL
 ),
-shares AS (SELECT *, patent_count / sum(patent_count) OVER (PARTITION BY decade) AS share FROM counts)
+shares AS (
+    SELECT *, patent_count / sum(patent_count) OVER (PARTITION BY decade) AS share FROM counts
+)
 SELECT later.*, later.share - earlier.share AS share_change
 FROM shares AS later
 LEFT JOIN shares AS earlier

@@ -2,7 +2,8 @@ WITH totals AS (
     SELECT technology_area, sum(patent_count) AS total FROM ${technology_trends} GROUP BY ALL
 ),
 yearly AS (
-    SELECT year, (SELECT list(technology_area ORDER BY total DESC, technology_area) FROM totals) AS areas,
+    SELECT year,
+           (SELECT list(technology_area ORDER BY total DESC, technology_area) FROM totals) AS areas,
            map(list(technology_area), list(patent_count)) AS by_area
     FROM ${technology_trends}
     WHERE year >= 2000

@@ -1,6 +1,7 @@
 WITH held AS (
     SELECT year, company_id, name, count(*) AS patent_count
-    FROM ${holdings} JOIN ${clean_patents} USING (patent_id) JOIN ${clean_companies} USING (company_id)
+    FROM ${holdings} JOIN ${clean_patents} USING (patent_id)
+    JOIN ${clean_companies} USING (company_id)
     GROUP BY ALL
 )
 SELECT year,

@@ -15,13 +15,15 @@ from grantmill.operators.joins import skew_join
 from grantmill.sources.scratch import Scratch, materialize
 from grantmill.tables import Tables
 
+_TEXTS = ("title", "abstract")
+
 # Every patent is given this term, which no text can hold. Its counts are the sections' sizes.
 _ANY_PATENT = ""
 
 
 def _term_uses(patents: DataFrame) -> DataFrame:
-    used = F.array_append(F.array_distinct(terms("title", "abstract")), _ANY_PATENT)
-    return patents.select("patent_id", "actual_section", F.explode(used).alias("term"))
+    used = F.array_append(F.array_distinct(terms(*_TEXTS)), _ANY_PATENT)
+    return patents.withColumn("term", F.explode(used)).drop(*_TEXTS)
 
 
 def train(labelled: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def train(labelled: DataFrame) -> DataFrame:
 
 
 def classify(model: DataFrame, patents: DataFrame, smoothing: float = 0.5) -> DataFrame:
-    """Give each patent its likeliest section, and the commonest one as ``baseline_section``.
+    """Replace each patent's texts by its likeliest section and, as a baseline, the commonest one.
 
     A patent without known terms gets the commonest section. Both are null if the model is empty.
     """
@@ -53,7 +55,7 @@ def classify(model: DataFrame, patents: DataFrame, smoothing: float = 0.5) -> Da
     best = F.array_position(scores, F.array_max(scores)).cast("int") - 1
     return (
         skew_join(_term_uses(patents), model.select("term", *map(evidence, seen)), "term", "left")
-        .groupBy("patent_id", "actual_section")
+        .groupBy(*patents.drop(*_TEXTS).columns)
         .agg(F.get(labels, best).alias("predicted_section"))
         .withColumn("baseline_section", F.get(labels, 0))
     )
@@ -66,7 +68,7 @@ def predict_sections(tables: Tables, holdout_from: int = HOLDOUT_FROM) -> Predic
     patents = tables.patents.join(labels, "patent_id", "left")
     teaches = (F.isnotnull("actual_section") & (F.col("year") < holdout_from)).eqNullSafe(True)
     with Scratch(patents.sparkSession) as scratch:
-        needed = "patent_id", "title", "abstract", "actual_section"
+        needed = "patent_id", *_TEXTS, "actual_section"
         texts = scratch.save(patents.select(*needed, teaches.alias("teaches")))
         model = scratch.save(train(texts.where("teaches")))
         scored = materialize(classify(model, texts.where("NOT teaches")), "sections")
@@ -79,4 +81,4 @@ def predict_sections(tables: Tables, holdout_from: int = HOLDOUT_FROM) -> Predic
         accuracy("predicted_section").alias("accuracy"),
         accuracy("baseline_section").alias("baseline_accuracy"),
     )
-    return Prediction(scored.drop("baseline_section"), quality)
+    return Prediction(scored.drop("teaches", "baseline_section"), quality)

@@ -14,5 +14,6 @@ lines AS (
     FROM series
     GROUP BY cpc_subclass
 )
-SELECT cpc_subclass, year, round(greatest(exp(intercept + slope * year) - 1, 0), 4) AS forecast_patents
+SELECT cpc_subclass, year,
+       round(greatest(exp(intercept + slope * year) - 1, 0), 4) AS forecast_patents
 FROM (SELECT *, unnest([2026, 2027, 2028]) AS year FROM lines)

@@ -20,6 +20,7 @@ from grantmill.sources.scratch import Scratch
 
 BLOCK_SIZE = 1024
 
+_FEWEST_HALF_BLOCKS = 4
 _FIRST_PASSES = 8
 _SIGNATURE_LENGTH = 4
 
@@ -38,7 +39,7 @@ def nearest_neighbours(
     the peers due are found and no more than ``tolerance`` less similar than the true ``k``-th.
     """
     vectors = scratch.save(_vectors(weights))
-    half_blocks = max(math.ceil(vectors.count() * 2 / block_size), 2)
+    half_blocks = max(math.ceil(vectors.count() * 2 / block_size), _FEWEST_HALF_BLOCKS)
     found, truth = None, None
     passes = range(_FIRST_PASSES)
     while passes.stop < half_blocks - 1:
@@ -86,7 +87,9 @@ def _paired_halves(vectors: DataFrame, half_blocks: int) -> DataFrame:
 
 def _exact_for_audit(vectors: DataFrame, k: int, half_blocks: int, audited: int) -> DataFrame:
     """The true neighbours of a fixed number of vectors, which visit every part of the rest."""
-    sample = vectors.orderBy(F.xxhash64("id")).limit(audited)
+    # A limit leaves its rows in one task, which must not be the one to make all their copies.
+    tasks = min(audited, half_blocks)
+    sample = vectors.orderBy(F.xxhash64("id")).limit(audited).repartition(tasks, "id")
     visitors = sample.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(half_blocks - 1))))
     hosts = vectors.withColumn("block", F.pmod(F.hash("id"), half_blocks))
     blocks = hosts.union(visitors.where(F.col("block") != F.pmod(F.hash("id"), half_blocks)))

@@ -5,7 +5,8 @@ entries AS (
     SELECT result AS section, position, name, country, patent_count AS patents
     FROM boards WHERE result IN ('top_inventors', 'top_companies')
     UNION ALL BY NAME
-    SELECT 'top_countries' AS section, row_number() OVER (ORDER BY patents DESC, country) AS position, *
+    SELECT 'top_countries' AS section,
+           row_number() OVER (ORDER BY patents DESC, country) AS position, *
     FROM ${country_share}
     UNION ALL BY NAME
     SELECT 'yearly_trends' AS section, row_number() OVER (ORDER BY year) AS position, year,

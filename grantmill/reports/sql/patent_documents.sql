@@ -1,7 +1,9 @@
 WITH entries (kind, patent_id, value, place) AS (
-    SELECT 'inventor', patent_id, inventor_id, min(inventor_sequence) FROM ${inventor_links} GROUP BY ALL
+    SELECT 'inventor', patent_id, inventor_id, min(inventor_sequence)
+    FROM ${inventor_links} GROUP BY ALL
     UNION ALL
-    SELECT 'company', patent_id, company_id, min(assignee_sequence) FROM ${company_links} GROUP BY ALL
+    SELECT 'company', patent_id, company_id, min(assignee_sequence)
+    FROM ${company_links} GROUP BY ALL
     UNION ALL
     SELECT 'code', patent_id, cpc_group, min(cpc_sequence) FROM ${clean_cpc}
     WHERE cpc_group IS NOT NULL GROUP BY ALL

@@ -10,7 +10,8 @@ totals AS (
 SELECT 'totals' AS section, position, line FROM totals WHERE line IS NOT NULL
 UNION ALL
 SELECT 'inventors', position,
-       format('  {:>2}. {} {:>6} patents [{}]', position, rpad(name, 35, ' '), patent_count, country)
+       format('  {:>2}. {} {:>6} patents [{}]', position, rpad(name, 35, ' '), patent_count,
+           country)
 FROM boards WHERE result = 'top_inventors'
 UNION ALL
 SELECT 'companies', position,
@@ -25,7 +26,8 @@ UNION ALL
 SELECT 'years', position, format('  {}:  {:>10} patents', year, format('{:,}', patent_count))
 FROM ${recent_periods} WHERE series = 'yearly'
 UNION ALL
-SELECT 'velocity', position, format('  {:>2}. {} {:.1f}x', position, rpad(name, 40, ' '), velocity_ratio)
+SELECT 'velocity', position,
+       format('  {:>2}. {} {:.1f}x', position, rpad(name, 40, ' '), velocity_ratio)
 FROM boards WHERE result = 'innovation_velocity' AND position <= 5
 UNION ALL
 SELECT 'race', position,

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sort, wherever every partition of a join's smaller side is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A refresh compiles a few hundred stages, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No record is ever too late, so stream state grows with the patents and must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

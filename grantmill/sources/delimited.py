@@ -97,7 +97,7 @@ def read_numbered(
 def _records(scratch: Scratch, path: str, schema: StructType, dialect: Dialect) -> DataFrame:
     """Typed records with their ``file``, its ``piece``, and a ``row`` that counts up in a piece."""
     spark, scans = scratch.spark, []
-    files = [file for file in data_files(spark, path) if file.size]
+    files = data_files(spark, path)
     if not files:
         raise MissingInputError(f"no delimited files at {path}")
 

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import closing
+from posixpath import basename
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -41,20 +42,21 @@ def is_being_written(spark: SparkSession, folder: str) -> bool:
 
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that hold a committed write."""
-    store, markers = locate(spark, f"{parent}/*/_SUCCESS")
+    store, markers = locate(spark, f"{literal(parent)}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in store.globStatus(markers) or []]
 
 
 def data_files(spark: SparkSession, path: str) -> list[DataFile]:
-    """The file at ``path``, or the visible files in that folder, in name order."""
+    """The file at ``path`` or the files in that folder, in name order, if not hidden or empty."""
     store, location = locate(spark, path)
     if not store.exists(location):
         return []
-    return sorted(
+    files = (
         DataFile(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
         for entry in store.listStatus(location)
-        if entry.isFile() and not entry.getPath().getName().startswith(("_", "."))
+        if entry.isFile()
     )
+    return sorted(file for file in files if file.size and basename(file.path)[0] not in "_.")
 
 
 def literal(path: str) -> str:

@@ -8,7 +8,8 @@ WITH judged AS (
 split AS (
     SELECT line_no, status,
            CASE WHEN status = 'ok' THEN [
-               nullif(CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+               nullif(CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END,
+                   '')
                FOR field IN regexp_extract_all(record, '("(?:[^"]|"")*"|[^"\t][^\t]*|)\t', 1)
            ] END AS fields
     FROM judged
