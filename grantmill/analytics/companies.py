@@ -113,7 +113,8 @@ def portfolios(tables: Tables) -> DataFrame:
         )
     )
     standing = skew_join(tables.holdings, tables.grants, "patent_id", "left_semi")
-    staff = distinct_partners(standing, tables.team_members).toDF("company_id", "inventors")
+    named = tables.inventor_mentions.select("patent_id", "inventor_id").dropna()
+    staff = distinct_partners(standing, named).toDF("company_id", "inventors")
     return summaries.join(staff, "company_id", "left").select(
         "company_id",
         "patent_count",

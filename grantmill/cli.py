@@ -8,12 +8,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantmill.analytics.patents import dataset_summary
 from grantmill.catalog import QUERIES
 from grantmill.cleaning.views import clean_tables
 from grantmill.errors import MissingColumnError, MissingInputError, StageError
 from grantmill.plans import audit, stages
 from grantmill.plans.deliveries import AppendOnlyPatents, MergedPatents, PatentsByYear
 from grantmill.plans.refresh import STAGE_OUTPUTS, Refresh
+from grantmill.reports import text
 from grantmill.reports.dashboard import Dashboard
 from grantmill.schemas import FEEDS
 from grantmill.session import side_by_side, start_session
@@ -29,6 +31,14 @@ _SHOWN_ROWS = 200
 
 _POLICIES = {"append": AppendOnlyPatents, "merge": MergedPatents, "by-year": PatentsByYear}
 
+_PANELS = {
+    "charts": Dashboard.charts,
+    "crossover": Dashboard.crossover,
+    "technology-pie": Dashboard.technology_pie,
+    "technology-trends": Dashboard.technology_trends,
+    "specialisation": Dashboard.specialisation,
+}
+
 # Each streaming job and the feeds that it follows.
 _STREAMS = {
     "classifications": (tables.ClassificationLog, ["cpc_feed"]),
@@ -71,8 +81,17 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Give the data of the dashboard's charts."""
-    return Dashboard(Warehouse(spark, args.out), args.top, tuple(args.years)).charts()
+    """Give the data of the dashboard's charts, or of one of its wider panels."""
+    dashboard = Dashboard(Warehouse(spark, args.out), args.top, tuple(args.years))
+    return _PANELS[args.panel](dashboard)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the text report of the stored results."""
+    warehouse = Warehouse(spark, args.out)
+    sections = text.BRIEF_SECTIONS if args.brief else text.FULL_SECTIONS
+    lines = text.report_lines(dataset_summary(warehouse.tables()), warehouse.table, sections)
+    print(text.render(lines, sections))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -134,9 +153,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_sql).add_argument("text", help="a Spark SQL statement")
 
     dashboard = command(_dashboard)
+    dashboard.add_argument("--panel", choices=_PANELS, default="charts")
     dashboard.add_argument("--top", type=int, default=Dashboard.top_n, help="length of top lists")
     dashboard.add_argument("--years", type=int, nargs=2, default=Dashboard.years, metavar="YEAR")
 
+    command(_report).add_argument("--brief", action="store_true", help="the short form")
+
     query = command(_query, needs_out=False)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="a warehouse, or a folder of <feed>.parquet")

@@ -60,10 +60,11 @@ def predict_lags(tables: Tables, holdout_from: int = HOLDOUT_FROM) -> Prediction
         recent = patents.where(F.col("year") >= holdout_from)
         # An exact median keeps one counter per different wait, of which there are few.
         median_days = past.agg(F.median("lag_days")).first()[0]
-        if median_days is None:
+        model = None if median_days is None else train(past)
+        if model is None:
             scored = recent.withColumn("predicted_days", F.lit(None).cast("double"))
         else:
-            scored = estimate(train(past), recent)
+            scored = estimate(model, recent)
         scored = scored.selectExpr("patent_id", "lag_days AS actual_days", "predicted_days")
         scored = materialize(scored, "grant-lags")
 
@@ -75,4 +76,4 @@ def predict_lags(tables: Tables, holdout_from: int = HOLDOUT_FROM) -> Prediction
         mean_error(F.col("predicted_days")).alias("mean_error_days"),
         mean_error(F.lit(median_days)).alias("baseline_error_days"),
     )
-    return Prediction(scored, quality)
+    return Prediction(scored, quality, model)

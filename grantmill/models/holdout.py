@@ -2,13 +2,15 @@
 
 from typing import NamedTuple
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
 HOLDOUT_FROM = 2020
 
 
 class Prediction(NamedTuple):
-    """A row per predicted patent, and one row that sets the model beside a naive baseline."""
+    """A row per predicted patent, one row of quality beside a baseline's, and the model itself."""
 
     rows: DataFrame
     quality: DataFrame
+    model: DataFrame | Model | None

@@ -70,7 +70,7 @@ def predict_sections(tables: Tables, holdout_from: int = HOLDOUT_FROM) -> Predic
     with Scratch(patents.sparkSession) as scratch:
         needed = "patent_id", *_TEXTS, "actual_section"
         texts = scratch.save(patents.select(*needed, teaches.alias("teaches")))
-        model = scratch.save(train(texts.where("teaches")))
+        model = materialize(train(texts.where("teaches")), "section-model")
         scored = materialize(classify(model, texts.where("NOT teaches")), "sections")
 
     def accuracy(answer: str) -> Column:
@@ -81,4 +81,4 @@ def predict_sections(tables: Tables, holdout_from: int = HOLDOUT_FROM) -> Predic
         accuracy("predicted_section").alias("accuracy"),
         accuracy("baseline_section").alias("baseline_accuracy"),
     )
-    return Prediction(scored.drop("teaches", "baseline_section"), quality)
+    return Prediction(scored.drop("teaches", "baseline_section"), quality, model)

@@ -64,7 +64,8 @@ def distinct_partners(
 ) -> DataFrame:
     """(node, partners): how many of the ``partners`` share a group with each of the ``members``.
 
-    Looks for large groups at once, to spare the plan the crowds if there are none.
+    ``partners`` may hold repeats. Large groups are looked for at once, to spare the plan the crowds
+    if there are none.
     """
     members, partners = members.toDF("group", "node"), partners.toDF("group", "partner")
     large, crowds = large_groups(partners, largest_listed), None

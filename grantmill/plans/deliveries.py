@@ -4,7 +4,7 @@ Three policies, each safe to repeat: add only unseen patents, merge corrections,
 a table that is filed by grant year.
 """
 
-from collections.abc import Sequence
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,17 @@ from grantmill.operators.rows import keep_last
 from grantmill.operators.totals import sum_or_zero, union_all
 from grantmill.schemas import GRANT_RECORD, RESULT_TABLES
 from grantmill.sources.feeds import no_rows
+from grantmill.sources.files import read_text, write_text
 from grantmill.sources.scratch import Scratch, materialize
 from grantmill.sources.versioned import DELETED, VersionedTable
 
+Years = list[int | None]
+
 _VALUES = GRANT_RECORD.names[1:]
 
+# What Spark calls the folder of a null partition value.
+_NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
+
 
 def changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """What a delivery changes: only a patent's newest record applies, and it applies whole.
@@ -94,33 +100,37 @@ class MergedPatents:
 
 
 class PatentsByYear:
-    """Patents in one folder per grant year, and their yearly counts."""
+    """Patents in one folder per grant year, and their yearly counts.
+
+    Swapping several folders is not atomic. So the new content of the changed years is first stored
+    under ``pending``, and the years are noted as due. If a merge is stopped while swapping, the
+    next one completes the swap before it does anything else.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._path, self._counts = spark, f"{root}/patents", f"{root}/yearly_counts"
+        self._spark = spark
+        self._path, self._counts = f"{root}/patents", f"{root}/yearly_counts"
+        self._pending, self._due = f"{root}/pending", f"{root}/years_due.json"
 
     def create(self, patent_feed: DataFrame) -> None:
         """Start the table from a first delivery."""
+        self._note_due([])
         self._write(first_grants(patent_feed), "static")
         self._recount()
 
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Apply a delivery, rewriting only the years it changes. Returns each year's balance."""
+        self._swap_in(self._years_due())
         stored = self.read()
         with Scratch(self._spark) as scratch:
             changed = scratch.save(changes(stored, delivery))
             effects = materialize(_effects(changed), "year-effects")
             years = [row.year for row in effects.collect()]
-            if years:
-                staying = stored.where(_is_in(years)).join(changed, "patent_id", "left_anti")
-                arriving = changed.where(F.col("change") != DELETED)
-                # Stored aside first, since they are read from the folders that they replace.
-                rows = scratch.save(union_all([staying, arriving]).select(*GRANT_RECORD.names))
-                self._write(rows, "dynamic")
-                filled = {row[0] for row in rows.select(F.year("grant_date")).distinct().collect()}
-                for year in set(years) - filled:
-                    self._overwrite_with_nothing(year)
-        self._recount()
+            staying = stored.where(_is_in(years)).join(changed, "patent_id", "left_anti")
+            rows = union_all([staying, changed.where(F.col("change") != DELETED)])
+            rows.select(*GRANT_RECORD.names).write.parquet(self._pending, mode="overwrite")
+        self._note_due(years)
+        self._swap_in(years)
         return _balance(self.yearly_counts(), effects)
 
     def read(self) -> DataFrame:
@@ -132,26 +142,43 @@ class PatentsByYear:
         """The stored number of patents per year."""
         return self._spark.read.schema(RESULT_TABLES["yearly_trends"]).parquet(self._counts)
 
+    def _note_due(self, years: Years) -> None:
+        write_text(self._spark, self._due, json.dumps(years))
+
+    def _years_due(self) -> Years:
+        try:
+            return json.loads(read_text(self._spark, self._due))
+        except ValueError:
+            # The note is written only while all folders are whole, so a torn one loses nothing.
+            return []
+
+    def _swap_in(self, years: Years) -> None:
+        if not years:
+            return
+        rows = self._spark.read.schema(GRANT_RECORD).parquet(self._pending)
+        self._write(rows, "dynamic")
+        # A dynamic overwrite skips a year that gets no rows, so an emptied one is written apart.
+        filled = {row[0] for row in rows.select(F.year("grant_date")).distinct().collect()}
+        for year in set(years) - filled:
+            folder = f"{self._path}/year={_NO_YEAR if year is None else year}"
+            no_rows(self._spark, GRANT_RECORD).write.parquet(folder, mode="overwrite")
+        self._recount()
+        self._note_due([])
+
     def _write(self, rows: DataFrame, overwrite: str) -> None:
         # Rebalancing gathers a small year into one file and spreads a large one over many tasks.
         filed = rows.withColumn("year", F.year("grant_date")).hint("rebalance", "year")
         writer = filed.write.option("partitionOverwriteMode", overwrite).partitionBy("year")
         writer.parquet(self._path, mode="overwrite")
 
-    def _overwrite_with_nothing(self, year: int | None) -> None:
-        """A dynamic overwrite skips a year that gets no rows, so that one is written apart."""
-        folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
-        nothing = no_rows(self._spark, GRANT_RECORD)
-        nothing.write.parquet(f"{self._path}/year={folder}", mode="overwrite")
-
     def _recount(self) -> None:
-        """Reads only file footers, and heals the counts if an earlier merge was stopped."""
+        """Counting by the folders' own column reads only the files' footers."""
         dated = self.read().where(F.isnotnull("year"))
         counts = dated.groupBy("year").agg(F.count("*").alias("patent_count"))
         counts.write.parquet(self._counts, mode="overwrite")
 
 
-def _is_in(years: Sequence[int | None]) -> Column:
+def _is_in(years: Years) -> Column:
     listed = F.col("year").isin([year for year in years if year is not None])
     return listed | F.isnull("year") if None in years else listed
 

@@ -32,6 +32,9 @@ def test_refresh_then_ask(spark, raw_dir, warehouse, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "|2021 " in shown and "|2020 " not in shown
 
+    assert main(["report", *out, "--brief"]) == 0
+    assert "  CN:          0 patents" in capsys.readouterr().out
+
     answer = str(tmp_path / "careers")
     assert main(["query", "inventor_careers", "--data", warehouse.root, "--to", answer]) == 0
     assert rows_of(spark.read.parquet(answer)) == [("a", 2, 2, 2020, 2021, 2, 2)]

@@ -105,14 +105,16 @@ class TestPatentsByYear:
         assert rows_of(on_disk, "year") == [(2001,), (2003,), (2004,), (2004,)]
         assert rows_of(patents.yearly_counts()) == [(2001, 1), (2003, 1), (2004, 2)]
 
-    def test_a_merge_stopped_between_two_years_is_finished_by_the_next(
-        self, patents, later, monkeypatch
+    def test_a_merge_stopped_while_swapping_a_year_is_finished_by_the_next(
+        self, patents, root, later, monkeypatch
     ):
-        def die(year):
+        def die_between_removing_and_renaming(rows, overwrite):
+            for file, _ in files_in(root / "patents/year=2003"):
+                file.unlink()
             raise OSError("power cut")
 
-        with monkeypatch.context() as patch, pytest.raises(OSError):
-            patch.setattr(patents, "_overwrite_with_nothing", die)
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+            patch.setattr(patents, "_write", die_between_removing_and_renaming)
             patents.merge(later)
         patents.merge(later)
         assert rows_of(patents.read(), "year", "patent_id") == [

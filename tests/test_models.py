@@ -12,7 +12,7 @@ import pytest
 from grantmill.functions.technology import SECTIONS
 from grantmill.models import queries
 from grantmill.models.grant_lag import predict_lags
-from grantmill.models.sections import predict_sections
+from grantmill.models.sections import classify, predict_sections
 from grantmill.models.topics import topic_shares
 from grantmill.operators import neighbours
 from tests.compare import ask_duckdb, assert_matches_sql, rows_of
@@ -56,7 +56,9 @@ def test_held_out_labels_teach_nothing_and_no_text_gets_the_commonest_section(ta
         + [grant(name, "2020-01-01", title) for name, (title, _) in recent.items()],
         cpc_feed=[code(name, section) for name, (_, section) in {**past, **recent}.items()],
     )
-    answers = predict_sections(tables).rows
+    answers, _, model = predict_sections(tables)
+    unfiled = answers.sparkSession.sql("SELECT 'new' AS id, '' AS title, 'A lens.' AS abstract")
+    assert rows_of(classify(model, unfiled)) == [("new", "G", "H")]
     assert rows_of(answers, "patent_id", "predicted_section") == [
         ("x", "G"), ("y", "H"), ("z", "H")
     ]
