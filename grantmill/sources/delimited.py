@@ -19,13 +19,21 @@ from grantmill.sources.files import DataFile, data_files, first_line, literal
 from grantmill.sources.scratch import Scratch
 from grantmill.sources.splitting import split_files
 
+# Cutting a file up and parsing the pieces is about this many times the work of just parsing it, and
+# never pays below this size.
+_SPLITTING_COST = 4
+_SMALLEST_SPLIT_FILE = 64 << 20
+
+# Whoever reads a written file back has to give all of it to one task.
+_RECORDS_PER_FILE = 500_000
+
 
 @dataclass(frozen=True)
 class Dialect:
     """How delimited files are read.
 
     Only empty fields are null unless ``null_tokens`` names more, so Namibia's ``NA`` survives.
-    A file of more than ``split_above`` bytes is cut into pieces instead of going to one task.
+    A file of more than ``split_above`` bytes never goes to one task; it is cut into pieces.
     """
 
     sep: str
@@ -45,7 +53,8 @@ class _Header(NamedTuple):
 def write_delimited(rows: DataFrame, path: str, dialect: Dialect = CSV) -> int:
     """Write a folder of headered files in place of the earlier one; return the number of rows."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.csv(
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(
         path,
         mode="overwrite",
         sep=dialect.sep,
@@ -101,16 +110,17 @@ def _records(scratch: Scratch, path: str, schema: StructType, dialect: Dialect)
     if not files:
         raise MissingInputError(f"no delimited files at {path}")
 
+    limit = _largest_whole_file(spark, files, dialect)
     row = F.monotonically_increasing_id().alias("row")
     for header, alike in _by_header(spark, files, dialect.sep).items():
         if missing := [name for name in schema.names if name not in header.names]:
             raise MissingColumnError(f"the header of {alike[0].path} lacks {', '.join(missing)}")
         values = _values(header, schema, dialect)
-        if whole := [file.path for file in alike if file.size <= dialect.split_above]:
+        if whole := [file.path for file in alike if file.size <= limit]:
             texts = _scan(spark, [path] if len(whole) == len(files) else whole, header, dialect)
             place = F.col("_metadata.file_name").alias("file"), F.lit(0).alias("piece")
             scans.append(texts.select(*place, row, *values))
-        if oversized := [file.path for file in alike if file.size > dialect.split_above]:
+        if oversized := [file.path for file in alike if file.size > limit]:
             pieces = scratch.new_path()
             split_files(spark, oversized, dialect.sep, pieces)
             texts = _scan(spark, [pieces], header, dialect, of_pieces=True)
@@ -118,6 +128,12 @@ def _records(scratch: Scratch, path: str, schema: StructType, dialect: Dialect)
     return union_all(scans)
 
 
+def _largest_whole_file(spark: SparkSession, files: Sequence[DataFile], dialect: Dialect) -> float:
+    """Above this size, one task would still be parsing a file long after the others are done."""
+    even_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
+    return min(max(_SPLITTING_COST * even_share, _SMALLEST_SPLIT_FILE), dialect.split_above)
+
+
 def _by_header(
     spark: SparkSession, files: Sequence[DataFile], sep: str
 ) -> dict[_Header, list[DataFile]]:
