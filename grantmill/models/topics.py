@@ -1,102 +1,138 @@
-"""Discover themes in abstracts with latent Dirichlet allocation, and follow them over the years."""
+"""Discover themes in abstracts, and follow them over the years.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+An abstract is short and is about one thing, so the model is a mixture of unigrams: each abstract
+draws its terms from one topic. On such texts it finds much sharper themes than latent Dirichlet
+allocation. It is fitted by expectation maximisation over all abstracts: tasks weigh their abstracts
+against the model, and Spark adds up the weights per term. The model has a fixed greatest size.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from grantmill.functions.text import terms
 from grantmill.operators.ranking import top_k
+from grantmill.schemas import DOUBLE, INT, LONG, TEXT, columns
 from grantmill.sources.feeds import no_rows
 from grantmill.sources.scratch import Scratch, materialize
 from grantmill.tables import Tables
 
-_SCHEMA = "year int, topic int, top_terms string, patent_count bigint, share double"
+_SCHEMA = columns(year=INT, topic=INT, top_terms=TEXT, patent_count=LONG, share=DOUBLE)
 
 # A term is boilerplate if more than this part of the abstracts use it, and noise if fewer than
 # this many do.
 _BOILERPLATE_SHARE = 0.15
 _FEWEST_ABSTRACTS = 2
 
-# Each step of the online optimiser learns from a new random batch of about this many abstracts.
-_BATCH_ABSTRACTS = 8000
+_SMOOTHING = 0.5
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def topic_shares(
     tables: Tables,
     topics: int = 12,
     vocabulary_size: int = 50_000,
-    iterations: int = 20,
+    iterations: int = 12,
     top_terms: int = 8,
     seed: int = 7,
 ) -> DataFrame:
-    """One row per grant year and topic, the topic described by its ``top_terms`` likeliest words.
+    """One row per grant year and topic, the topic described by its most telling terms.
 
     ``share`` is the topic's mean weight in that year's abstracts, so a year's shares sum to 1, and
-    ``patent_count`` counts the abstracts in which it is the strongest. Every abstract is scored
-    whole; those with nothing but boilerplate and one-off words have no theme and are not counted.
+    ``patent_count`` counts the abstracts in which it is the strongest. Every abstract is read
+    whole; those with no term of the vocabulary have no theme and are not counted.
     """
-    abstracts = tables.patents.where(F.isnotnull("abstract") & F.isnotnull("year"))
-    spark = abstracts.sparkSession
-    with Scratch(spark) as scratch:
+    abstracts = tables.patents.where("abstract IS NOT NULL AND year IS NOT NULL")
+    with Scratch(abstracts.sparkSession) as scratch:
         # An abstract repeats the names of its parts many times, which says nothing about its theme.
         used = F.array_distinct(terms("abstract")).alias("terms")
-        texts = scratch.save(abstracts.select("patent_id", "year", used))
-        size = texts.count()
-        vocabulary = _vocabulary(texts, size, vocabulary_size)
+        texts = scratch.save(abstracts.select("year", used))
+        vocabulary = _vocabulary(texts, vocabulary_size)
         if not vocabulary:
-            return no_rows(spark, StructType.fromDDL(_SCHEMA))
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        # Inference is heavy for the bytes that it reads, so every core gets a part.
-        parts = max(spark.sparkContext.defaultParallelism, size // 100_000)
-        bags = counter.transform(texts.repartition(parts, "patent_id")).select("year", "features")
-        bags.persist()
-        try:
-            model = LDA(
-                k=topics,
-                maxIter=iterations,
-                subsamplingRate=min(1.0, _BATCH_ABSTRACTS / size),
-                learningOffset=1.0,
-                seed=seed,
-            ).fit(bags)
-            shares = _shares(model.transform(bags))
-            described = shares.join(_descriptions(model, vocabulary, top_terms), "topic")
-            return materialize(described.to(StructType.fromDDL(_SCHEMA)), "topics")
-        finally:
-            bags.unpersist()
-
-
-def _vocabulary(texts: DataFrame, size: int, most: int) -> list[str]:
-    """The ``most`` widespread terms that are neither boilerplate nor noise."""
-    ceiling = max(size * _BOILERPLATE_SHARE, _FEWEST_ABSTRACTS)
-    telling = (
-        texts.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count").between(_FEWEST_ABSTRACTS, ceiling))
-    )
-    return [row.term for row in top_k(telling, ["-count", "term"], most).collect()]
+            return no_rows(scratch.spark, _SCHEMA)
+        bags = scratch.save(_encode(texts, vocabulary["term"].combine_chunks()))
+
+        uses = vocabulary["count"].to_numpy()[:, None]
+        counts = np.random.default_rng(seed).gamma(uses, 1 / topics, (len(uses), topics))
+        for _ in range(iterations):
+            totals = _weigh(bags, counts, per_term=True).groupBy("key").sum(*_names(topics))
+            counts = np.column_stack(totals.toArrow().sort_by("key").columns[1:])
+
+        labels = _labels(counts, vocabulary["term"].to_numpy(), top_terms)
+        return materialize(_shares(_weigh(bags, counts, per_term=False), labels), "topics")
+
+
+def _names(topics: int) -> list[str]:
+    return [f"topic_{number}" for number in range(topics)]
+
+
+def _vocabulary(texts: DataFrame, most: int) -> pa.Table:
+    """The ``most`` widespread terms that are neither boilerplate nor noise, with their counts."""
+    ceiling = max(texts.count() * _BOILERPLATE_SHARE, _FEWEST_ABSTRACTS)
+    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    telling = counts.where(F.col("count").between(_FEWEST_ABSTRACTS, ceiling))
+    return top_k(telling, ["-count", "term"], most).toArrow()
+
 
+def _encode(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """(year, terms) with each term as its place in the vocabulary, and other terms left out."""
 
-def _shares(scored: DataFrame) -> DataFrame:
-    weights = F.col("weights")
-    strongest = F.array_position(weights, F.array_max(weights)) - 1
+    def encode(batches: Batches) -> Batches:
+        for batch in batches:
+            places = pc.index_in(batch["terms"].values, vocabulary)
+            lists = pa.ListArray.from_arrays(batch["terms"].offsets, places)
+            yield pa.record_batch({"year": batch["year"], "terms": lists})
+
+    encoded = texts.mapInArrow(encode, "year int, terms array<int>")
+    return encoded.withColumn("terms", F.array_compact("terms")).where("size(terms) > 0")
+
+
+def _weigh(bags: DataFrame, counts: np.ndarray, per_term: bool) -> DataFrame:
+    """A ``key`` and a weight per topic: each abstract's by year, or each task's total by term."""
+    smoothed, names = counts + _SMOOTHING, _names(counts.shape[1])
+    log_likelihood = np.log(smoothed / smoothed.sum(axis=0))
+
+    def weigh(batches: Batches) -> Batches:
+        totals = np.zeros_like(log_likelihood)
+        for batch in batches:
+            used = batch["terms"].flatten().to_numpy()
+            sizes = batch["terms"].value_lengths().to_numpy()
+            scores = np.add.reduceat(log_likelihood[used], sizes.cumsum() - sizes)
+            weights = np.exp(scores - scores.max(axis=1, keepdims=True))
+            weights /= weights.sum(axis=1, keepdims=True)
+            if per_term:
+                for total, weight in zip(totals.T, weights.T, strict=True):
+                    total += np.bincount(used, weight.repeat(sizes), len(total))
+            else:
+                yield pa.record_batch([batch["year"], *weights.T], ["key", *names])
+        seen = np.flatnonzero(totals.any(axis=1)).astype("int32")
+        yield pa.record_batch([seen, *totals[seen].T], ["key", *names])
+
+    return bags.mapInArrow(weigh, columns(key=INT, **dict.fromkeys(names, DOUBLE)))
+
+
+def _labels(counts: np.ndarray, words: np.ndarray, top_terms: int) -> list[str]:
+    """A term tells of a topic if it is frequent there, and more so than in the others."""
+    smoothed = counts + _SMOOTHING
+    in_topic = smoothed / smoothed.sum(axis=0)
+    telling = in_topic * np.log(in_topic / in_topic.mean(axis=1, keepdims=True))
+    return [" ".join(words[np.argsort(-scores)[:top_terms]]) for scores in telling.T]
+
+
+def _shares(weighed: DataFrame, labels: list[str]) -> DataFrame:
+    weights = F.array(*_names(len(labels)))
+    strongest = (F.array_position(weights, F.array_max(weights)) - 1).alias("strongest")
     return (
-        scored.select("year", vector_to_array("topicDistribution").alias("weights"))
-        .select("year", strongest.alias("strongest"), "weights")
-        .select("year", "strongest", F.posexplode(weights).alias("topic", "weight"))
-        .where(F.col("weight") > 0)
-        .groupBy("year", "topic")
+        weighed.select("key", strongest, F.posexplode(weights).alias("topic", "weight"))
+        .groupBy(F.col("key").alias("year"), "topic")
         .agg(
+            F.get(F.lit(labels), "topic").alias("top_terms"),
             F.count_if(F.col("topic") == F.col("strongest")).alias("patent_count"),
             F.avg("weight").alias("share"),
         )
     )
-
-
-def _descriptions(model: LDAModel, vocabulary: list[str], top_terms: int) -> DataFrame:
-    words = F.split(F.lit(" ".join(vocabulary)), " ")
-    named = F.array_join(F.transform("termIndices", lambda index: F.get(words, index)), " ")
-    return model.describeTopics(top_terms).select("topic", named.alias("top_terms"))

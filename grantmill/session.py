@@ -9,8 +9,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A refresh compiles a few hundred stages, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These apply wherever the cluster or the caller has not chosen a value.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on inventors, owners and patents count on Spark splitting a partition with a hot key.
     "spark.sql.adaptive.enabled": "true",
@@ -18,8 +24,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort, wherever every partition of a join's smaller side is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A refresh compiles a few hundred stages, many of them more than once.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # No record is ever too late, so stream state grows with the patents and must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,8 +36,13 @@ def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("grantmill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("grantmill").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def side_by_side(

@@ -50,13 +50,15 @@ class _Header(NamedTuple):
     crlf: bool
 
 
-def write_delimited(rows: DataFrame, path: str, dialect: Dialect = CSV) -> int:
-    """Write a folder of headered files in place of the earlier one; return the number of rows."""
+def write_delimited(
+    rows: DataFrame, path: str, dialect: Dialect = CSV, replace: bool = False
+) -> int:
+    """Write a folder of headered files, a new one unless ``replace``; return the number of rows."""
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
     counted.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(
         path,
-        mode="overwrite",
+        mode="overwrite" if replace else "errorifexists",
         sep=dialect.sep,
         header=True,
         escape='"',

@@ -70,13 +70,17 @@ class Warehouse:
         """The stored clean tables, in the form that every analysis takes."""
         return Tables(self.table)
 
+    def save_clean_csv(self, name: str, rows: DataFrame) -> int:
+        """Write a clean data set as CSV, in place of the earlier one; return its number of rows."""
+        return write_delimited(rows.to(CLEAN_TABLES[name]), self.path("clean", name), replace=True)
+
     def export(self, name: str) -> int:
         """Export a stored result as one CSV file in display order; return its number of rows.
 
         Every result is a top list or has a row per year, country or area, so one file holds it.
         """
         rows = self.table(name).coalesce(1).sortWithinPartitions(*sort_keys(RESULT_ORDER[name]))
-        return write_delimited(rows, self.path("exports", name))
+        return write_delimited(rows, self.path("exports", name), replace=True)
 
     def quarantine(self, feed: str, rows: DataFrame) -> DataFrame:
         """Set a feed's unusable records aside, in place of its earlier ones."""

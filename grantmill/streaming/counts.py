@@ -118,7 +118,7 @@ class RaceCounts(_RunningCounts):
         countries: Sequence[str] = RIVALS,
         first_year: int = RACE_FROM,
     ) -> StreamingQuery:
-        """Follow a stream of grant records, looking their inventors up in ``tables``."""
+        """Follow a stream of grant records, with their inventors as ``tables`` has them now."""
         residents = tables.inventor_countries.where(F.col("country").isin(*countries))
         per_country = F.transform("countries", lambda code: F.struct("year", code.alias("country")))
         cells = F.when(F.col("year") >= first_year, per_country)

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from grantmill.errors import MissingInputError
+from grantmill.sources.files import exists
+
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
@@ -22,8 +25,12 @@ class StreamingJob:
     partitions: int | None = None
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        checkpoint = f"{self.root}/checkpoint"
+        if exists(self.spark, f"{self.root}/table") and not exists(self.spark, checkpoint):
+            # Batches would be numbered from 0 again, and be taken for ones already stored.
+            raise MissingInputError(f"{checkpoint} is gone; start the job on a new root")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger)
+        writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
         usual = self.spark.conf.get(_PARTITIONS_SETTING)
         # A query copies the session's settings as it starts.
         self.spark.conf.set(_PARTITIONS_SETTING, self.partitions or usual)

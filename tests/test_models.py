@@ -9,13 +9,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from grantmill.cleaning.views import clean_tables
 from grantmill.functions.technology import SECTIONS
 from grantmill.models import queries
 from grantmill.models.grant_lag import predict_lags
 from grantmill.models.sections import classify, predict_sections
 from grantmill.models.topics import topic_shares
 from grantmill.operators import neighbours
-from tests.compare import ask_duckdb, assert_matches_sql, rows_of
+from tests.compare import ask_duckdb, assert_matches_sql, assert_same_rows, rows_of
 from tests.feeds import code, grant
 
 LABELS = f"(SELECT patent_id, cpc_section FROM ${{primary_cpc}} WHERE cpc_section IN {SECTIONS})"
@@ -178,3 +179,15 @@ def test_topics_recover_planted_themes_and_their_trend(tables_of):
     )
     assert shares.groupby("year").share.sum().tolist() == pytest.approx([1, 1])
     assert shares.patent_count.sum() == 599
+
+
+def test_topics_do_not_depend_on_how_the_abstracts_are_batched(spark, sample_dir, configure):
+    tables = clean_tables(spark, sample_dir)
+    usual = rows_of(topic_shares(tables, iterations=2))
+    configure(
+        {
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    assert_same_rows(rows_of(topic_shares(tables, iterations=2)), usual)

@@ -7,6 +7,7 @@ import pytest
 
 from grantmill.cleaning.views import clean_tables
 from grantmill.definitions import definition
+from grantmill.errors import MissingInputError
 from grantmill.sources.feeds import read_feed, stream_feed
 from grantmill.streaming.counts import RaceCounts, TechnologyCounts, YearlyCounts
 from grantmill.streaming.tables import (
@@ -100,3 +101,10 @@ def test_a_crash_between_the_ledger_and_the_counts_loses_nothing(spark, tmp_path
         job.start(grants).awaitTermination()
     job.start(grants).awaitTermination()
     assert rows_of(job.read()) == [(2020, 2)]
+
+
+def test_a_table_without_its_checkpoint_is_not_written_to(spark, tmp_path):
+    (tmp_path / "job" / "table").mkdir(parents=True)
+    grants = stream_feed(spark, str(tmp_path), "patent_feed")
+    with pytest.raises(MissingInputError, match="checkpoint"):
+        YearlyCounts(spark, str(tmp_path / "job")).start(grants)
