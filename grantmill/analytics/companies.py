@@ -13,10 +13,12 @@ from grantmill.schemas import RESULT_ORDER
 from grantmill.tables import REPORTING_YEARS, Tables
 
 
-def top_companies(tables: Tables, n: int = 20) -> DataFrame:
-    """The ``n`` company ids with the most patents, among those with a name and a country."""
-    identified = tables.company_counts.where(F.isnotnull("name") & F.isnotnull("country"))
-    return top_k(identified, RESULT_ORDER["top_companies"], n)
+def top_companies(tables: Tables, n: int = 20, keep_unknown: bool = False) -> DataFrame:
+    """The ``n`` named company ids with the most patents; without a country only if asked for."""
+    counts = tables.company_counts.where("name IS NOT NULL")
+    if not keep_unknown:
+        counts = counts.where("country IS NOT NULL")
+    return top_k(counts, RESULT_ORDER["top_companies"], n)
 
 
 def innovation_velocity(

@@ -12,43 +12,46 @@ from grantmill.schemas import RESULT_ORDER
 from grantmill.tables import REPORTING_YEARS, Tables
 
 
-def _identified(tables: Tables) -> DataFrame:
-    """The patent counts of inventors that have both a name and a country."""
-    return tables.inventor_counts.where(F.isnotnull("name") & F.isnotnull("country"))
+def _residents(tables: Tables, keep_nameless: bool = False) -> DataFrame:
+    """The patent counts of inventors that have a country and, usually, a name."""
+    counts = tables.inventor_counts.where("country IS NOT NULL")
+    return counts if keep_nameless else counts.where("name IS NOT NULL")
 
 
-def top_inventors(tables: Tables, n: int = 20) -> DataFrame:
-    """The ``n`` inventors with the most patents, among those with a name and a country."""
-    return top_k(_identified(tables), RESULT_ORDER["top_inventors"], n)
+def top_inventors(tables: Tables, n: int = 20, keep_unknown: bool = False) -> DataFrame:
+    """The ``n`` inventors with the most patents; without a name or country only if asked for."""
+    counts = tables.inventor_counts if keep_unknown else _residents(tables)
+    return top_k(counts, RESULT_ORDER["top_inventors"], n)
 
 
-def country_leaders(tables: Tables, n: int = 20) -> DataFrame:
-    """The top inventor of each of the ``n`` most productive countries; ties go to the lowest id.
+def country_leaders(
+    tables: Tables, n: int = 20, all_ties: bool = False, keep_nameless: bool = False
+) -> DataFrame:
+    """The first ``n`` national leaders, from the most productive country down.
 
-    ``country_total`` adds up the inventors' counts, so a shared patent counts once per inventor.
+    Of inventors who tie, the lowest id leads, unless ``all_ties`` are wanted. ``country_total``
+    adds up the inventors' counts, so a shared patent counts once per inventor.
     """
+    counts = _residents(tables, keep_nameless)
     standing = F.struct(F.negative("patent_count"), "inventor_id", "name", "patent_count")
     leaders = (
-        _identified(tables)
-        .groupBy("country")
+        counts.groupBy("country")
         .agg(F.min(standing).alias("leader"), F.sum("patent_count").alias("country_total"))
-        .select(
-            "leader.inventor_id",
-            F.col("leader.name").alias("top_inventor"),
-            "country",
-            F.col("leader.patent_count").alias("inventor_patents"),
-            "country_total",
-        )
+        .select("country", "country_total", "leader.*")
     )
-    return top_k(leaders, RESULT_ORDER["country_leaders"], n)
+    if all_ties:
+        first_places = leaders.select("country", "patent_count", "country_total")
+        leaders = skew_join(counts, first_places, ["country", "patent_count"])
+    shown = "name AS top_inventor", "country", "patent_count AS inventor_patents", "country_total"
+    return top_k(leaders.selectExpr("inventor_id", *shown), RESULT_ORDER["country_leaders"], n)
 
 
-def inventor_ranking(tables: Tables, n: int = 50) -> DataFrame:
+def inventor_ranking(tables: Tables, n: int = 50, keep_nameless: bool = False) -> DataFrame:
     """The top ``n`` inventors with their overall rank, rank at home and percent of all links.
 
     Everyone who outranks one of the top ``n`` is among them, so ranking only those is exact.
     """
-    counts = _identified(tables)
+    counts = _residents(tables, keep_nameless)
     by_count = Window.orderBy(F.desc("patent_count"))
     share = F.try_divide("patent_count", grand_total(counts, F.sum("patent_count")))
     ranked = top_k(counts, RESULT_ORDER["inventor_ranking"], n).select(
@@ -62,7 +65,7 @@ def inventor_ranking(tables: Tables, n: int = 50) -> DataFrame:
 
 def full_ranking(tables: Tables) -> DataFrame:
     """The same ranks for every inventor with a name and a country, the percent unrounded."""
-    ranked = with_count_ranks(_identified(tables), "patent_count", "country")
+    ranked = with_count_ranks(_residents(tables), "patent_count", "country")
     percent = F.try_divide(F.col("patent_count") * 100, "total")
     return ranked.withColumn("pct_of_all", percent).drop("total")
 

@@ -156,7 +156,7 @@ RESULT_ORDER = {
     "top_countries": ("-patent_count", "country"),
     "yearly_trends": ("year",),
     "patent_leads_preview": ("patent_id", "inventor_name", "inventor_country", "company_name"),
-    "country_leaders": ("-country_total", "country"),
+    "country_leaders": ("-country_total", "country", "inventor_id"),
     "inventor_ranking": ("-patent_count", "inventor_id"),
     "innovation_velocity": ("-velocity_ratio", "name"),
     "country_race": ("year", "country"),

@@ -1,7 +1,12 @@
 """Hand-worked cases for the analyses, and their keywords."""
 
+from functools import partial
+
+import pytest
+
 from grantmill.analytics import companies, countries, inventors, patents, technology
 from grantmill.analytics.adhoc import question, run_sql
+from grantmill.cleaning.views import clean_tables
 from grantmill.schemas import RESULT_TABLES
 from tests.compare import rows_of
 from tests.feeds import code, grant, inventor, locations, owner
@@ -38,6 +43,22 @@ def test_tied_leaders(spark, tables_of):
     assert rows_of(ranking, "overall_rank", "rank_in_country", "pct_of_all") == [(1, 1, 37.5)] * 2
 
 
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        partial(inventors.top_inventors, keep_unknown=True),
+        partial(companies.top_companies, keep_unknown=True),
+        partial(inventors.country_leaders, all_ties=True, keep_nameless=True),
+        partial(inventors.inventor_ranking, keep_nameless=True),
+    ],
+    ids=lambda analysis: analysis.func.__name__,
+)
+def test_keywords_give_the_answers_of_the_sql_questions(spark, awkward_dir, analysis):
+    tables = clean_tables(spark, awkward_dir)
+    asked = run_sql(spark, tables, question(analysis.func.__name__))
+    assert analysis(tables).collect() == asked.collect()
+
+
 def test_a_withdrawn_patent_counts_for_its_inventor_but_not_in_the_race(tables_of):
     tables = tables_of(
         patent_feed=[grant("p0", withdrawn=1), grant("p1", "2031-01-01")],

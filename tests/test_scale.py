@@ -91,5 +91,5 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure, tm
     result = QUERIES[name](spark, feed_dir)
     assert_matches_sql(result, feed_dir, definition(name))
     final = plan_of(result).partition("== Initial Plan ==")[0]
-    joins = re.findall(rf"SortMergeJoin(\S*) \[[^\]]*{hot}_id.*, Inner", final)
+    joins = re.findall(rf"(?:SortMerge|ShuffledHash)Join(\S*) \[[^\]]*{hot}_id.*, Inner", final)
     assert joins and set(joins) == {"(skew=true)"}
