@@ -130,11 +130,7 @@ def portfolios(tables: Tables) -> DataFrame:
 
 def name_variants(tables: Tables) -> DataFrame:
     """Groups of company ids whose names differ only in case, spacing or punctuation."""
-    keyed = (
-        tables.companies
-        .select("company_id", "name", name_key("name").alias("name_key"))
-        .where(F.isnotnull("name_key"))
-    )
+    keyed = tables.companies.withColumn("name_key", name_key("name")).where("name_key IS NOT NULL")
     groups = (
         keyed.groupBy("name_key")
         .agg(
