@@ -38,9 +38,20 @@ def yearly_trends(tables: Tables, years: tuple[int, int] = REPORTING_YEARS) -> D
 
 
 def patent_leads(tables: Tables) -> DataFrame:
-    """Every patent with its lead inventor and lead company; several leads give several rows."""
-    leads = _leads(tables, tables.grants, tables.patent_inventors, tables.patent_companies)
-    return _combined(tables.grants, *leads)
+    """Every patent with its lead inventor and lead company; several leads give several rows.
+
+    Spark cannot split the right side of a left join if one patent is hot. So a patent without a
+    lead is given a row of nulls in its place, and the joins are inner ones.
+    """
+    patents = tables.grants.select("patent_id", "title", "year")
+
+    def padded(leads: DataFrame) -> DataFrame:
+        led = leads.select("patent_id").distinct()
+        return union_all([leads, patents.select("patent_id").join(led, "patent_id", "left_anti")])
+
+    inventors, owners = _leads(tables, tables.patent_inventors, tables.patent_companies)
+    both = skew_join(padded(inventors), padded(owners), "patent_id")
+    return skew_join(patents, both, "patent_id")
 
 
 def patent_leads_preview(tables: Tables, n: int = 1000) -> DataFrame:
@@ -49,40 +60,27 @@ def patent_leads_preview(tables: Tables, n: int = 1000) -> DataFrame:
     They can only come from the first ``n`` patents, lead inventors and lead companies, so no others
     are joined.
     """
-    patents = top_k(tables.grants, ["patent_id"], n)
+    rows = patents = top_k(tables.grants.select("patent_id", "title", "year"), ["patent_id"], n)
     links = tables.patent_inventors, tables.patent_companies
-    leads = _leads(tables, patents, *(matching(rows, patents, "patent_id") for rows in links))
-    rows = _combined(patents, *(top_k(side, side.columns, n) for side in leads))
+    for leads in _leads(tables, *(matching(side, patents, "patent_id") for side in links)):
+        rows = rows.join(top_k(leads, leads.columns, n), "patent_id", "left")
     return top_k(rows, RESULT_ORDER["patent_leads_preview"], n)
 
 
 def _leads(
-    tables: Tables, patents: DataFrame, inventor_links: DataFrame, company_links: DataFrame
+    tables: Tables, inventor_links: DataFrame, company_links: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The patents' lead inventors and lead companies, with a row of nulls where one has none.
-
-    Those rows stand in for left joins, whose right side Spark cannot split if one patent is hot.
-    """
-
-    def described(leads: DataFrame, entities: DataFrame, key: str, *columns: str) -> DataFrame:
-        known = skew_join(leads, entities, key).selectExpr("patent_id", *columns)
-        led = leads.select("patent_id").distinct()
-        return union_all([known, patents.select("patent_id").join(led, "patent_id", "left_anti")])
-
+    """The inventors and the companies at position 0 of the links, each with its patent's id."""
     inventors = inventor_links.where("inventor_sequence = 0")
     owners = company_links.where("assignee_sequence = 0")
-    person = "name AS inventor_name", "country AS inventor_country"
+    inventors = skew_join(inventors, tables.inventors, "inventor_id", "left")
+    owners = skew_join(owners, tables.companies, "company_id", "left")
     return (
-        described(inventors, tables.inventors, "inventor_id", *person),
-        described(owners, tables.companies, "company_id", "name AS company_name"),
+        inventors.selectExpr("patent_id", "name AS inventor_name", "country AS inventor_country"),
+        owners.selectExpr("patent_id", "name AS company_name"),
     )
 
 
-def _combined(patents: DataFrame, inventors: DataFrame, owners: DataFrame) -> DataFrame:
-    leads = skew_join(inventors, owners, "patent_id")
-    return skew_join(patents.select("patent_id", "title", "year"), leads, "patent_id")
-
-
 def documents(tables: Tables) -> DataFrame:
     """One nested record per patent, with all its inventors, owners and codes in their order."""
     lists = {

@@ -151,3 +151,10 @@ def test_a_share_has_no_change_after_a_missing_decade(spark):
         (2000, 0.25, None),
         (2010, 0.0, -0.25),
     ]
+
+
+@pytest.mark.parametrize("n", [1, 7, 60])
+def test_the_preview_is_the_head_of_all_leads_wherever_it_is_cut(spark, awkward_dir, n):
+    tables = clean_tables(spark, awkward_dir)
+    preview = patents.patent_leads_preview(tables, n)
+    assert preview.collect() == rows_of(patents.patent_leads(tables))[:n]
