@@ -1,15 +1,24 @@
 """The corpus operators with their production settings, applied to a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantmill.llm.decontamination import BenchmarkSearch
+from grantmill.llm.embedding_dedup import near_duplicate_vectors
 from grantmill.llm.jaccard_join import JaccardJoin
+from grantmill.llm.lm_scoring import fit_language_model
 from grantmill.llm.mixing import plan_mix
 from grantmill.llm.substring_dedup import remove_repeated_passages
 from grantmill.llm.suffix_dedup import remove_repeated_bytes
+from grantmill.llm.token_counts import count_tokens, read_piece_scores
+from grantmill.llm.toxicity import ToxicityModel, fit_toxicity
 
 # Dealt to the sources in code point order, over and over.
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXIC_FROM = 0.5
+TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +26,48 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out(one_in: int) -> Column:
+    """Whether a document is among the one in ``one_in`` that models do not learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in == 0).alias("held_out")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that four in five of the folder's labelled documents teach."""
+    labels = read_table(spark, folder, "labels").where(~held_out(5))
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and the hits that it rests on."""
+    scores = toxicity_model(spark, folder).score(read_table(spark, folder, "documents"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out(5), "score", predicted, *scores.columns[2:])
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's tokens by a SentencePiece file, by default the one in ``TOKENIZER_DIR``."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return count_tokens(read_table(spark, folder, "documents"), read_piece_scores(path))
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's class among those of its label with a cosine of at least 0.98."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, with up to a fifth of its words changed."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return BenchmarkSearch().report(docs, benchmark)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a model that has read nine in ten of them."""
+    docs = read_table(spark, folder, "documents")
+    scores = fit_language_model(docs.where(~held_out(10))).score(docs)
+    return scores.select("doc_id", held_out(10), *scores.columns[1:])
+
+
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class among those that share 85% of their four-word shingles."""
     join = JaccardJoin(shingle_words=4, threshold=0.85)
