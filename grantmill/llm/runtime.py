@@ -4,7 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -26,25 +26,35 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # Text per kernel call: little enough for the kernel's arrays to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUPPLIED_CONTEXTS = WeakSet()
 
 
 class Workspace(Scratch):
     """Scratch tables for a job whose steps each shuffle about as much as the corpus holds.
 
-    A stored table needs no shuffle file to be recovered, but Spark frees those files only when its
-    JVM collects garbage. Asking for that between steps keeps one step's shuffle on disk, not all.
+    A stored table needs no shuffle file to be recovered, but by default Spark frees those files
+    only when its JVM next collects garbage. Here each step's files go as soon as it is stored.
     """
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute rows once; the result can be read until the block ends."""
-        self.spark._jvm.System.gc()
-        return super().save(rows)
+        with self._freeing_shuffles():
+            return super().save(rows)
 
     def keep(self, rows: DataFrame, label: str) -> DataFrame:
         """Compute rows once, into a shared folder that outlives the block."""
-        self.spark._jvm.System.gc()
-        return materialize(rows, label)
+        with self._freeing_shuffles():
+            return materialize(rows, label)
+
+    @contextmanager
+    def _freeing_shuffles(self) -> Iterator[None]:
+        earlier = self.spark.conf.get(_FREE_SHUFFLES)
+        self.spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            yield
+        finally:
+            self.spark.conf.set(_FREE_SHUFFLES, earlier)
 
 
 def ship_library(spark: SparkSession) -> None:
