@@ -109,12 +109,13 @@ def decoded_text(response: Message) -> str:
     """
     data, packing = payload(response), (response.get("Content-Encoding") or "identity").lower()
     if packing in ("gzip", "x-gzip", "deflate"):
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
         try:
-            data = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, MAX_BODY_BYTES + 1)
+            data = unpacker.decompress(data, MAX_BODY_BYTES)
         except zlib.error as error:
             raise ValueError(f"the {packing} payload is damaged") from error
-        if len(data) > MAX_BODY_BYTES:
-            raise ValueError(f"the payload unpacks to more than {MAX_BODY_BYTES} bytes")
+        if not unpacker.eof:
+            raise ValueError(f"the payload is cut off or unpacks to over {MAX_BODY_BYTES} bytes")
     elif packing != "identity":
         raise ValueError(f"unknown content encoding {packing}")
     declared = _CHARSET.search(f"{response.get('Content-Type')} {data[:1024].decode('latin-1')}")

@@ -1,4 +1,6 @@
-"""The sample corpus as plain values."""
+"""The sample corpora."""
+
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,5 +8,12 @@ import pytest
 
 @pytest.fixture(scope="session")
 def sample_texts(sample_dir):
+    """The texts of 1,000 documents by their ids."""
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     return dict(zip(table["doc_id"], table["text"], strict=True))
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(sample_dir):
+    """10,000 documents, with enough labels to learn from."""
+    return str(Path(sample_dir).with_name("sf0.1"))

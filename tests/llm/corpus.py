@@ -101,3 +101,13 @@ def bytes_outside(text: str | None, spans: list[list[int]]) -> bytes:
     for start, end in reversed(spans):
         del data[start:end]
     return bytes(data)
+
+
+def edit_distances(pattern, text, anywhere: bool = False) -> list[int]:
+    """The distance from ``pattern`` to each prefix of ``text``, or to the best part ending there."""
+    row = [0 if anywhere else place for place in range(len(text) + 1)]
+    for done, symbol in enumerate(pattern, start=1):
+        above, row = row, [done]
+        for place, other in enumerate(text):
+            row.append(min(above[place] + (symbol != other), above[place + 1] + 1, row[-1] + 1))
+    return row
