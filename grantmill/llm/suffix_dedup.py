@@ -7,7 +7,8 @@ are counted instead of being sorted again. The rest are grouped by anchor into s
 shard's suffix array, a repeated window is a long common prefix of two adjacent suffixes.
 
 An anchor with more distinct segments than a shard holds, as at the edge of a passage that is
-everywhere, has them dealt out once more with the whole window as the anchor.
+everywhere, has them dealt out again by longer anchors. The last is the whole window, which has only
+one distinct segment.
 """
 
 from collections.abc import Iterator
@@ -50,8 +51,9 @@ def remove_repeated_bytes(
     if not 1 <= min_bytes < anchor_bytes <= MAX_ANCHOR_BYTES:
         raise ValueError(f"need 1 <= min_bytes < anchor_bytes <= {MAX_ANCHOR_BYTES}")
     texts = identified_texts(docs)
+    grams = sorted({max(1, min_bytes // 3), min_bytes - min_bytes // 24, min_bytes})
     with Workspace(docs.sparkSession) as work:
-        spans = _repeated_spans(work, texts, max(1, min_bytes // 3), min_bytes, anchor_bytes)
+        spans = _repeated_spans(work, texts, grams, anchor_bytes)
         repeats = work.keep(spans_by_document(spans), "repeated-bytes")
 
     def cut_bytes(batch):
@@ -65,13 +67,18 @@ def remove_repeated_bytes(
 
 
 def _repeated_spans(
-    work: Workspace, texts: DataFrame, gram: int, window: int, anchor_bytes: int
+    work: Workspace, texts: DataFrame, grams: list[int], anchor_bytes: int
 ) -> DataFrame:
-    """(doc_id, start, end): spans that together cover exactly the repeated windows of ``texts``."""
-    located = work.save(_segments(texts, gram, window))
+    """(doc_id, start, end): spans that together cover exactly the repeated windows of ``texts``.
+
+    ``grams`` lists the lengths of anchor to try, and ends with that of the window.
+    """
+    window = grams[-1]
+    located = work.save(_segments(texts, grams[0], window))
     recurring = located.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1")
     wanted = skew_join(located.drop("uses"), recurring.select("anchor"), "anchor")
-    segments = work.save(with_excerpts(wanted, texts).withColumn("digest", F.unhex(F.sha1("excerpt"))))
+    digest = F.unhex(F.sha1("excerpt"))
+    segments = work.save(with_excerpts(wanted, texts).withColumn("digest", digest))
     variants = work.save(
         segments.groupBy("anchor", "digest")
         .agg(F.first("excerpt").alias("excerpt"), (F.count("*") > 1).alias("copied"))
@@ -89,7 +96,7 @@ def _repeated_spans(
     if not loads.where("crowded").isEmpty():
         crowd = skew_join(variants, loads.where("crowded"), "anchor")
         pieces = crowd.selectExpr("digest AS doc_id", "excerpt AS text")
-        found = found.union(_repeated_spans(work, pieces, window, window, MAX_ANCHOR_BYTES))
+        found = found.union(_repeated_spans(work, pieces, grams[1:], anchor_bytes))
     return skew_join(segments.select("doc_id", "start", "digest"), found, "digest").selectExpr(
         "doc_id", "start + first AS start", "start + last AS end"
     )
