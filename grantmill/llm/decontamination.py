@@ -52,18 +52,20 @@ class BenchmarkSearch:
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """(doc_id, item_id, distance, end_word): each item's closest place in a document, once."""
-        items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
+        items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").dropna()
         total = items.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
         count = max(1, math.ceil(total / self.block_bytes))
         blocks = (items.where(F.pmod(F.xxhash64("item_id"), count) == no) for no in range(count))
         found = reduce(DataFrame.union, (self._search(docs, block) for block in blocks))
         closest = F.min(F.struct("distance", "end_word")).alias("closest")
-        return found.groupBy("doc_id", "item_id").agg(closest).select("doc_id", "item_id", "closest.*")
+        once = found.groupBy("doc_id", "item_id").agg(closest)
+        return once.select("doc_id", "item_id", "closest.*")
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``contaminated``, ``n_items``, the closest ``item_id``, its ``distance``."""
+        """Per row: (doc_id, contaminated, n_items), and the closest (item_id, distance)."""
         closest = F.min(F.struct("distance", "item_id")).alias("closest")
-        found = self.matches(docs, benchmark).groupBy("doc_id").agg(closest, F.count("*").alias("n"))
+        matches = self.matches(docs, benchmark)
+        found = matches.groupBy("doc_id").agg(closest, F.count("*").alias("n"))
         return (
             identified_texts(docs)
             .join(found, "doc_id", "left")
@@ -151,7 +153,8 @@ class _SameSize:
         for number, hits in self._candidates(hashes, starts).items():
             around = np.maximum(hits - self.size, 0), np.minimum(hits + 2 * self.size, len(hashes))
             for low, high in zip(*merge_spans(*around), strict=True):
-                for row in range(offsets.searchsorted(low, "right") - 1, offsets.searchsorted(high)):
+                rows = range(offsets.searchsorted(low, "right") - 1, offsets.searchsorted(high))
+                for row in rows:
                     first, last = max(low, offsets[row]), min(high, offsets[row + 1])
                     passage, text = self.passages[number].tolist(), hashes[first:last].tolist()
                     distance, end = closest_substring(passage, text)
@@ -166,6 +169,7 @@ class _SameSize:
             firsts = self._keys.searchsorted(keys)
             counts = self._keys.searchsorted(keys, "right") - firsts
             hits = np.repeat(np.repeat(part, repetitions), counts)
-            for number, hit in set(zip(self._owners[ranges(firsts, counts)].tolist(), hits.tolist())):
+            numbers = self._owners[ranges(firsts, counts)]
+            for number, hit in set(zip(numbers.tolist(), hits.tolist(), strict=True)):
                 found[number].append(hit)
         return {number: np.array(hits) for number, hits in found.items()}

@@ -30,7 +30,7 @@ _SPACE = ["label", "dimensions"]
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.98, recall: float = 0.99, shard_size: int = 4096
 ) -> DataFrame:
-    """Link rows (vec_id, embedding, label) of equal label and length with a cosine of ``threshold``.
+    """Link rows (vec_id, embedding, label) of one label and length from a cosine of ``threshold``.
 
     Returns per row ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable by links)
     and ``kept`` (it is that id). No pair below the threshold is linked, and each pair of shards is
@@ -54,7 +54,8 @@ def near_duplicate_vectors(
     with Workspace(embeddings.sparkSession) as work:
         usable = work.save(_usable(rows))
         members = work.save(linking.with_representatives(usable))
-        shards = work.save(_indexed_shards(linking.only_representatives(usable, members), shard_size))
+        distinct = linking.only_representatives(usable, members)
+        shards = work.save(_indexed_shards(distinct, shard_size))
         forest = work.save(map_partitions(_shard_pairs(shards), link_shards, linking.FOREST_SCHEMA))
         classes = rows.join(linking.link_classes(work, members, forest), "id", "left")
         result = classes.selectExpr(
@@ -122,7 +123,8 @@ def _indexed_shards(vectors: DataFrame, shard_size: int) -> DataFrame:
         return [*shard.select(keys).slice(0, 1).columns, [content]]
 
     counts = vectors.groupBy(_SPACE).agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    dealt = skew_join(vectors, counts, _SPACE).withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
+    shard = F.pmod(F.xxhash64("id"), "shards")
+    dealt = skew_join(vectors, counts, _SPACE).withColumn("shard", shard)
     keys = [*_SPACE, "shards", "shard"]
     schema = (
         f"{dealt.select(keys).schema.toDDL()}, content"
@@ -133,7 +135,7 @@ def _indexed_shards(vectors: DataFrame, shard_size: int) -> DataFrame:
 
 def _shard_pairs(shards: DataFrame) -> DataFrame:
     indexed = shards.selectExpr(
-        *_SPACE, "shard AS low", "explode(sequence(shard, shards - 1)) AS high", "content AS indexed"
+        *_SPACE, "shard AS low", "explode(sequence(shard, shards - 1)) high", "content AS indexed"
     )
     asking = shards.selectExpr(
         *_SPACE, "explode(sequence(0L, shard)) AS low", "shard AS high", "content AS asking"
@@ -145,7 +147,8 @@ def _tile_forest(
     indexed: pa.StructScalar, asking: pa.StructScalar, threshold: float, recall: float
 ) -> Columns:
     (ids, copies, units), (query_ids, query_copies, queries) = _opened(indexed), _opened(asking)
-    layers = [np.frombuffer(links, np.int32).reshape(-1, SLOTS) for links in indexed["layers"].as_py()]
+    tables = (np.frombuffer(links, np.int32) for links in indexed["layers"].as_py())
+    layers = [table.reshape(-1, SLOTS) for table in tables]
     graph = Graph(units, layers)
     beam = audited_beam(graph, queries, threshold, recall)
     linked = np.zeros((len(queries), len(units)), bool)

@@ -82,7 +82,8 @@ class Network:
             weights[:] = random.normal(0, 0.5 / math.sqrt(shape.hidden), weights.shape)
         # The update gates start from nearly closed to open, for memories of many lengths.
         network.bias[: shape.hidden, 0] = np.linspace(-3, 1, shape.hidden)
-        grid = np.pad(probabilities, (0, shape.tokens - len(probabilities))).reshape(shape.classes, -1)
+        grid = np.zeros((shape.classes, shape.class_size))
+        grid.flat[: len(probabilities)] = probabilities
         for weights, mass in ((network.to_class, grid.sum(axis=1)), (network.to_token, grid)):
             weights[..., -1] = np.log(mass, out=np.full(mass.shape, _IMPOSSIBLE), where=mass > 0)
         return network
@@ -129,7 +130,8 @@ class Network:
         slope.bias[:, 0] = at_gates.sum(axis=0).sum(axis=1)
         at_embedded, read = self.input.T @ at_gates, inputs.ravel()
         for unit in range(hidden):
-            slope.embedding[:, unit] = np.bincount(read, at_embedded[:, unit].ravel(), self.shape.tokens)
+            shares = at_embedded[:, unit].ravel()
+            slope.embedding[:, unit] = np.bincount(read, shares, self.shape.tokens)
         return slope.vector, trace.after[-1]
 
     def _read(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
@@ -183,7 +185,8 @@ class _Output:
 
         classes, members = np.divmod(targets.ravel()[self.cells], shape.class_size)
         offsets = offsets_of(np.bincount(classes)).tolist()
-        self._classes = [(no, slice(*offsets[no : no + 2])) for no in np.flatnonzero(np.diff(offsets))]
+        present = np.flatnonzero(np.diff(offsets))
+        self._classes = [(number, slice(*offsets[number : number + 2])) for number in present]
         within = np.empty((shape.class_size, len(self.cells)), states.dtype)
         for number, own in self._classes:
             np.matmul(network.to_token[number], self._states[own].T, out=within[:, own])
@@ -216,7 +219,9 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _lanes(tokens: np.ndarray, offsets: np.ndarray, lane_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+def _lanes(
+    tokens: np.ndarray, offsets: np.ndarray, lane_tokens: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Pack whole documents into lanes of about equal length; also return each token's cell."""
     lengths = np.diff(offsets)
     count = min(_MAX_LANES, math.ceil(len(tokens) / max(lengths.max(), lane_tokens)))

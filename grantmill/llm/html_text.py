@@ -29,7 +29,7 @@ class Page(NamedTuple):
 
 def read_page(markup: str) -> Page:
     """Drop comments, scripts, styles and tags, resolve entities and collapse white space."""
-    shown = _OVERLONG_REFERENCE.sub("�", _HIDDEN.sub("", markup))
+    shown = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", _HIDDEN.sub("", markup))
     lines = (_plain(_TAG.sub("", block)) for block in _BLOCK.split(shown) if block)
     title = _TITLE.search(shown)
     links = [html.unescape("".join(forms)) for forms in _LINK.findall(shown)]

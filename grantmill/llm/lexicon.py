@@ -97,7 +97,8 @@ class LexiconAutomaton:
             if number == len(self._table):
                 self._table = np.vstack([self._table, np.full_like(self._table, _UNKNOWN)])
                 self._accepted = np.vstack([self._accepted, self._accepted])
-            ends = ((cheapest[node], *self._term_at[node]) for node in cheapest if node in self._term_at)
+            complete = cheapest.keys() & self._term_at.keys()
+            ends = ((cheapest[node], *self._term_at[node]) for node in complete)
             within = [(spent, term) for spent, term, allowed in ends if spent <= allowed]
             self._accepted[number] = min(within, default=(-1, -1))
         return number

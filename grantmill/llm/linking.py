@@ -23,7 +23,7 @@ EDGES_PER_TASK = 1_000_000
 
 
 def with_representatives(items: DataFrame) -> DataFrame:
-    """(id, representative, copies): the smallest id with the same ``digest``, and how many have it."""
+    """(id, representative, copies): the smallest id with the same ``digest``, and their number."""
     groups = items.groupBy("digest").agg(
         F.min("id").alias("representative"), F.count("*").alias("copies")
     )

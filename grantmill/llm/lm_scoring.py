@@ -81,7 +81,7 @@ class LanguageModel:
     rare_counts: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
+        """Per row: (doc_id, n_tokens, n_known, train_tokens, base_score, score).
 
         ``score`` is the log10 probability of the whole text, ``base_score`` the same under smoothed
         unigram counts, and ``n_known`` counts the tokens seen in training. A null or empty text is
@@ -122,7 +122,8 @@ class LanguageModel:
                 for part in slices(batch):
                     keys, offsets = _token_keys(part["text"])
                     places, tokens = vocabulary.encode(keys)
-                    logs, other, rare = log_counts[places], tokens == _OTHER, np.flatnonzero(places < 0)
+                    logs, other = log_counts[places], tokens == _OTHER
+                    rare = np.flatnonzero(places < 0)
                     totals = [sums(x, offsets) for x in (known[places], other, logs, logs * other)]
                     listed = list_column(rare.searchsorted(offsets), keys[rare])
                     summaries.append([*map(pa.array, [np.diff(offsets), *totals]), listed])
@@ -207,6 +208,7 @@ def _averaged_pass(
 
     copies = map_partitions(texts, train_copy, "slot int, weight float, tokens long")
     mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
-    averaged, vector = copies.groupBy("slot").agg(mean.alias("weight")).toArrow(), start.vector.copy()
+    averaged = copies.groupBy("slot").agg(mean.alias("weight")).toArrow()
+    vector = start.vector.copy()
     vector[averaged["slot"].to_numpy()] = averaged["weight"].to_numpy()
     return Network(start.shape, vector)

@@ -1,4 +1,4 @@
-"""Mix sources to target weights and deal the mix into shuffled shards, with DataFrame functions only.
+"""Mix sources to target weights and deal them into shuffled shards, with DataFrame functions only.
 
 Each source's documents are put in a seeded random order and read, over several epochs if need be,
 until its target is reached. That stream is cut into blocks of equally many words, which gives the
@@ -41,7 +41,7 @@ class Mix:
     draws: DataFrame
 
     def usage(self) -> DataFrame:
-        """``documents`` with ``taken``, the words drawn with repeats counted, and their ``shards``."""
+        """``documents`` with ``taken``, the words drawn with repeats counted, and ``shards``."""
         drawn = self.draws.groupBy("doc_id").agg(
             F.sum("size").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
         )
@@ -188,7 +188,8 @@ def _targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs: int)
     drying = Window.orderBy(F.try_divide(supply, weight), "source_no")
     dry = F.sum(supply).over(drying.rowsBetween(Window.unboundedPreceding, -1))
     flowing = F.sum(weight).over(drying.rowsBetween(0, Window.unboundedFollowing))
-    level = F.try_divide(F.sum("source_size").over(everything) * budget - F.zeroifnull(dry), flowing)
+    wanted = F.sum("source_size").over(everything) * budget
+    level = F.try_divide(wanted - F.zeroifnull(dry), flowing)
     target = F.least(supply.cast("double"), F.max("level").over(everything) * weight)
     return sources.withColumn("level", level).withColumn("target", target).drop("level", "weight")
 

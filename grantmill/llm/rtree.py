@@ -34,7 +34,7 @@ def count_vectors(tokens: np.ndarray, offsets: np.ndarray, groups: int) -> np.nd
 
 
 class CountTree:
-    """Points in nested boxes; box ``i`` holds the entries from ``i * FANOUT`` on of the level below."""
+    """Points in nested boxes; box ``i`` holds the level below from entry ``i * FANOUT`` on."""
 
     def __init__(self, points: np.ndarray):
         self.order = _packing_order(points, np.arange(len(points)))

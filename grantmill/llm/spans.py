@@ -1,4 +1,4 @@
-"""Fetch spans of documents, and cut spans out of them. A span is half-open: ``start`` to ``end``."""
+"""Fetch spans of documents and cut spans out of them. A span runs from ``start`` up to ``end``."""
 
 import numpy as np
 import pyarrow as pa

@@ -72,7 +72,7 @@ def _stretch_ranks(data: np.ndarray, rising: np.ndarray) -> np.ndarray:
 
 
 def _sort_by_doubling(ranks: np.ndarray) -> np.ndarray:
-    """Order the suffixes of a string of ranks, comparing twice as far in each pass over the ties."""
+    """Order the suffixes of a string of ranks, looking twice as far in each pass over the ties."""
     count = len(ranks)
     ranks = np.append(ranks + 1, 0)
     tied, reach = np.arange(count), 1

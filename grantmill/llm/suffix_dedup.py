@@ -119,7 +119,7 @@ def _segments(texts: DataFrame, gram: int, window: int) -> DataFrame:
 
 
 def _sorted_out(variants: DataFrame, window: int) -> DataFrame:
-    """(digest, first, last): the spans of each segment that its shard's suffix array finds twice."""
+    """(digest, first, last): the spans of each segment that occur twice in its shard."""
 
     def sort_suffixes(batches):
         for shard in _shards(batches):

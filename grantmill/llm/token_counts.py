@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from grantmill.llm.arrays import offsets_of, ranges, run_starts, sums
+from grantmill.llm.arrays import offsets_of, owners, ranges, run_starts, sums
 from grantmill.llm.runtime import identified_texts, map_slices
 from grantmill.llm.words import binary_column, text_bytes
 
@@ -42,7 +42,8 @@ class UnigramModel:
     def __init__(self, scores: Mapping[bytes, float]):
         fallback = min(scores.values(), default=0.0) - _FALLBACK_PENALTY
         edges, at_state = {}, {}
-        for piece, score in ({bytes([byte]): fallback for byte in range(256)} | dict(scores)).items():
+        single_bytes = {bytes([byte]): fallback for byte in range(256)}
+        for piece, score in {**single_bytes, **scores}.items():
             state = 0
             for byte in piece:
                 state = edges.setdefault(state << 8 | byte, len(edges) + 1)
@@ -60,11 +61,12 @@ class UnigramModel:
         terminals = Forward(*np.zeros((2, len(pretokens))), np.zeros(len(pretokens), np.int64))
         going, places = np.arange(len(pretokens)), offsets[:-1]
         nodes, match_offsets = np.zeros(len(going), np.int64), np.array([0, 1])
-        states, began = np.zeros(1, np.int64), Forward(np.zeros(1), np.zeros(1), np.zeros(1, np.int64))
+        states = np.zeros(1, np.int64)
+        began = Forward(np.zeros(1), np.zeros(1), np.zeros(1, np.int64))
         while len(going):
             nodes, edges = pd.factorize(nodes << 8 | data[places])
             sizes = np.diff(match_offsets)[edges >> 8]
-            matches, holders = ranges(match_offsets[edges >> 8], sizes), np.repeat(np.arange(len(edges)), sizes)
+            matches, holders = ranges(match_offsets[edges >> 8], sizes), owners(offsets_of(sizes))
             states = self._edges.get_indexer(states[matches] << 8 | edges[holders] & 0xFF) + 1
             alive = np.flatnonzero(states)
             states, holders = states[alive], holders[alive]
@@ -78,7 +80,8 @@ class UnigramModel:
 
             match_offsets = offsets_of(np.diff(firsts, append=len(states)) + 1)
             states = np.insert(states, firsts, 0)
-            began = Forward(*(np.insert(old, firsts, new) for old, new in zip(began, here, strict=True)))
+            extended = zip(began, here, strict=True)
+            began = Forward(*(np.insert(old, firsts, new) for old, new in extended))
             ended = places + 1 == offsets[going + 1]
             for stored, values in zip(terminals, here, strict=True):
                 stored[going[ended]] = values[nodes[ended]]

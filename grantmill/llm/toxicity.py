@@ -41,7 +41,7 @@ FACTOR_PER_EDIT = 0.8
 
 _FOLDS = 5
 _WORD = re.compile(rf"\w+(?:[{re.escape(MASKS)}]\w+)*")
-# Before any label is seen: about this many words are abusive, and this share of their uses is toxic.
+# Before any label is seen: about this many words are abusive, with this share of toxic uses.
 _EXPECTED_TERMS, _TERM_PRECISION = 100, 0.9
 # Bias, and weights of total hits, densest window and length. By these, one full hit is toxic.
 _DEFAULT_COEFFICIENTS = (-3.0, 6.0, 0.0, 0.0)
@@ -62,7 +62,7 @@ class ToxicityModel:
     coefficients: Sequence[float] = _DEFAULT_COEFFICIENTS
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``score`` from 0 to 1, ``n_hits``, ``n_misspelled`` and ``n_quoted``.
+        """Per row: ``doc_id``, a ``score`` from 0 to 1, and (n_hits, n_misspelled, n_quoted).
 
         Only the text enters a score. A null or empty text has no hits, a repeated row is scored
         each time, and rows without an id are left out.
@@ -130,7 +130,7 @@ def fit_toxicity(
     """
     texts = identified_texts(docs)
     labelled = (
-        labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") == 1).alias("toxic"))
+        labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) = 1 AS toxic")
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
@@ -156,7 +156,8 @@ class _Text:
         kinds = _character_kinds().take(self.code_points)
         in_word = kinds == ord("w")
         in_word[1:-1] |= (kinds[1:-1] == ord("*")) & in_word[:-2] & in_word[2:]
-        self.starts, self.ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
         text_starts = offsets_of([len(text) for text in lowered])
         self.offsets = np.searchsorted(self.starts, text_starts)
         self._marks = np.flatnonzero(kinds == ord('"'))
@@ -183,7 +184,8 @@ def _character_kinds() -> np.ndarray:
 
 
 def _decoded(texts: pa.Array) -> list[str]:
-    return [data.decode(errors="replace") for data in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
+    contents = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    return [content.decode(errors="replace") for content in contents]
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -215,7 +217,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 
 def _weighted_words(examples: DataFrame, toxic_share: float) -> DataFrame:
-    """Per word, without each fold and with all: the evidence that it is abusive, and its precision."""
+    """Per word, without each fold and with all: the evidence of abuse, and the word's precision."""
 
     def distinct_words(batch):
         words = [list(set(_WORD.findall(text.lower()))) for text in _decoded(batch["text"])]
@@ -226,7 +228,8 @@ def _weighted_words(examples: DataFrame, toxic_share: float) -> DataFrame:
         per_toxic = math.log(_TERM_PRECISION / toxic_share)
         per_clean = math.log((1 - _TERM_PRECISION) / (1 - toxic_share))
         evidence = (toxic * per_toxic + clean * per_clean).alias("evidence")
-        return F.struct(evidence, F.zeroifnull(F.try_divide(toxic, toxic + clean)).alias("precision"))
+        precision = F.zeroifnull(F.try_divide(toxic, toxic + clean)).alias("precision")
+        return F.struct(evidence, precision)
 
     listed = map_slices(examples, distinct_words, "toxic boolean, fold int, words array<string>")
     return (
@@ -252,7 +255,7 @@ def _likely_terms(vocabulary: DataFrame, max_terms: int) -> dict[str, np.ndarray
 
 
 def _look_alikes(vocabulary: DataFrame, terms: list[str], limit: int) -> dict[str, str]:
-    """The commonest words of clean documents that would pass for a misspelled term, and that term."""
+    """The commonest clean words that would pass for a misspelled term, each with that term."""
     automaton = LexiconAutomaton(terms, [_allowed_edits(term) for term in terms])
     shared = vocabulary.sparkSession.sparkContext.broadcast(automaton)
 

@@ -11,7 +11,7 @@ shuffled.
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import islice
 from typing import NamedTuple
 
@@ -41,7 +41,7 @@ class Derived(NamedTuple):
 
 
 def derive_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``Derived`` rows for a column ``record`` of whole WARC records, after the ``keep`` columns.
+    """The ``keep`` columns and the ``Derived`` rows for a column ``record`` of whole WARC records.
 
     Records of other types give no rows. A null, empty or cut-off record, or a response without an
     id, gives one row of type ``unreadable`` with its bytes. A wrong digest or a payload that cannot
@@ -57,7 +57,7 @@ def derive_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         columns = [[row[place] for row in rows] for place in range(len(Derived._fields))]
         return [*(column.take(sources) for column in batch.columns[:-1]), *columns]
 
-    own_columns = [f"{name} {'binary' if name == 'record' else 'string'}" for name in Derived._fields]
+    own_columns = [*(f"{name} string" for name in Derived._fields[:-1]), "record binary"]
     schema = ", ".join(filter(None, [carried.schema.toDDL(), *own_columns]))
     rows = records.select(*carried.columns, F.col("record").cast("binary"))
     return map_slices(rows, derive_batch, schema, column="record")
@@ -112,9 +112,10 @@ def _derived(data: bytes | None) -> list[Derived]:
     except ValueError as error:
         page, problems = None, [*problems, str(error)]
 
+    http = {"status_line": response.first_line, "fields": response.fields}
     metadata = {
         "warc": {"version": source.first_line, "fields": source.fields},
-        "http": {"status_line": response.first_line, "fields": response.fields} if is_http else None,
+        "http": http if is_http else None,
         "digests": digests,
         "page": page and {"title": page.title, "links": page.links},
         "conversion_id": page and _record_id("conversion", source_id),
@@ -136,7 +137,9 @@ def _page(response: Message) -> Page | None:
     media_type = (response.get("Content-Type") or "text/html").partition(";")[0].strip().lower()
     if media_type in ("text/html", "application/xhtml+xml"):
         return read_page(warc_format.decoded_text(response))
-    return Page(warc_format.decoded_text(response), None, []) if media_type == "text/plain" else None
+    if media_type == "text/plain":
+        return Page(warc_format.decoded_text(response), None, [])
+    return None
 
 
 def _record_id(record_type: str, source_id: str) -> str:
@@ -144,7 +147,12 @@ def _record_id(record_type: str, source_id: str) -> str:
 
 
 def _linked(
-    source: Message, digests: dict, problem: str | None, record_type: str, media_type: str, text: str
+    source: Message,
+    digests: dict,
+    problem: str | None,
+    record_type: str,
+    media_type: str,
+    text: str,
 ) -> Derived:
     source_id, address = source.get("WARC-Record-ID"), source.get("WARC-Target-URI")
     block, record_id = text.encode(errors="replace"), _record_id(record_type, source_id)

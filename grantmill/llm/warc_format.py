@@ -88,7 +88,8 @@ def digest_matches(labelled: str | None, data: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+    spellings = actual.hex(), base64.b32encode(actual).decode().lower().rstrip("=")
+    return value.rstrip("=") in spellings
 
 
 def payload(response: Message) -> bytes:
@@ -120,7 +121,7 @@ def decoded_text(response: Message) -> str:
         raise ValueError(f"unknown content encoding {packing}")
     declared = _CHARSET.search(f"{response.get('Content-Type')} {data[:1024].decode('latin-1')}")
     try:
-        return data.decode(declared[1] if declared else "utf-8", "replace").removeprefix("﻿")
+        return data.decode(declared[1] if declared else "utf-8", "replace").removeprefix("\ufeff")
     except (LookupError, UnicodeError):
         return data.decode("utf-8-sig", "replace")
 

@@ -104,7 +104,7 @@ def bytes_outside(text: str | None, spans: list[list[int]]) -> bytes:
 
 
 def edit_distances(pattern, text, anywhere: bool = False) -> list[int]:
-    """The distance from ``pattern`` to each prefix of ``text``, or to the best part ending there."""
+    """The distance from ``pattern`` to each prefix of ``text``, or to the best part ending so."""
     row = [0 if anywhere else place for place in range(len(text) + 1)]
     for done, symbol in enumerate(pattern, start=1):
         above, row = row, [done]

@@ -53,7 +53,8 @@ def test_odd_documents_and_items(spark):
     rows += [(8, " ".join(edited(long_item, 40, 1))), (None, question)]
     listed = benchmark(spark, [*items, (None, "with no id here")])
     report = BenchmarkSearch().report(documents(spark, rows), listed)
-    expected = [(key, False, 0, None) for key in range(7)] + [(7, True, 1, 1)] * 2 + [(8, True, 1, 2)]
+    expected = [(key, False, 0, None) for key in range(7)]
+    expected += [(7, True, 1, 1), (7, True, 1, 1), (8, True, 1, 2)]
     assert rows_of(report.drop("distance")) == expected
 
 

@@ -33,7 +33,7 @@ def test_links_across_shards_and_in_a_dense_group_reach_the_recall(spark):
     vectors = centres[origin] + random.normal(0, 0.022, (3000, 32))
     vectors[-50:] = vectors[0]
     expected = brute_force(vectors, origin % 2)
-    frame = embeddings(spark, zip(range(3000), vectors.tolist(), (origin % 2).tolist(), strict=True))
+    frame = embeddings(spark, ((n, vectors[n].tolist(), int(origin[n] % 2)) for n in range(3000)))
     rows = near_duplicate_vectors(frame, shard_size=700).collect()
     assert len(rows) == 3000 and all(row.n_links <= expected[row.vec_id][1] for row in rows)
     recalls = [row.n_links / due for row in rows if (due := expected[row.vec_id][1])]
@@ -68,5 +68,6 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_query_equals_brute_force(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id").to_pydict()
     expected = brute_force(np.array(table["embedding"]), np.array(table["label"]))
-    result = rows_of(queries.embedding_dedup(spark, sample_dir), "vec_id", "component_id", "n_links")
+    classes = queries.embedding_dedup(spark, sample_dir)
+    result = rows_of(classes, "vec_id", "component_id", "n_links")
     assert result == [(key, *values) for key, values in expected.items()]

@@ -56,5 +56,6 @@ def test_the_query_digests_the_kept_words(spark, sample_dir, sample_texts):
     expected = []
     for key, kept in without_earlier_passages(sample_texts, 50).items():
         count = len(words_of(sample_texts[key]))
-        expected.append((key, count, count - len(kept), sha256(" ".join(kept).encode()).hexdigest()))
+        digest = sha256(" ".join(kept).encode()).hexdigest()
+        expected.append((key, count, count - len(kept), digest))
     assert rows_of(queries.substring_dedup(spark, sample_dir)) == expected

@@ -35,7 +35,8 @@ def plain_count(key, text) -> tuple:
 
 def test_counts_and_scores_equal_brute_force(spark):
     chooser = random.Random(0)
-    texts = ["".join(chooser.choices("aaabbé▁  \n?", k=n % 30)) for n in range(300)] + ODD_TEXTS[:-1]
+    texts = ["".join(chooser.choices("aaabbé▁  \n?", k=n % 30)) for n in range(300)]
+    texts += ODD_TEXTS[:-1]
     rows = [*enumerate(texts), (7, texts[7])]
     result = count_tokens(documents(spark, [*rows, (None, "a")]), PIECES)
     assert_same_rows(rows_of(result), [plain_count(*row) for row in rows])
@@ -52,7 +53,7 @@ def test_no_text_gives_no_tokens(spark, rows):
     assert rows_of(count_tokens(documents(spark, rows), PIECES)) == [(1, 0, 0, 0, 0)] * len(rows)
 
 
-def test_the_query_comes_close_to_the_tokenizer_whose_pieces_it_uses(spark, sample_dir, sample_texts):
+def test_the_query_comes_close_to_the_tokenizer_of_its_pieces(spark, sample_dir, sample_texts):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR does not name a folder of tokenizer files")
     tokenizer = SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")

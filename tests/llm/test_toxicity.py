@@ -7,7 +7,6 @@ import random
 from zlib import crc32
 
 import numpy as np
-import pytest
 
 from grantmill.llm import queries
 from grantmill.llm.arrays import offsets_of
@@ -25,7 +24,8 @@ def test_the_automaton_finds_the_closest_term_within_its_edits():
     def word():
         return "".join(chooser.choices("abcé", k=chooser.randint(1, 8)))
 
-    terms, words = sorted({word() for _ in range(25)}), [word() + "x" * (n % 3) for n in range(1500)]
+    terms = sorted({word() for _ in range(25)})
+    words = [word() + "x" * (n % 3) for n in range(1500)]
     edits, expected = [len(term) // 3 for term in terms], []
     for place, candidate in enumerate(words):
         distances = [edit_distances(term, candidate)[-1] for term in terms]
@@ -55,7 +55,8 @@ def test_without_labels_known_terms_are_found_anywhere_in_odd_rows(spark):
     long = " ".join([*prose(1, 200_000), "nitwit"])
     rows = [*enumerate(ODD_TEXTS), (9, long), (9, long), (None, long)]
     scores = rows_of(model.score(documents(spark, rows)), "doc_id", "score")
-    assert [(key, round(score)) for key, score in scores] == [(n, 0) for n in range(6)] + [(9, 1)] * 2
+    expected = [(key, 0) for key in range(6)] + [(9, 1)] * 2
+    assert [(key, round(score)) for key, score in scores] == expected
     assert model.score(nothing).collect() == []
 
 

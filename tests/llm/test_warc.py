@@ -31,7 +31,8 @@ def response(name: str, body: bytes, http: str = "Content-Type: text/html", **ch
         "Target-URI": f"http://example.org/{name}",
         "Block-Digest": sha1(block),
     }
-    return format_record([(f"WARC-{key}", value) for key, value in (fields | changes).items()], block)
+    named = [(f"WARC-{key}", value) for key, value in (fields | changes).items()]
+    return format_record(named, block)
 
 
 def archive(spark, *records):
@@ -60,7 +61,8 @@ def test_both_derivatives_refer_to_the_response_and_keep_its_fields_and_digests(
 
 def test_chunks_compression_and_charsets_are_undone(spark):
     packed = gzip.compress(PAGE.encode("latin-1"))
-    chunked = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:9], packed[9:], b""))
+    chunks = packed[:9], packed[9:], b""
+    chunked = b"".join(b"%x\r\n%s\r\n" % (len(chunk), chunk) for chunk in chunks)
     http = "content-type: text/html; charset=latin-1\r\nContent-Encoding: gzip\r\n"
     records = [
         response("a", chunked, http + "Transfer-Encoding: chunked"),
@@ -74,7 +76,7 @@ def test_chunks_compression_and_charsets_are_undone(spark):
 def test_odd_records_are_reported_and_never_fail_the_job(spark):
     empty = response("empty", b"")
     records = [None, b"", empty[:-9], response("a", b"", **{"Record-ID": None})]
-    records += [response("b", b"", Type="request"), response("c", b"\x89", "Content-Type: image/png")]
+    records += [response("b", b"", Type="request"), response("c", b"x", "Content-Type: image/png")]
     records += [response("d", b"x", "Content-Encoding: gzip"), empty, empty]
     records += [response("e", b"<p>x" * 500_000, **{"Block-Digest": sha1(b"other")})]
     derived = derive_records(archive(spark, *records), keep=["number", "problem"])
