@@ -50,7 +50,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as are left by source weight: a row per reading, with its shard and place."""
+    """Draw as many words as are left, by source weight: a row per reading, placed in a shard."""
     return plan_mix(docs, SOURCE_WEIGHTS).deal(docs)
 
 
