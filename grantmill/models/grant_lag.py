@@ -15,18 +15,14 @@ LONGEST_LAG_DAYS = 7300
 
 PATENT_TYPES = ("utility", "design", "plant", "reissue")
 
-# Claims beyond this many are not taken to lengthen the wait, so that a typo cannot tilt the line.
-_MOST_CLAIMS = 100
-
 
 def _features() -> Column:
-    claims = F.least(F.greatest("num_claims", F.lit(0)), F.lit(_MOST_CLAIMS))
     values = [
         *(F.col("patent_type").eqNullSafe(kind) for kind in PATENT_TYPES),
         *(F.upper("cpc_section").eqNullSafe(section) for section in SECTIONS),
         F.isnull("num_claims"),
-        claims,
-        F.log1p(claims),
+        # On this scale, a mistyped number of claims cannot tilt the line.
+        F.log1p(F.greatest("num_claims", F.lit(0))),
     ]
     return array_to_vector(F.array(*(value.cast("double") for value in values)))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantmill.cleaning.views import open_tables
 from grantmill.models.forecast import subclass_forecasts
 from grantmill.models.grant_lag import predict_lags
+from grantmill.models.prior_art import closest_prior_art
 from grantmill.models.rivals import closest_rivals
 from grantmill.models.sections import predict_sections
 from grantmill.models.segments import segment_companies
@@ -44,6 +45,11 @@ def similar_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return closest_rivals(open_tables(spark, data_dir))
 
 
+def prior_art_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every patent, up to five with a similar text that were granted before it was filed."""
+    return closest_prior_art(open_tables(spark, data_dir))
+
+
 def forecast_subclass_patents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subclass's expected patents in the next three years."""
     return subclass_forecasts(open_tables(spark, data_dir))

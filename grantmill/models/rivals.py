@@ -20,11 +20,9 @@ def subclass_profiles(tables: Tables, min_patents: int) -> DataFrame:
     )
 
 
-def closest_rivals(
-    tables: Tables, k: int = 5, min_patents: int = 10, tolerance: float = 0.02, recall: float = 0.96
-) -> DataFrame:
+def closest_rivals(tables: Tables, k: int = 5, min_patents: int = 10) -> DataFrame:
     """Up to ``k`` peers per sizeable company, by the cosine of their patent counts per subclass."""
     weights = subclass_profiles(tables, min_patents).toDF("id", "feature", "weight")
     with Scratch(weights.sparkSession) as scratch:
-        rivals = nearest_neighbours(scratch, weights, k, tolerance, recall)
+        rivals = nearest_neighbours(scratch, weights, k)
         return materialize(rivals.toDF("company_id", "peer_id", "similarity"), "rivals")

@@ -1,33 +1,35 @@
 """Discover themes in abstracts, and follow them over the years.
 
 An abstract is short and is about one thing, so the model is a mixture of unigrams: each abstract
-draws its terms from one topic. On such texts it finds much sharper themes than latent Dirichlet
-allocation. It is fitted by expectation maximisation over all abstracts: tasks weigh their abstracts
-against the model, and Spark adds up the weights per term. The model has a fixed greatest size.
+draws its terms from one topic. It never sees the classification, so a theme is found wherever its
+words are used. It is fitted by expectation maximisation over all abstracts: tasks weigh their
+abstracts against the model, and Spark adds up the weights. Every term is hashed to one of a fixed
+number of slots, which bounds the model without leaving any term out.
 """
 
 from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.functions.text import terms
-from grantmill.operators.ranking import top_k
-from grantmill.schemas import DOUBLE, INT, LONG, TEXT, columns
-from grantmill.sources.feeds import no_rows
+from grantmill.operators.ranking import commonest
+from grantmill.schemas import DOUBLE, INT, columns
 from grantmill.sources.scratch import Scratch, materialize
 from grantmill.tables import Tables
 
-_SCHEMA = columns(year=INT, topic=INT, top_terms=TEXT, patent_count=LONG, share=DOUBLE)
+# The topic of abstracts that hold nothing but boilerplate and noise.
+NO_THEME = -1
 
 # A term is boilerplate if more than this part of the abstracts use it, and noise if fewer than
 # this many do.
 _BOILERPLATE_SHARE = 0.15
 _FEWEST_ABSTRACTS = 2
 
+_SLOTS = 1 << 18
 _SMOOTHING = 0.5
 
 Batches = Iterator[pa.RecordBatch]
@@ -36,78 +38,80 @@ Batches = Iterator[pa.RecordBatch]
 def topic_shares(
     tables: Tables,
     topics: int = 12,
-    vocabulary_size: int = 50_000,
-    iterations: int = 12,
+    tolerance: float = 0.01,
+    iterations: int | None = None,
     top_terms: int = 8,
     seed: int = 7,
 ) -> DataFrame:
     """One row per grant year and topic, the topic described by its most telling terms.
 
     ``share`` is the topic's mean weight in that year's abstracts, so a year's shares sum to 1, and
-    ``patent_count`` counts the abstracts in which it is the strongest. Every abstract is read
-    whole; those with no term of the vocabulary have no theme and are not counted.
+    ``patent_count`` counts the abstracts in which it is the strongest. Every dated abstract counts,
+    if need be under ``NO_THEME``. The fit ends once a step moves less than the fraction
+    ``tolerance`` of the terms' weight and less than the step before, or after ``iterations``.
     """
     abstracts = tables.patents.where("abstract IS NOT NULL AND year IS NOT NULL")
     with Scratch(abstracts.sparkSession) as scratch:
         # An abstract repeats the names of its parts many times, which says nothing about its theme.
-        used = F.array_distinct(terms("abstract")).alias("terms")
-        texts = scratch.save(abstracts.select("year", used))
-        vocabulary = _vocabulary(texts, vocabulary_size)
-        if not vocabulary:
-            return no_rows(scratch.spark, _SCHEMA)
-        bags = scratch.save(_encode(texts, vocabulary["term"].combine_chunks()))
-
-        uses = vocabulary["count"].to_numpy()[:, None]
-        counts = np.random.default_rng(seed).gamma(uses, 1 / topics, (len(uses), topics))
-        for _ in range(iterations):
-            totals = _weigh(bags, counts, per_term=True).groupBy("key").sum(*_names(topics))
-            counts = np.column_stack(totals.toArrow().sort_by("key").columns[1:])
+        used = abstracts.select("year", F.array_distinct(terms("abstract")).alias("terms"))
+        texts = scratch.save(used.withColumn("slots", F.transform("terms", _slot)))
+        vocabulary, bags = _telling_slots(texts), texts.drop("terms")
+        slots, uses = vocabulary["slot"].to_numpy(), vocabulary["uses"].to_numpy()
+
+        counts = np.random.default_rng(seed).gamma(uses[:, None], 1 / topics, (len(uses), topics))
+        moved = 0.0
+        for _ in islice(count(), iterations):
+            totals = _weigh(bags, slots, counts, per_term=True).groupBy("key").sum(*_names(topics))
+            earlier, counts = counts, np.column_stack(totals.toArrow().sort_by("key").columns[1:])
+            moved_before, moved = moved, np.abs(counts - earlier).sum() / 2
+            if moved <= min(moved_before, tolerance * uses.sum()):
+                break
 
         labels = _labels(counts, vocabulary["term"].to_numpy(), top_terms)
-        return materialize(_shares(_weigh(bags, counts, per_term=False), labels), "topics")
+        return materialize(_shares(_weigh(bags, slots, counts, per_term=False), labels), "topics")
 
 
 def _names(topics: int) -> list[str]:
     return [f"topic_{number}" for number in range(topics)]
 
 
-def _vocabulary(texts: DataFrame, most: int) -> pa.Table:
-    """The ``most`` widespread terms that are neither boilerplate nor noise, with their counts."""
-    ceiling = max(texts.count() * _BOILERPLATE_SHARE, _FEWEST_ABSTRACTS)
-    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
-    telling = counts.where(F.col("count").between(_FEWEST_ABSTRACTS, ceiling))
-    return top_k(telling, ["-count", "term"], most).toArrow()
+def _slot(term: Column) -> Column:
+    return F.pmod(F.hash(term), _SLOTS)
 
 
-def _encode(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """(year, terms) with each term as its place in the vocabulary, and other terms left out."""
-
-    def encode(batches: Batches) -> Batches:
-        for batch in batches:
-            places = pc.index_in(batch["terms"].values, vocabulary)
-            lists = pa.ListArray.from_arrays(batch["terms"].offsets, places)
-            yield pa.record_batch({"year": batch["year"], "terms": lists})
+def _telling_slots(texts: DataFrame) -> pa.Table:
+    """The slots that are neither boilerplate nor noise, with their uses and commonest term."""
+    ceiling = max(texts.count() * _BOILERPLATE_SHARE, _FEWEST_ABSTRACTS)
+    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    slots = counts.groupBy(_slot(F.col("term")).alias("slot")).agg(
+        F.sum("count").alias("uses"), commonest("term", "count").alias("term")
+    )
+    return slots.where(F.col("uses").between(_FEWEST_ABSTRACTS, ceiling)).toArrow().sort_by("slot")
 
-    encoded = texts.mapInArrow(encode, "year int, terms array<int>")
-    return encoded.withColumn("terms", F.array_compact("terms")).where("size(terms) > 0")
 
+def _weigh(bags: DataFrame, slots: np.ndarray, counts: np.ndarray, per_term: bool) -> DataFrame:
+    """A ``key`` and a weight per topic: each abstract's by year, or each task's total by slot.
 
-def _weigh(bags: DataFrame, counts: np.ndarray, per_term: bool) -> DataFrame:
-    """A ``key`` and a weight per topic: each abstract's by year, or each task's total by term."""
+    An abstract without a telling term has no weight in any topic.
+    """
     smoothed, names = counts + _SMOOTHING, _names(counts.shape[1])
     log_likelihood = np.log(smoothed / smoothed.sum(axis=0))
 
     def weigh(batches: Batches) -> Batches:
-        totals = np.zeros_like(log_likelihood)
+        totals, places = np.zeros_like(log_likelihood), np.full(_SLOTS, -1)
+        places[slots] = np.arange(len(slots))
         for batch in batches:
-            used = batch["terms"].flatten().to_numpy()
-            sizes = batch["terms"].value_lengths().to_numpy()
-            scores = np.add.reduceat(log_likelihood[used], sizes.cumsum() - sizes)
-            weights = np.exp(scores - scores.max(axis=1, keepdims=True))
-            weights /= weights.sum(axis=1, keepdims=True)
+            used = places[batch["slots"].flatten().to_numpy()]
+            rows = batch["slots"].value_parent_indices().to_numpy()
+            rows, used = rows[used >= 0], used[used >= 0]
+            firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+            scores = np.add.reduceat(log_likelihood[used], firsts)
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+            weights = np.zeros((len(batch), len(names)))
+            weights[rows[firsts]] = odds / odds.sum(axis=1, keepdims=True)
             if per_term:
                 for total, weight in zip(totals.T, weights.T, strict=True):
-                    total += np.bincount(used, weight.repeat(sizes), len(total))
+                    total += np.bincount(used, weight[rows], len(total))
             else:
                 yield pa.record_batch([batch["year"], *weights.T], ["key", *names])
         seen = np.flatnonzero(totals.any(axis=1)).astype("int32")
@@ -125,14 +129,17 @@ def _labels(counts: np.ndarray, words: np.ndarray, top_terms: int) -> list[str]:
 
 
 def _shares(weighed: DataFrame, labels: list[str]) -> DataFrame:
-    weights = F.array(*_names(len(labels)))
+    themed = F.array(*_names(len(labels)))
+    weights = F.array_prepend(themed, (F.array_max(themed) == 0).cast("double"))
     strongest = (F.array_position(weights, F.array_max(weights)) - 1).alias("strongest")
     return (
-        weighed.select("key", strongest, F.posexplode(weights).alias("topic", "weight"))
+        weighed.select("key", strongest, F.posexplode(weights).alias("place", "weight"))
+        .withColumn("topic", F.col("place") + NO_THEME)
         .groupBy(F.col("key").alias("year"), "topic")
         .agg(
             F.get(F.lit(labels), "topic").alias("top_terms"),
-            F.count_if(F.col("topic") == F.col("strongest")).alias("patent_count"),
+            F.count_if(F.col("place") == F.col("strongest")).alias("patent_count"),
             F.avg("weight").alias("share"),
         )
+        .where((F.col("topic") != NO_THEME) | (F.col("patent_count") > 0))
     )

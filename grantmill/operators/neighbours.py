@@ -1,56 +1,52 @@
 """Nearest neighbours of sparse, non-negative vectors by cosine similarity.
 
-Vectors are only ever compared inside blocks of a fixed size, by one matrix product per block, and a
-block gives out just each vector's best few. A pass sorts the vectors by a weighted min-hash, which
-brings similar ones together, and cuts that order into blocks; however alike the vectors are, no
-block grows. Passes are added until an audit against exact answers shows that enough has been found.
-Once the passes would cost more than letting all blocks meet, that is done and the result is exact.
+Vectors are only ever compared inside small blocks, by one matrix product per block, so the work
+grows in proportion to their number. First a few passes sort the vectors by a weighted min-hash,
+which brings similar ones together, and cut that order into blocks. Then each vector's neighbours
+are introduced to each other, again and again until hardly any list improves (Dong, Charikar and
+Li, 2011). However alike the vectors are, no block grows.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from grantmill.operators.joins import skew_join
 from grantmill.operators.ranking import top_k_per_group
-from grantmill.operators.totals import count_rows
+from grantmill.operators.totals import sum_or_zero, union_all
 from grantmill.sources.scratch import Scratch
 
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 32
 
-_FEWEST_HALF_BLOCKS = 4
-_FIRST_PASSES = 8
+_PASSES = 6
 _SIGNATURE_LENGTH = 4
+# The search keeps this many times the neighbours asked for, as stepping stones to better ones.
+_SURPLUS = 3
 
 
 def nearest_neighbours(
     scratch: Scratch,
     weights: DataFrame,
     k: int,
-    tolerance: float,
-    recall: float,
+    tolerance: float = 1e-3,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """(id, peer, similarity) for each id's ``k`` closest peers, from (id, feature, weight) rows.
+    """(id, peer, similarity) for each id's ``k`` closest peers found, from (id, feature, weight).
 
-    Similarities are exact and above 0. On the audited vectors, at least the fraction ``recall`` of
-    the peers due are found and no more than ``tolerance`` less similar than the true ``k``-th.
+    Similarities are exact and above 0. The search ends once a step raises the sum of all the kept
+    similarities by no more than the fraction ``tolerance``.
     """
-    vectors = scratch.save(_vectors(weights))
-    half_blocks = max(math.ceil(vectors.count() * 2 / block_size), _FEWEST_HALF_BLOCKS)
-    found, truth = None, None
-    passes = range(_FIRST_PASSES)
-    while passes.stop < half_blocks - 1:
-        pairs = _compare(_sorted_blocks(vectors, passes, block_size), k)
-        found = scratch.save(_best(pairs if found is None else pairs.union(found), k))
-        if truth is None:
-            truth = scratch.save(_exact_for_audit(vectors, k, half_blocks, block_size // 2))
-        if _recall(found, truth, tolerance) >= recall:
-            return found
-        passes = range(passes.stop, 2 * passes.stop)
-    return _best(_compare(_paired_halves(vectors, half_blocks), k), k)
+    vectors, kept = scratch.save(_vectors(weights)), _SURPLUS * k
+    pairs, earlier = _compare(_sorted_blocks(vectors, range(_PASSES), block_size), kept), 0.0
+    while True:
+        quality = Observation()
+        total = sum_or_zero("similarity").alias("total")
+        found = scratch.save(_best(pairs, kept).observe(quality, total))
+        if quality.get["total"] <= earlier * (1 + tolerance):
+            return found.where(F.col("position") <= k).drop("position")
+        earlier, found = quality.get["total"], found.drop("position")
+        pairs = found.union(_compare(_circles(vectors, found, kept), kept))
 
 
 def _vectors(weights: DataFrame) -> DataFrame:
@@ -75,25 +71,14 @@ def _sorted_blocks(vectors: DataFrame, passes: range, block_size: int) -> DataFr
     )
 
 
-def _paired_halves(vectors: DataFrame, half_blocks: int) -> DataFrame:
-    """Blocks in which every vector meets every other one."""
-    return (
-        vectors.withColumn("own", F.pmod(F.hash("id"), half_blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(half_blocks - 1))))
-        .where(F.col("own") != F.col("other"))
-        .withColumn("block", F.xxhash64(F.least("own", "other"), F.greatest("own", "other")))
-    )
-
-
-def _exact_for_audit(vectors: DataFrame, k: int, half_blocks: int, audited: int) -> DataFrame:
-    """The true neighbours of a fixed number of vectors, which visit every part of the rest."""
-    # A limit leaves its rows in one task, which must not be the one to make all their copies.
-    tasks = min(audited, half_blocks)
-    sample = vectors.orderBy(F.xxhash64("id")).limit(audited).repartition(tasks, "id")
-    visitors = sample.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(half_blocks - 1))))
-    hosts = vectors.withColumn("block", F.pmod(F.hash("id"), half_blocks))
-    blocks = hosts.union(visitors.where(F.col("block") != F.pmod(F.hash("id"), half_blocks)))
-    return _best(_compare(blocks, k).join(sample, "id", "left_semi"), k)
+def _circles(vectors: DataFrame, found: DataFrame, most: int) -> DataFrame:
+    """A block per vector: itself, its neighbours, and the closest of those that list it."""
+    admirers = top_k_per_group(found, "peer", ["-similarity", "id"], most)
+    seats = [
+        found.selectExpr("id AS block", "explode(array(id, peer)) AS id"),
+        admirers.selectExpr("peer AS block", "id"),
+    ]
+    return skew_join(union_all(seats).distinct(), vectors, "id")
 
 
 def _compare(blocks: DataFrame, k: int) -> DataFrame:
@@ -127,11 +112,4 @@ def _compare(blocks: DataFrame, k: int) -> DataFrame:
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     once = pairs.groupBy("id", "peer").agg(F.max("similarity").alias("similarity"))
-    return top_k_per_group(once, "id", ["-similarity", "peer"], k).drop("position")
-
-
-def _recall(found: DataFrame, truth: DataFrame, tolerance: float) -> float:
-    bars = truth.groupBy("id").agg((F.min("similarity") - tolerance).alias("bar"))
-    good = found.join(bars, "id").where(F.col("similarity") >= F.col("bar"))
-    counts = count_rows(good=good, due=truth).first()
-    return counts.good / counts.due if counts.due else 0.0
+    return top_k_per_group(once, "id", ["-similarity", "peer"], k)

@@ -3,7 +3,9 @@
 import json
 import random
 from collections import Counter
+from itertools import islice, product
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -13,8 +15,9 @@ from grantmill.cleaning.views import clean_tables
 from grantmill.functions.technology import SECTIONS
 from grantmill.models import queries
 from grantmill.models.grant_lag import predict_lags
+from grantmill.models.prior_art import closest_prior_art
 from grantmill.models.sections import classify, predict_sections
-from grantmill.models.topics import topic_shares
+from grantmill.models.topics import NO_THEME, topic_shares
 from grantmill.operators import neighbours
 from tests.compare import ask_duckdb, assert_matches_sql, assert_same_rows, rows_of
 from tests.feeds import code, grant
@@ -127,7 +130,7 @@ def share_of_good_peers(weights, found, tolerance):
     return good / sum(map(len, due.values()))
 
 
-def test_rivals_of_few_companies_are_exact(spark, feed_dir):
+def good_rivals(spark, feed_dir, tolerance):
     sql = """
         WITH held AS (FROM ${holdings} JOIN ${patent_subclasses} USING (patent_id))
         SELECT company_id AS id, cpc_subclass AS feature, count(*) AS weight FROM held
@@ -135,7 +138,15 @@ def test_rivals_of_few_companies_are_exact(spark, feed_dir):
                      GROUP BY ALL HAVING count(DISTINCT patent_id) >= 10)
         GROUP BY ALL"""
     found = rows_of(queries.similar_companies(spark, feed_dir))
-    assert share_of_good_peers(ask_duckdb(feed_dir, sql).df(), found, tolerance=1e-9) == 1
+    return share_of_good_peers(ask_duckdb(feed_dir, sql).df(), found, tolerance)
+
+
+def test_rivals_of_few_companies_are_exact(spark, feed_dir):
+    assert good_rivals(spark, feed_dir, tolerance=1e-9) == 1
+
+
+def test_rivals_are_found_among_far_more_companies_than_a_block_holds(spark, sample_dir):
+    assert good_rivals(spark, str(Path(sample_dir).with_name("sf0.1")), tolerance=0.02) >= 0.97
 
 
 def test_many_vectors_are_searched_without_comparing_them_all(spark, scratch, monkeypatch):
@@ -151,11 +162,45 @@ def test_many_vectors_are_searched_without_comparing_them_all(spark, scratch, mo
     weights = pd.DataFrame(
         [*rows, (-1, "shared with nobody", 1)], columns=["id", "feature", "weight"]
     )
-    monkeypatch.delattr(neighbours, "_paired_halves")
-    found = neighbours.nearest_neighbours(
-        scratch, spark.createDataFrame(weights), k=5, tolerance=0.02, recall=0.96, block_size=40
-    )
+    compare, pairs_per_vector = neighbours._compare, []
+
+    def counting(blocks, k):
+        pairs = blocks.groupBy("block").count().selectExpr("sum(count * (count - 1) / 2)")
+        pairs_per_vector.append(pairs.first()[0] / 1501)
+        return compare(blocks, k)
+
+    monkeypatch.setattr(neighbours, "_compare", counting)
+    found = neighbours.nearest_neighbours(scratch, spark.createDataFrame(weights), k=5)
     assert share_of_good_peers(weights, rows_of(found), tolerance=0.02) >= 0.9
+    assert len(pairs_per_vector) <= 4 and max(pairs_per_vector) < 200
+
+
+@pytest.mark.parametrize("block_size", [512, 16])
+def test_prior_art_is_exactly_scored_and_nearly_all_found(spark, feed_dir, block_size):
+    sql = r"""
+        WITH patents AS (SELECT *, concat_ws(' ', title, abstract) AS text FROM ${clean_patents}),
+        uses AS (
+            SELECT DISTINCT patent_id,
+                   lower(unnest(regexp_extract_all(text, '\pL+'))) AS term
+            FROM patents),
+        weighted AS (
+            SELECT *, ln((SELECT count(*) FROM patents) / count(*) OVER (PARTITION BY term)) weight
+            FROM uses)
+        SELECT patent_id, term, weight, epoch(filing_date) AS filed, epoch(grant_date) AS granted
+        FROM weighted JOIN patents USING (patent_id) WHERE weight > 0"""
+    uses = ask_duckdb(feed_dir, sql).df()
+    vectors = uses.pivot(index="patent_id", columns="term", values="weight").fillna(0)
+    unit = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
+    filed, granted = uses.groupby("patent_id")[["filed", "granted"]].first().to_numpy().T
+    cosines = (unit @ unit.T - np.eye(len(unit))) * (filed[:, None] > granted)
+    due = {name: sorted(row[row >= 0.4])[-5:] for name, row in cosines.iterrows()}
+
+    found = rows_of(closest_prior_art(clean_tables(spark, feed_dir), block_size=block_size))
+    assert len({row[:2] for row in found}) == len(found)
+    assert all(count <= len(due[name]) for name, count in Counter(r[0] for r in found).items())
+    assert all(score == pytest.approx(cosines.at[name, prior]) for name, prior, score in found)
+    good = sum(score >= max(0.4, due[name][0] - 0.02) for name, _, score in found)
+    assert good >= 0.95 * sum(map(len, due.values())) > 0
 
 
 def test_topics_recover_planted_themes_and_their_trend(tables_of):
@@ -173,12 +218,38 @@ def test_topics_recover_planted_themes_and_their_trend(tables_of):
     tables = tables_of(patent_feed=[*grants, grant("bare")], abstract_feed=abstracts)
     shares = topic_shares(tables, topics=2, iterations=15).toPandas()
 
-    shares["stems"] = [" ".join({term[:3] for term in terms.split()}) for terms in shares.top_terms]
-    assert shares.set_index(["year", "stems"]).share.to_dict() == pytest.approx(
+    themed = shares[shares.topic != NO_THEME].copy()
+    themed["stems"] = [" ".join({term[:3] for term in terms.split()}) for terms in themed.top_terms]
+    assert themed.set_index(["year", "stems"]).share.to_dict() == pytest.approx(
         {(2000, "old"): 0.8, (2000, "new"): 0.2, (2001, "old"): 0.2, (2001, "new"): 0.8}, abs=0.08
     )
     assert shares.groupby("year").share.sum().tolist() == pytest.approx([1, 1])
-    assert shares.patent_count.sum() == 599
+    assert (themed.patent_count.sum(), shares.patent_count.sum()) == (599, 600)
+
+
+def tables_of_abstracts(tables_of, texts):
+    abstracts = [dict(patent_id=str(no), patent_abstract=text) for no, text in enumerate(texts)]
+    grants = [grant(abstract["patent_id"]) for abstract in abstracts]
+    return tables_of(patent_feed=grants, abstract_feed=abstracts)
+
+
+def test_a_theme_that_cuts_across_the_sections_is_a_topic_of_its_own(tables_of):
+    rng = random.Random(7)
+
+    def words(stem, count):
+        return [stem + letter for letter in rng.sample(ascii_lowercase, count)]
+
+    fields = ["gear", "acid", "wire"] * 300
+    texts = [words(own, 2) + words(own if n % 4 else "soil", 7) for n, own in enumerate(fields)]
+    shares = topic_shares(tables_of_abstracts(tables_of, map(" ".join, texts)), topics=6).collect()
+    across = [row for row in shares if all(t.startswith("soil") for t in row.top_terms.split())]
+    assert sum(row.patent_count for row in across) == 225
+
+
+def test_every_abstract_counts_however_many_terms_there_are(tables_of):
+    words = list(map("".join, islice(product(ascii_lowercase, repeat=4), 60_000)))
+    shares = topic_shares(tables_of_abstracts(tables_of, words * 2), topics=3).toPandas()
+    assert shares.patent_count.sum() == 120_000 and NO_THEME not in set(shares.topic)
 
 
 def test_topics_do_not_depend_on_how_the_abstracts_are_batched(spark, sample_dir, configure):
