@@ -1,62 +1,95 @@
 """Work on very large groups without forming their pairs.
 
 Pairing up the members of a group takes the square of its size, so that is done only for groups up
-to a fixed size. The members of larger groups are sorted into *crowds*: nodes that are in exactly
-the same large groups. All of a crowd's nodes have the same partners through those groups, so these
-are listed once per crowd. Results are the same as if every pair had been formed.
+to a fixed size. Larger groups are put into tiers by size. In each of its tiers a node belongs to a
+*crowd*: the nodes that are in exactly the same groups of that tier and of all higher ones. A tier's
+partners are listed once per crowd, so a giant group is listed again only for each combination of
+groups about as large or larger, however the smaller ones divide its members. Results are the same
+as if every pair had been formed.
 
 Memberships are distinct, non-null (group, node) rows.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import skew_join
 from grantmill.operators.totals import union_all
+from grantmill.sources.scratch import materialize
 
 LARGEST_LISTED_GROUP = 100
 
+# The groups of one tier differ in size by less than this factor.
+_TIER_FACTOR = 2.0
+
 
 class Crowds(NamedTuple):
-    """``members`` is (node, crowd, large_groups); ``ties`` is (crowd, partner, weight)."""
+    """``members`` is (node, crowd), ``ties`` is (crowd, partner, weight) through the crowd's own
+    tier, and ``above`` is (below, crowd) for each crowd of a higher tier that contains another."""
 
     members: DataFrame
     ties: DataFrame
+    above: DataFrame
 
 
 def large_groups(members: DataFrame, largest_listed: int) -> DataFrame:
-    """The groups whose pairs are not to be listed."""
-    return members.groupBy("group").count().where(F.col("count") > largest_listed).drop("count")
+    """(group, tier) of the groups whose pairs are not to be listed."""
+    large = members.groupBy("group").count().where(F.col("count") > largest_listed)
+    return large.select("group", F.floor(F.log(_TIER_FACTOR, "count")).alias("tier"))
 
 
 def find_crowds(members: DataFrame, partners: DataFrame) -> Crowds:
-    """The crowds among the ``members`` of large groups, tied to the ``partners`` in those groups.
+    """The crowds among (group, node, tier) ``members``, tied to the ``partners`` in their groups.
 
-    A set of groups is known by a 128-bit digest, and its crowd by the lowest node that has it.
+    A set of groups, and so its crowd, is known by a 128-bit digest.
     """
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in range(2)))
-    signed = members.groupBy("node").agg(digest.alias("digest"), F.count("*").alias("large_groups"))
-    names = signed.groupBy("digest").agg(F.min("node").alias("crowd"))
-    crowd_groups = skew_join(members.toDF("group", "crowd"), names, "crowd", "left_semi")
+    downwards = Window.partitionBy("node").orderBy(F.desc("tier"))
+    halves = {f"half_{half}": F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in range(2)}
+    crowd = F.array(*(F.bit_xor(name).over(downwards) for name in halves))
+    placed = (
+        members.groupBy("node", "tier")
+        .agg(*(digest.alias(name) for name, digest in halves.items()))
+        .select("node", "tier", crowd.alias("crowd"))
+    )
+    # Any one node of a crowd shows its groups, and the crowds above it.
+    examples = placed.groupBy("crowd", "tier").agg(F.min("node").alias("node"))
+    crowd_groups = skew_join(members, examples, ["node", "tier"])
     ties = (
         skew_join(partners.toDF("group", "partner"), crowd_groups, "group")
         .groupBy("crowd", "partner")
         .agg(F.count("*").alias("weight"))
     )
-    return Crowds(skew_join(signed, names, "digest").drop("digest"), ties)
+    above = examples.toDF("below", "own_tier", "node").join(placed, "node").where("tier > own_tier")
+    return Crowds(placed.drop("tier"), ties, above.select("below", "crowd"))
+
+
+def inherited(rows: DataFrame, crowds_of: DataFrame, values: DataFrame) -> DataFrame:
+    """Sum what the crowds of each row's owner hold for its key, where they hold anything.
+
+    Takes (owner, key), (owner, crowd) and (crowd, key, value) under any names, and returns the
+    columns of ``rows`` with the sum as ``inherited``.
+    """
+    asked = skew_join(rows.toDF("owner", "key"), crowds_of.toDF("owner", "crowd"), "owner")
+    held = skew_join(asked, values.toDF("crowd", "key", "value"), ["crowd", "key"])
+    return held.groupBy("owner", "key").sum("value").toDF(*rows.columns, "inherited")
 
 
 def count_partners(listed: DataFrame, crowds: Crowds | None) -> DataFrame:
     """(node, partners), from distinct listed (node, partner) pairs and the crowds together."""
     if not crowds:
         return listed.groupBy("node").agg(F.count("*").alias("partners"))
-    placed = skew_join(listed.select("node", "partner"), crowds.members, "node", "left")
-    only_listed = skew_join(placed, crowds.ties, ["crowd", "partner"], "left_anti")
-    in_crowd = skew_join(crowds.members, crowds.ties.groupBy("crowd").count(), "crowd")
-    both = union_all([only_listed.withColumn("count", F.lit(1)), in_crowd])
-    return both.groupBy("node").agg(F.sum("count").alias("partners"))
+
+    def not_met_above(pairs: DataFrame, crowds_of: DataFrame) -> DataFrame:
+        both = union_all([pairs, inherited(pairs, crowds_of, crowds.ties)])
+        new = F.expr("sum(if(inherited IS NULL, 1, -1)) AS new")
+        return both.groupBy(pairs.columns[0]).agg(new)
+
+    in_crowd = not_met_above(crowds.ties.drop("weight"), crowds.above)
+    only_listed = not_met_above(listed.select("node", "partner"), crowds.members)
+    counts = union_all([only_listed, skew_join(crowds.members, in_crowd, "crowd")])
+    return counts.groupBy("node").agg(F.sum("new").alias("partners"))
 
 
 def distinct_partners(
@@ -70,7 +103,8 @@ def distinct_partners(
     members, partners = members.toDF("group", "node"), partners.toDF("group", "partner")
     large, crowds = large_groups(partners, largest_listed), None
     if not large.isEmpty():
-        crowds = find_crowds(skew_join(members, large, "group", "left_semi"), partners)
+        crowded = materialize(skew_join(members, large, "group"), "crowded")
+        crowds = Crowds(*(materialize(part, "crowds") for part in find_crowds(crowded, partners)))
         members = skew_join(members, large, "group", "left_anti")
     listed = skew_join(partners, members, "group").select("node", "partner").distinct()
     return count_partners(listed, crowds)

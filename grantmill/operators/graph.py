@@ -1,7 +1,8 @@
 """Centrality and communities in the network that shared groups form.
 
 Two nodes are tied by the number of groups that hold both. Ties through very large groups are never
-listed; they are added up once per crowd, as ``operators.crowds`` explains.
+listed. PageRank adds them up once per group; partners and votes are counted once per crowd, as
+``operators.crowds`` explains.
 """
 
 from typing import NamedTuple
@@ -14,6 +15,7 @@ from grantmill.operators.crowds import (
     Crowds,
     count_partners,
     find_crowds,
+    inherited,
     large_groups,
 )
 from grantmill.operators.joins import skew_join
@@ -26,9 +28,13 @@ _ITERATIONS_PER_PLAN = 5
 
 
 class Network(NamedTuple):
-    """``ties`` is (node, partner, weight) in both directions, through the listed groups."""
+    """``ties`` is (node, partner, weight) in both directions, through the listed groups.
+
+    ``crowded`` is the (group, node) rows of the other groups, if there are any.
+    """
 
     ties: DataFrame
+    crowded: DataFrame | None
     crowds: Crowds | None
 
 
@@ -36,11 +42,12 @@ def build_network(
     scratch: Scratch, members: DataFrame, largest_listed: int = LARGEST_LISTED_GROUP
 ) -> Network:
     """The network of distinct, non-null (group, node) rows."""
-    large, crowds = large_groups(members, largest_listed), None
+    large, crowded, crowds = large_groups(members, largest_listed), None, None
     if not large.isEmpty():
         large = scratch.save(large)
-        crowded = skew_join(members, large, "group", "left_semi")
-        crowds = Crowds(*map(scratch.save, find_crowds(crowded, crowded)))
+        tiered = scratch.save(skew_join(members, large, "group"))
+        crowded = tiered.select("group", "node")
+        crowds = Crowds(*map(scratch.save, find_crowds(tiered, crowded)))
         members = skew_join(members, large, "group", "left_anti")
     ties = (
         members.groupBy("group")
@@ -51,12 +58,12 @@ def build_network(
         .groupBy("node", "partner")
         .agg(F.count("*").alias("weight"))
     )
-    return Network(scratch.save(ties), crowds)
+    return Network(scratch.save(ties), crowded, crowds)
 
 
 def pagerank(scratch: Scratch, network: Network, iterations: int, damping: float) -> DataFrame:
     """(node, partners, score): weighted PageRank of the tied nodes, from an even start."""
-    crowds = network.crowds
+    crowded = network.crowded
     nodes = scratch.save(_degrees(network))
     even_share = 1 / max(nodes.count(), 1)
 
@@ -69,15 +76,15 @@ def pagerank(scratch: Scratch, network: Network, iterations: int, damping: float
         return paid.withColumn("amount", F.col("fraction") * F.col("score"))
 
     to_nodes = flows(_corrected_ties(network), "node")
-    to_crowds = flows(crowds.ties, "crowd") if crowds else None
+    to_groups = crowded and flows(crowded.selectExpr("group", "node partner", "1 weight"), "group")
     total = F.sum("amount")
     new_score = ((1 - damping) * even_share + damping * total).alias("score")
     scores = nodes.select("node", F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
         received = payments(to_nodes, scores)
-        if crowds:
-            pooled = payments(to_crowds, scores).groupBy("crowd").agg(total.alias("amount"))
-            received = union_all([received, skew_join(crowds.members, pooled, "crowd")])
+        if crowded:
+            pooled = payments(to_groups, scores).groupBy("group").agg(total.alias("amount"))
+            received = union_all([received, skew_join(crowded, pooled, "group")])
         scores = _settled(scratch, network, received.groupBy("node").agg(new_score), done)
     return nodes.drop("strength").join(scores, "node")
 
@@ -109,22 +116,22 @@ def _own_ties(nodes: DataFrame, weight: Column) -> DataFrame:
 
 
 def _corrected_ties(network: Network) -> DataFrame:
-    """A crowd's partners include its own nodes. A negative tie takes each out of its own sum."""
+    """A sum over a large group includes the node that gets it. A negative tie takes that out."""
     if not network.crowds:
         return network.ties
-    return network.ties.union(_own_ties(network.crowds.members, -F.col("large_groups")))
+    return network.ties.union(_own_ties(network.crowded.groupBy("node").count(), -F.col("count")))
 
 
 def _degrees(network: Network) -> DataFrame:
     """(node, partners, strength): each node's distinct partners and the weight of all its ties."""
     weights = _corrected_ties(network)
-    if crowds := network.crowds:
-        totals = crowds.ties.groupBy("crowd").agg(F.sum("weight").alias("weight"))
-        weights = union_all([weights, skew_join(crowds.members, totals, "crowd")])
+    if crowded := network.crowded:
+        sizes = crowded.groupBy("group").agg(F.count("*").alias("weight"))
+        weights = union_all([weights, skew_join(crowded, sizes, "group")])
     return (
         weights.groupBy("node")
         .agg(F.sum("weight").alias("strength"), F.expr("count_if(node = partner) AS itself"))
-        .join(count_partners(network.ties, crowds), "node")
+        .join(count_partners(network.ties, network.crowds), "node")
         .selectExpr("node", "partners - itself AS partners", "strength")
     )
 
@@ -146,15 +153,17 @@ def _votes(ties: DataFrame, crowds: Crowds | None, labels: DataFrame | None) ->
     if not crowds:
         return tally(cast(ties), "node")
 
-    # Of the labels that reach a node only through its crowd, just the crowd's favourite can win, or
-    # the runner-up if the favourite is the node's own label.
-    in_crowd = tally(cast(crowds.ties), "crowd").withColumnRenamed("votes", "crowd_votes")
-    favourites = top_k_per_group(in_crowd, "crowd", ["-crowd_votes", "label"], 2)
+    in_crowd = tally(cast(crowds.ties), "crowd")
+
+    def backed(rows: DataFrame, crowds_of: DataFrame) -> DataFrame:
+        support = inherited(rows.drop("votes"), crowds_of, in_crowd)
+        return tally(rows.union(support).withColumnRenamed("votes", "weight"), rows.columns[0])
+
+    # A label that reaches a node only through crowds can win only as the favourite of the lowest of
+    # them, or as its runner-up if the favourite is the node's own label.
+    favourites = top_k_per_group(backed(in_crowd, crowds.above), "crowd", ["-votes", "label"], 2)
     offered = skew_join(crowds.members, favourites, "crowd").withColumn("weight", F.lit(0))
-    direct = tally(union_all([cast(ties), offered]), "node")
-    placed = skew_join(direct, crowds.members, "node", "left")
-    backed = skew_join(placed, in_crowd, ["crowd", "label"], "left")
-    return backed.selectExpr("node", "label", "votes + zeroifnull(crowd_votes) AS votes")
+    return backed(tally(union_all([cast(ties), offered]), "node"), crowds.members)
 
 
 def _settled(scratch: Scratch, network: Network, state: DataFrame, done: int) -> DataFrame:

@@ -126,3 +126,14 @@ def test_huge_overlapping_teams_cost_their_members_and_not_their_pairs(spark, sc
     network = build_network(scratch, one.union(other))
     assert network.ties.isEmpty()
     assert network.crowds.ties.count() == 70_000
+
+
+def test_a_giant_team_is_listed_once_however_many_large_ones_divide_it(spark, scratch):
+    def stored_ties(size):
+        rng = random.Random(size)
+        teams = [range(size), *(rng.sample(range(size), 101) for _ in range(size // 40))]
+        rows = [(group, node) for group, team in enumerate(teams) for node in team]
+        members = spark.createDataFrame(rows, "group long, node long")
+        return build_network(scratch, members).crowds.ties.count()
+
+    assert stored_ties(4000) < 2.3 * stored_ties(2000)
