@@ -26,11 +26,7 @@ RACE_FROM = 1990
 
 def top_countries(tables: Tables, n: int = LISTED_COUNTRIES) -> DataFrame:
     """The ``n`` countries whose inventors appear on the most patents."""
-    counts = (
-        skew_join(tables.inventor_mentions, tables.inventor_countries, "inventor_id")
-        .groupBy("country")
-        .agg(F.count_distinct("patent_id").alias("patent_count"))
-    )
+    counts = tables.patent_countries.groupBy("country").agg(F.count("*").alias("patent_count"))
     return top_k(counts, RESULT_ORDER["top_countries"], n)
 
 

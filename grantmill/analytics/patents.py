@@ -1,6 +1,6 @@
 """Patents: totals, yearly counts, leads, nested records, waiting times and vocabulary."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantmill.functions.text import terms
@@ -37,21 +37,50 @@ def yearly_trends(tables: Tables, years: tuple[int, int] = REPORTING_YEARS) -> D
     return counts.orderBy("year")
 
 
-def patent_leads(tables: Tables) -> DataFrame:
+def patent_leads(tables: Tables, block_size: int = 128) -> DataFrame:
     """Every patent with its lead inventor and lead company; several leads give several rows.
 
-    Spark cannot split the right side of a left join if one patent is hot. So a patent without a
-    lead is given a row of nulls in its place, and the joins are inner ones.
+    A patent's rows are its lead inventors times its lead companies. Where it has many of either,
+    they are hashed into blocks of about ``block_size``, and each pair of blocks is a tile that any
+    task can fill. An ordinary patent is one tile.
     """
-    patents = tables.grants.select("patent_id", "title", "year")
+    inventors, owners = _leads(tables, tables.patent_inventors, tables.patent_companies)
+    parts = union_all(
+        [
+            tables.grants.selectExpr("patent_id", "struct(title, year) AS patent"),
+            inventors.selectExpr("*", "struct(inventor_name, inventor_country) AS inventor"),
+            owners.selectExpr("*", "struct(company_name) AS company"),
+        ]
+    )
+    placed = skew_join(parts, _lead_blocks(tables, block_size), "patent_id", "left")
+    for side in ("inventor", "company"):
+        blocks = f"coalesce({side}_blocks, 1)"
+        own, every = f"array(pmod(hash({side}_id), {blocks}))", f"sequence(0, {blocks} - 1)"
+        placed = placed.selectExpr("*", f"explode(if({side} IS NULL, {every}, {own})) {side}_block")
+
+    # The tiles' input is small however many rows they yield, so Spark must not merge their tasks.
+    tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ["patent_id", "inventor_block", "company_block"]
+    lists = (F.collect_list(side).alias(side) for side in ("inventor", "company"))
+    return (
+        placed.repartition(tasks, *tile)
+        .groupBy(tile)
+        .agg(F.max("patent").alias("patent"), *lists)
+        .where("patent IS NOT NULL")
+        .select("patent_id", "patent.*", F.inline_outer("inventor"), F.inline_outer("company"))
+    )
 
-    def padded(leads: DataFrame) -> DataFrame:
-        led = leads.select("patent_id").distinct()
-        return union_all([leads, patents.select("patent_id").join(led, "patent_id", "left_anti")])
 
-    inventors, owners = _leads(tables, tables.patent_inventors, tables.patent_companies)
-    both = skew_join(padded(inventors), padded(owners), "patent_id")
-    return skew_join(patents, both, "patent_id")
+def _lead_blocks(tables: Tables, block_size: int) -> DataFrame:
+    """(patent_id, inventor_blocks, company_blocks) of the patents that need more than one tile."""
+    inventors = tables.patent_inventors.where("inventor_sequence = 0")
+    owners = tables.patent_companies.where("assignee_sequence = 0")
+    blocks = (
+        F.expr(f"int(count({side}_id) DIV {block_size:d}) + 1 AS {side}_blocks")
+        for side in ("inventor", "company")
+    )
+    counted = union_all([inventors, owners]).groupBy("patent_id").agg(*blocks)
+    return counted.where("inventor_blocks > 1 OR company_blocks > 1")
 
 
 def patent_leads_preview(tables: Tables, n: int = 1000) -> DataFrame:
@@ -63,7 +92,8 @@ def patent_leads_preview(tables: Tables, n: int = 1000) -> DataFrame:
     rows = patents = top_k(tables.grants.select("patent_id", "title", "year"), ["patent_id"], n)
     links = tables.patent_inventors, tables.patent_companies
     for leads in _leads(tables, *(matching(side, patents, "patent_id") for side in links)):
-        rows = rows.join(top_k(leads, leads.columns, n), "patent_id", "left")
+        named = leads.drop("inventor_id", "company_id")
+        rows = rows.join(top_k(named, named.columns, n), "patent_id", "left")
     return top_k(rows, RESULT_ORDER["patent_leads_preview"], n)
 
 
@@ -76,8 +106,10 @@ def _leads(
     inventors = skew_join(inventors, tables.inventors, "inventor_id", "left")
     owners = skew_join(owners, tables.companies, "company_id", "left")
     return (
-        inventors.selectExpr("patent_id", "name AS inventor_name", "country AS inventor_country"),
-        owners.selectExpr("patent_id", "name AS company_name"),
+        inventors.selectExpr(
+            "patent_id", "inventor_id", "name AS inventor_name", "country AS inventor_country"
+        ),
+        owners.selectExpr("patent_id", "company_id", "name AS company_name"),
     )
 
 
@@ -119,6 +151,45 @@ def grant_lag_by_area(tables: Tables, years: tuple[int, int] = REPORTING_YEARS)
     )
 
 
+def filing_backlog(tables: Tables, years: tuple[int, int] = REPORTING_YEARS) -> DataFrame:
+    """Per technology area and month: filings, grants, and the number and mean age of those pending.
+
+    A filing adds itself and its day to running sums, and its grant takes both out again. So no
+    patent is listed for each month that it waits, and the window sees only one row per month.
+    """
+    first, last = f"DATE '{years[0]:04d}-01-01'", f"DATE '{years[1]:04d}-12-01'"
+    events = (
+        tables.grant_lags.join(tables.primary_cpc, "patent_id", "left")
+        .selectExpr(
+            "coalesce(technology_area, 'Unclassified') AS technology_area",
+            "bigint(unix_date(filing_date)) AS filing_day",
+            "stack(2, filing_date, 1, grant_date, -1) AS (day, change)",
+        )
+        .groupBy("technology_area", F.trunc("day", "month").alias("month"))
+        .agg(
+            F.expr("count_if(change > 0) AS filed"),
+            F.expr("count_if(change < 0) AS granted"),
+            F.expr("sum(change * filing_day) AS filing_days"),
+        )
+    )
+    areas = events.select("technology_area").distinct()
+    months = F.expr(f"sequence({first}, {last}, INTERVAL 1 MONTH)")
+    calendar = areas.withColumn("month", F.explode(months))
+
+    def so_far(change: Column) -> Column:
+        return F.sum(change).over(Window.partitionBy("technology_area").orderBy("month"))
+
+    pending = so_far(F.col("filed") - F.col("granted"))
+    ages = pending * F.unix_date(F.last_day("month")) - so_far(F.col("filing_days"))
+    return (
+        events.join(calendar, ["technology_area", "month"], "full")
+        .fillna(0)
+        .withColumns({"pending": pending, "mean_age_days": F.try_divide(ages, pending)})
+        .where(f"month BETWEEN {first} AND {last}")
+        .drop("filing_days")
+    )
+
+
 def emerging_terms(
     tables: Tables,
     min_recent: int = 50,

@@ -255,3 +255,13 @@ def sql_country_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_inventor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL ranking of the top 50 inventors, which counts nameless ones too."""
     return run_sql(spark, open_tables(spark, data_dir), question("inventor_ranking"))
+
+
+def filing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each technology area's monthly filings, grants and applications awaiting their grant."""
+    return patents.filing_backlog(open_tables(spark, data_dir))
+
+
+def patent_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patent's pairs of classification groups that no earlier patent had combined."""
+    return technology.novelty(open_tables(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from grantmill.functions.technology import AREAS
-from grantmill.operators.cooccurrence import cooccurrence
+from grantmill.operators.cooccurrence import cooccurrence, pairs_within
 from grantmill.operators.joins import skew_join
 from grantmill.operators.periods import BASELINE_YEARS, RECENT_FROM, fill_gaps, velocity
 from grantmill.operators.ranking import top_k
@@ -172,3 +172,31 @@ def subclass_cooccurrence(tables: Tables) -> DataFrame:
         F.col("shared").alias("joint_patents"),
         lift.alias("lift"),
     )
+
+
+def novelty(tables: Tables) -> DataFrame:
+    """Per dated patent, the pairs of its classification groups that no earlier grant had combined.
+
+    Patents of one day share the credit. ``reused_pairs`` are the new pairs that a later grant has
+    too, and ``novelty`` is the new pairs' share of all the patent's pairs.
+    """
+    dated = tables.grants.select("patent_id", "grant_date").dropna()
+    codes = tables.cpc_classifications.select("patent_id", "cpc_group").dropna().distinct()
+    members = skew_join(codes, dated, "patent_id").withColumn("patent", F.struct(*dated.columns))
+    pairs = pairs_within(members, "patent", "cpc_group").select("patent.*", "item_a", "item_b")
+    debuts = pairs.groupBy("item_a", "item_b").agg(
+        F.min("grant_date").alias("grant_date"),
+        (F.max("grant_date") > F.min("grant_date")).alias("reused"),
+    )
+    new = skew_join(pairs, debuts, ["item_a", "item_b", "grant_date"])
+    groups = F.count("cpc_group")
+    return (
+        union_all([members, new])
+        .groupBy("patent_id", F.year("grant_date").alias("year"))
+        .agg(
+            groups.alias("group_count"),
+            F.count("reused").alias("new_pairs"),
+            F.count_if("reused").alias("reused_pairs"),
+            F.try_divide(2 * F.count("reused"), groups * (groups - 1)).alias("novelty"),
+        )
+    )

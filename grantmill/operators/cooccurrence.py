@@ -17,20 +17,26 @@ def cooccurrence(
     groups in ``groups_a`` and ``groups_b``. Use it only where the pairs are the result asked for;
     ``operators.graph`` answers questions about the network without listing them.
     """
-    tiles = _tiles(members.select(group, F.col(item).alias("item")), group, block_size)
-    shared = (
-        tiles.select(F.posexplode("low_items").alias("index", "one"), "low_items", "high_items")
-        .select("one", F.explode(F.coalesce("high_items", _items_after("index"))).alias("other"))
-        .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared"))
-    )
+    pairs = pairs_within(members, group, item, block_size)
+    shared = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
     totals = members.groupBy(item).count()
     for side in "ab":
         shared = skew_join(shared, totals.toDF(f"item_{side}", f"groups_{side}"), f"item_{side}")
     return shared.select("item_a", "item_b", "shared", "groups_a", "groups_b")
 
 
+def pairs_within(
+    members: DataFrame, group: str, item: str, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Each group with every ``item_a`` < ``item_b`` in it; a large group is spread over tasks."""
+    return (
+        _tiles(members.select(group, F.col(item).alias("item")), group, block_size)
+        .select("*", F.posexplode("low_items").alias("index", "one"))
+        .withColumn("other", F.explode(F.coalesce("high_items", _items_after("index"))))
+        .selectExpr(group, "least(one, other) AS item_a", "greatest(one, other) AS item_b")
+    )
+
+
 def _items_after(index: str) -> Column:
     return F.slice("low_items", F.col(index) + 2, F.size("low_items"))
 
@@ -62,6 +68,7 @@ def _tiles(members: DataFrame, group: str, block_size: int) -> DataFrame:
             F.collect_list(F.when(~is_low, F.col("item"))).alias("high_items"),
         )
         .select(
+            group,
             "low_items",
             F.when(F.col("low") < F.col("high"), F.col("high_items")).alias("high_items"),
         )

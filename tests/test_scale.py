@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantmill.analytics import queries as analytics
 from grantmill.catalog import QUERIES
@@ -91,5 +92,18 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure, tm
     result = QUERIES[name](spark, feed_dir)
     assert_matches_sql(result, feed_dir, definition(name))
     final = plan_of(result).partition("== Initial Plan ==")[0]
-    joins = re.findall(rf"(?:SortMerge|ShuffledHash)Join(\S*) \[[^\]]*{hot}_id.*, Inner", final)
+    kind = "LeftOuter" if name == "patent_leads" else "Inner"
+    joins = re.findall(rf"(?:SortMerge|ShuffledHash)Join(\S*) \[[^\]]*{hot}_id.*, {kind}", final)
     assert joins and set(joins) == {"(skew=true)"}
+
+
+def test_the_leads_times_owners_of_one_patent_are_spread_over_the_tasks(spark, tmp_path):
+    feed_dir = write_feeds(
+        tmp_path,
+        patent_feed=[grant("hot"), grant("plain")],
+        inventor_feed=[inventor("hot", f"i{number}") for number in range(2000)],
+        assignee_feed=[owner("hot", f"c{number}") for number in range(2000)],
+    )
+    per_task = analytics.patent_leads(spark, feed_dir).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == 2000 * 2000 + 1 and max(sizes) < sum(sizes) / 4
