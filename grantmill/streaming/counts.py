@@ -16,10 +16,11 @@ from pyspark.sql.types import ArrayType, StructType
 
 from grantmill.analytics.countries import RACE_FROM, RIVALS
 from grantmill.cleaning.rules import clean_cpc, standing_grants
-from grantmill.operators.joins import matching, skew_join
+from grantmill.operators.joins import matching
 from grantmill.operators.rows import keep_first
 from grantmill.operators.totals import union_all
 from grantmill.schemas import LONG, RESULT_TABLES, TEXT, columns
+from grantmill.sources.scratch import materialize
 from grantmill.sources.versioned import VersionedTable
 from grantmill.streaming.job import StreamingJob
 from grantmill.tables import REPORTING_YEARS, Tables
@@ -119,17 +120,18 @@ class RaceCounts(_RunningCounts):
         first_year: int = RACE_FROM,
     ) -> StreamingQuery:
         """Follow a stream of grant records, with their inventors as ``tables`` has them now."""
-        residents = tables.inventor_countries.where(F.col("country").isin(*countries))
+        origins = (
+            tables.patent_countries.where(F.col("country").isin(*countries))
+            .groupBy("patent_id")
+            .agg(F.collect_set("country").alias("countries"))
+        )
+        # Stored once per start, so that no batch cleans the inventors again.
+        origins = materialize(origins, "race-origins")
         per_country = F.transform("countries", lambda code: F.struct("year", code.alias("country")))
         cells = F.when(F.col("year") >= first_year, per_country)
 
         def place(firsts: DataFrame) -> DataFrame:
-            mentions = matching(tables.inventor_mentions, firsts, "patent_id")
-            origins = (
-                skew_join(mentions, residents, "inventor_id")
-                .groupBy("patent_id")
-                .agg(F.collect_set("country").alias("countries"))
-            )
-            return firsts.join(origins, "patent_id", "left").withColumn("cells", cells)
+            known = matching(origins, firsts, "patent_id")
+            return firsts.join(known, "patent_id", "left").withColumn("cells", cells)
 
         return self._count(_grant_years(patent_feed), place)

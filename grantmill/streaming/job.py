@@ -1,5 +1,6 @@
 """What all streaming jobs share."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -8,7 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from grantmill.errors import MissingInputError
 from grantmill.sources.files import exists
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# No record is ever too late, so state grows with the patents and must live off the heap. These
+# apply wherever the session has no value of its own.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass
@@ -31,10 +39,21 @@ class StreamingJob:
             raise MissingInputError(f"{checkpoint} is gone; start the job on a new root")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        conf = self.spark.conf
+        own = {name: value for name, value in STATE_DEFAULTS.items() if not conf.get(name, None)}
+        if self.partitions:
+            own["spark.sql.shuffle.partitions"] = self.partitions
+        usual = {name: conf.get(name, None) for name in own}
         # A query copies the session's settings as it starts.
-        self.spark.conf.set(_PARTITIONS_SETTING, self.partitions or usual)
+        self._apply(own)
         try:
             return writer.start()
         finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual)
+            self._apply(usual)
+
+    def _apply(self, settings: Mapping[str, str | int | None]) -> None:
+        for name, value in settings.items():
+            if value is None:
+                self.spark.conf.unset(name)
+            else:
+                self.spark.conf.set(name, value)

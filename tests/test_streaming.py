@@ -1,6 +1,7 @@
 """Whatever the batches, their order and the restarts, a stream ends where the batch job does."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from grantmill.streaming.tables import (
     LatestPatents,
 )
 from tests.compare import assert_matches_sql, rows_of
-from tests.feeds import awkward_feeds, grant, write_feed, write_feeds
+from tests.feeds import awkward_feeds, grant, inventor, locations, write_feed, write_feeds
 
 # Each job's definition and the feeds that it follows.
 JOBS = {
@@ -108,3 +109,32 @@ def test_a_table_without_its_checkpoint_is_not_written_to(spark, tmp_path):
     grants = stream_feed(spark, str(tmp_path), "patent_feed")
     with pytest.raises(MissingInputError, match="checkpoint"):
         YearlyCounts(spark, str(tmp_path / "job")).start(grants)
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_goes_to_rocksdb_unless_the_session_chose_a_store(spark, tmp_path, chosen):
+    session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    if chosen:
+        session.conf.set(setting, f"org.apache.spark.sql.execution.streaming.state.{chosen}")
+    write_feed(tmp_path / "inbox" / "0.parquet", "patent_updates", [grant("1")])
+    job = LatestPatents(session, str(tmp_path / "job"), partitions=2)
+    job.start(stream_feed(session, str(tmp_path / "inbox"), "patent_updates")).awaitTermination()
+    settings = Path(job.root, "checkpoint", "offsets", "0").read_text()
+    assert re.findall(r"\w+StateStoreProvider", settings) == [chosen or "RocksDBStateStoreProvider"]
+    assert bool(session.conf.get(setting, None)) == bool(chosen)
+
+
+def test_the_race_reads_the_inventors_only_when_it_starts(spark, tmp_path):
+    feeds = dict(inventor_feed=[inventor("1", "a")], location_feed=locations("US"))
+    tables, inbox = clean_tables(spark, write_feeds(tmp_path, **feeds)), tmp_path / "inbox"
+    inbox.mkdir()
+    job = RaceCounts(spark, str(tmp_path / "job"), every="100 milliseconds")
+    query = job.start(stream_feed(spark, str(inbox), "patent_feed"), tables)
+    try:
+        (tmp_path / "inventor_feed.parquet").write_text("unreadable, made up for the test")
+        write_feed(tmp_path / "arriving.parquet", "patent_feed", [grant("1")])
+        (tmp_path / "arriving.parquet").rename(inbox / "0.parquet")
+        query.processAllAvailable()
+        assert rows_of(job.read()) == [(2020, "US", 1)]
+    finally:
+        query.stop()
