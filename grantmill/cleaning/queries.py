@@ -6,7 +6,7 @@ Jobs that store something do so in the warehouse at ``out_dir``, or else in a ne
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantmill.cleaning import quality
+from grantmill.cleaning import dates, quality
 from grantmill.cleaning.views import clean_tables
 from grantmill.operators.totals import union_all
 from grantmill.session import side_by_side
@@ -99,3 +99,8 @@ def inventor_conflicts(spark: SparkSession, feed_dir: str) -> DataFrame:
 def unreadable_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The shapes of the grant and filing dates that cleaning silently turns into null."""
     return quality.unreadable_dates(open_feeds(spark, feed_dir))
+
+
+def recover_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each patent's dates when US-style and compact ones are accepted too, and their formats."""
+    return dates.dates_and_formats(open_feeds(spark, feed_dir), dates.COMMON_FORMATS)

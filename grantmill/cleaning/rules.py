@@ -4,7 +4,7 @@ Where records of one id disagree, the first in file order wins as a whole: a lat
 fills its nulls.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.functions.parsing import parse_date
@@ -15,6 +15,11 @@ from grantmill.schemas import CLEAN_TABLES
 from grantmill.sources.feeds import Feeds
 
 
+def is_withdrawn() -> Column:
+    """Whether a grant record is withdrawn. A missing flag does not withdraw it."""
+    return F.col("withdrawn").eqNullSafe(1)
+
+
 def typed_grants(patent_feed: DataFrame) -> DataFrame:
     """Every grant record under its clean column names, with its date and its flag parsed."""
     return patent_feed.select(
@@ -24,12 +29,12 @@ def typed_grants(patent_feed: DataFrame) -> DataFrame:
         parse_date(F.col("patent_date")).alias("grant_date"),
         "patent_type",
         "num_claims",
-        F.col("withdrawn").eqNullSafe(1).alias("is_withdrawn"),
+        is_withdrawn().alias("is_withdrawn"),
     )
 
 
 def standing_grants(patent_feed: DataFrame) -> DataFrame:
-    """The grant records that are not withdrawn. A missing flag does not withdraw a record."""
+    """The grant records that are not withdrawn."""
     return typed_grants(patent_feed).where("NOT is_withdrawn").drop("is_withdrawn")
 
 

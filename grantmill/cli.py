@@ -8,19 +8,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantmill.analytics.patents import dataset_summary
 from grantmill.catalog import QUERIES
 from grantmill.cleaning.views import clean_tables
-from grantmill.errors import MissingColumnError, MissingInputError, StageError
+from grantmill.errors import MalformedFileError, MissingColumnError, MissingInputError, StageError
 from grantmill.plans import audit, stages
 from grantmill.plans.deliveries import AppendOnlyPatents, MergedPatents, PatentsByYear
 from grantmill.plans.refresh import STAGE_OUTPUTS, Refresh
-from grantmill.reports import text
+from grantmill.reports import publication, text
 from grantmill.reports.dashboard import Dashboard
-from grantmill.schemas import FEEDS
+from grantmill.schemas import FEEDS, SUMMARY
 from grantmill.session import side_by_side, start_session
-from grantmill.sources.delimited import TSV, read_numbered
+from grantmill.sources.delimited import TSV, Dialect, read_numbered
 from grantmill.sources.feeds import read_feed, stream_feed
+from grantmill.sources.files import read_text
 from grantmill.sources.scratch import Scratch
 from grantmill.sources.warehouse import Warehouse
 from grantmill.streaming import counts, tables
@@ -33,6 +33,7 @@ _POLICIES = {"append": AppendOnlyPatents, "merge": MergedPatents, "by-year": Pat
 
 _PANELS = {
     "charts": Dashboard.charts,
+    "overview": Dashboard.overview,
     "crossover": Dashboard.crossover,
     "technology-pie": Dashboard.technology_pie,
     "technology-trends": Dashboard.technology_trends,
@@ -51,19 +52,43 @@ _STREAMS = {
 }
 
 
+def _dialect(args: argparse.Namespace) -> Dialect:
+    formats = tuple(args.date_format or TSV.date_formats)
+    return replace(TSV, null_tokens=tuple(args.null_token), date_formats=formats)
+
+
+def _results(spark: SparkSession, folder: str) -> Warehouse:
+    """The latest edition of a published store, or else the warehouse in the folder."""
+    if publication.is_published(spark, folder):
+        return publication.latest_edition(spark, folder)
+    return Warehouse(spark, folder)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from raw tab-separated feeds to clean tables, results, exports and reports."""
     warehouse = Warehouse(spark, args.out)
-    job = Refresh(warehouse, args.raw, replace(TSV, null_tokens=tuple(args.null_token)))
-    if args.resume:
-        job.resume()
-    else:
-        job.run(args.stage or list(STAGE_OUTPUTS))
+    job = Refresh(warehouse, args.raw, _dialect(args))
+    progress = job.resume() if args.resume else job.run(args.stage or list(STAGE_OUTPUTS))
+    if "reporting" in progress.finished:
+        print(read_text(spark, warehouse.path("reports", "brief.txt")))
     if args.database:
         warehouse.publish(args.database)
     return audit.inventory(warehouse)
 
 
+def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn raw tab-separated feeds into clean CSV data sets, as far as the delivery goes."""
+    warehouse = Warehouse(spark, args.out)
+    return audit.cleaning_audit(warehouse, stages.clean(warehouse, args.raw, _dialect(args)))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the results and totals to a small store that serves dashboard, report and sql alone."""
+    edition = publication.publish_results(spark, Warehouse(spark, args.out).table, args.store)
+    stages.report(edition)
+    return audit.result_audit(edition)
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store raw tab-separated feeds as Parquet feeds in OUT/landed, without cleaning them."""
     warehouse, paths = Warehouse(spark, args.out), stages.delivered_feeds(spark, args.raw)
@@ -77,20 +102,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the stored clean tables and results."""
-    return Warehouse(spark, args.out).sql(args.text)
+    return _results(spark, args.out).sql(args.text)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give the data of the dashboard's charts, or of one of its wider panels."""
-    dashboard = Dashboard(Warehouse(spark, args.out), args.top, tuple(args.years))
+    dashboard = Dashboard(_results(spark, args.out), args.top, tuple(args.years))
     return _PANELS[args.panel](dashboard)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the text report of the stored results."""
-    warehouse = Warehouse(spark, args.out)
+    warehouse = _results(spark, args.out)
     sections = text.BRIEF_SECTIONS if args.brief else text.FULL_SECTIONS
-    lines = text.report_lines(dataset_summary(warehouse.tables()), warehouse.table, sections)
+    lines = text.report_lines(warehouse.table(SUMMARY), warehouse.table, sections)
     print(text.render(lines, sections))
 
 
@@ -136,9 +161,11 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--to", help="store the whole answer in this new Parquet folder")
         return added
 
-    refresh = command(_refresh)
-    refresh.add_argument("--raw", help="folder of the delivered .tsv files")
-    refresh.add_argument("--null-token", action="append", default=[], help="text that means null")
+    refresh, clean = command(_refresh), command(_clean)
+    for job in (refresh, clean):
+        job.add_argument("--raw", required=job is clean, help="folder of the delivered .tsv files")
+        job.add_argument("--null-token", action="append", default=[], help="text that means null")
+        job.add_argument("--date-format", action="append", help="in place of yyyy-MM-dd")
     refresh.add_argument("--database", help="also enter the tables in this catalog database")
     extent = refresh.add_mutually_exclusive_group()
     extent.add_argument("--resume", action="store_true", help="skip the stages already finished")
@@ -150,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--clean", help="folder of the data sets (default: OUT/clean)")
     load.add_argument("--mode", choices=stages.LOAD_MODES, default="overwrite")
 
+    command(_publish).add_argument("--store", required=True, help="folder of the published store")
+
     command(_sql).add_argument("text", help="a Spark SQL statement")
 
     dashboard = command(_dashboard)
@@ -183,7 +212,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         answer = args.run(start_session(), args)
-    except (StageError, MissingInputError, MissingColumnError) as error:
+    except (StageError, MissingInputError, MissingColumnError, MalformedFileError) as error:
         log.error("%s", error)
         return 1
     if answer is not None and args.to:

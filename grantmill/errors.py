@@ -9,6 +9,10 @@ class MissingColumnError(ValueError):
     """A delivered file's header lacks a wanted column."""
 
 
+class MalformedFileError(ValueError):
+    """A delivered file has no proper header line, or a record with broken quoting."""
+
+
 class StageError(RuntimeError):
     """A stage of the refresh failed; the cause is chained."""
 

@@ -1,17 +1,42 @@
 """Strict conversion of delivered text to typed values. What cannot be read becomes null."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, StringType
 
 from grantmill.functions.text import blank_to_null
 
+ISO_DATE = "yyyy-MM-dd"
+_DATE_PARTS = ISO_DATE.split("-")
+
 
 def parse_date(text: Column) -> Column:
     """A real Gregorian day from year 0001 on, written exactly as ``yyyy-MM-dd``."""
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
+def recover_date(text: Column, formats: Sequence[str]) -> Column:
+    """A struct of the date as ``iso`` text and the first ``format`` that fits; null if none does.
+
+    A format holds ``yyyy``, ``MM`` and ``dd`` once each, and otherwise no letters. It fits if the
+    whole text has its shape and names a real day.
+    """
+
+    def read(shape: str) -> Column:
+        if sorted(re.findall("yyyy|MM|dd|[A-Za-z]", shape)) != sorted(_DATE_PARTS):
+            raise ValueError(f"a date format needs yyyy, MM and dd and no other letters: {shape!r}")
+        pattern = "".join("[0-9]" if sign in "yMd" else rf"\x{{{ord(sign):x}}}" for sign in shape)
+        parts = (F.substring(text, shape.index(part) + 1, len(part)) for part in _DATE_PARTS)
+        iso = F.concat_ws("-", *parts)
+        fits = text.rlike(rf"\A{pattern}\z") & parse_date(iso).isNotNull()
+        return F.when(fits, F.struct(iso.alias("iso"), F.lit(shape).alias("format")))
+
+    return F.coalesce(*map(read, formats))
+
+
 def parse_integer(text: Column, kind: DataType | str = "int") -> Column:
     """A whole number that fits ``kind``. ``12.0`` counts, as spreadsheets export it that way."""
     digits = F.substring_index(text, ".", 1)

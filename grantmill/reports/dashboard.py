@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantmill.analytics import countries, technology
@@ -10,13 +10,21 @@ from grantmill.functions.text import short_label
 from grantmill.operators.ranking import sort_keys, top_list
 from grantmill.operators.totals import union_all
 from grantmill.reports.results import ALL_YEARS, leading
-from grantmill.schemas import RESULT_ORDER
+from grantmill.schemas import RESULT_ORDER, SUMMARY
 from grantmill.sources.warehouse import Warehouse
 from grantmill.tables import REPORTING_YEARS
 
 TOP_N_RANGE = (5, 50)
 LABEL_WIDTH = 40
 
+# How the totals and the two rivals are labelled.
+TOTAL_LABELS = {
+    "total_patents": "Total Patents",
+    "total_inventors": "Unique Inventors",
+    "total_companies": "Unique Companies",
+}
+RIVAL_LABELS = {"US": "USA", "CN": "China"}
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -83,3 +91,31 @@ class Dashboard:
             )
             for panel, (rows, label, value) in panels.items()
         )
+
+    def overview(self) -> DataFrame:
+        """The panels that the choices leave alone; a column that a panel does not use is null."""
+        summary, race = self.warehouse.result(SUMMARY), self._numbered("country_race")
+        totals = summary.select(F.posexplode(F.array(*TOTAL_LABELS))).select(
+            (F.col("pos") + 1).alias("position"),
+            F.get(F.lit(list(TOTAL_LABELS.values())), "pos").alias("label"),
+            F.col("col").alias("value"),
+        )
+        years = summary.select(F.posexplode(F.array("first_year", "last_year"))).dropna()
+        race = race.selectExpr("*", "country AS label", "patent_count AS value")
+        panels = {
+            "totals": totals,
+            "year_range": years.selectExpr("pos + 1 AS position", "col AS year"),
+            "country_race": race.replace(RIVAL_LABELS, subset=["label"]),
+            "crossover": self.crossover().selectExpr("1 AS position", "year"),
+            "country_leaders": self._numbered("country_leaders").withColumnsRenamed(
+                {"top_inventor": "label", "inventor_patents": "value"}
+            ),
+        }
+        stacked = union_all(rows.withColumn("panel", F.lit(name)) for name, rows in panels.items())
+        return stacked.select(
+            "panel", "position", "label", "country", "year", "value", "country_total"
+        )
+
+    def _numbered(self, result: str) -> DataFrame:
+        position = F.row_number().over(Window.orderBy(*sort_keys(RESULT_ORDER[result])))
+        return self.warehouse.result(result).withColumn("position", position)

@@ -4,8 +4,7 @@ Each stores the results that it needs in the warehouse at ``out_dir``, or else i
 folder, and then works from the stored results.
 """
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,16 +12,17 @@ from grantmill.analytics import countries, patents
 from grantmill.cleaning.views import open_tables
 from grantmill.reports import document, results, text
 from grantmill.reports.dashboard import Dashboard
+from grantmill.schemas import SUMMARY
 from grantmill.sources.scratch import Scratch, materialize
 from grantmill.sources.warehouse import Warehouse
-from grantmill.tables import Tables
 
 
-@contextmanager
-def _analysed(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> Iterator[Tables]:
+def _analysed(
+    spark: SparkSession, data_dir: str, out_dir: str | None, names: Iterable[str]
+) -> Warehouse:
     """Store the named results, cleaning what they have in common only once."""
-    tables = open_tables(warehouse.spark, data_dir)
-    with Scratch(warehouse.spark) as scratch:
+    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, out_dir)
+    with Scratch(spark) as scratch:
         tables.share(
             scratch,
             grants=["patent_id", "year"],
@@ -30,42 +30,48 @@ def _analysed(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> Iter
             companies=["company_id", "name", "country"],
         )
         results.store_results(warehouse, tables, names)
-        yield tables
+    return warehouse
 
 
 def json_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``reports/report.json`` and return its entries as read back."""
-    warehouse = Warehouse(spark, out_dir)
+    warehouse = _analysed(spark, data_dir, out_dir, [SUMMARY, *document.NEEDED_RESULTS])
     path = warehouse.path("reports", "report.json")
-    with _analysed(warehouse, data_dir, document.NEEDED_RESULTS) as tables:
-        report = document.report_document(patents.dataset_summary(tables), warehouse.table)
-        document.write_document(report, path)
+    report = document.report_document(warehouse.table(SUMMARY), warehouse.table)
+    document.write_document(report, path)
     return document.read_entries(spark, path)
 
 
-def _text(warehouse: Warehouse, data_dir: str, file: str, sections: tuple[str, ...]) -> DataFrame:
-    with _analysed(warehouse, data_dir, text.NEEDED_RESULTS) as tables:
-        lines = text.report_lines(patents.dataset_summary(tables), warehouse.table, sections)
-        lines = materialize(lines, "report-lines")
-    text.write_report(lines, warehouse.path("reports", file), sections)
+def _text(
+    spark: SparkSession, data_dir: str, out_dir: str | None, file: str, sections: tuple[str, ...]
+) -> DataFrame:
+    warehouse = _analysed(spark, data_dir, out_dir, [SUMMARY, *text.NEEDED_RESULTS])
+    lines = text.report_lines(warehouse.table(SUMMARY), warehouse.table, sections)
+    lines = materialize(lines, "report-lines")
+    text.write_reports(lines, {warehouse.path("reports", file): sections})
     return lines
 
 
 def text_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``reports/report.txt`` and return its data lines."""
-    return _text(Warehouse(spark, out_dir), data_dir, "report.txt", text.FULL_SECTIONS)
+    return _text(spark, data_dir, out_dir, "report.txt", text.FULL_SECTIONS)
 
 
 def brief_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``reports/brief.txt``, which ends with the rivals' latest counts; return its lines."""
-    return _text(Warehouse(spark, out_dir), data_dir, "brief.txt", text.BRIEF_SECTIONS)
+    return _text(spark, data_dir, out_dir, "brief.txt", text.BRIEF_SECTIONS)
 
 
 def dashboard_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The dashboard's charts for the top 15 and the years 2000 to 2025."""
-    warehouse = Warehouse(spark, out_dir)
-    with _analysed(warehouse, data_dir, [*document.NEEDED_RESULTS, "inventor_ranking"]):
-        return Dashboard(warehouse).charts()
+    needed = [*document.NEEDED_RESULTS, "inventor_ranking"]
+    return Dashboard(_analysed(spark, data_dir, out_dir, needed)).charts()
+
+
+def dashboard_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The dashboard's fixed panels: totals, the race with its crossover, and country leaders."""
+    needed = [SUMMARY, "country_race", "country_leaders"]
+    return Dashboard(_analysed(spark, data_dir, out_dir, needed)).overview()
 
 
 def recent_periods(spark: SparkSession, data_dir: str) -> DataFrame:

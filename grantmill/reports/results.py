@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantmill.analytics import companies, countries, inventors, patents, technology
 from grantmill.operators.ranking import top_list
 from grantmill.operators.totals import union_all
-from grantmill.schemas import RESULT_ORDER
+from grantmill.schemas import RESULT_ORDER, SUMMARY
 from grantmill.session import side_by_side
 from grantmill.sources.warehouse import Warehouse
 from grantmill.tables import REPORTING_YEARS, Tables
@@ -32,7 +32,7 @@ TECHNOLOGY_ANALYSES = {
     "country_specialisation": technology.country_specialisation,
     "technology_trends": technology.technology_trends,
 }
-ANALYSES = {**PATENT_ANALYSES, **TECHNOLOGY_ANALYSES}
+ANALYSES = {**PATENT_ANALYSES, **TECHNOLOGY_ANALYSES, SUMMARY: patents.dataset_summary}
 
 # The most rows that ``yearly_trends`` can have.
 ALL_YEARS = REPORTING_YEARS[1] - REPORTING_YEARS[0] + 1

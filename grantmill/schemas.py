@@ -84,10 +84,12 @@ FEED_FILES = {
     "cpc_feed": "g_cpc_current.tsv",
 }
 
-# Deliveries that follow the seven feeds: corrected grant records, and grant records still unparsed.
+# Deliveries that follow the seven feeds: corrected grant records, grant records still unparsed, and
+# the physical lines of a file of abstracts.
 LATER_FEEDS = {
     "patent_updates": FEEDS["patent_feed"],
     "patent_lines": columns(raw_text=TEXT),
+    "abstract_lines": columns(raw_text=TEXT),
 }
 
 CLEAN_TABLES = {
@@ -149,6 +151,12 @@ RESULT_TABLES = {
     "technology_trends": columns(year=INT, technology_area=TEXT, patent_count=LONG),
 }
 
+# The headline totals, which are stored beside the results.
+SUMMARY = "dataset_summary"
+SUMMARY_COLUMNS = columns(
+    total_patents=LONG, total_inventors=LONG, total_companies=LONG, first_year=INT, last_year=INT
+)
+
 # The order in which each result is shown and exported; a leading minus means descending.
 RESULT_ORDER = {
     "top_inventors": ("-patent_count", "inventor_id"),

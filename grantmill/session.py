@@ -1,7 +1,8 @@
 """Start a Spark session for the jobs, and run independent jobs side by side on it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,11 +25,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort, wherever every partition of a join's smaller side is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # No record is ever too late, so stream state grows with the patents and must live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -52,6 +48,16 @@ def side_by_side(
 
     Every job is waited for; the first failure, in the order of ``names``, is then raised.
     """
+    names = list(names)
+    with on_demand(spark, job, names) as result_of:
+        return {name: result_of(name) for name in names}
+
+
+@contextmanager
+def on_demand(
+    spark: SparkSession, job: Callable[[str], T], names: Iterable[str]
+) -> Iterator[Callable[[str], T]]:
+    """Start ``job`` for every name at once, and give a function that waits for just one result."""
     with ThreadPoolExecutor() as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
-    return {name: future.result() for name, future in running.items()}
+        yield lambda name: running[name].result()

@@ -7,22 +7,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from grantmill.errors import MissingColumnError, MissingInputError
-from grantmill.functions.parsing import parse_as
+from grantmill.errors import MalformedFileError, MissingColumnError, MissingInputError
+from grantmill.functions.parsing import ISO_DATE, parse_as
+from grantmill.functions.records import split_fields, unquote
 from grantmill.operators.totals import union_all
 from grantmill.session import side_by_side
 from grantmill.sources.files import DataFile, data_files, first_line, literal
 from grantmill.sources.scratch import Scratch
-from grantmill.sources.splitting import split_files
-
-# Cutting a file up and parsing the pieces is about this many times the work of just parsing it, and
-# never pays below this size.
-_SPLITTING_COST = 4
-_SMALLEST_SPLIT_FILE = 64 << 20
+from grantmill.sources.splitting import split_records
 
 # Whoever reads a written file back has to give all of it to one task.
 _RECORDS_PER_FILE = 500_000
@@ -33,21 +29,37 @@ class Dialect:
     """How delimited files are read.
 
     Only empty fields are null unless ``null_tokens`` names more, so Namibia's ``NA`` survives.
-    A file of more than ``split_above`` bytes never goes to one task; it is cut into pieces.
+    Cleaning reads a date by the first of ``date_formats`` that fits.
     """
 
     sep: str
     null_tokens: tuple[str, ...] = ()
-    split_above: int = 1 << 30
+    date_formats: tuple[str, ...] = (ISO_DATE,)
 
 
 TSV = Dialect("\t")
 CSV = Dialect(",")
 
 
-class _Header(NamedTuple):
-    names: tuple[str, ...]
-    crlf: bool
+class Delivery(NamedTuple):
+    """Every record of some files, how many there are, and how many of them are malformed.
+
+    Before its fields, a record has ``line_no``, which counts the records by file name and then row,
+    its ``file``, the ``start_line`` in that, and ``raw_text``. Only a malformed record has a raw
+    text, and all its fields are null.
+    """
+
+    records: DataFrame
+    size: int
+    malformed: int
+
+    def sound(self) -> DataFrame:
+        """``line_no`` and the fields of the records that could be read."""
+        return self.records.where("raw_text IS NULL").drop("file", "start_line", "raw_text")
+
+    def broken(self) -> DataFrame:
+        """The place and the raw text of the malformed records."""
+        return self.records.select("line_no", "file", "start_line", "raw_text").dropna()
 
 
 def write_delimited(
@@ -74,109 +86,135 @@ def read_written(
     spark: SparkSession, path: str, schema: StructType, dialect: Dialect = CSV
 ) -> DataFrame:
     """Read back what ``write_delimited`` wrote from rows of this schema."""
-    header = _Header(tuple(schema.names), crlf=False)
-    return _scan(spark, [path], header, dialect).select(*_values(header, schema, dialect))
+    texts = spark.read.csv(
+        literal(path),
+        schema=", ".join(f"{name} string" for name in schema.names),
+        sep=dialect.sep,
+        header=True,
+        multiLine=True,
+        lineSep="\n",
+        escape='"',
+        charToEscapeQuoteEscaping='"',
+    )
+    return texts.select(*(_value(F.col(field.name), field, dialect) for field in schema))
 
 
 def read_delimited(
     scratch: Scratch, path: str, schema: StructType, dialect: Dialect = CSV
 ) -> DataFrame:
+    """Like ``read_numbered``, with just the schema's columns."""
+    return read_numbered(scratch, path, schema, dialect).select(*schema.names)
+
+
+def read_numbered(
+    scratch: Scratch, path: str, schema: StructType, dialect: Dialect = TSV
+) -> DataFrame:
+    """``line_no`` and the fields of every record. A malformed one fails the read and is named."""
+    delivery = read_delivery(scratch, path, schema, dialect)
+    if delivery.malformed:
+        first = delivery.broken().orderBy("line_no").first()
+        raise MalformedFileError(
+            f"{path} has {delivery.malformed} record(s) with broken quoting;"
+            f" the first is on line {first.start_line} of {first.file}"
+        )
+    return delivery.sound()
+
+
+def read_delivery(
+    scratch: Scratch, path: str, schema: StructType, dialect: Dialect = TSV
+) -> Delivery:
     """Read a file, or a folder of files, picking the schema's columns by their header names.
 
-    A value that does not fit its type is null. The result can be used while ``scratch`` is open.
+    A value that does not fit its type is null. A ``line_no`` in the schema is taken from the files
+    that have one. The records can be used while ``scratch`` is open.
     """
-    return _records(scratch, path, schema, dialect).select(*schema.names)
+    fields = [name for name in schema.names if name != "line_no"]
+    files, seen = data_files(scratch.spark, path), Observation()
+    if not files:
+        raise MissingInputError(f"no delimited files at {path}")
+    parsed = union_all(
+        _records(scratch, [path] if len(alike) == len(files) else alike, header, schema, dialect)
+        for header, alike in _by_header(scratch.spark, files, dialect.sep, fields).items()
+    )
+    counts = F.count("*").alias("records"), F.count("raw_text").alias("malformed")
+    records = scratch.save(parsed.observe(seen, *counts))
+    numbered = (
+        records.join(scratch.save(_offsets(records)), ["file", "piece"])
+        .where("row + file_offset > 1")
+        .selectExpr(
+            "coalesce(line_no, row + offset) AS line_no",
+            "file_name AS file",
+            "coalesce(start_line, row + file_offset) AS start_line",
+            "raw_text",
+            *fields,
+        )
+    )
+    return Delivery(numbered, seen.get["records"] - len(files), seen.get["malformed"])
 
 
-def read_numbered(
-    scratch: Scratch, path: str, schema: StructType, dialect: Dialect = TSV
+def _records(
+    scratch: Scratch, paths: list[str], header: Sequence[str], schema: StructType, dialect: Dialect
 ) -> DataFrame:
-    """Like ``read_delimited``, with ``line_no`` counting the records by file name, then row."""
-    records = scratch.save(_records(scratch, path, schema, dialect))
-    file_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    records_so_far = F.sum("records").over(Window.orderBy(file_name, "piece"))
-    # The window sees one row per piece; the records themselves are never sorted or shuffled by it.
-    offsets = scratch.save(
+    text, malformed = F.col("text"), F.col("malformed")
+    records = split_records(scratch, paths, dialect.sep).withColumns(
+        {
+            "fields": F.when(~malformed, split_fields(text, dialect.sep)),
+            "raw_text": F.when(malformed, text),
+            "line_no": F.lit(None).cast("long"),
+        }
+    )
+    given = [field for field in schema if field.name in header]
+    texts = {field.name: unquote(F.get("fields", header.index(field.name))) for field in given}
+    values = {field.name: _value(F.col(field.name), field, dialect) for field in given}
+    return records.drop("text", "malformed").withColumns(texts).withColumns(values).drop("fields")
+
+
+def _offsets(records: DataFrame) -> DataFrame:
+    """What turns a piece's rows into places in its file, and in the delivery without headers.
+
+    The windows see one row per piece; the records themselves are never sorted by them.
+    """
+    return (
         records.groupBy("file", "piece")
         .agg(F.count("*").alias("records"), F.max("row").alias("last_row"))
-        .select("file", "piece", (records_so_far - F.col("last_row")).alias("offset"))
+        .withColumn("file_name", F.expr("url_decode(replace(file, '+', '%2B'))"))
+        .select(
+            "file",
+            "piece",
+            "file_name",
+            _before(Window.partitionBy("file_name").orderBy("piece")).alias("file_offset"),
+            (
+                _before(Window.orderBy("file_name", "piece"))
+                - F.dense_rank().over(Window.orderBy("file_name"))
+            ).alias("offset"),
+        )
     )
-    line_no = (F.col("row") + F.col("offset")).alias("line_no")
-    return records.join(offsets, ["file", "piece"]).select(line_no, *schema.names)
 
 
-def _records(scratch: Scratch, path: str, schema: StructType, dialect: Dialect) -> DataFrame:
-    """Typed records with their ``file``, its ``piece``, and a ``row`` that counts up in a piece."""
-    spark, scans = scratch.spark, []
-    files = data_files(spark, path)
-    if not files:
-        raise MissingInputError(f"no delimited files at {path}")
-
-    limit = _largest_whole_file(spark, files, dialect)
-    row = F.monotonically_increasing_id().alias("row")
-    for header, alike in _by_header(spark, files, dialect.sep).items():
-        if missing := [name for name in schema.names if name not in header.names]:
-            raise MissingColumnError(f"the header of {alike[0].path} lacks {', '.join(missing)}")
-        values = _values(header, schema, dialect)
-        if whole := [file.path for file in alike if file.size <= limit]:
-            texts = _scan(spark, [path] if len(whole) == len(files) else whole, header, dialect)
-            place = F.col("_metadata.file_name").alias("file"), F.lit(0).alias("piece")
-            scans.append(texts.select(*place, row, *values))
-        if oversized := [file.path for file in alike if file.size > limit]:
-            pieces = scratch.new_path()
-            split_files(spark, oversized, dialect.sep, pieces)
-            texts = _scan(spark, [pieces], header, dialect, of_pieces=True)
-            scans.append(texts.select("file", "piece", row, *values))
-    return union_all(scans)
-
-
-def _largest_whole_file(spark: SparkSession, files: Sequence[DataFile], dialect: Dialect) -> float:
-    """Above this size, one task would still be parsing a file long after the others are done."""
-    even_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
-    return min(max(_SPLITTING_COST * even_share, _SMALLEST_SPLIT_FILE), dialect.split_above)
+def _before(order: WindowSpec) -> Column:
+    return F.sum("records").over(order) - F.col("last_row")
 
 
 def _by_header(
-    spark: SparkSession, files: Sequence[DataFile], sep: str
-) -> dict[_Header, list[DataFile]]:
-    """Group files by header. The parts of one Spark write share theirs, so only one is opened."""
-    writes = defaultdict(list)
+    spark: SparkSession, files: Sequence[DataFile], sep: str, wanted: Sequence[str]
+) -> dict[tuple[str, ...], list[str]]:
+    """Group paths by header. The parts of one Spark write share theirs, so only one is opened."""
+    writes, groups = defaultdict(list), defaultdict(list)
     for file in files:
-        writes[re.sub(r"part-\d+-([0-9a-f-]{36})[^/]*$", r"\1", file.path)].append(file)
-    lines = side_by_side(spark, lambda write: first_line(spark, writes[write][0].path), writes)
-    groups = defaultdict(list)
-    for write, line in lines.items():
-        names = tuple(next(csv.reader([line], delimiter=sep)))
-        groups[_Header(names, crlf=line.endswith("\r"))] += writes[write]
+        writes[re.sub(r"part-\d+-([0-9a-f-]{36})[^/]*$", r"\1", file.path)].append(file.path)
+    lines = side_by_side(spark, lambda write: first_line(spark, writes[write][0]), writes)
+    for paths, line in zip(writes.values(), lines.values(), strict=True):
+        try:
+            header = tuple(next(csv.reader([line], delimiter=sep, strict=True)))
+        except csv.Error as error:
+            raise MalformedFileError(f"the header of {paths[0]} is broken: {error}") from error
+        if missing := [name for name in wanted if name not in header]:
+            raise MissingColumnError(f"the header of {paths[0]} lacks {', '.join(missing)}")
+        groups[header] += paths
     return groups
 
 
-def _scan(
-    spark: SparkSession,
-    paths: Sequence[str],
-    header: _Header,
-    dialect: Dialect,
-    of_pieces: bool = False,
-) -> DataFrame:
-    """All columns as text, named by their place, so that odd names of unwanted ones do no harm."""
-    fields = [f"field_{place} string" for place in range(len(header.names))]
-    return spark.read.csv(
-        list(map(literal, paths)),
-        schema=", ".join([*fields, "file string", "piece long"] if of_pieces else fields),
-        sep=dialect.sep,
-        header=not of_pieces,
-        multiLine=True,
-        lineSep="\r\n" if header.crlf else "\n",
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-    )
-
-
-def _values(header: _Header, schema: StructType, dialect: Dialect) -> list[Column]:
-    def value(field: StructField) -> Column:
-        text = F.col(f"field_{header.names.index(field.name)}")
-        if dialect.null_tokens:
-            text = F.when(~text.isin(*dialect.null_tokens), text)
-        return parse_as(text, field.dataType).alias(field.name)
-
-    return [value(field) for field in schema]
+def _value(text: Column, field: StructField, dialect: Dialect) -> Column:
+    if dialect.null_tokens:
+        text = F.when(~text.isin(*dialect.null_tokens), text)
+    return parse_as(text, field.dataType).alias(field.name)

@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that they work on any store that Spark can read."""
 
 import re
+from collections.abc import Iterable
 from contextlib import closing
 from posixpath import basename
 from typing import NamedTuple
@@ -9,6 +10,10 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from grantmill.errors import MalformedFileError
+
+_LONGEST_HEADER_BYTES = 1 << 20
+
 
 class DataFile(NamedTuple):
     """A delivered file: its full path, its size in bytes and when it last changed."""
@@ -30,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def any_matches(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in ``folder`` matches a relative path with wildcards."""
+    store, location = locate(spark, f"{literal(folder)}/{pattern}")
+    return bool(store.globStatus(location))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has committed. Half-written output has not."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -46,6 +57,22 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in store.globStatus(markers) or []]
 
 
+def complete_versions(spark: SparkSession, parent: str) -> list[str]:
+    """The paths of the committed folders ``v1``, ``v2`` and so on in ``parent``, oldest first."""
+    return [f"{parent}/v{number}" for number in _version_numbers(complete_folders(spark, parent))]
+
+
+def new_version(spark: SparkSession, parent: str) -> str:
+    """The path of the version after all that were ever begun in ``parent``."""
+    store, pattern = locate(spark, f"{literal(parent)}/v*")
+    begun = _version_numbers(entry.getPath().getName() for entry in store.globStatus(pattern) or [])
+    return f"{parent}/v{max(begun, default=0) + 1}"
+
+
+def _version_numbers(names: Iterable[str]) -> list[int]:
+    return sorted(int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name))
+
+
 def data_files(spark: SparkSession, path: str) -> list[DataFile]:
     """The file at ``path`` or the files in that folder, in name order, if not hidden or empty."""
     store, location = locate(spark, path)
@@ -71,8 +98,10 @@ def first_line(spark: SparkSession, path: str) -> str:
     codec, head = codecs.getCodec(location), b""
     stream = store.open(location)
     with closing(stream if codec is None else codec.createInputStream(stream)) as content:
-        while b"\n" not in head and (more := content.readNBytes(1024)):
+        while b"\n" not in head and (more := content.readNBytes(len(head) + 1024)):
             head += more
+            if len(head) > 2 * _LONGEST_HEADER_BYTES:
+                raise MalformedFileError(f"no line feed ends the header of {path}")
     return head.partition(b"\n")[0].decode("utf-8-sig")
 
 

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from grantmill.errors import MissingInputError
 from grantmill.operators.ranking import sort_keys
-from grantmill.schemas import CLEAN_TABLES, RESULT_ORDER, RESULT_TABLES
+from grantmill.schemas import CLEAN_TABLES, RESULT_ORDER, RESULT_TABLES, SUMMARY, SUMMARY_COLUMNS
 from grantmill.sources.delimited import write_delimited
 from grantmill.sources.feeds import no_rows
-from grantmill.sources.files import is_complete, write_text
+from grantmill.sources.files import complete_versions, new_version, write_text
 from grantmill.sources.scratch import new_folder, write_and_read
 from grantmill.tables import Tables
 
 log = logging.getLogger(__name__)
 
 SCHEMAS = {**CLEAN_TABLES, **RESULT_TABLES}
+_STORED = {**SCHEMAS, SUMMARY: SUMMARY_COLUMNS}
 
 
 class Warehouse:
@@ -27,7 +28,7 @@ class Warehouse:
 
         landed/<feed>.parquet   delivered feeds, typed and numbered
         clean/<table>           the clean data sets, as CSV
-        tables/<table>          clean tables and result tables
+        tables/<table>/v<n>     clean tables, results and totals; the highest whole version counts
         exports/<result>        results as CSV, in display order
         quarantine/<feed>       records that were set aside
         reports/                the JSON and text reports, and jobs' figures about themselves
@@ -45,7 +46,16 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether the table has been completely written."""
-        return is_complete(self.spark, self.path("tables", name))
+        return self.location(name) is not None
+
+    def location(self, name: str) -> str | None:
+        """The folder of a table's current version, if it has one."""
+        return next(reversed(complete_versions(self.spark, self.path("tables", name))), None)
+
+    def superseded(self) -> list[str]:
+        """The folders of all replaced versions; free to expire once their readers have finished."""
+        versions = (complete_versions(self.spark, self.path("tables", name)) for name in _STORED)
+        return [folder for own in versions for folder in own[:-1]]
 
     def require(self, names: Iterable[str]) -> None:
         """Fail at once, naming them, if any of these tables are missing."""
@@ -54,17 +64,24 @@ class Warehouse:
             raise MissingInputError(f"missing from {self.root}: {', '.join(missing)}")
 
     def save(self, name: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
-        """Store a table and return the stored copy. ``mode`` is one of Spark's save modes."""
-        return write_and_read(rows.to(SCHEMAS[name]), self.path("tables", name), mode)
+        """Store a table and return the stored copy. ``mode`` is one of Spark's save modes.
+
+        Overwriting adds a version, so the earlier rows stay readable until the new ones are whole.
+        """
+        rows = rows.to(_STORED[name])
+        if mode != "overwrite" and (current := self.location(name)):
+            return write_and_read(rows, current, mode)
+        return write_and_read(rows, new_version(self.spark, self.path("tables", name)))
 
     def table(self, name: str) -> DataFrame:
         """A stored table, which must exist."""
-        self.require([name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path("tables", name))
+        if (folder := self.location(name)) is None:
+            raise MissingInputError(f"missing from {self.root}: {name}")
+        return self.spark.read.schema(_STORED[name]).parquet(folder)
 
     def result(self, name: str) -> DataFrame:
         """A stored result, or no rows if it has not been built yet. Other failures are raised."""
-        return self.table(name) if self.has(name) else no_rows(self.spark, RESULT_TABLES[name])
+        return self.table(name) if self.has(name) else no_rows(self.spark, _STORED[name])
 
     def tables(self) -> Tables:
         """The stored clean tables, in the form that every analysis takes."""
@@ -94,7 +111,7 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Let this session's SQL read every stored table by name."""
-        for name in SCHEMAS:
+        for name in _STORED:
             if self.has(name):
                 self.table(name).createOrReplaceTempView(name)
 
@@ -107,8 +124,10 @@ class Warehouse:
         """Enter the stored tables in the catalog as external tables, for other tools to query."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         catalog = self.spark.catalog
-        for name in filter(self.has, SCHEMAS):
-            entry = f"{database}.{name}"
-            if not catalog.tableExists(entry):
-                catalog.createTable(entry, self.path("tables", name), "parquet", SCHEMAS[name])
+        for name in filter(self.has, _STORED):
+            entry, folder = f"{database}.{name}", self.location(name)
+            if catalog.tableExists(entry):
+                self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [entry, folder])
+            else:
+                catalog.createTable(entry, folder, "parquet", _STORED[name])
             catalog.refreshTable(entry)

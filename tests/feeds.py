@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -81,6 +82,22 @@ def write_raw(folder: Path, **feeds) -> str:
     return str(folder)
 
 
+def read_sequentially(body: str) -> list[tuple]:
+    """(number, start line, is sound, first two fields) of the records that follow a TSV header."""
+    field = r'"(?:[^"]|"")*"(?=\t|\r?\n)|(?!")[^\t\n]*?(?=\t|\r?\n)'
+    record = re.compile(rf"({field})(?:\t({field}))?(?:\t(?:{field}))*\r?\n")
+    rows, place, line = [], 0, 2
+    while place < len(body):
+        sound = record.match(body, place)
+        end = sound.end() if sound else body.index("\n", place) + 1
+        texts = sound.groups("") if sound else ("", "")
+        values = [text[1:-1].replace('""', '"') if text[:1] == '"' else text for text in texts]
+        if body[place:end] not in ("\n", "\r\n"):
+            rows.append((len(rows) + 1, line, bool(sound), *(value or None for value in values)))
+        place, line = end, line + body.count("\n", place, end)
+    return rows
+
+
 # Deliberately hostile values, made up for the tests.
 NO_BREAK = "\N{NO-BREAK SPACE}"
 ALPHA = "\N{MATHEMATICAL ITALIC SMALL ALPHA}"
@@ -174,4 +191,5 @@ def awkward_feeds(seed: int, size: int = 300) -> dict[str, list[dict]]:
         cpc_feed=feed(5 * size, code_record),
         patent_updates=updates + updates[::5],
         patent_lines=feed(size, line_record),
+        abstract_lines=feed(size, line_record),
     )

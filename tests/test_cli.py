@@ -23,7 +23,8 @@ def raw_dir(tmp_path):
 def test_refresh_then_ask(spark, raw_dir, warehouse, tmp_path, capsys):
     out = ["--out", warehouse.root]
     assert main(["refresh", "--raw", raw_dir, *out]) == 0
-    assert "technology_trends" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "technology_trends" in shown and "LATEST YEAR OF EACH" in shown
 
     assert main(["sql", *out, "SELECT upper(name) FROM top_companies"]) == 0
     assert "ACME" in capsys.readouterr().out
@@ -35,6 +36,13 @@ def test_refresh_then_ask(spark, raw_dir, warehouse, tmp_path, capsys):
     assert main(["report", *out, "--brief"]) == 0
     assert "  CN:          0 patents" in capsys.readouterr().out
 
+    store = str(tmp_path / "published")
+    assert main(["publish", *out, "--store", store]) == 0
+    assert main(["dashboard", "--out", store, "--panel", "overview"]) == 0
+    assert main(["report", "--out", store]) == 0
+    shown = capsys.readouterr().out
+    assert "|Unique Inventors" in shown and "Total Patents          : 2" in shown
+
     answer = str(tmp_path / "careers")
     assert main(["query", "inventor_careers", "--data", warehouse.root, "--to", answer]) == 0
     assert rows_of(spark.read.parquet(answer)) == [("a", 2, 2, 2020, 2021, 2, 2)]

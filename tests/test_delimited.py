@@ -7,27 +7,29 @@ from itertools import product
 
 import pytest
 
-from grantmill.errors import MissingColumnError, MissingInputError
+from grantmill.errors import MalformedFileError, MissingColumnError, MissingInputError
 from grantmill.schemas import INT, TEXT, columns
 from grantmill.sources.delimited import (
     CSV,
     TSV,
     read_delimited,
+    read_delivery,
     read_numbered,
     read_written,
     write_delimited,
 )
-from grantmill.sources.splitting import split_files
+from grantmill.sources.splitting import split_records
 from tests.compare import rows_of
-from tests.feeds import ALPHA
+from tests.feeds import ALPHA, read_sequentially
 
 PAIR = columns(id=TEXT, text=TEXT)
-SPLIT_EVERYTHING = replace(TSV, split_above=0)
+BLOCK_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
-@pytest.mark.parametrize("dialect", [CSV, TSV, SPLIT_EVERYTHING], ids=["csv", "tsv", "split"])
-def test_any_text_survives_a_round_trip(spark, scratch, tmp_path, dialect):
-    characters = f'"\\\t,\n\r #\0{ALPHA}'
+@pytest.mark.parametrize(("dialect", "block"), [(CSV, "1g"), (TSV, "1g"), (TSV, "9k")])
+def test_any_text_survives_a_round_trip(spark, scratch, tmp_path, configure, dialect, block):
+    configure({BLOCK_BYTES: block})
+    characters = f'"\\\t,\n\r #\0\ufeff{ALPHA}'
     texts = ["".join(chosen) for size in (1, 2, 3) for chosen in product(characters, repeat=size)]
     values = [*texts, "NA", "null", "007", "x" * 200_000, None]
     rows = spark.createDataFrame([(value, value) for value in values], PAIR)
@@ -47,24 +49,26 @@ def test_columns_are_picked_by_name_and_bad_values_become_null(scratch, tmp_path
     assert (None, 6) in rows_of(with_tokens)
 
 
-@pytest.mark.parametrize("dialect", [TSV, SPLIT_EVERYTHING], ids=["whole", "split"])
-def test_windows_files_and_odd_extra_columns_are_read(scratch, tmp_path, dialect):
+@pytest.mark.parametrize("block", ["1g", "7"])
+def test_windows_files_and_odd_extra_columns_are_read(scratch, tmp_path, configure, block):
+    configure({BLOCK_BYTES: block})
     path = tmp_path / "feed.tsv"
     content = '"id"\tfile\tfile\t\ttext\r\n1\t\t\t\t"a\nb\r\n"\r\n2\t\t\t\tc\r\n'
     path.write_bytes(content.encode("utf-8-sig"))
-    assert rows_of(read_numbered(scratch, str(path), PAIR, dialect)) == [
+    assert rows_of(read_numbered(scratch, str(path), PAIR)) == [
         (1, "1", "a\nb\r\n"), (2, "2", "c")
     ]
 
 
-def test_records_are_numbered_by_file_name_then_row(scratch, tmp_path):
+def test_records_are_numbered_by_file_name_then_row(scratch, tmp_path, configure):
     (tmp_path / "b.tsv").write_text("id\ttext\n" + "".join(f"{n}\tx\n" for n in range(5, 40)))
     (tmp_path / "a!.tsv.gz").write_bytes(gzip.compress(b"id\ttext\n3\t\n4\t"))
     (tmp_path / "a [1]+.tsv").write_text('id\ttext\n1\t"two\nlines"\n2\t\n')
     (tmp_path / "c.tsv").write_text("id\ttext\n")
     (tmp_path / "0.tsv").write_text("")
-    for dialect in (TSV, replace(TSV, split_above=100)):
-        records = read_numbered(scratch, str(tmp_path), PAIR, dialect)
+    for block in ("1g", "100"):
+        configure({BLOCK_BYTES: block})
+        records = read_numbered(scratch, str(tmp_path), PAIR)
         assert rows_of(records, "line_no", "id") == [(n, str(n)) for n in range(1, 40)]
 
 
@@ -103,15 +107,49 @@ def test_a_large_file_reads_the_same_wherever_it_is_cut(scratch, tmp_path, confi
     path.write_bytes(
         "".join(f"{field(a)}\t{field(b)}\n" for a, b in [PAIR.names, *records]).encode()
     )
-    configure({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
-    numbered = read_numbered(scratch, str(path), PAIR, SPLIT_EVERYTHING)
+    configure({BLOCK_BYTES: str(block_bytes)})
+    numbered = read_numbered(scratch, str(path), PAIR)
     assert rows_of(numbered) == [(n, *record) for n, record in enumerate(records, start=1)]
 
 
-def test_a_large_file_really_becomes_many_pieces(spark, tmp_path, configure):
+def test_a_large_file_really_becomes_many_pieces(scratch, tmp_path, configure):
     path = tmp_path / "feed.tsv"
     path.write_text("id\ttext\n" + '1\t"two\nlines"\n' * 700)
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    split_files(spark, [str(path)], "\t", str(tmp_path / "pieces"))
-    sizes = [piece.stat().st_size for piece in (tmp_path / "pieces").rglob("part-*")]
-    assert len(sizes) == 10 and max(sizes) < 1100
+    configure({BLOCK_BYTES: "1000"})
+    pieces = split_records(scratch, [str(path)], "\t").groupBy("piece").count().collect()
+    assert len(pieces) == 10 and max(piece["count"] for piece in pieces) < 75
+
+
+def test_a_gzip_file_is_cut_into_pieces_once_it_is_unpacked(scratch, tmp_path):
+    path = tmp_path / "feed.tsv.gz"
+    path.write_bytes(gzip.compress(b"id\ttext\n" + b'1\t"two\nlines"\n' * 70_000))
+    records = split_records(scratch, [str(path)], "\t")
+    assert rows_of(records.selectExpr("count(DISTINCT piece)", "count(*)")) == [(3, 70_001)]
+
+
+def test_an_unclosed_quote_is_named_and_swallows_nothing(scratch, tmp_path):
+    path = tmp_path / "feed.tsv"
+    path.write_text('id\ttext\n1\t"open\n' + "".join(f"{n}\tx\n" for n in range(2, 8)))
+    delivery = read_delivery(scratch, str(path), PAIR)
+    assert (delivery.size, delivery.malformed, delivery.sound().count()) == (7, 1, 6)
+    assert rows_of(delivery.broken()) == [(1, "feed.tsv", 2, '1\t"open')]
+    with pytest.raises(MalformedFileError, match="line 2 of feed.tsv"):
+        read_numbered(scratch, str(path), PAIR)
+
+
+@pytest.mark.parametrize("block", ["1g", "53"])
+def test_broken_quoting_reads_as_it_would_line_by_line(scratch, tmp_path, configure, block):
+    signs = random.Random(block).choices('"\n\t\ra\ufeff', [5, 6, 2, 1, 3, 1], k=4000)
+    body, path = "".join(signs) + '\n"\t"' + "no quote\n" * 40, tmp_path / "feed.tsv"
+    path.write_bytes(f"id\ttext\n{body}".encode())
+    configure({BLOCK_BYTES: block})
+    records = read_delivery(scratch, str(path), PAIR).records
+    read = records.selectExpr("line_no", "start_line", "raw_text IS NULL", "id", "text")
+    assert rows_of(read) == read_sequentially(body)
+
+
+@pytest.mark.parametrize("content", ["id\ttext\r" * 500_000, 'id\ttext\t"open\n1\tx"\n'], ids="ab")
+def test_a_header_that_never_ends_is_an_error(scratch, tmp_path, content):
+    (tmp_path / "feed.tsv").write_bytes(content.encode())
+    with pytest.raises(MalformedFileError, match="header of .*feed.tsv"):
+        read_numbered(scratch, str(tmp_path), PAIR)

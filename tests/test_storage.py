@@ -31,11 +31,23 @@ def test_an_unbuilt_result_is_empty_but_a_damaged_one_is_an_error(warehouse, lis
         warehouse.table("top_countries")
     warehouse.save("top_countries", listed)
     # Deliberately corrupt content, made up for the test.
-    Path(warehouse.path("tables", "top_countries", "part-9.parquet")).write_text("not Parquet")
+    Path(warehouse.location("top_countries"), "part-9.parquet").write_text("not Parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         warehouse.result("top_countries").collect()
 
 
+def test_a_failed_rewrite_leaves_the_earlier_table_readable(warehouse, listed):
+    warehouse.save("top_countries", listed)
+    failing = listed.selectExpr("country", "bigint(raise_error('power cut')) AS patent_count")
+    with pytest.raises(Exception, match="power cut"):
+        warehouse.save("top_countries", failing)
+    assert rows_of(warehouse.result("top_countries")) == rows_of(listed)
+    earlier = warehouse.location("top_countries")
+    warehouse.save("top_countries", warehouse.table("top_countries").where("country = 'US'"))
+    assert rows_of(warehouse.result("top_countries")) == [("US", 9)]
+    assert warehouse.superseded() == [earlier]
+
+
 def test_stored_tables_answer_to_their_names_in_sql(spark, warehouse, listed):
     warehouse.save("top_countries", listed)
     assert warehouse.sql("SELECT sum(patent_count) FROM top_countries").first()[0] == 19
