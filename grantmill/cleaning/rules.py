@@ -152,6 +152,17 @@ RULES = {
 }
 MAIN_FEED = {table: feeds[0] for table, (_, feeds) in RULES.items()}
 
+# The columns without which no rule has any use for a record.
+ESSENTIAL = {
+    "patent_feed": ["patent_id"],
+    "abstract_feed": ["patent_id"],
+    "application_feed": ["patent_id"],
+    "inventor_feed": ["inventor_id"],
+    "assignee_feed": ["assignee_id"],
+    "location_feed": ["location_id"],
+    "cpc_feed": ["patent_id", "cpc_section"],
+}
+
 
 def clean_table(feeds: Feeds, name: str) -> DataFrame:
     """Apply one table's rule to its feeds."""

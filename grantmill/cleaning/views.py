@@ -38,7 +38,7 @@ class FeedTables(Tables):
 
 def clean_tables(spark: SparkSession, feed_dir: str) -> Tables:
     """The clean tables as views of a folder of Parquet feeds."""
-    return FeedTables(open_feeds(spark, feed_dir))
+    return FeedTables(open_feeds(spark, feed_dir, rules.ESSENTIAL))
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:

@@ -1,7 +1,7 @@
 """Raw feeds that have already been landed as Parquet, read at rest or as they arrive."""
 
-from collections.abc import Callable
-from functools import cache, partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +37,25 @@ def read_as_delivered(spark: SparkSession, feed_dir: str, name: str) -> DataFram
     return spark.read.schema(feed_schema(name)).parquet(f"{feed_dir}/{name}.parquet")
 
 
-def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    """A feed as the cleaning rules take it, with null in place of empty text."""
-    return without_blanks(read_as_delivered(spark, feed_dir, name))
+def read_feed(
+    spark: SparkSession, feed_dir: str, name: str, filled: Sequence[str] = ()
+) -> DataFrame:
+    """A feed as the cleaning rules take it, with null in place of empty text.
+
+    Records without text in the ``filled`` columns are left out. Parquet can apply that test to the
+    delivered columns, but not once their blanks have become nulls.
+    """
+    records = read_as_delivered(spark, feed_dir, name)
+    for column in filled:
+        records = records.where(f"{column} != ''")
+    return without_blanks(records)
 
 
-def open_feeds(spark: SparkSession, feed_dir: str) -> Feeds:
+def open_feeds(
+    spark: SparkSession, feed_dir: str, filled: Mapping[str, Sequence[str]] | None = None
+) -> Feeds:
     """The feeds in a folder. Each is opened on first use, so unused ones need not exist."""
-    return cache(partial(read_feed, spark, feed_dir))
+    return cache(lambda name: read_feed(spark, feed_dir, name, (filled or {}).get(name, ())))
 
 
 def stream_feed(

@@ -45,7 +45,7 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, configure,
         ("line_no", "patent_id", "filing_date"),
         ("line_no", "patent_id", "cpc_sequence", "cpc_section"),
     }
-    assert "EqualTo(cpc_sequence,0)" in plan
+    assert "EqualTo(cpc_sequence,0)" in plan and "Not(EqualTo(cpc_section,))" in plan
 
 
 def test_top_lists_per_group_are_cut_before_the_shuffle(spark, sample_dir):
