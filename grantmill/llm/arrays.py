@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Windows winnowed at a time, which bounds the memory that a very long sequence takes.
+_STRIPE = 1 << 15
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 # The increment and the two multipliers of the SplitMix64 generator.
 _SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -104,19 +106,29 @@ def winnow(values: np.ndarray, offsets: np.ndarray, gram: int, window: int) -> A
     the same place (Schleimer, Wilkerson and Aiken, 2003). Each anchor comes with the span from
     ``start`` to ``end`` that its windows cover.
     """
-    grams = gram_hashes(values, gram)
-    chosen = grams & ~_LOW_HALF
-    chosen |= np.arange(len(grams), dtype=np.uint64)
-    for shift in _doublings(window - gram + 1):
-        chosen = np.minimum(chosen[:-shift], chosen[shift:])
+    stripes = range(0, max(1, len(values) - window + 1), _STRIPE)
+    choices = (_choices(values, first, gram, window) for first in stripes)
+    changes, positions, keys = map(np.concatenate, zip(*choices, strict=True))
 
     limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    edges = np.unique(np.concatenate([run_starts(chosen), offsets, limits]))
+    edges = np.unique(np.concatenate([changes[run_starts(positions)], offsets, limits]))
     sequence = np.searchsorted(offsets, edges[:-1], "right") - 1
     inside = edges[:-1] < limits[sequence]
     start, end = edges[:-1][inside], edges[1:][inside] + window - 1
-    position = (chosen[start] & _LOW_HALF).astype(np.int64)
-    return Anchors(sequence[inside], position, grams[position].view(np.int64), start, end)
+    choice = np.searchsorted(changes, start, "right") - 1
+    return Anchors(sequence[inside], positions[choice], keys[choice], start, end)
+
+
+def _choices(values: np.ndarray, first: int, gram: int, window: int) -> tuple[np.ndarray, ...]:
+    """In one stripe: the windows that choose anew, and the position and hash of their gram."""
+    grams = gram_hashes(values[first : first + _STRIPE + window - 1], gram)
+    chosen = grams & ~_LOW_HALF
+    chosen |= np.arange(len(grams), dtype=np.uint64)
+    for shift in _doublings(window - gram + 1):
+        chosen = np.minimum(chosen[:-shift], chosen[shift:])
+    changes = run_starts(chosen)
+    positions = (chosen[changes] & _LOW_HALF).view(np.int64)
+    return changes + first, positions + first, grams[positions].view(np.int64)
 
 
 def _doublings(width: int) -> Iterator[int]:

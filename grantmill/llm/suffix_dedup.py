@@ -115,7 +115,7 @@ def _segments(texts: DataFrame, gram: int, window: int) -> DataFrame:
         return [doc_ids, found.key[first], starts[first], ends[first + uses - 1], uses]
 
     schema = f"{texts.select('doc_id').schema.toDDL()}, anchor long, start int, end int, uses int"
-    return map_slices(texts, winnow_bytes, schema, slice_bytes=SHARD_BYTES)
+    return map_slices(texts, winnow_bytes, schema)
 
 
 def _sorted_out(variants: DataFrame, window: int) -> DataFrame:

@@ -15,7 +15,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
 
 from grantmill.llm.arrays import offsets_of, owners, ranges, run_starts, sums
 from grantmill.llm.runtime import identified_texts, map_slices
@@ -95,6 +94,9 @@ def read_piece_scores(path: str) -> dict[bytes, float]:
     A merge-based model stores ranks where a unigram model stores log-probabilities. Its pieces get
     probabilities by Zipf's law, so counts come close to its own but need not equal them.
     """
+    # Imported here, so that executors can do without it.
+    from sentencepiece import SentencePieceProcessor
+
     model = SentencePieceProcessor(model_file=path)
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
     ids = [no for no in range(len(model)) if not any(is_kind(no) for is_kind in special)]
