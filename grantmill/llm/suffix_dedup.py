@@ -84,11 +84,12 @@ def _repeated_spans(
         .agg(F.first("excerpt").alias("excerpt"), (F.count("*") > 1).alias("copied"))
         .withColumn("size", F.length("excerpt"))
     )
+    crowded = (F.col("load") > anchor_bytes) & F.lit(len(grams) > 1)
     loads = work.save(
         variants.groupBy("anchor")
         .agg(F.sum(F.col("size") + 1).alias("load"), F.every("copied").alias("settled"))
         .where(~F.col("settled"))
-        .select("anchor", (F.col("load") > anchor_bytes).alias("crowded"))
+        .select("anchor", crowded.alias("crowded"))
     )
 
     found = variants.where("copied").selectExpr("digest", "0 AS first", "size AS last")
@@ -104,12 +105,13 @@ def _repeated_spans(
 
 def _segments(texts: DataFrame, gram: int, window: int) -> DataFrame:
     """The span of each segment, its anchor, and at how many places its windows chose that."""
+    grid = _SEGMENT_GRID if gram < window else 1
 
     def winnow_bytes(batch):
         data, offsets = text_bytes(batch["text"])
         found = winnow(data, offsets, gram, window)
         starts, ends = found.start - offsets[found.sequence], found.end - offsets[found.sequence]
-        first = run_starts(found.sequence, found.key, starts // _SEGMENT_GRID)
+        first = run_starts(found.sequence, found.key, starts // grid)
         uses = np.diff(first, append=len(starts))
         doc_ids = batch["doc_id"].take(found.sequence[first])
         return [doc_ids, found.key[first], starts[first], ends[first + uses - 1], uses]
