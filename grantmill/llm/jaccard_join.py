@@ -1,12 +1,14 @@
 """Exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Pairs are found by count-vector R-trees (``rtree``) and verified on the sets. To give each tree only
-documents that can match, three steps come first, none of which can lose a pair:
+documents that can match, four steps come first, none of which can lose a pair:
 
 1. A document with too many shingles of its own matches nothing. Counting a fixed share of the hash
    range proves that for most documents.
 2. Documents with the same set are replaced by one representative.
-3. Similar sets share one of their rarest shingles (the prefix filter). Each such shingle has a
+3. So are *twins*, such as the pages of one template: sets of one size that differ only in shingles
+   that nothing else has. They are equally similar to every other set.
+4. Similar sets share one of their rarest shingles (the prefix filter). Each such shingle has a
    *home*, its smallest document, and a set is sent to the homes of its shingles.
 
 A home with too many sets is divided into parts, and each pair of parts is a task of its own.
@@ -75,14 +77,17 @@ class JaccardJoin:
             return linking.tile_forest(tile["id"].to_numpy(), tile["copies"].to_numpy(), links)
 
         with Workspace(docs.sparkSession) as work:
-            sizes, members, tiles = self._tiles(work, identified_texts(docs))
+            sizes, members, sets = self._distinct_sets(work, identified_texts(docs))
+            twins = work.save(linking.with_representatives(sets))
+            tiles = self._tiles(work, work.save(linking.only_representatives(sets, twins)))
             forest = work.save(map_groups(tiles, _TILE, link_tile, linking.FOREST_SCHEMA))
-            classes = sizes.join(linking.link_classes(work, members, forest), "id", "left")
+            linked = self._twins_apart(linking.link_classes(work, twins, forest), sets)
+            classes = sizes.join(skew_join(members, linked, "representative", "left"), "id", "left")
             result = classes.selectExpr(
                 "id AS doc_id",
                 "size AS n_shingles",
-                "coalesce(component_id, id) AS component_id",
-                "coalesce(n_links, 0) AS n_links",
+                "coalesce(component_id, representative, id) AS component_id",
+                "coalesce(n_links, copies - 1, 0) AS n_links",
             )
             return work.keep(result, "similarity-classes")
 
@@ -101,7 +106,8 @@ class JaccardJoin:
             return [ends.min(axis=0), ends.max(axis=0), similarity]
 
         with Workspace(docs.sparkSession) as work:
-            _, members, tiles = self._tiles(work, identified_texts(docs))
+            _, members, sets = self._distinct_sets(work, identified_texts(docs))
+            tiles = self._tiles(work, sets)
             schema = "left_id long, right_id long, similarity double"
             links = work.keep(map_groups(tiles, _TILE, list_tile, schema), "similar-pairs")
             copies = members.where("id != representative").drop("copies")
@@ -116,21 +122,35 @@ class JaccardJoin:
         ratio = self._ratio
         return F.expr(f"size * {ratio.denominator - ratio.numerator} DIV {ratio.denominator}")
 
-    def _tiles(self, work: Workspace, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Every set's size, the documents that may match, and their representatives in tiles."""
+    def _distinct_sets(self, work: Workspace, texts: DataFrame) -> tuple[DataFrame, ...]:
+        """Every set's size, the documents that may match, and the distinct sets among those."""
         probed = work.save(self._probed(texts))
         suspects = texts.join(self._not_ruled_out(probed), "doc_id", "left_semi")
         sets = work.save(self._sets(suspects.groupBy("doc_id").agg(F.max("text").alias("text"))))
         members = work.save(linking.with_representatives(sets))
         distinct = work.save(linking.only_representatives(sets, members))
-        homes = work.save(self._homes(distinct))
+        return probed.select("id", "size"), members, work.save(self._trimmed(distinct))
 
+    def _twins_apart(self, classes: DataFrame, sets: DataFrame) -> DataFrame:
+        """Take back the links among twins whose own shingles keep them below the threshold."""
+        ratio = self._ratio
+        similar = f"shared * {ratio.denominator} >= (2 * size - shared) * {ratio.numerator}"
+        own = sets.selectExpr("id", "copies AS own_copies", f"{similar} AS alike")
+        return classes.join(own, "id").selectExpr(
+            "id AS representative",
+            "if(alike, n_links, n_links - copies + own_copies) AS n_links",
+            "if(alike OR n_links >= copies, component_id, id) AS component_id",
+        )
+
+    def _tiles(self, work: Workspace, sets: DataFrame) -> DataFrame:
+        """Each set in every tile that its part of each of its homes takes part in."""
+        homes = work.save(self._homes(sets))
         visits = homes.select("id", "size", "homes", F.explode("homes").alias("home"))
         weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
         parts = visits.groupBy("home").agg(F.ceil(weight / self.part_shingles).alias("parts"))
-        tiles = (
-            skew_join(visits, parts, "home")
-            .join(distinct, "id")
+        return (
+            skew_join(visits.drop("size"), parts, "home")
+            .join(sets, "id")
             .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
             .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .selectExpr(
@@ -140,11 +160,11 @@ class JaccardJoin:
                 "part",
                 "id",
                 "copies",
+                "size",
                 "shingles",
                 "filter(homes, other -> other < home) AS earlier_homes",
             )
         )
-        return probed.select("id", "size"), members, tiles
 
     def _probed(self, texts: DataFrame) -> DataFrame:
         """Each set's size, and its shingles in a share of the hash range well above the spare."""
@@ -179,21 +199,28 @@ class JaccardJoin:
         sets = map_slices(texts, build_sets, "id long, digest binary, shingles array<long>")
         return sets.where(F.size("shingles") > 0)
 
-    def _homes(self, sets: DataFrame) -> DataFrame:
-        """(id, size, homes) of the sets whose prefix of rarest shingles meets another's."""
+    def _trimmed(self, sets: DataFrame) -> DataFrame:
+        """The sets that share enough shingles, with only those, rarest first, and their digest."""
         holdings = sets.selectExpr(
-            "id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
+            "id", "copies", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
         )
         shared = holdings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-        by_rarity = (
+        by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+        digest = F.array(*(F.xxhash64(F.lit(half), "size", "shingles") for half in range(2)))
+        return (
             skew_join(holdings, shared, "shingle")
-            .groupBy("id", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+            .groupBy("id", "copies", "size")
+            .agg(by_rarity.alias("shingles"), F.count("*").alias("shared"))
+            .where(F.col("size") - F.col("shared") <= self._spare())
+            .withColumn("digest", digest)
         )
+
+    def _homes(self, sets: DataFrame) -> DataFrame:
+        """(id, size, homes) of the sets whose prefix of rarest shingles meets another's."""
         # Unshared shingles are the rarest: they use up places in the prefix and meet nothing.
-        places = self._spare() + 1 - (F.col("size") - F.size("shared"))
-        prefix = F.slice("shared.shingle", 1, F.greatest(places, F.lit(0)).cast("int"))
-        prefixes = by_rarity.select("id", "size", F.explode(prefix).alias("shingle"))
+        places = self._spare() + 1 - (F.col("size") - F.col("shared"))
+        prefix = F.slice("shingles", 1, places.cast("int"))
+        prefixes = sets.select("id", "size", F.explode(prefix).alias("shingle"))
         meetings = (
             prefixes.groupBy("shingle")
             .agg(F.min("id").alias("home"), F.count("*").alias("holders"))
@@ -211,14 +238,15 @@ class JaccardJoin:
         low_rows, high_rows = np.flatnonzero(part == low), np.flatnonzero(part == high)
         if not len(low_rows) or not len(high_rows):
             return
-        tree = CountTree(points[low_rows])
-        facing = tree if low[0] == high[0] else CountTree(points[high_rows])
+        sizes = tile["size"].to_numpy()
+        tree = CountTree(points[low_rows], sizes[low_rows])
+        facing = tree if low[0] == high[0] else CountTree(points[high_rows], sizes[high_rows])
         for left, right in tree.candidates(facing, ratio):
             left, right = low_rows[left], high_rows[right]
             first_meeting = earlier_homes.overlaps(left, right) == 0
             left, right = left[first_meeting], right[first_meeting]
             shared = shingles.overlaps(left, right)
-            union = shingles.sizes[left] + shingles.sizes[right] - shared
+            union = sizes[left] + sizes[right] - shared
             linked = shared * ratio.denominator >= union * ratio.numerator
             yield left[linked], right[linked], shared[linked] / union[linked]
 

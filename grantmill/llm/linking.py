@@ -23,17 +23,20 @@ EDGES_PER_TASK = 1_000_000
 
 
 def with_representatives(items: DataFrame) -> DataFrame:
-    """(id, representative, copies): the smallest id with the same ``digest``, and their number."""
-    groups = items.groupBy("digest").agg(
-        F.min("id").alias("representative"), F.count("*").alias("copies")
-    )
+    """(id, representative, copies): the smallest id with the same ``digest``, and their number.
+
+    Items that already stand for several bring their own ``copies``.
+    """
+    copies = F.sum("copies") if "copies" in items.columns else F.count("*")
+    summary = F.min("id").alias("representative"), copies.alias("copies")
+    groups = items.groupBy("digest").agg(*summary)
     return skew_join(items.select("id", "digest"), groups, "digest").drop("digest")
 
 
 def only_representatives(items: DataFrame, members: DataFrame) -> DataFrame:
     """The items that represent their copies, with the number of those in ``copies``."""
     chosen = members.where("id = representative").select("id", "copies")
-    return items.drop("digest").join(chosen, "id")
+    return items.drop("digest", "copies").join(chosen, "id")
 
 
 def tile_forest(
@@ -54,14 +57,14 @@ def tile_forest(
 def link_classes(
     scratch: Scratch, members: DataFrame, forest: DataFrame, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
-    """(id, n_links, component_id) for every member; its copies count as linked with it."""
+    """The members with ``n_links`` and ``component_id``; a member's copies count as linked."""
     degrees = forest.groupBy("id").agg(F.sum("n_links").alias("outside"))
     linked = degrees.join(_components(scratch, forest, edges_per_task), "id")
     joined = skew_join(
         members, linked.withColumnRenamed("id", "representative"), "representative", "left"
     )
     return joined.selectExpr(
-        "id",
+        *members.columns,
         "copies - 1 + coalesce(outside, 0) AS n_links",
         "coalesce(component_id, representative) AS component_id",
     )

@@ -7,7 +7,8 @@ draws its left half's blocks from its own without replacement, a multivariate hy
 The shards thus get the source counts of a global shuffle, though nothing is sorted globally. Each
 shard takes its own range of every source's permuted blocks, and shuffles them locally.
 
-Only tables with one row per source pass through a single task.
+Only tables with one row per source pass through a single task. A node of the tree holds a count for
+each source, which suits thousands of sources but not millions.
 """
 
 import math

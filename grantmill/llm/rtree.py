@@ -36,9 +36,10 @@ def count_vectors(tokens: np.ndarray, offsets: np.ndarray, groups: int) -> np.nd
 class CountTree:
     """Points in nested boxes; box ``i`` holds the level below from entry ``i * FANOUT`` on."""
 
-    def __init__(self, points: np.ndarray):
+    def __init__(self, points: np.ndarray, sizes: np.ndarray):
+        """A set's size may exceed its point's sum by the tokens that no other set has."""
         self.order = _packing_order(points, np.arange(len(points)))
-        sizes = points.sum(axis=1, dtype=np.int64)[self.order]
+        sizes = sizes[self.order]
         self.levels = [Boxes(points[self.order], sizes, sizes)]
         while len((below := self.levels[-1]).corner) > 1:
             firsts = np.arange(0, len(below.corner), FANOUT)

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from grantmill.llm import queries
 from grantmill.llm.jaccard_join import JaccardJoin
@@ -63,6 +64,19 @@ def test_the_threshold_is_inclusive_and_repeated_rows_are_one_document(spark):
     assert rows_of(result, "doc_id", "component_id", "n_links") == classes
 
 
+def test_the_pages_of_a_template_cost_their_number_and_not_their_pairs(spark):
+    def pages(first, count, template, own_words):
+        endings = "".join(f", concat('own{word}-', id)" for word in range(own_words))
+        text = f"concat_ws(' ', '{' '.join(prose(template, 44))}'{endings}) AS text"
+        return spark.range(first, first + count).selectExpr("id AS doc_id", text)
+
+    alike, apart = pages(0, 50_000, 1, own_words=1), pages(50_000, 900, 2, own_words=8)
+    around = pages(60_001, 900, 3, own_words=8)
+    classes = JaccardJoin().classes(alike.union(apart).union(around).union(pages(60_000, 1, 3, 0)))
+    kinds = classes.groupBy("n_links").agg(F.count("*"), F.count_distinct("component_id"))
+    assert rows_of(kinds) == [(0, 900, 900), (1, 900, 1), (900, 1, 1), (49_999, 50_000, 1)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert JaccardJoin().classes(documents(spark, [])).collect() == []
 
@@ -71,7 +85,7 @@ def test_the_tree_gives_exactly_the_pairs_that_the_bound_allows():
     points = np.random.default_rng(0).poisson(np.arange(1, 301)[:, None] / 9 + 1, (300, 16))
     shared = np.minimum(points[:, None], points[None]).sum(axis=2)
     union = points.sum(axis=1)[:, None] + points.sum(axis=1) - shared
-    tree = CountTree(points)
+    tree = CountTree(points, points.sum(axis=1))
     blocks = tree.candidates(tree, Fraction(4, 5))
     found = sorted(sorted(pair) for block in blocks for pair in np.column_stack(block).tolist())
     assert found == np.argwhere(np.triu(5 * shared >= 4 * union, 1)).tolist() != []
