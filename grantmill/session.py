@@ -14,6 +14,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A refresh compiles a few hundred stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application owns the session, so generated classes need no class loader of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # These apply wherever the cluster or the caller has not chosen a value.

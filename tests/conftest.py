@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The tests run many tiny queries, whose time goes into setting them up.
             "spark.default.parallelism": "2",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
