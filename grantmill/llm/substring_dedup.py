@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.llm.arrays import gram_hashes, owners, winnow
+from grantmill.llm.arrays import (
+    Anchors,
+    gram_hashes,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    scramble,
+    winnow,
+)
 from grantmill.llm.runtime import Workspace, identified_texts, list_column, map_slices
 from grantmill.llm.spans import SPANS_TYPE, Runs, spans_by_document, with_excerpts, without_bytes
 from grantmill.llm.words import Words
@@ -55,11 +64,27 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def _seeds(texts: DataFrame, window: int) -> DataFrame:
-    """Each anchor with its context: the first word, the words before the anchor, and the bytes."""
+    """Each anchor with its context: the first word, the words before the anchor, and the bytes.
+
+    Periodic text has one context over and over. It is listed once per document, and ``echoes`` says
+    how many words later it comes again.
+    """
 
     def winnow_words(batch):
         words = Words(batch["text"])
-        found = winnow(words.hashes(), words.offsets, max(1, window // 3), window)
+        hashes = words.hashes()
+        found = winnow(hashes, words.offsets, max(1, window // 3), window)
+        # A context is less than two windows long, so its first and last window tell it apart.
+        windows, last = gram_hashes(hashes, window), found.end - window
+        content = scramble(windows[found.start] + (last - found.start).view(np.uint64))
+        content += windows[last]
+        order = np.argsort(content, kind="stable")
+        firsts = run_starts(content[order], found.sequence[order])
+        counts, in_text_order = np.diff(firsts, append=len(order)) - 1, np.argsort(order[firsts])
+        firsts, counts = firsts[in_text_order], counts[in_text_order]
+
+        later = found.start[order[ranges(firsts + 1, counts)]]
+        found = Anchors(*(values[order[firsts]] for values in found))
         first_byte = words.byte_offsets[found.sequence]
         return [
             batch["doc_id"].take(found.sequence),
@@ -68,9 +93,10 @@ def _seeds(texts: DataFrame, window: int) -> DataFrame:
             found.position - found.start,
             words.starts[found.start] - first_byte,
             words.ends[found.end - 1] - first_byte,
+            list_column(offsets_of(counts), later - np.repeat(found.start, counts)),
         ]
 
-    schema = "doc_id long, anchor long, word int, lead int, start int, end int"
+    schema = "doc_id long, anchor long, word int, lead int, start int, end int, echoes array<int>"
     return map_slices(texts, winnow_words, schema)
 
 
@@ -118,10 +144,11 @@ def _extended(pairs: DataFrame, window: int) -> DataFrame:
             [still_open + to_document[rows[still_open]], seeds], ["start", "seed"]
         )
         listed = list_column(np.searchsorted(still_open, own.offsets), windows)
-        return [batch["doc_id"], batch["first_id"], left + to_document, right + to_document, listed]
+        carried = batch.select(["doc_id", "first_id", "echoes"]).columns
+        return [*carried, left + to_document, right + to_document, listed]
 
     schema = (
-        "doc_id long, first_id long, start long, end long,"
+        "doc_id long, first_id long, echoes array<int>, start long, end long,"
         " open array<struct<start: long, seed: long>>"
     )
     return map_slices(pairs, extend_matches, schema, column="excerpt")
@@ -129,9 +156,14 @@ def _extended(pairs: DataFrame, window: int) -> DataFrame:
 
 def _repeats(matches: DataFrame, window: int) -> DataFrame:
     extended = matches.where(F.col("end") - F.col("start") >= window).drop("open")
-    reseeded = _in_several_documents(matches.select("doc_id", F.inline("open")), "seed")
+    reseeded = _in_several_documents(matches.select("doc_id", "echoes", F.inline("open")), "seed")
     whole_windows = reseeded.withColumn("end", F.col("start") + window).drop("seed")
-    return extended.unionByName(whole_windows).where("doc_id > first_id").drop("first_id")
+    return (
+        extended.unionByName(whole_windows)
+        .where("doc_id > first_id")
+        .withColumn("shift", F.explode(F.array_prepend("echoes", 0)))
+        .selectExpr("doc_id", "start + shift AS start", "end + shift AS end")
+    )
 
 
 def _cut(rows: DataFrame) -> DataFrame:

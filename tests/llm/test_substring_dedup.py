@@ -41,6 +41,12 @@ def test_repeats_are_maximal_and_the_rest_keeps_its_spacing_and_columns(spark):
     ]
 
 
+def test_a_very_long_periodic_text_is_matched_by_its_one_context(spark):
+    rows = [(1, "la " * 60), (2, "la " * 10**6 + "end")]
+    result = remove_repeated_passages(documents(spark, rows))
+    assert rows_of(result, "doc_id", "removed") == [(1, []), (2, [(0, 10**6)])]
+
+
 def test_different_texts_under_one_id_each_get_a_row(spark):
     passage = " ".join(prose(1, 200))
     rows = [(1, passage), (1, "short"), (2, passage), (2, None), (2, "a b")]
