@@ -2,8 +2,9 @@
 
 A token's probability is that of its class times its own within the class, so a step costs one class
 list and one class instead of the vocabulary. Documents are laid side by side in *lanes* and read in
-windows. The state is carried from window to window and cleared only where a document ends; training
-propagates errors back to the start of the window. Lanes are the last axis of every array.
+windows. The state is carried from window to window and cleared only where a document ends. Scoring
+keeps each document in one lane; training cuts the text into equal lanes, and propagates errors back
+to the start of the window. Lanes are the last axis of every array.
 """
 
 import heapq
@@ -20,7 +21,7 @@ END = 0
 WINDOW = 32
 _PADDING = -1
 _MAX_LANES = 384
-# Lanes are kept this long where possible, so that little text still gives many updates.
+# Training keeps lanes this long where possible, so that little text still gives many updates.
 _LANE_TOKENS = 4096
 _IMPOSSIBLE = -1e4
 
@@ -90,9 +91,9 @@ class Network:
 
     def log_likelihoods(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log-probability of each document; its tokens must close with ``END``."""
-        grid, cells = _lanes(tokens, offsets, lane_tokens=WINDOW)
+        grid, cells = _document_lanes(tokens, offsets)
         scores, state = np.zeros(grid.shape, self.vector.dtype), self.empty_state(len(grid))
-        for steps, inputs, targets in _windows(grid):
+        for steps, inputs, targets in _windows(grid, WINDOW * _MAX_LANES // len(grid)):
             after = self._read(inputs, state).after
             output, window_scores = _Output(self, after, targets), np.zeros(targets.size)
             window_scores[output.cells] = output.log_probabilities()
@@ -158,11 +159,13 @@ class Trainer:
         self._rate, self._steps = learning_rate, 0
         self._mean, self._square = np.zeros((2, len(start.vector)), start.vector.dtype)
 
-    def learn(self, tokens: np.ndarray, offsets: np.ndarray) -> None:
+    def learn(self, tokens: np.ndarray) -> None:
         """Read the documents once, with steps that shrink towards the end."""
-        grid, _ = _lanes(tokens, offsets, _LANE_TOKENS)
-        state = self.network.empty_state(len(grid))
-        for steps, inputs, targets in _windows(grid):
+        lanes = min(_MAX_LANES, math.ceil(len(tokens) / _LANE_TOKENS))
+        padded = np.pad(tokens, (0, -len(tokens) % lanes), constant_values=_PADDING)
+        grid = padded.reshape(lanes, -1)
+        state = self.network.empty_state(lanes)
+        for steps, inputs, targets in _windows(grid, WINDOW):
             slope, state = self.network.gradient(inputs, targets, state)
             self._steps += 1
             self._mean += max(0.1, 1 / self._steps) * (slope - self._mean)
@@ -219,12 +222,10 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _lanes(
-    tokens: np.ndarray, offsets: np.ndarray, lane_tokens: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _document_lanes(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pack whole documents into lanes of about equal length; also return each token's cell."""
     lengths = np.diff(offsets)
-    count = min(_MAX_LANES, math.ceil(len(tokens) / max(lengths.max(), lane_tokens)))
+    count = min(_MAX_LANES, math.ceil(len(tokens) / lengths.max()))
     shortest, places = [(0, lane) for lane in range(count)], np.empty((len(lengths), 2), np.int64)
     for document in np.argsort(-lengths, kind="stable").tolist():
         places[document] = used, lane = shortest[0]
@@ -235,11 +236,11 @@ def _lanes(
     return grid, cells
 
 
-def _windows(grid: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def _windows(grid: np.ndarray, width: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For each window: its steps, the tokens read, and the tokens to predict."""
     last = np.full(len(grid), END)
-    for start in range(0, grid.shape[1], WINDOW):
-        steps = slice(start, start + WINDOW)
+    for start in range(0, grid.shape[1], width):
+        steps = slice(start, start + width)
         targets = np.ascontiguousarray(grid[:, steps].T)
         yield steps, np.maximum(np.vstack([last, targets[:-1]]), END), targets
         last = targets[-1]

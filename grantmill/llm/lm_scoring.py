@@ -200,7 +200,7 @@ def _averaged_pass(
         for batch in batches:
             parts = (_token_keys(part["text"])[0] for part in slices(batch))
             tokens = np.concatenate([vocabulary.value.encode(keys)[1] for keys in parts])
-            trainer.learn(tokens, np.append(0, np.flatnonzero(tokens == END) + 1))
+            trainer.learn(tokens)
             read += len(tokens)
         if read:
             weights = trainer.network.vector

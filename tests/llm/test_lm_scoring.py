@@ -56,7 +56,7 @@ def unigram_rows(training, scored) -> list[tuple]:
 
 def test_state_is_carried_across_windows_but_not_across_documents(network):
     random = np.random.default_rng(1)
-    texts = [[*random.integers(1, 6, size), END] for size in (150, 0, 40, 3, 70, 31, 32)]
+    texts = [[*random.integers(1, 6, size), END] for size in (9000, 0, 5000, 3, 70, 4500, 32)]
     scores = network.log_likelihoods(np.concatenate(texts), offsets_of([*map(len, texts)]))
     assert scores == pytest.approx([step_by_step(network, text) for text in texts])
 
