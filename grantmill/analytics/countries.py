@@ -26,7 +26,8 @@ RACE_FROM = 1990
 
 def top_countries(tables: Tables, n: int = LISTED_COUNTRIES) -> DataFrame:
     """The ``n`` countries whose inventors appear on the most patents."""
-    counts = tables.patent_countries.groupBy("country").agg(F.count("*").alias("patent_count"))
+    patents = F.count("patent_id").alias("patent_count")
+    counts = tables.linked_countries.groupBy("country").agg(patents)
     return top_k(counts, RESULT_ORDER["top_countries"], n)
 
 

@@ -177,6 +177,7 @@ def _offsets(records: DataFrame) -> DataFrame:
     return (
         records.groupBy("file", "piece")
         .agg(F.count("*").alias("records"), F.max("row").alias("last_row"))
+        .coalesce(1)
         .withColumn("file_name", F.expr("url_decode(replace(file, '+', '%2B'))"))
         .select(
             "file",

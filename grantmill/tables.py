@@ -100,11 +100,16 @@ class Tables:
         """(inventor_id, country) of the inventors that have a country."""
         return self.inventors.select("inventor_id", "country").where("country IS NOT NULL")
 
+    @cached_property
+    def linked_countries(self) -> DataFrame:
+        """Distinct (patent_id, country) of the inventor links, those without a patent included."""
+        placed = skew_join(self.inventor_mentions, self.inventor_countries, "inventor_id")
+        return placed.select("patent_id", "country").distinct()
+
     @cached_property
     def patent_countries(self) -> DataFrame:
         """Distinct (patent_id, country), from inventors at any position."""
-        placed = skew_join(self.inventor_mentions, self.inventor_countries, "inventor_id")
-        return _per_patent(placed, "country")
+        return self.linked_countries.where("patent_id IS NOT NULL")
 
     @cached_property
     def inventor_counts(self) -> DataFrame:

@@ -3,10 +3,11 @@
 from datetime import date
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from grantmill.functions import numbers, text
-from grantmill.functions.parsing import parse_date, parse_integer
+from grantmill.functions.parsing import parse_date, parse_integer, recover_date
 from grantmill.functions.technology import technology_area
 from grantmill.sources.grant_lines import parse_grant_lines
 from tests.feeds import ALPHA, BAD_DATES, NO_BREAK
@@ -25,6 +26,15 @@ def test_only_exact_and_real_dates_parse(spark):
     check(spark, parse_date, {**valid, **dict.fromkeys([*BAD_DATES, "1900-02-29", "", None])})
 
 
+def test_the_first_format_that_names_a_real_day_applies(spark):
+    formats = ["MM.dd.yyyy", "dd.MM.yyyy"]
+    cases = {"02.01.2020": ("2020-02-01", formats[0]), "13.01.2020": ("2020-01-13", formats[1])}
+    unfit = ["2020-01-02", "02x01x2020", "2.1.2020", "30.02.2020", "01.01.0000", None]
+    check(spark, lambda written: recover_date(written, formats), {**cases, **dict.fromkeys(unfit)})
+    with pytest.raises(ValueError, match="dd MMM yyyy"):
+        recover_date(F.lit(""), ["dd MMM yyyy"])
+
+
 def test_integers_may_end_in_zero_decimals_and_must_fit(spark):
     valid = {"12": 12, "12.00": 12, "-0": 0, "0" * 20 + "7": 7, "-2147483648": -(2**31)}
     invalid = ["2147483648", "2.5", "12.", "+1", " 1", "1\n", "1e3", "n/a", "１２", "", None]

@@ -5,9 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from grantmill.errors import MissingInputError
 from grantmill.reports import document, queries, text
 from grantmill.reports.dashboard import Dashboard
-from grantmill.schemas import RESULT_TABLES
+from grantmill.reports.publication import latest_edition, publish_results
+from grantmill.schemas import RESULT_TABLES, SUMMARY, SUMMARY_COLUMNS
+from grantmill.sources.feeds import no_rows
 from grantmill.sources.grant_lines import parse_patent_lines
 from grantmill.sources.warehouse import Warehouse
 from tests.compare import rows_of
@@ -142,3 +145,30 @@ def test_malformed_lines_are_quarantined_with_their_text(spark, warehouse, tmp_p
     parse_patent_lines(spark, write_feeds(tmp_path, patent_lines=lines), warehouse.root)
     held = spark.read.parquet(warehouse.path("quarantine", "patent_lines"))
     assert rows_of(held) == [(2, '"2\tbroken')]
+
+
+def test_a_stopped_publication_leaves_the_earlier_edition_in_service(spark, tmp_path):
+    store = str(tmp_path / "store")
+
+    def results_with(patents, failing=None):
+        def result(name):
+            if name == failing:
+                raise OSError("power cut")
+            if name == SUMMARY:
+                return spark.createDataFrame([(patents, 0, 0, None, None)], SUMMARY_COLUMNS)
+            return no_rows(spark, RESULT_TABLES[name])
+
+        return result
+
+    def served():
+        overview = Dashboard(latest_edition(spark, store)).overview()
+        return overview.where("label = 'Total Patents'").first().value
+
+    with pytest.raises(MissingInputError, match="nothing has been published"):
+        served()
+    publish_results(spark, results_with(1), store)
+    with pytest.raises(OSError, match="power cut"):
+        publish_results(spark, results_with(2, failing="country_race"), store)
+    assert served() == 1
+    publish_results(spark, results_with(3), store)
+    assert served() == 3
