@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.llm.arrays import merge_spans, offsets_of, run_starts, winnow
+from grantmill.llm.arrays import Anchors, merge_spans, offsets_of, run_starts, winnow
 from grantmill.llm.runtime import Workspace, identified_texts, map_partitions, map_slices
 from grantmill.llm.spans import SPANS_TYPE, Runs, spans_by_document, with_excerpts, without_bytes
 from grantmill.llm.suffix_array import MAX_BYTES, common_prefixes, suffix_array
@@ -30,8 +30,6 @@ from grantmill.operators.joins import skew_join
 # Small anchors are sorted together in shards of about this size, which fit the processor's cache.
 SHARD_BYTES = 1 << 16
 MAX_ANCHOR_BYTES = MAX_BYTES - SHARD_BYTES
-# Periodic text chooses one anchor over and over; its segments end at multiples of this.
-_SEGMENT_GRID = 2048
 
 
 def remove_repeated_bytes(
@@ -105,13 +103,12 @@ def _repeated_spans(
 
 def _segments(texts: DataFrame, gram: int, window: int) -> DataFrame:
     """The span of each segment, its anchor, and at how many places its windows chose that."""
-    grid = _SEGMENT_GRID if gram < window else 1
 
     def winnow_bytes(batch):
         data, offsets = text_bytes(batch["text"])
         found = winnow(data, offsets, gram, window)
         starts, ends = found.start - offsets[found.sequence], found.end - offsets[found.sequence]
-        first = run_starts(found.sequence, found.key, starts // grid)
+        first = _segment_starts(found, window if gram < window else 1)
         uses = np.diff(first, append=len(starts))
         doc_ids = batch["doc_id"].take(found.sequence[first])
         return [doc_ids, found.key[first], starts[first], ends[first + uses - 1], uses]
@@ -120,6 +117,19 @@ def _segments(texts: DataFrame, gram: int, window: int) -> DataFrame:
     return map_slices(texts, winnow_bytes, schema)
 
 
+def _segment_starts(found: Anchors, step: int) -> np.ndarray:
+    """Which of the anchors' occurrences begin a segment: all of them, except in periodic text.
+
+    That chooses one anchor over and over. Its first and last occurrence hold the surroundings, and
+    those between are joined ``step`` bytes at a time, so they give the same segments everywhere.
+    """
+    firsts = run_starts(found.sequence, found.key)
+    counts = np.diff(firsts, append=len(found.key))
+    cells = (found.start - np.repeat(found.start[firsts + (counts > 1)], counts)) // step
+    cells[firsts + counts - 1] += 1
+    return run_starts(found.sequence, found.key, cells)
+
+
 def _sorted_out(variants: DataFrame, window: int) -> DataFrame:
     """(digest, first, last): the spans of each segment that occur twice in its shard."""
 
