@@ -16,7 +16,7 @@ _BLOCK = re.compile(rf"(?i)</?(?:{'|'.join(BLOCK_ELEMENTS)})(?=[\s/>]){_TAG_REST
 _TAG = re.compile(rf"<[a-zA-Z/!?]{_TAG_REST}")
 _TITLE = re.compile(r"(?i)<title\b[^<>]*>([^<]*)")
 _LINK = re.compile(r"""(?i)<a(?:\s[^<>]*?)?\shref\s*=\s*(?:"([^"<]*)"|'([^'<]*)'|([^\s<>]+))""")
-_OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
+_OVERLONG_ENTITY = re.compile(r"&#\d{20,};?")
 
 
 class Page(NamedTuple):
@@ -29,7 +29,7 @@ class Page(NamedTuple):
 
 def read_page(markup: str) -> Page:
     """Drop comments, scripts, styles and tags, resolve entities and collapse white space."""
-    shown = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", _HIDDEN.sub("", markup))
+    shown = _OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", _HIDDEN.sub("", markup))
     lines = (_plain(_TAG.sub("", block)) for block in _BLOCK.split(shown) if block)
     title = _TITLE.search(shown)
     links = [html.unescape("".join(forms)) for forms in _LINK.findall(shown)]
