@@ -133,18 +133,19 @@ def read_delivery(
     if not files:
         raise MissingInputError(f"no delimited files at {path}")
     parsed = union_all(
-        _records(scratch, [path] if len(alike) == len(files) else alike, header, schema, dialect)
+        _records(scratch, alike, header, schema, dialect)
         for header, alike in _by_header(scratch.spark, files, dialect.sep, fields).items()
     )
     counts = F.count("*").alias("records"), F.count("raw_text").alias("malformed")
     records = scratch.save(parsed.observe(seen, *counts))
     numbered = (
         records.join(scratch.save(_offsets(records)), ["file", "piece"])
+        .withColumn("start_line", _start_line(records))
         .where("row + file_offset > 1")
         .selectExpr(
             "coalesce(line_no, row + offset) AS line_no",
             "file_name AS file",
-            "coalesce(start_line, row + file_offset) AS start_line",
+            "start_line",
             "raw_text",
             *fields,
         )
@@ -153,10 +154,14 @@ def read_delivery(
 
 
 def _records(
-    scratch: Scratch, paths: list[str], header: Sequence[str], schema: StructType, dialect: Dialect
+    scratch: Scratch,
+    files: Sequence[DataFile],
+    header: Sequence[str],
+    schema: StructType,
+    dialect: Dialect,
 ) -> DataFrame:
     text, malformed = F.col("text"), F.col("malformed")
-    records = split_records(scratch, paths, dialect.sep).withColumns(
+    records = split_records(scratch, files, dialect.sep).withColumns(
         {
             "fields": F.when(~malformed, split_fields(text, dialect.sep)),
             "raw_text": F.when(malformed, text),
@@ -192,26 +197,34 @@ def _offsets(records: DataFrame) -> DataFrame:
     )
 
 
+def _start_line(records: DataFrame) -> Column:
+    """A record's line in its file, from whatever ``split_records`` has told about it."""
+    counted = F.sum("lines").over(Window.partitionBy("file", "piece").orderBy("row"))
+    told = {"start_line": F.col("start_line"), "lines": counted - F.col("lines") + 1}
+    known = [line for column, line in told.items() if column in records.columns]
+    return F.coalesce(*known, F.expr("row + file_offset"))
+
+
 def _before(order: WindowSpec) -> Column:
     return F.sum("records").over(order) - F.col("last_row")
 
 
 def _by_header(
     spark: SparkSession, files: Sequence[DataFile], sep: str, wanted: Sequence[str]
-) -> dict[tuple[str, ...], list[str]]:
-    """Group paths by header. The parts of one Spark write share theirs, so only one is opened."""
+) -> dict[tuple[str, ...], list[DataFile]]:
+    """Group files by header. The parts of one Spark write share theirs, so only one is opened."""
     writes, groups = defaultdict(list), defaultdict(list)
     for file in files:
-        writes[re.sub(r"part-\d+-([0-9a-f-]{36})[^/]*$", r"\1", file.path)].append(file.path)
-    lines = side_by_side(spark, lambda write: first_line(spark, writes[write][0]), writes)
-    for paths, line in zip(writes.values(), lines.values(), strict=True):
+        writes[re.sub(r"part-\d+-([0-9a-f-]{36})[^/]*$", r"\1", file.path)].append(file)
+    lines = side_by_side(spark, lambda write: first_line(spark, writes[write][0].path), writes)
+    for alike, line in zip(writes.values(), lines.values(), strict=True):
         try:
             header = tuple(next(csv.reader([line], delimiter=sep, strict=True)))
         except csv.Error as error:
-            raise MalformedFileError(f"the header of {paths[0]} is broken: {error}") from error
+            raise MalformedFileError(f"the header of {alike[0].path} is broken: {error}") from error
         if missing := [name for name in wanted if name not in header]:
-            raise MissingColumnError(f"the header of {paths[0]} lacks {', '.join(missing)}")
-        groups[header] += paths
+            raise MissingColumnError(f"the header of {alike[0].path} lacks {', '.join(missing)}")
+        groups[header] += alike
     return groups
 
 

@@ -18,6 +18,7 @@ from grantmill.sources.delimited import (
     read_written,
     write_delimited,
 )
+from grantmill.sources.files import data_files
 from grantmill.sources.splitting import split_records
 from tests.compare import rows_of
 from tests.feeds import ALPHA, read_sequentially
@@ -112,18 +113,22 @@ def test_a_large_file_reads_the_same_wherever_it_is_cut(scratch, tmp_path, confi
     assert rows_of(numbered) == [(n, *record) for n, record in enumerate(records, start=1)]
 
 
+def records_of(scratch, path):
+    return split_records(scratch, data_files(scratch.spark, str(path)), "\t")
+
+
 def test_a_large_file_really_becomes_many_pieces(scratch, tmp_path, configure):
     path = tmp_path / "feed.tsv"
     path.write_text("id\ttext\n" + '1\t"two\nlines"\n' * 700)
     configure({BLOCK_BYTES: "1000"})
-    pieces = split_records(scratch, [str(path)], "\t").groupBy("piece").count().collect()
+    pieces = records_of(scratch, path).groupBy("piece").count().collect()
     assert len(pieces) == 10 and max(piece["count"] for piece in pieces) < 75
 
 
 def test_a_gzip_file_is_cut_into_pieces_once_it_is_unpacked(scratch, tmp_path):
     path = tmp_path / "feed.tsv.gz"
     path.write_bytes(gzip.compress(b"id\ttext\n" + b'1\t"two\nlines"\n' * 70_000))
-    records = split_records(scratch, [str(path)], "\t")
+    records = records_of(scratch, path)
     assert rows_of(records.selectExpr("count(DISTINCT piece)", "count(*)")) == [(3, 70_001)]
 
 
