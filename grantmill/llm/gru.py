@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from grantmill.llm.arrays import offsets_of, ranges, sums
+from grantmill.llm.arrays import offsets_of
 
 END = 0
 WINDOW = 32
@@ -91,14 +91,14 @@ class Network:
 
     def log_likelihoods(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log-probability of each document; its tokens must close with ``END``."""
-        grid, cells = _document_lanes(tokens, offsets)
+        grid, places = _document_lanes(tokens, offsets)
         scores, state = np.zeros(grid.shape, self.vector.dtype), self.empty_state(len(grid))
         for steps, inputs, targets in _windows(grid, WINDOW * _MAX_LANES // len(grid)):
             after = self._read(inputs, state).after
             output, window_scores = _Output(self, after, targets), np.zeros(targets.size)
             window_scores[output.cells] = output.log_probabilities()
             scores[:, steps], state = window_scores.reshape(targets.shape).T, after[-1]
-        return sums(scores.ravel()[cells].astype(np.float64), offsets)
+        return np.array([scores[place].sum(dtype=np.float64) for place in places])
 
     def empty_state(self, lanes: int) -> np.ndarray:
         """The state before any token."""
@@ -222,18 +222,20 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _document_lanes(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pack whole documents into lanes of about equal length; also return each token's cell."""
+def _document_lanes(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    """Pack whole documents into lanes of about equal length; also return each one's place."""
     lengths = np.diff(offsets)
     count = min(_MAX_LANES, math.ceil(len(tokens) / lengths.max()))
-    shortest, places = [(0, lane) for lane in range(count)], np.empty((len(lengths), 2), np.int64)
+    shortest, places = [(0, lane) for lane in range(count)], [()] * len(lengths)
     for document in np.argsort(-lengths, kind="stable").tolist():
-        places[document] = used, lane = shortest[0]
-        heapq.heapreplace(shortest, (used + int(lengths[document]), lane))
+        start, lane = shortest[0]
+        end = start + int(lengths[document])
+        places[document] = lane, slice(start, end)
+        heapq.heapreplace(shortest, (end, lane))
     grid = np.full((count, max(shortest)[0]), _PADDING, np.int32)
-    cells = ranges(places[:, 1] * grid.shape[1] + places[:, 0], lengths)
-    grid.ravel()[cells] = tokens
-    return grid, cells
+    for place, document in zip(places, np.split(tokens, offsets[1:-1]), strict=True):
+        grid[place] = document
+    return grid, places
 
 
 def _windows(grid: np.ndarray, width: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
