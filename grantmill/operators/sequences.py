@@ -3,29 +3,40 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantmill.sources.scratch import materialize
+
+
+def in_pieces(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``piece``, which numbers consecutive ranges of ``order`` of about equally many rows.
+
+    The ranges come from a sample, so the rows are stored for every reader to see the same pieces.
+    """
+    ranged = rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn("piece", F.spark_partition_id()), "pieces")
+
 
 def successions(rows: DataFrame, key: str, day: str, tiebreak: str, value: str) -> DataFrame:
     """Pair each row's non-null ``value`` with the one before it in its key's history.
 
     A history is ordered by ``day``, then ``tiebreak``. Returns the key, ``earlier`` and ``later``.
-    No task sorts a whole history: neighbours within a day are found day by day, and a second window
-    joins up the days from one summary row each, which the calendar bounds.
+    No task sorts a whole history, even if it all falls on one day: neighbours are found piece by
+    piece, and a second window joins up the pieces from one summary row each.
     """
-    one_day = Window.partitionBy(key, day).orderBy(tiebreak)
-    steps = rows.select(
+    one_piece = Window.partitionBy(key, "piece").orderBy(day, tiebreak)
+    steps = in_pieces(rows.select(key, day, tiebreak, value), key, day, tiebreak).select(
         key,
-        day,
-        F.lag(value).over(one_day).alias("earlier"),
+        "piece",
+        F.lag(value).over(one_piece).alias("earlier"),
         F.col(value).alias("later"),
-        F.first(value).over(one_day).alias("opens_day"),
-        F.lead(value).over(one_day).isNull().alias("closes_day"),
+        F.first(value).over(one_piece).alias("opens_piece"),
+        F.lead(value).over(one_piece).isNull().alias("closes_piece"),
     )
-    across_days = steps.where("closes_day").select(
+    across_pieces = steps.where("closes_piece").select(
         key,
-        F.lag("later").over(Window.partitionBy(key).orderBy(day)).alias("earlier"),
-        F.col("opens_day").alias("later"),
+        F.lag("later").over(Window.partitionBy(key).orderBy("piece")).alias("earlier"),
+        F.col("opens_piece").alias("later"),
     )
-    return steps.select(key, "earlier", "later").union(across_days).where(F.isnotnull("earlier"))
+    return steps.select(key, "earlier", "later").union(across_pieces).where(F.isnotnull("earlier"))
 
 
 def longest_run(numbers: Column | str) -> Column:

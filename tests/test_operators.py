@@ -13,7 +13,7 @@ from grantmill.operators.joins import exclude_seen, skew_join
 from grantmill.operators.periods import fill_gaps
 from grantmill.operators.ranking import top_k_per_group, with_count_ranks
 from grantmill.operators.rows import keep_first, keep_last
-from grantmill.operators.sequences import longest_run, successions
+from grantmill.operators.sequences import in_pieces, longest_run, successions
 from grantmill.operators.totals import pivot_sum, top_with_others
 from tests.compare import rows_of
 
@@ -86,6 +86,15 @@ def test_successions_cross_day_boundaries(spark):
     assert rows_of(successions(rows, "key", "day", "tie", "value")) == sorted(expected)
 
 
+def test_one_crowded_day_of_one_key_is_split_and_loses_no_succession(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(4000).selectExpr("'hot' AS key", "1 AS day", "id AS tie", "id AS value")
+    sizes = Counter(row.piece for row in in_pieces(rows, "key", "day", "tie").collect())
+    assert max(sizes.values()) < 1000
+    expected = [("hot", *pair) for pair in pairwise(range(4000))]
+    assert rows_of(successions(rows, "key", "day", "tie", "value")) == expected
+
+
 def test_longest_run(spark):
     arrays = [([1],), ([9, 3, 8, 1, 7, 2, 10],), ([5, 7],), ([],)]
     runs = spark.createDataFrame(arrays, "years array<int>").select(longest_run("years"))
