@@ -15,9 +15,13 @@ _MAX_CELLS = 1 << 24
 
 
 class LexiconAutomaton:
-    """Matches each of the distinct ``terms`` within its own number of ``edits``."""
+    """Matches each of the distinct ``terms`` within its own number of ``edits``.
 
-    def __init__(self, terms: Sequence[str], edits: Sequence[int]):
+    With ``any_ending`` the terms are stems: whatever follows one in a word costs no edit.
+    """
+
+    def __init__(self, terms: Sequence[str], edits: Sequence[int], any_ending: bool = False):
+        self._any_ending = any_ending
         letters = sorted({ord(letter) for term in terms for letter in term})
         # Symbol 0 stands for every letter that no term holds.
         self._symbols = np.zeros(max(letters, default=0) + 2, np.int32)
@@ -74,10 +78,12 @@ class LexiconAutomaton:
         return reached
 
     def _moves(self, state: bytes, symbol: int) -> Iterable[tuple[int, int]]:
-        """Where a letter leads: it matches an edge, replaces one, or is an insertion."""
+        """Where a letter leads: it matches or replaces an edge, or is an insertion or ending."""
         for node, spent in np.frombuffer(state, np.int32).reshape(-1, 2).tolist():
             if (matching := self._children[node].get(symbol)) is not None:
                 yield matching, spent
+            if self._any_ending and node in self._term_at:
+                yield node, spent
             if spent < self._budget[node]:
                 yield from ((other, spent + 1) for other in (node, *self._children[node].values()))
 

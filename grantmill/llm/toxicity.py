@@ -2,10 +2,14 @@
 
 The lexicon holds the words that labelled documents show to be abusive. A Levenshtein automaton
 (``lexicon``) finds them in a text, also with a letter or two changed, unless the changed word is
-known from clean documents. The words around a hit then decide how much it counts: little inside
-quotation marks or after a verb of reporting, more where someone is addressed. A logistic model
-turns a document's hits into a probability; it is fitted on lexicons that have not seen the scored
-examples, so that words learnt by heart do not make it overconfident.
+known from clean documents. Where a language inflects, each form of a word is too rare to be judged,
+so the lexicon also holds stems. A sure term counts wherever it stands. Stems and doubtful terms
+turn up by chance in any long text, and count only by their density.
+
+The words around a hit decide how much it counts: little inside quotation marks or after a verb of
+reporting, more where someone is addressed. A logistic model turns a document's hits into a
+probability; it is fitted on lexicons that have not seen the scored examples, so that words learnt
+by heart do not make it overconfident.
 
 Scoring reads every text once and shuffles nothing.
 """
@@ -20,7 +24,7 @@ from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from grantmill.llm.arrays import gram_hashes, offsets_of
@@ -43,26 +47,36 @@ _FOLDS = 5
 _WORD = re.compile(rf"\w+(?:[{re.escape(MASKS)}]\w+)*")
 # Before any label is seen: about this many words are abusive, with this share of toxic uses.
 _EXPECTED_TERMS, _TERM_PRECISION = 100, 0.9
-# Bias, and weights of total hits, densest window and length. By these, one full hit is toxic.
-_DEFAULT_COEFFICIENTS = (-3.0, 6.0, 0.0, 0.0)
+# A form of an abusive stem is expected to multiply the odds that its document is toxic by this.
+_STEM_ODDS = 16
+_SHORTEST_STEM, _LONGEST_STEM = 3, 10
+# A term is sure if it keeps this weight whichever fold is left out.
+_SURE_WEIGHT = 0.5
+# Bias, and weights of sure hits, their densest window, length, and the density of other hits. By
+# these, one sure hit is toxic, and so are three others in a hundred words.
+_DEFAULT_COEFFICIENTS = (-3.0, 6.0, 0.0, 0.0, 3.0)
+_LENGTH = 3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A lexicon and the coefficients that turn its hits into a probability.
 
-    ``weights`` has a row per word. Its last column is learnt from all examples, and each of the
-    others without one fold. ``typo_factors`` scale a hit once for each edit.
+    ``weights`` has a row per word, and ``stem_weights`` one per stem. The last column is learnt
+    from all examples, and each of the others without one fold. ``typo_factors`` scale a hit once
+    for each edit.
     """
 
     words: list[str]
     edits: list[int]
     weights: np.ndarray
     typo_factors: np.ndarray
+    stems: list[str]
+    stem_weights: np.ndarray
     coefficients: Sequence[float] = _DEFAULT_COEFFICIENTS
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, a ``score`` from 0 to 1, and (n_hits, n_misspelled, n_quoted).
+        """Per row: doc_id, a score from 0 to 1, n_hits, n_misspelled, n_quoted and n_stem_hits.
 
         Only the text enters a score. A null or empty text has no hits, a repeated row is scored
         each time, and rows without an id are left out.
@@ -73,32 +87,35 @@ class ToxicityModel:
             features, counts = shared.value.features(batch["text"], np.full(len(batch), _FOLDS))
             return [batch["doc_id"], _logistic(features @ shared.value.coefficients), *counts]
 
-        schema = "doc_id long, score double, n_hits long, n_misspelled long, n_quoted long"
-        return map_slices(identified_texts(docs), score_texts, schema)
+        hits = "n_hits long, n_misspelled long, n_quoted long, n_stem_hits long"
+        return map_slices(identified_texts(docs), score_texts, f"doc_id long, score double, {hits}")
 
     def features(self, texts: pa.Array, folds: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The logistic model's inputs by each text's column of weights, and the counts of hits."""
         text = _Text(texts)
         places, terms, distances = self.automaton.match(text.code_points, text.starts, text.ends)
-        addressing, reporting = (places[np.isin(terms, cues)] for cues in self._cues)
-        rows = np.searchsorted(text.offsets, places, "right") - 1
+        cues = [places[np.isin(terms, kind)] for kind in self._cues]
+        rows = text.rows_of(places)
         strength = self.weights[terms, folds[rows]] * self.typo_factors[terms] ** distances
         hit = strength > 0
+        sure = self.weights[terms[hit]].min(axis=1) >= _SURE_WEIGHT
         places, rows, distances, strength = places[hit], rows[hit], distances[hit], strength[hit]
 
-        first = np.maximum(places - CONTEXT_WORDS, text.offsets[rows])
-        end = np.minimum(places + CONTEXT_WORDS + 1, text.offsets[rows + 1])
-        quoted = text.quoted(rows, places)
-        strength[quoted] *= QUOTED_FACTOR
-        strength[reporting.searchsorted(first) < reporting.searchsorted(places)] *= REPORTED_FACTOR
-        addressed = addressing.searchsorted(first) < addressing.searchsorted(end)
-        strength[addressed & ~quoted] *= ADDRESSED_FACTOR
-
+        strength *= text.context_factors(rows, places, *cues)
+        doubtful, strength = np.bincount(rows, strength * ~sure, len(texts)), strength * sure
+        first, end = text.windows(rows, places)
         running, densest = np.append(0, np.cumsum(strength)), np.zeros(len(texts))
         in_window = running[places.searchsorted(end)] - running[places.searchsorted(first)]
         np.maximum.at(densest, rows, in_window)
-        measures = np.bincount(rows, strength, len(texts)), densest, np.diff(text.offsets) / 100
-        kinds = rows, rows[distances > 0], rows[quoted]
+
+        forms, stems, _ = self._stem_automaton.match(text.code_points, text.starts, text.ends)
+        form_rows, length = text.rows_of(forms), np.diff(text.offsets) / 100
+        in_context = text.context_factors(form_rows, forms, *cues)
+        form_strength = self.stem_weights[stems, folds[form_rows]] * in_context
+        density = (doubtful + np.bincount(form_rows, form_strength, len(texts))) / (1 + length)
+
+        measures = np.bincount(rows, strength, len(texts)), densest, length, density**2
+        kinds = rows, rows[distances > 0], rows[text.quoted(rows, places)], form_rows
         return (
             np.column_stack([np.ones(len(texts)), *np.log1p(measures)]),
             [np.bincount(kind, minlength=len(texts)) for kind in kinds],
@@ -109,6 +126,10 @@ class ToxicityModel:
         """Built once in each process that scores."""
         return LexiconAutomaton(self.words, self.edits)
 
+    @cached_property
+    def _stem_automaton(self) -> LexiconAutomaton:
+        return LexiconAutomaton(self.stems, [0] * len(self.stems), any_ending=True)
+
     @cached_property
     def _cues(self) -> list[np.ndarray]:
         return [np.flatnonzero([w in cues for w in self.words]) for cues in (ADDRESSING, REPORTING)]
@@ -124,9 +145,9 @@ def fit_toxicity(
     """Learn a model from ``labels`` (doc_id, toxic), on top of single words known to be abusive.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id. The lexicon
-    gets at most ``max_terms`` learnt terms, and ten times as many harmless look-alikes. Null labels
-    are ignored, and an id with several labels is toxic if one says so. Without toxic examples only
-    ``known_terms`` count.
+    gets at most ``max_terms`` learnt terms, as many stems, and ten times as many harmless
+    look-alikes. Null labels are ignored, and an id with several labels is toxic if one says so.
+    Without toxic examples only ``known_terms`` count.
     """
     texts = identified_texts(docs)
     labelled = (
@@ -140,10 +161,13 @@ def fit_toxicity(
         sample = work.save(_without_copies(texts.join(F.broadcast(chosen), "doc_id")))
         examples = texts.join(F.broadcast(sample), "doc_id")
         toxic, total = sample.agg(F.count_if("toxic"), F.count("*")).first()
-        vocabulary = work.save(_weighted_words(examples, (toxic + 1) / (total + 2)))
-        terms = _likely_terms(vocabulary, max_terms)
+        vocabulary, toxic_share = work.save(_word_uses(examples)), (toxic + 1) / (total + 2)
+        prior = math.log(_EXPECTED_TERMS / (_EXPECTED_TERMS + vocabulary.count()))
+        stems, mild = _likely_stems(vocabulary, toxic_share, prior, max_terms)
+        learnt = _likely_terms(vocabulary, toxic_share, prior, max_terms)
+        terms = {term: weights for term, weights in learnt.items() if not term.startswith(mild)}
         terms |= {term.lower(): [1.0] * (_FOLDS + 1) for term in known_terms}
-        model = _lexicon_model(terms, _look_alikes(vocabulary, list(terms), 10 * max_terms))
+        model = _lexicon_model(terms, stems, _look_alikes(vocabulary, list(terms), 10 * max_terms))
         return replace(model, coefficients=_calibrated(model, examples)) if toxic else model
 
 
@@ -163,6 +187,27 @@ class _Text:
         self._marks = np.flatnonzero(kinds == ord('"'))
         self._mark_offsets = np.searchsorted(self._marks, text_starts)
 
+    def rows_of(self, places: np.ndarray) -> np.ndarray:
+        """The text that each of these words belongs to."""
+        return np.searchsorted(self.offsets, places, "right") - 1
+
+    def windows(self, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the context of each word starts and ends, within its own text."""
+        return (
+            np.maximum(places - CONTEXT_WORDS, self.offsets[rows]),
+            np.minimum(places + CONTEXT_WORDS + 1, self.offsets[rows + 1]),
+        )
+
+    def context_factors(
+        self, rows: np.ndarray, places: np.ndarray, addressing: np.ndarray, reporting: np.ndarray
+    ) -> np.ndarray:
+        """How much each word counts, given the places of the words that address and that report."""
+        (first, end), quoted = self.windows(rows, places), self.quoted(rows, places)
+        reported = reporting.searchsorted(first) < reporting.searchsorted(places)
+        addressed = addressing.searchsorted(first) < addressing.searchsorted(end)
+        factors = np.select([quoted, addressed], [QUOTED_FACTOR, ADDRESSED_FACTOR], 1.0)
+        return np.where(reported, factors * REPORTED_FACTOR, factors)
+
     def quoted(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Whether a quotation opens in the window before each word and closes in the one after."""
         closing = np.searchsorted(self._marks, self.starts[places])
@@ -216,44 +261,86 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_words(examples: DataFrame, toxic_share: float) -> DataFrame:
-    """Per word, without each fold and with all: the evidence of abuse, and the word's precision."""
+def _by_fold(expression: str) -> Column:
+    """The values of an expression in ``{fold}``: without each fold, and last with all of them."""
+    return F.array(*(F.expr(expression.format(fold=fold)) for fold in range(_FOLDS + 1)))
+
+
+def _word_uses(examples: DataFrame) -> DataFrame:
+    """Per ``word``, by fold: the ``toxic`` and the ``clean`` examples that hold it."""
 
     def distinct_words(batch):
         words = [list(set(_WORD.findall(text.lower()))) for text in _decoded(batch["text"])]
         return [batch["toxic"], batch["fold"], words]
 
-    def judgement(fold: int) -> Column:
-        toxic, clean = (F.expr(f"count_if({k} AND fold != {fold})") for k in ("toxic", "NOT toxic"))
-        per_toxic = math.log(_TERM_PRECISION / toxic_share)
-        per_clean = math.log((1 - _TERM_PRECISION) / (1 - toxic_share))
-        evidence = (toxic * per_toxic + clean * per_clean).alias("evidence")
-        precision = F.zeroifnull(F.try_divide(toxic, toxic + clean)).alias("precision")
-        return F.struct(evidence, precision)
-
-    listed = map_slices(examples, distinct_words, "toxic boolean, fold int, words array<string>")
+    listed = map_slices(examples, distinct_words, "label boolean, fold int, words array<string>")
     return (
-        listed.select("toxic", "fold", F.explode("words").alias("word"))
+        listed.select("label", "fold", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(
-            F.array(*map(judgement, range(_FOLDS + 1))).alias("folds"),
-            F.count_if(~F.col("toxic")).alias("clean"),
+            _by_fold("count_if(label AND fold != {fold})").alias("toxic"),
+            _by_fold("count_if(NOT label AND fold != {fold})").alias("clean"),
         )
     )
 
 
-def _likely_terms(vocabulary: DataFrame, max_terms: int) -> dict[str, np.ndarray]:
-    """Weights by fold: how much likelier a word is abusive than not, less for its clean uses."""
-    prior = math.log(_EXPECTED_TERMS / (_EXPECTED_TERMS + vocabulary.count()))
-    evidence = F.col("folds")[_FOLDS]["evidence"]
-    likely = vocabulary.where(evidence + prior > 0).orderBy(evidence.desc(), "word")
-    terms = {}
-    for row in likely.limit(max_terms).collect():
-        by_fold, precision = np.array(row.folds).T
-        terms[row.word] = np.maximum(0, 2 * _logistic(by_fold + prior) - 1) * precision**4
+def _with_evidence(uses: DataFrame, precision: float, toxic_share: float) -> DataFrame:
+    """Add, by fold, the log-likelihood ratio of uses being toxic at ``precision`` or by chance."""
+    per_toxic = math.log(precision / toxic_share)
+    per_clean = math.log((1 - precision) / (1 - toxic_share))
+    ratios = F.zip_with("toxic", "clean", lambda bad, good: bad * per_toxic + good * per_clean)
+    return uses.withColumn("evidence", ratios)
+
+
+def _likeliest(judged: DataFrame, prior: float, limit: int) -> list[tuple[Row, np.ndarray]]:
+    """The best words, each with how much likelier it is abusive than not, by fold."""
+    evidence = F.col("evidence")[_FOLDS]
+    order = evidence.desc(), F.length("word").desc(), "word"
+    return [
+        (row, np.maximum(0, 2 * _logistic(np.array(row.evidence) + prior) - 1))
+        for row in judged.where(evidence + prior > 0).orderBy(*order).take(limit)
+    ]
+
+
+def _likely_terms(
+    vocabulary: DataFrame, toxic_share: float, prior: float, limit: int
+) -> dict[str, np.ndarray]:
+    """Weights by fold: the belief that a word is abusive, less for its clean uses."""
+    judged, terms = _with_evidence(vocabulary, _TERM_PRECISION, toxic_share), {}
+    for row, belief in _likeliest(judged, prior, limit):
+        precision = np.divide(row.toxic, np.maximum(1, np.add(row.toxic, row.clean)))
+        terms[row.word] = belief * precision**4
     return terms
 
 
+def _likely_stems(
+    vocabulary: DataFrame, toxic_share: float, prior: float, limit: int
+) -> tuple[dict[str, np.ndarray], tuple[str, ...]]:
+    """Weights by fold of the stems whose forms mark toxic documents, and those often used mildly.
+
+    A stem must show without its commonest form and without any one fold, so that neither a single
+    insult nor a single document casts suspicion on a family. Of nested stems the likeliest stays.
+    """
+    sizes = F.sequence(F.lit(_SHORTEST_STEM), F.least(F.length("word"), F.lit(_LONGEST_STEM)))
+    families = (
+        vocabulary.where(F.length("word") >= _SHORTEST_STEM)
+        .withColumn("size", F.explode(sizes))
+        .groupBy(F.left("word", "size").alias("word"))
+        .agg(
+            _by_fold("sum(toxic[{fold}]) - max(toxic[{fold}])").alias("toxic"),
+            _by_fold("sum(clean[{fold}])").alias("clean"),
+        )
+    )
+    odds = _STEM_ODDS * toxic_share / (1 - toxic_share)
+    judged, stems, mild = _with_evidence(families, odds / (1 + odds), toxic_share), {}, []
+    for row, belief in _likeliest(judged.where(F.array_min("evidence") > 0), prior, limit):
+        if not any(row.word.startswith(stem) or stem.startswith(row.word) for stem in stems):
+            stems[row.word] = belief
+            if row.toxic[_FOLDS] < _TERM_PRECISION * (row.toxic[_FOLDS] + row.clean[_FOLDS]):
+                mild.append(row.word)
+    return stems, tuple(mild)
+
+
 def _look_alikes(vocabulary: DataFrame, terms: list[str], limit: int) -> dict[str, str]:
     """The commonest clean words that would pass for a misspelled term, each with that term."""
     automaton = LexiconAutomaton(terms, [_allowed_edits(term) for term in terms])
@@ -262,15 +349,17 @@ def _look_alikes(vocabulary: DataFrame, terms: list[str], limit: int) -> dict[st
     def match_words(batch):
         text = _Text(batch["word"])
         places, matched, distances = shared.value.match(text.code_points, text.starts, text.ends)
-        rows = np.searchsorted(text.offsets, places[distances > 0], "right") - 1
+        rows = text.rows_of(places[distances > 0])
         return [*batch.take(rows).columns, matched[distances > 0]]
 
-    clean = vocabulary.where("clean > 0").select("word", "clean")
+    clean = vocabulary.select("word", F.col("clean")[_FOLDS].alias("clean")).where("clean > 0")
     near = map_slices(clean, match_words, "word string, clean long, term int", column="word")
     return {row.word: terms[row.term] for row in near.orderBy(F.desc("clean"), "word").take(limit)}
 
 
-def _lexicon_model(terms: dict[str, Sequence[float]], look_alikes: dict[str, str]) -> ToxicityModel:
+def _lexicon_model(
+    terms: dict[str, Sequence[float]], stems: dict[str, np.ndarray], look_alikes: dict[str, str]
+) -> ToxicityModel:
     """The more harmless words surround a term, the less a misspelling of it is believed."""
     harmless = sorted({*look_alikes, *ADDRESSING, *REPORTING} - terms.keys())
     neighbours = Counter(look_alikes.values())
@@ -280,11 +369,13 @@ def _lexicon_model(terms: dict[str, Sequence[float]], look_alikes: dict[str, str
         edits=[_allowed_edits(word) if word in terms else 0 for word in words],
         weights=np.array([terms.get(word, np.zeros(_FOLDS + 1)) for word in words]),
         typo_factors=FACTOR_PER_EDIT / np.sqrt([1 + neighbours[word] for word in words]),
+        stems=list(stems),
+        stem_weights=np.reshape(list(stems.values()), (-1, _FOLDS + 1)),
     )
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> list[float]:
-    """Logistic regression by Newton's method, drawn slightly towards the default coefficients."""
+    """The coefficients that fit the examples. Length may dilute hits, but never accuses a text."""
     shared = examples.sparkSession.sparkContext.broadcast(model)
 
     def measure_examples(batch):
@@ -292,7 +383,15 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> list[float]:
         return [batch["toxic"], features.tolist()]
 
     measured = map_slices(examples, measure_examples, "toxic double, features array<double>")
-    toxic, features = map(np.array, zip((0.0, [0.0] * 4), *sorted(measured.collect()), strict=True))
+    blank = 0.0, np.zeros(len(_DEFAULT_COEFFICIENTS))
+    toxic, features = map(np.array, zip(blank, *sorted(measured.collect()), strict=True))
+    if _regression(features, toxic)[_LENGTH] > 0:
+        features[:, _LENGTH] = 0
+    return _regression(features, toxic)
+
+
+def _regression(features: np.ndarray, toxic: np.ndarray) -> list[float]:
+    """Logistic regression by Newton's method, drawn slightly towards the default coefficients."""
     default, pull = np.array(_DEFAULT_COEFFICIENTS), 0.2
     coefficients = np.zeros_like(default)
     for _ in range(50):

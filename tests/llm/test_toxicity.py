@@ -4,6 +4,7 @@ The insults and sentences here are made up for the tests.
 """
 
 import random
+from itertools import islice, product
 from zlib import crc32
 
 import numpy as np
@@ -45,10 +46,42 @@ def test_misspellings_count_while_quotations_and_look_alikes_do_not(spark):
     clean = ['He said "what a nitwit" and left.', "the word «blockhead» is old", "a nitwig"]
     scored = rows_of(model.score(documents(spark, enumerate(toxic + clean + ["you nitwit"]))))
     assert [row[1] >= 0.5 for row in scored] == [True] * 5 + [False] * 3 + [True]
-    assert [scored[n][2:] for n in (0, 1, 5, 7)] == [(1, 0, 0), (1, 1, 0), (1, 0, 1), (0, 0, 0)]
+    assert [scored[n][2:5] for n in (0, 1, 5, 7)] == [(1, 0, 0), (1, 1, 0), (1, 0, 1), (0, 0, 0)]
     assert scored[8][1] > scored[4][1]
 
 
+def test_a_stem_matches_with_any_ending_but_only_at_the_start_of_a_word():
+    words = ["dumm", "dummheit", "dum", "verdummt", "dumpf", "blöder"]
+    letters, offsets = np.array([*map(ord, "".join(words))]), offsets_of([*map(len, words)])
+    automaton = LexiconAutomaton(["dumm", "blöd"], [0, 0], any_ending=True)
+    found = automaton.match(letters, offsets[:-1], offsets[1:])
+    assert np.column_stack(found).tolist() == [[0, 0, 0], [1, 0, 0], [5, 1, 0]]
+
+
+def test_unseen_forms_of_an_abusive_stem_count_by_their_density(spark):
+    forms = (f"zorg{a}{b}" for a, b in product("abcdefghijklmnop", repeat=2))
+    texts, labels = [], []
+    for n in range(400):
+        abuse = {0: 3, 1: int(n % 50 == 1)}.get(n % 10, 0)
+        insult = ["nitwit"] * (n % 10 == 2)
+        texts.append((n, " ".join([*prose(n, 60), *islice(forms, abuse), *insult])))
+        labels.append((n, int(n % 10 in (0, 2))))
+    model = fit_toxicity(documents(spark, texts), spark.createDataFrame(labels, LABELS))
+    assert model.stems == ["zorg"]
+    abuse = "Zorgux zorgyz zorgwerk"
+    diluted = " ".join([abuse, *prose(0, 3000)])
+    trials = [abuse, f'the words "{abuse}" are rude', diluted, "one zorgux", "nitrate nitric"]
+    scored = rows_of(model.score(documents(spark, enumerate(trials))))
+    assert [(round(row[1]), row[5]) for row in scored] == [(1, 3), (0, 3), (0, 3), (0, 1), (0, 0)]
+
+
+def test_length_alone_never_makes_a_text_toxic(spark):
+    texts = [(n, " ".join(prose(n, 40 if n % 5 else 400, vocabulary=20))) for n in range(200)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(200)], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+    assert model.score(documents(spark, [(0, "fine day " * 50_000)])).first().score < 0.5
+
+
 def test_without_labels_known_terms_are_found_anywhere_in_odd_rows(spark):
     nothing = documents(spark, [])
     model = fit_toxicity(nothing, spark.createDataFrame([], LABELS), known_terms=["Nitwit"])
