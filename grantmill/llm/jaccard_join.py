@@ -11,11 +11,12 @@ documents that can match, four steps come first, none of which can lose a pair:
 4. Similar sets share one of their rarest shingles (the prefix filter). Each such shingle has a
    *home*, its smallest document, and a set is sent to the homes of its shingles.
 
-A home with too many sets is divided into parts, and each pair of parts is a task of its own.
-Shingles are compared by 64-bit hashes.
+A home with too many sets is *crowded*: it is divided into parts, and each pair of parts is a task
+of its own. Counting links takes all of those pairs. Finding the components does not, because sets
+that are known to be connected need not meet. Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import blake2b
@@ -43,6 +44,8 @@ from grantmill.operators.joins import skew_join
 _TILE = ("home", "low_part", "high_part")
 # A set weighs at least this many shingles, so that a part is bounded in sets as well.
 _LEAST_WEIGHT = 256
+# Sets per part in the first pass over a crowded home, which only has to connect most of them.
+_FIRST_PASS_SETS = 64
 
 
 @dataclass(frozen=True)
@@ -71,25 +74,14 @@ class JaccardJoin:
         ``component_id`` is the smallest id reachable by links, and ``n_links`` counts the other
         documents that are linked directly.
         """
+        return self._classes(docs, self._whole_forest)
 
-        def link_tile(tile):
-            links = ((left, right) for left, right, _ in self._verified(tile))
-            return linking.tile_forest(tile["id"].to_numpy(), tile["copies"].to_numpy(), links)
+    def components(self, docs: DataFrame) -> DataFrame:
+        """Exactly the rows of ``classes``, without ``n_links``.
 
-        with Workspace(docs.sparkSession) as work:
-            sizes, members, sets = self._distinct_sets(work, identified_texts(docs))
-            twins = work.save(linking.with_representatives(sets))
-            tiles = self._tiles(work, work.save(linking.only_representatives(sets, twins)))
-            forest = work.save(map_groups(tiles, _TILE, link_tile, linking.FOREST_SCHEMA))
-            linked = self._twins_apart(linking.link_classes(work, twins, forest), sets)
-            classes = sizes.join(skew_join(members, linked, "representative", "left"), "id", "left")
-            result = classes.selectExpr(
-                "id AS doc_id",
-                "size AS n_shingles",
-                "coalesce(component_id, representative, id) AS component_id",
-                "coalesce(n_links, copies - 1, 0) AS n_links",
-            )
-            return work.keep(result, "similarity-classes")
+        A group of near copies that are mostly linked costs its size here, and not its pairs.
+        """
+        return self._classes(docs, self._spanning_forest).drop("n_links")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between representatives, and the documents that these stand for.
@@ -107,7 +99,7 @@ class JaccardJoin:
 
         with Workspace(docs.sparkSession) as work:
             _, members, sets = self._distinct_sets(work, identified_texts(docs))
-            tiles = self._tiles(work, sets)
+            tiles = _tiles(_facing_all(self._visits(work, sets)), sets)
             schema = "left_id long, right_id long, similarity double"
             links = work.keep(map_groups(tiles, _TILE, list_tile, schema), "similar-pairs")
             copies = members.where("id != representative").drop("copies")
@@ -122,6 +114,50 @@ class JaccardJoin:
         ratio = self._ratio
         return F.expr(f"size * {ratio.denominator - ratio.numerator} DIV {ratio.denominator}")
 
+    def _classes(
+        self, docs: DataFrame, link: Callable[[Workspace, DataFrame], DataFrame]
+    ) -> DataFrame:
+        with Workspace(docs.sparkSession) as work:
+            sizes, members, sets = self._distinct_sets(work, identified_texts(docs))
+            twins = work.save(linking.with_representatives(sets))
+            forest = link(work, work.save(linking.only_representatives(sets, twins)))
+            linked = self._twins_apart(linking.link_classes(work, twins, forest), sets)
+            classes = sizes.join(skew_join(members, linked, "representative", "left"), "id", "left")
+            result = classes.selectExpr(
+                "id AS doc_id",
+                "size AS n_shingles",
+                "coalesce(component_id, representative, id) AS component_id",
+                "coalesce(n_links, copies - 1, 0) AS n_links",
+            )
+            return work.keep(result, "similarity-classes")
+
+    def _whole_forest(self, work: Workspace, sets: DataFrame) -> DataFrame:
+        """The forest in which every link is counted once."""
+        return work.save(self._forest(_facing_all(self._visits(work, sets)), sets))
+
+    def _spanning_forest(self, work: Workspace, sets: DataFrame) -> DataFrame:
+        """A forest with the same components; its counts only tell whether a set has any link.
+
+        In a crowded home, each set first meets a few others. The heaviest component that this gives
+        is the home's *core*. Then all pairs meet that do not lie within the core.
+        """
+        visits = self._visits(work, sets)
+        forest = work.save(self._forest(_facing_neighbours(visits), sets))
+        crowded = visits.where("parts > 1")
+        if crowded.isEmpty():
+            return forest
+        known = crowded.join(linking.components(work, forest), "id", "left")
+        known = work.save(known.withColumn("component_id", F.coalesce("component_id", "id")))
+        rest = _facing_unconnected(known, self.part_shingles)
+        return forest.union(work.save(self._forest(rest, sets)))
+
+    def _forest(self, visits: DataFrame, sets: DataFrame) -> DataFrame:
+        def link_tile(tile):
+            links = ((left, right) for left, right, _ in self._verified(tile))
+            return linking.tile_forest(tile["id"].to_numpy(), tile["copies"].to_numpy(), links)
+
+        return map_groups(_tiles(visits, sets), _TILE, link_tile, linking.FOREST_SCHEMA)
+
     def _distinct_sets(self, work: Workspace, texts: DataFrame) -> tuple[DataFrame, ...]:
         """Every set's size, the documents that may match, and the distinct sets among those."""
         probed = work.save(self._probed(texts))
@@ -142,29 +178,14 @@ class JaccardJoin:
             "if(alike OR n_links >= copies, component_id, id) AS component_id",
         )
 
-    def _tiles(self, work: Workspace, sets: DataFrame) -> DataFrame:
-        """Each set in every tile that its part of each of its homes takes part in."""
+    def _visits(self, work: Workspace, sets: DataFrame) -> DataFrame:
+        """Each set at each ``home``, with the ``visitors`` of that and the ``parts`` they need."""
+        weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
         homes = work.save(self._homes(sets))
-        visits = homes.select("id", "size", "homes", F.explode("homes").alias("home"))
-        weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-        parts = visits.groupBy("home").agg(F.ceil(weight / self.part_shingles).alias("parts"))
-        return (
-            skew_join(visits.drop("size"), parts, "home")
-            .join(sets, "id")
-            .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-            .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .selectExpr(
-                "home",
-                "least(part, facing) AS low_part",
-                "greatest(part, facing) AS high_part",
-                "part",
-                "id",
-                "copies",
-                "size",
-                "shingles",
-                "filter(homes, other -> other < home) AS earlier_homes",
-            )
-        )
+        visits = homes.select("id", weight, "homes", F.explode("homes").alias("home"))
+        parts = F.ceil(F.sum("weight") / self.part_shingles).alias("parts")
+        totals = visits.groupBy("home").agg(parts, F.count("*").alias("visitors"))
+        return skew_join(visits, totals, "home")
 
     def _probed(self, texts: DataFrame) -> DataFrame:
         """Each set's size, and its shingles in a share of the hash range well above the spare."""
@@ -251,6 +272,62 @@ class JaccardJoin:
             yield left[linked], right[linked], shared[linked] / union[linked]
 
 
+def _facing_all(visits: DataFrame) -> DataFrame:
+    """Deal each home's sets into parts, every one of which is ``facing`` all."""
+    return visits.selectExpr(
+        "*", "pmod(xxhash64(id), parts) AS part", "sequence(0L, parts - 1) AS facing"
+    )
+
+
+def _facing_neighbours(visits: DataFrame) -> DataFrame:
+    """Deal a crowded home into small parts that face their neighbours in a binary tree."""
+    parts = f"if(parts = 1, 1, greatest(parts, visitors DIV {_FIRST_PASS_SETS}))"
+    neighbours = "array_distinct(array(part, part DIV 2, 2 * part, 2 * part + 1))"
+    return (
+        visits.withColumn("parts", F.expr(parts))
+        .withColumn("part", F.expr("pmod(xxhash64(id, home), parts)"))
+        .withColumn("facing", F.expr(f"filter({neighbours}, other -> other < parts)"))
+    )
+
+
+def _facing_unconnected(visits: DataFrame, part_weight: int) -> DataFrame:
+    """Give each home's core parts of its own, which face only the *loose* parts before them."""
+    cores = (
+        visits.groupBy("home", "component_id")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("home")
+        .agg(F.expr("max(struct(weight, component_id)) AS core"), F.sum("weight").alias("total"))
+        .selectExpr(
+            "home",
+            "core.component_id AS core_id",
+            f"ceil(core.weight / {part_weight}) AS core_parts",
+            f"ceil((total - core.weight) / {part_weight}) AS loose_parts",
+        )
+    )
+    return skew_join(visits, cores.where("loose_parts > 0"), "home").selectExpr(
+        "*",
+        """if(component_id = core_id, loose_parts + pmod(xxhash64(id), core_parts),
+              pmod(xxhash64(id), loose_parts)) AS part""",
+        "sequence(0L, loose_parts - 1 + if(component_id = core_id, 0, core_parts)) AS facing",
+    )
+
+
+def _tiles(visits: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each visiting set in the tiles of its ``part`` with those that it is ``facing``."""
+    met = visits.join(sets, "id").withColumn("faced", F.explode("facing"))
+    return met.selectExpr(
+        "home",
+        "least(part, faced) AS low_part",
+        "greatest(part, faced) AS high_part",
+        "part",
+        "id",
+        "copies",
+        "size",
+        "shingles",
+        "filter(homes, other -> other < home) AS earlier_homes",
+    )
+
+
 class _Sets:
     """A column of sets, numbered densely so that intersections are table look-ups."""
 

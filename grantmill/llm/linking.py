@@ -59,7 +59,7 @@ def link_classes(
 ) -> DataFrame:
     """The members with ``n_links`` and ``component_id``; a member's copies count as linked."""
     degrees = forest.groupBy("id").agg(F.sum("n_links").alias("outside"))
-    linked = degrees.join(_components(scratch, forest, edges_per_task), "id")
+    linked = degrees.join(components(scratch, forest, edges_per_task), "id")
     joined = skew_join(
         members, linked.withColumnRenamed("id", "representative"), "representative", "left"
     )
@@ -70,8 +70,13 @@ def link_classes(
     )
 
 
-def _components(scratch: Scratch, forest: DataFrame, edges_per_task: int) -> DataFrame:
-    """Unite a bounded share of the edges in each task, and then what different tasks have found."""
+def components(
+    scratch: Scratch, forest: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
+    """(id, component_id) of the forest's items.
+
+    A bounded share of the edges is united in each task, and then what different tasks have found.
+    """
 
     def unite_edges(batches):
         if edges := list(batches):

@@ -45,6 +45,36 @@ def test_classes_equal_brute_force_however_homes_are_tiled(spark, width, thresho
     assert rows_of(result) == expected_classes(texts, width, threshold)
 
 
+@pytest.mark.parametrize(
+    ("width", "threshold", "part_shingles"), [(5, "0.8", 1 << 18), (5, "0.8", 300), (2, "0.6", 900)]
+)
+def test_components_equal_brute_force_however_crowded(spark, width, threshold, part_shingles):
+    texts = near_copies()
+    join = JaccardJoin(width, float(threshold), part_shingles=part_shingles)
+    result = join.components(documents(spark, texts.items()))
+    assert rows_of(result) == [row[:3] for row in expected_classes(texts, width, threshold)]
+
+
+def test_the_component_of_many_different_near_copies_costs_their_number(spark):
+    verified = spark.sparkContext.accumulator(0)
+
+    class CountingJoin(JaccardJoin):
+        def _verified(self, tile):
+            for block in super()._verified(tile):
+                verified.add(len(block[0]))
+                yield block
+
+    def links_verified(count):
+        # Each ending is shared, but no two pages have the same two, so there are no twins.
+        text = f"concat('{' '.join(prose(1, 40))} a', id % 100, ' b', id DIV 100) AS text"
+        pages, before = spark.range(count).selectExpr("id AS doc_id", text), verified.value
+        groups = CountingJoin(shingle_words=1).components(pages).groupBy("component_id").count()
+        assert rows_of(groups) == [(0, count)]
+        return verified.value - before
+
+    assert 12_000 < links_verified(12_000) < 6 * links_verified(3_000)
+
+
 def test_pairs_and_copies_hold_every_link_once(spark):
     texts = near_copies()
     links, copies = JaccardJoin(part_shingles=5000).pairs(documents(spark, texts.items()))
@@ -79,6 +109,7 @@ def test_the_pages_of_a_template_cost_their_number_and_not_their_pairs(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert JaccardJoin().classes(documents(spark, [])).collect() == []
+    assert JaccardJoin().components(documents(spark, [])).collect() == []
 
 
 def test_the_tree_gives_exactly_the_pairs_that_the_bound_allows():
