@@ -28,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group linked by 80% of their five-word shingles: its smallest id."""
-    classes = JaccardJoin(shingle_words=5, threshold=0.8).classes(docs)
-    others = classes.where("doc_id != component_id")
+    groups = JaccardJoin(shingle_words=5, threshold=0.8).components(docs)
+    others = groups.where("doc_id != component_id")
     return _without(docs.repartition("doc_id"), others).dropDuplicates(["doc_id"])
 
 
