@@ -7,6 +7,7 @@ holds its token count. A document's count is the sum over its terminals. Nothing
 """
 
 import math
+from collections import deque
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -20,11 +21,11 @@ from grantmill.llm.arrays import offsets_of, owners, ranges, run_starts, sums
 from grantmill.llm.runtime import identified_texts, map_slices
 from grantmill.llm.words import binary_column, text_bytes
 
-# Longer pre-tokens are cut at a character boundary, which bounds the depth of the trie.
-MAX_PRETOKEN_BYTES = 1024
+# Deeper levels would hold too few nodes to pay for a vector step. Results do not depend on this.
+_TRIE_DEPTH = 256
 # How SentencePiece writes a space, and how far below its worst piece it scores an unknown one.
 _SPACE_SIGN, _FALLBACK_PENALTY = "▁", 10.0
-_TRIE_TEXT_BYTES = 1 << 23
+_TRIE_TEXT_BYTES, _STRIPE_BYTES = 1 << 23, 1 << 16
 
 
 class Forward(NamedTuple):
@@ -42,7 +43,9 @@ class UnigramModel:
         fallback = min(scores.values(), default=0.0) - _FALLBACK_PENALTY
         edges, at_state = {}, {}
         single_bytes = {bytes([byte]): fallback for byte in range(256)}
-        for piece, score in {**single_bytes, **scores}.items():
+        self._pieces = {**single_bytes, **scores}
+        self._longest = max(map(len, self._pieces))
+        for piece, score in self._pieces.items():
             state = 0
             for byte in piece:
                 state = edges.setdefault(state << 8 | byte, len(edges) + 1)
@@ -53,12 +56,57 @@ class UnigramModel:
     def forward(self, pretokens: pa.Array) -> Forward:
         """The forward pass at the end of each non-empty pre-token; ties go to the fewest tokens.
 
+        A very long one is taken apart wherever no piece reaches across. Every segmentation has a
+        boundary there, so the results of the parts add up to that of the whole.
+        """
+        data, offsets = text_bytes(pretokens)
+        starts = self._part_starts(data, offsets)
+        deep = np.diff(starts) > _TRIE_DEPTH
+        parts = self._through_trie(data, starts, np.flatnonzero(~deep))
+        for part in np.flatnonzero(deep):
+            path = data[starts[part] : starts[part + 1]].tobytes()
+            parts.best[part], parts.total[part], parts.tokens[part] = self._along(path)
+        return Forward(*(sums(values, starts.searchsorted(offsets)) for values in parts))
+
+    def _part_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The offsets, and the places in very long pre-tokens that lie inside no piece."""
+        in_long = np.repeat(np.diff(offsets) > _TRIE_DEPTH, np.diff(offsets))
+        begins = np.append(in_long, True)
+        for first in range(0, len(data), _STRIPE_BYTES):
+            places = first + np.flatnonzero(in_long[first : first + _STRIPE_BYTES])
+            states, size = np.zeros(len(places), np.int64), 0
+            while len(places):
+                states = self._edges.get_indexer(states << 8 | data[places + size]) + 1
+                size += 1
+                begins[places[np.isfinite(self._scores[states]), None] + np.arange(1, size)] = False
+                alive = (states > 0) & (places + size < len(data))
+                places, states = places[alive], states[alive]
+        begins[offsets] = True
+        return np.flatnonzero(begins)
+
+    def _along(self, path: bytes) -> tuple[float, float, int]:
+        """The forward pass down a single path, such as a long run of one sign."""
+        recent = deque([(0.0, 0.0, 0)], self._longest)
+        for end in range(1, len(path) + 1):
+            ways = [
+                (best + score, total + score, tokens + 1)
+                for size, (best, total, tokens) in enumerate(recent, start=1)
+                if (score := self._pieces.get(path[end - size : end])) is not None
+            ]
+            best, _, tokens = max(ways, key=lambda way: (way[0], -way[2]))
+            top = max(total for _, total, _ in ways)
+            total = top + math.log(sum(math.exp(total - top) for _, total, _ in ways))
+            recent.appendleft((best, total, tokens))
+        return recent[0]
+
+    def _through_trie(self, data: np.ndarray, offsets: np.ndarray, going: np.ndarray) -> Forward:
+        """The forward pass of the sequences numbered in ``going``, and zeros for the others.
+
         Each node keeps the pieces that are still being matched at its byte, with the forward pass
         at the place where they began. A child extends its parent's, and begins one more.
         """
-        data, offsets = text_bytes(pretokens)
-        terminals = Forward(*np.zeros((2, len(pretokens))), np.zeros(len(pretokens), np.int64))
-        going, places = np.arange(len(pretokens)), offsets[:-1]
+        count, places = len(offsets) - 1, offsets[going]
+        terminals = Forward(*np.zeros((2, count)), np.zeros(count, np.int64))
         nodes, match_offsets = np.zeros(len(going), np.int64), np.array([0, 1])
         states = np.zeros(1, np.int64)
         began = Forward(np.zeros(1), np.zeros(1), np.zeros(1, np.int64))
@@ -141,12 +189,5 @@ def _pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     begins = np.append(line_feed, True)
     begins[1:-1] |= space[1:] & ~space[:-1] | line_feed[:-1]
     begins[offsets] = True
-
     starts = np.flatnonzero(begins)
-    long = np.flatnonzero(np.diff(starts) > MAX_PRETOKEN_BYTES)
-    counts = (starts[long + 1] - starts[long] - 1) // MAX_PRETOKEN_BYTES
-    cuts = np.repeat(starts[long], counts) + MAX_PRETOKEN_BYTES * ranges(1, counts)
-    for _ in range(3):
-        cuts -= data[cuts] & 0xC0 == 0x80
-    starts = np.insert(starts, starts.searchsorted(cuts), cuts)
     return binary_column(data, starts), starts.searchsorted(offsets)

@@ -5,11 +5,12 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from grantmill.llm import queries
-from grantmill.llm.token_counts import count_tokens
+from grantmill.llm import queries, token_counts
+from grantmill.llm.token_counts import UnigramModel, count_tokens
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents
 
@@ -42,10 +43,26 @@ def test_counts_and_scores_equal_brute_force(spark):
     assert_same_rows(rows_of(result), [plain_count(*row) for row in rows])
 
 
-def test_very_long_texts_are_counted_whole_and_cut_between_characters(spark):
+def test_very_long_texts_are_counted_whole(spark):
     docs = documents(spark, [(1, "é" * 50_000), (2, "a " * 500_000)])
     counts = rows_of(count_tokens(docs, PIECES), "n_pretokens", "n_tokens")
-    assert counts == [(98, 50_001), (500_001, 500_001)]
+    assert counts == [(1, 50_001), (500_001, 500_001)]
+
+
+def test_a_piece_is_found_anywhere_in_a_very_long_word():
+    words = pa.array([b"?bab" * 5_000, b"??" + b"?bab" * 5_000, b"bab" * 5_000])
+    assert UnigramModel(PIECES).forward(words).tokens.tolist() == [10_000, 10_002, 5_000]
+
+
+@pytest.mark.parametrize("depth", [1, 3, 8])
+def test_the_depth_of_the_trie_changes_no_result(monkeypatch, depth):
+    chooser, model = random.Random(depth), UnigramModel(PIECES)
+    words = pa.array(["".join(chooser.choices("aaabbbé ?", k=n)) for n in range(1, 120)])
+    whole = model.forward(words)
+    monkeypatch.setattr(token_counts, "_TRIE_DEPTH", depth)
+    monkeypatch.setattr(token_counts, "_STRIPE_BYTES", 50)
+    for in_parts, due in zip(model.forward(words), whole, strict=True):
+        assert in_parts == pytest.approx(due, rel=1e-12)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
