@@ -11,6 +11,7 @@ shuffled.
 
 import json
 import uuid
+import zlib
 from collections.abc import Sequence
 from itertools import islice
 from typing import NamedTuple
@@ -76,7 +77,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
             try:
                 while some := list(islice(records, _RECORDS_PER_BATCH)):
                     yield [[file["path"]] * len(some), some]
-            except (ValueError, OSError, EOFError) as error:
+            except (ValueError, OSError, EOFError, zlib.error) as error:
                 raise ValueError(f"{file['path']} is damaged: {error}") from error
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")

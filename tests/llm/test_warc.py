@@ -103,6 +103,12 @@ def test_files_round_trip_byte_for_byte(spark, tmp_path):
         read_warc(spark, str(tmp_path / "broken")).collect()
 
 
+def test_a_file_that_cannot_be_unpacked_is_named(spark, tmp_path):
+    (tmp_path / "garbled").write_bytes(gzip.compress(response("a", b""))[:10] + b"\xff" * 50)
+    with pytest.raises(Exception, match="garbled is damaged"):
+        read_warc(spark, str(tmp_path / "garbled")).collect()
+
+
 @pytest.mark.parametrize("junk", ["<", "<a ", '<p "', "<!--", "<script>", "<title>", ' "x"', "9"])
 def test_hostile_markup_takes_linear_time(junk):
     assert read_page(f"start<br>&#{junk * 50_000}<a {junk * 50_000}").text.startswith("start")
