@@ -1,5 +1,6 @@
 """Pick one whole row per key."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,20 @@ def keep_last(rows: DataFrame, key: str, order: str = "line_no") -> DataFrame:
     return _keep(rows, key, order, "max_by")
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without a shuffle or state.
+
+    Deduplicating a stream has no partial step, so it would send all copies of a row to one task.
+    """
+
+    def distinct(batches):
+        for batch in batches:
+            equal_rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from equal_rows.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _keep(rows: DataFrame, key: str, order: str, pick: str) -> DataFrame:
     # An aggregate shrinks a hot key before the shuffle. With one aggregate per column, Spark reads
     # only the columns that a query goes on to use, and drops a left join to rows it does not use.

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from grantmill.cleaning import rules
+from grantmill.operators.rows import thin_copies
 from grantmill.operators.totals import union_all
 from grantmill.schemas import BOOLEAN, CLEAN_TABLES, GRANT_RECORD, LONG, RESULT_TABLES, columns
 from grantmill.sources.versioned import VersionedTable
@@ -98,7 +99,8 @@ class LatestPatents(_KeyedTable):
         versions = rules.typed_grants(patent_updates).where(F.isnotnull("patent_id"))
         record = F.struct(*versions.drop("patent_id").columns)
         return self._upsert(
-            versions.dropDuplicates(["line_no"])
+            thin_copies(versions)
+            .dropDuplicates(["line_no"])
             .groupBy("patent_id")
             .agg(F.max_by(record, "line_no").alias("newest"), F.count("*").alias("versions"))
             .select("patent_id", "newest.*", "versions")
@@ -114,7 +116,8 @@ class InventorRegistry(_KeyedTable):
     def start(self, inventor_feed: DataFrame, location_feed: DataFrame) -> StreamingQuery:
         """Follow a stream of inventor records; ``location_feed`` is at rest."""
         # A repeat of a known link adds no patent, but may still be the inventor's first record.
-        links = rules.inventor_links(inventor_feed).select("inventor_id", "patent_id")
+        named = thin_copies(inventor_feed.select("patent_id", "inventor_id", "inventor_sequence"))
+        links = rules.inventor_links(named).select("inventor_id", "patent_id")
         record = F.struct(
             "line_no", "disambig_inventor_name_first", "disambig_inventor_name_last", "location_id"
         )

@@ -12,7 +12,7 @@ from grantmill.operators.crowds import distinct_partners
 from grantmill.operators.joins import exclude_seen, skew_join
 from grantmill.operators.periods import fill_gaps
 from grantmill.operators.ranking import top_k_per_group, with_count_ranks
-from grantmill.operators.rows import keep_first, keep_last
+from grantmill.operators.rows import keep_first, keep_last, thin_copies
 from grantmill.operators.sequences import in_pieces, longest_run, successions
 from grantmill.operators.totals import pivot_sum, top_with_others
 from tests.compare import rows_of
@@ -33,6 +33,13 @@ def test_skew_join_gives_what_a_plain_join_does(spark, how):
     assert rows_of(skew_join(rows, details, "id", how)) == rows_of(rows.join(details, "id", how))
 
 
+def test_thinning_keeps_every_different_row_and_few_copies_of_a_hot_one(spark):
+    rows = spark.range(0, 30_000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS id", "'x' AS word")
+    thinned = Counter(rows_of(thin_copies(rows)))
+    assert thinned.keys() == set(rows_of(rows))
+    assert thinned[None, "x"] <= 4
+
+
 def test_exclude_seen(spark):
     assert rows_of(exclude_seen(spark.range(3, 7), spark.range(5), "id")) == [(5,), (6,)]
 
