@@ -66,7 +66,7 @@ def _results(spark: SparkSession, folder: str) -> Warehouse:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from raw tab-separated feeds to clean tables, results, exports and reports."""
-    warehouse = Warehouse(spark, args.out)
+    warehouse = Warehouse(spark, args.out, args.clean_compression)
     job = Refresh(warehouse, args.raw, _dialect(args))
     progress = job.resume() if args.resume else job.run(args.stage or list(STAGE_OUTPUTS))
     if "reporting" in progress.finished:
@@ -78,7 +78,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn raw tab-separated feeds into clean CSV data sets, as far as the delivery goes."""
-    warehouse = Warehouse(spark, args.out)
+    warehouse = Warehouse(spark, args.out, args.clean_compression)
     return audit.cleaning_audit(warehouse, stages.clean(warehouse, args.raw, _dialect(args)))
 
 
@@ -166,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--raw", required=job is clean, help="folder of the delivered .tsv files")
         job.add_argument("--null-token", action="append", default=[], help="text that means null")
         job.add_argument("--date-format", action="append", help="in place of yyyy-MM-dd")
+        job.add_argument("--clean-compression", choices=["gzip", "none"], default="gzip")
     refresh.add_argument("--database", help="also enter the tables in this catalog database")
     extent = refresh.add_mutually_exclusive_group()
     extent.add_argument("--resume", action="store_true", help="skip the stages already finished")

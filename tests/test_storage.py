@@ -1,14 +1,17 @@
 """The warehouse, versioned tables and working folders."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from grantmill.errors import MissingInputError
-from grantmill.schemas import INT, RESULT_TABLES, TEXT, columns
+from grantmill.schemas import CLEAN_TABLES, INT, RESULT_TABLES, TEXT, columns
 from grantmill.sources.scratch import SHARED_FOLDER_SETTING, Scratch, shared_folder
 from grantmill.sources.versioned import VersionedTable
+from grantmill.sources.warehouse import Warehouse
 from tests.compare import rows_of
 
 
@@ -17,6 +20,17 @@ def listed(spark):
     return spark.createDataFrame([("NA", 1), ("US", 9), ("CN", 9)], RESULT_TABLES["top_countries"])
 
 
+def test_clean_data_sets_are_gzipped_unless_plain_ones_are_asked_for(spark, warehouse):
+    links = spark.createDataFrame([("007", "a,b", 0)], CLEAN_TABLES["patent_inventors"]).coalesce(1)
+    content = b'patent_id,inventor_id,inventor_sequence\n007,"a,b",0\n'
+    folder = Path(warehouse.path("clean", "patent_inventors"))
+    warehouse.save_clean_csv("patent_inventors", links)
+    assert [gzip.decompress(file.read_bytes()) for file in folder.glob("part*")] == [content]
+    plain = Warehouse(spark, warehouse.root, clean_compression=None)
+    plain.save_clean_csv("patent_inventors", links)
+    assert [file.read_bytes() for file in folder.glob("part*")] == [content]
+
+
 def test_a_result_is_exported_as_one_file_in_display_order(warehouse, listed):
     warehouse.save("top_countries", listed.repartition(3))
     assert warehouse.export("top_countries") == 3
@@ -112,3 +126,14 @@ class TestVersionedTable:
         assert in_use == {"snapshots/version=3", "changes/version=4"}
         expired = {"/".join(Path(folder).parts[-2:]) for folder in table.superseded()}
         assert expired == {"snapshots/version=0", *(f"changes/version={n}" for n in (1, 2, 3))}
+
+
+def test_tables_are_packed_with_zstd_unless_the_session_names_a_codec(warehouse, listed, configure):
+    def stored_codec():
+        warehouse.save("top_countries", listed.coalesce(1))
+        (file,) = Path(warehouse.location("top_countries")).glob("part*")
+        return pq.read_metadata(file).row_group(0).column(0).compression
+
+    assert stored_codec() == "ZSTD"
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    assert stored_codec() == "SNAPPY"
