@@ -22,6 +22,7 @@ from grantmill.sources.files import data_files
 from grantmill.sources.splitting import split_records
 from tests.compare import rows_of
 from tests.feeds import ALPHA, read_sequentially
+from tests.traffic import traffic
 
 PAIR = columns(id=TEXT, text=TEXT)
 BLOCK_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -158,3 +159,13 @@ def test_a_header_that_never_ends_is_an_error(scratch, tmp_path, content):
     (tmp_path / "feed.tsv").write_bytes(content.encode())
     with pytest.raises(MalformedFileError, match="header of .*feed.tsv"):
         read_numbered(scratch, str(tmp_path), PAIR)
+
+
+def test_the_readers_working_copies_are_much_smaller_than_the_file(spark, scratch, tmp_path):
+    content = 'id\ttext\n0\t"two\nlines"\n' + "".join(f"{n}\tsome text\n" for n in range(1, 50_000))
+    path = tmp_path / "feed.tsv.gz"
+    path.write_bytes(gzip.compress(content.encode()))
+    with traffic(spark) as moved:
+        records = read_numbered(scratch, str(path), PAIR)
+    assert records.where("id = string(line_no - 1)").count() == 50_000
+    assert 0 < moved.written < len(content) / 4
