@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from grantmill.functions.technology import AREAS
-from grantmill.operators.cooccurrence import cooccurrence, pairs_within
+from grantmill.operators.cooccurrence import cooccurrence, pairs_within, with_later_items
 from grantmill.operators.joins import skew_join
 from grantmill.operators.periods import BASELINE_YEARS, RECENT_FROM, fill_gaps, velocity
 from grantmill.operators.ranking import top_k
@@ -174,24 +174,37 @@ def subclass_cooccurrence(tables: Tables) -> DataFrame:
     )
 
 
-def novelty(tables: Tables) -> DataFrame:
+def novelty(tables: Tables, crowd: int = 100_000) -> DataFrame:
     """Per dated patent, the pairs of its classification groups that no earlier grant had combined.
 
     Patents of one day share the credit. ``reused_pairs`` are the new pairs that a later grant has
-    too, and ``novelty`` is the new pairs' share of all the patent's pairs.
+    too, and ``novelty`` is the new pairs' share of all the patent's pairs. A pair is judged in the
+    task of one of its groups, unless both are assigned more than ``crowd`` times; that number does
+    not change the result.
     """
     dated = tables.grants.select("patent_id", "grant_date").dropna()
-    codes = tables.cpc_classifications.select("patent_id", "cpc_group").dropna().distinct()
-    members = skew_join(codes, dated, "patent_id").withColumn("patent", F.struct(*dated.columns))
-    pairs = pairs_within(members, "patent", "cpc_group").select("patent.*", "item_a", "item_b")
-    debuts = pairs.groupBy("item_a", "item_b").agg(
-        F.min("grant_date").alias("grant_date"),
-        (F.max("grant_date") > F.min("grant_date")).alias("reused"),
+    codes = tables.cpc_classifications.select("patent_id", "cpc_group").dropna()
+    counts = codes.groupBy("cpc_group").count()
+    crowded = counts.where(F.col("count") > crowd).agg(F.collect_list("cpc_group")).scalar()
+    codes = codes.withColumn("crowded", F.array_contains(crowded, F.col("cpc_group")))
+    patents = (
+        codes.groupBy("patent_id")
+        .agg(
+            F.expr("sort_array(collect_set(cpc_group) FILTER (WHERE NOT crowded)) AS ordinary"),
+            F.expr("collect_set(cpc_group) FILTER (WHERE crowded) AS crowded"),
+        )
+        .join(dated, "patent_id")
+        .selectExpr(*dated.columns, "concat(ordinary, crowded) AS items", "size(ordinary) AS heads")
     )
-    new = skew_join(pairs, debuts, ["item_a", "item_b", "grant_date"])
-    groups = F.count("cpc_group")
+    crowds = skew_join(codes.where("crowded").distinct(), dated, "patent_id")
+    parts = [
+        patents.select(*dated.columns, F.size("items").alias("group_count")),
+        _debuts_by_group(patents),
+        _debuts_by_pair(crowds),
+    ]
+    groups = F.sum("group_count")
     return (
-        union_all([members, new])
+        union_all(parts)
         .groupBy("patent_id", F.year("grant_date").alias("year"))
         .agg(
             groups.alias("group_count"),
@@ -200,3 +213,34 @@ def novelty(tables: Tables) -> DataFrame:
             F.try_divide(2 * F.count("reused"), groups * (groups - 1)).alias("novelty"),
         )
     )
+
+
+def _debuts_by_group(patents: DataFrame) -> DataFrame:
+    """A row per patent and new pair. Pairs are formed where their first group's patents meet."""
+    tasks = int(patents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Codes begin alike, so sorting by a hash first spares most comparisons of text.
+    same_pair = "OVER (PARTITION BY pair_hash, item_a, item_b)"
+    return (
+        with_later_items(patents)
+        .repartition(tasks, "item_a")
+        .withColumn("item_b", F.explode("later_items"))
+        .withColumn("pair_hash", F.hash("item_a", "item_b"))
+        .selectExpr(
+            "patent_id",
+            "grant_date",
+            f"grant_date = min(grant_date) {same_pair} AS is_new",
+            f"grant_date < max(grant_date) {same_pair} AS reused",
+        )
+        .where("is_new")
+    )
+
+
+def _debuts_by_pair(members: DataFrame) -> DataFrame:
+    """A row per patent and new pair, however many of the patents have one and the same pair."""
+    members = members.withColumn("patent", F.struct("patent_id", "grant_date"))
+    pairs = pairs_within(members, "patent", "cpc_group").select("patent.*", "item_a", "item_b")
+    debuts = pairs.groupBy("item_a", "item_b").agg(
+        F.min("grant_date").alias("grant_date"),
+        (F.max("grant_date") > F.min("grant_date")).alias("reused"),
+    )
+    return skew_join(pairs, debuts, ["item_a", "item_b", "grant_date"])

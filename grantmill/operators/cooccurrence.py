@@ -37,6 +37,30 @@ def pairs_within(
     )
 
 
+def with_later_items(lists: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """A row for each of the first ``heads`` of a row's ``items``: ``item_a`` and ``later_items``.
+
+    This is far less to shuffle than a row per pair. A long list is spread over tasks.
+    """
+    others = [name for name in lists.columns if name not in ("items", "heads")]
+    lists, is_long = lists.where("heads > 0"), F.col("heads") > block_size
+    blocks = (
+        lists.where(is_long)
+        .withColumn("start", F.explode(F.expr(f"sequence(0, heads - 1, {block_size:d})")))
+        .withColumn("items", F.expr("slice(items, start + 1, size(items))"))
+        .withColumn("heads", F.expr(f"least(heads - start, {block_size:d})"))
+        .repartition(*others, "start")
+        .drop("start")
+    )
+    return (
+        lists.where(~is_long)
+        .unionByName(blocks)
+        .selectExpr("*", "posexplode(slice(items, 1, heads)) AS (index, item_a)")
+        .selectExpr(*others, "item_a", "slice(items, index + 2, size(items)) AS later_items")
+        .where("size(later_items) > 0")
+    )
+
+
 def _items_after(index: str) -> Column:
     return F.slice("low_items", F.col(index) + 2, F.size("low_items"))
 
