@@ -169,3 +169,31 @@ def test_the_readers_working_copies_are_much_smaller_than_the_file(spark, scratc
         records = read_numbered(scratch, str(path), PAIR)
     assert records.where("id = string(line_no - 1)").count() == 50_000
     assert 0 < moved.written < len(content) / 4
+
+
+@pytest.mark.parametrize("quote", ["", '"'])
+def test_a_few_line_breaks_do_not_shuffle_the_whole_file(spark, scratch, tmp_path, quote):
+    rng = random.Random(5)
+    texts = [rng.randbytes(50).hex() for _ in range(25_000)]
+    body = "".join(f"{n}\t{quote}{text}{quote}\n" for n, text in enumerate(texts, start=2))
+    path = tmp_path / "feed.tsv.gz"
+    path.write_bytes(gzip.compress(f'id\ttext\n1\t"two\nlines"\n{body}'.encode()))
+    with traffic(spark) as moved:
+        records = read_numbered(scratch, str(path), PAIR)
+    expected = [(n, str(n), text) for n, text in enumerate(["two\nlines", *texts], start=1)]
+    assert rows_of(records) == expected
+    assert 0 < moved.shuffled < len(body) / 100
+
+
+def test_broken_quoting_reads_the_same_in_chunks_cut_by_size(
+    scratch, tmp_path, configure, monkeypatch
+):
+    signs = random.Random(7).choices('"\n\t\ra', [5, 6, 2, 1, 3], k=6000)
+    body, path = "".join(signs) + '\n"\t"' + "no quote\n" * 40, tmp_path / "feed.tsv.gz"
+    path.write_bytes(gzip.compress(f"id\ttext\n{body}".encode()))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    monkeypatch.setattr("grantmill.sources.splitting._CHUNK_BYTES", 200)
+    assert records_of(scratch, path).select("piece").distinct().count() > 100
+    records = read_delivery(scratch, str(path), PAIR).records
+    read = records.selectExpr("line_no", "start_line", "raw_text IS NULL", "id", "text")
+    assert rows_of(read) == read_sequentially(body)

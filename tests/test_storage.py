@@ -137,3 +137,11 @@ def test_tables_are_packed_with_zstd_unless_the_session_names_a_codec(warehouse,
     assert stored_codec() == "ZSTD"
     configure({"spark.sql.parquet.compression.codec": "snappy"})
     assert stored_codec() == "SNAPPY"
+
+
+@pytest.mark.parametrize("name", ["patent_inventors", "patent_companies"])
+def test_the_links_of_one_inventor_or_owner_lie_together_in_a_clean_file(spark, warehouse, name):
+    links = [("3", "b", 0), ("2", "a", 1), (None, "b", None), ("1", "a", 0)]
+    warehouse.save_clean_csv(name, spark.createDataFrame(links, CLEAN_TABLES[name]).coalesce(1))
+    (file,) = Path(warehouse.path("clean", name)).glob("part*")
+    assert gzip.decompress(file.read_bytes()).split()[1:] == [b"1,a,0", b"2,a,1", b",b,", b"3,b,0"]
