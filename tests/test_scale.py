@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantmill.analytics import queries as analytics
+from grantmill.analytics.patents import patent_leads_preview
 from grantmill.catalog import QUERIES
 from grantmill.definitions import definition
-from tests.compare import assert_matches_sql
+from grantmill.schemas import CLEAN_TABLES
+from tests.compare import assert_matches_sql, rows_of
 from tests.feeds import grant, inventor, locations, owner, write_feed, write_feeds
+from tests.traffic import traffic
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == analytics.__name__]
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -107,3 +110,36 @@ def test_the_leads_times_owners_of_one_patent_are_spread_over_the_tasks(spark, t
     per_task = analytics.patent_leads(spark, feed_dir).groupBy(F.spark_partition_id()).count()
     sizes = [row["count"] for row in per_task.collect()]
     assert sum(sizes) == 2000 * 2000 + 1 and max(sizes) < sum(sizes) / 4
+
+
+@pytest.fixture
+def stored_tables(spark, warehouse):
+    """50,000 stored patents, each with an inventor and an owner whose id and name are its own."""
+    texts = ["patent_id", "inventor_id", "company_id", "name"]
+    rows = spark.range(100_000, 150_000).selectExpr(
+        *(f"string(id) AS {name}" for name in texts),
+        "'US' AS country",
+        "0 AS inventor_sequence",
+        "0 AS assignee_sequence",
+    )
+    for name in CLEAN_TABLES:
+        warehouse.save(name, rows)
+    return warehouse.tables()
+
+
+def test_the_preview_shuffles_only_the_leads_it_shows(spark, configure, scratch, stored_tables):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    stored_tables.share(scratch)
+    with traffic(spark) as moved:
+        preview = patent_leads_preview(stored_tables, n=20)
+        shown = rows_of(preview, "patent_id", "inventor_name", "company_name")
+    assert shown == [(str(number),) * 3 for number in range(100_000, 100_020)]
+    assert moved.shuffled < 50_000
+
+
+def test_shared_relations_are_stored_compactly(spark, scratch, stored_tables):
+    expected = rows_of(stored_tables.inventor_countries)
+    with traffic(spark) as moved:
+        stored_tables.share(scratch, inventor_countries=["*"])
+    assert rows_of(stored_tables.inventor_countries) == expected
+    assert 0 < moved.written < len(expected)
