@@ -197,3 +197,34 @@ def test_broken_quoting_reads_the_same_in_chunks_cut_by_size(
     records = read_delivery(scratch, str(path), PAIR).records
     read = records.selectExpr("line_no", "start_line", "raw_text IS NULL", "id", "text")
     assert rows_of(read) == read_sequentially(body)
+
+
+@pytest.mark.parametrize("block", ["29", "200"])
+def test_records_are_counted_as_they_would_be_line_by_line(scratch, tmp_path, configure, block):
+    body = "".join(random.Random(block).choices('"\n\t\ra', [5, 6, 2, 1, 3], k=700)) + "\n"
+    path, expected = tmp_path / "feed.tsv", read_sequentially(body)
+    path.write_bytes(f"id\ttext\n{body}".encode())
+    configure({BLOCK_BYTES: block})
+    delivery = read_delivery(scratch, str(path), PAIR, once=True)
+    assert delivery.size == len(expected)
+    assert delivery.malformed == sum(not is_sound for _, _, is_sound, *_ in expected)
+    read = delivery.records.selectExpr("line_no", "start_line", "raw_text IS NULL", "id", "text")
+    assert rows_of(read) == expected
+
+
+def test_a_broken_line_among_whole_ones_is_named(scratch, tmp_path):
+    path = tmp_path / "feed.tsv.gz"
+    path.write_bytes(gzip.compress(b'id\ttext\n1\t"a"\n2\t"b"c\n3\td\n'))
+    with pytest.raises(MalformedFileError, match="has 1 record.*line 3 of feed.tsv.gz"):
+        read_numbered(scratch, str(path), PAIR, once=True)
+
+
+def test_records_keep_their_numbers_when_the_cluster_changes_size(scratch, tmp_path, configure):
+    path = tmp_path / "feed.tsv"
+    path.write_text("id\ttext\n" + "".join(f"{n}\tx\n" for n in range(1, 1000)))
+    configure({BLOCK_BYTES: "4000", "spark.sql.files.openCostInBytes": "1"})
+    records = read_numbered(scratch, str(path), PAIR, once=True)
+    configure({"spark.sql.leafNodeDefaultParallelism": "7"})
+    records.createOrReplaceTempView("delivered")
+    read = scratch.spark.table("delivered")
+    assert rows_of(read, "line_no", "id") == [(n, str(n)) for n in range(1, 1000)]

@@ -1,4 +1,4 @@
-"""Measure the bytes that Spark jobs put on disk."""
+"""Measure the rows that Spark jobs read and the bytes that they put on disk."""
 
 import uuid
 from collections.abc import Iterator
@@ -12,9 +12,9 @@ GROUP = "spark.jobGroup.id"
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Once the block has ended, the bytes that its jobs have ``shuffled`` and ``written``."""
+    """Once the block has ended, its jobs' ``rows_read`` and bytes ``shuffled`` and ``written``."""
     context, group = spark.sparkContext, uuid.uuid4().hex
-    moved, tracker = SimpleNamespace(shuffled=0, written=0), context.statusTracker()
+    moved, tracker = SimpleNamespace(rows_read=0, shuffled=0, written=0), context.statusTracker()
     context.setLocalProperty(GROUP, group)
     try:
         yield moved
@@ -26,5 +26,6 @@ def traffic(spark: SparkSession) -> Iterator[SimpleNamespace]:
         # Spark forgets the stages that it skipped before any others.
         if tracker.getStageInfo(stage):
             figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            moved.rows_read += figures.inputRecords()
             moved.shuffled += figures.shuffleWriteBytes()
             moved.written += figures.outputBytes()
