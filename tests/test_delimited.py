@@ -228,3 +228,11 @@ def test_records_keep_their_numbers_when_the_cluster_changes_size(scratch, tmp_p
     records.createOrReplaceTempView("delivered")
     read = scratch.spark.table("delivered")
     assert rows_of(read, "line_no", "id") == [(n, str(n)) for n in range(1, 1000)]
+
+
+def test_a_filter_on_fields_does_not_split_the_records_again(scratch, tmp_path):
+    path = tmp_path / "feed.tsv.gz"
+    path.write_bytes(gzip.compress(b"id\ttext\n1\ta\n2\t\n\tb\n"))
+    filled = read_numbered(scratch, str(path), PAIR, once=True).dropna()
+    assert rows_of(filled) == [(1, "1", "a")]
+    assert filled._jdf.queryExecution().optimizedPlan().toString().count(" split(") == 1
