publish_results: clean the feeds once for all thirteen results

Symptom: Each result cleaned the feeds again for itself; eight of them picked every inventor's first record.
Evidence: On 0.07 GB, 42 scans of the feeds and 158 stages read 38,104,884 rows in all and shuffled 657 MB.
Fix: store_all_results stores the needed columns of the clean tables, the inventor counts and the patents' countries once in its scratch folder, and runs the same analyses on them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1391 -> 844 s, shuffle 6.74 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.90 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 277 -> 797 MB; at 6 GB of input CPU 6138 -> 2572 s, shuffle 41.32 -> 15.78 GB, spill 0.00 -> 0.00 GB, read 21.85 -> 11.54 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 1 GB of input CPU 1422 -> 766 s, shuffle 6.54 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 1.89 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 277 -> 596 MB.

@@ -1,6 +1,7 @@
 """The stored results that reports and dashboards are made of."""
 
 from collections.abc import Callable, Iterable
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from grantmill.operators.ranking import top_list
 from grantmill.operators.totals import union_all
 from grantmill.schemas import RESULT_ORDER, SUMMARY
 from grantmill.session import side_by_side
+from grantmill.sources.scratch import Scratch
 from grantmill.sources.warehouse import Warehouse
 from grantmill.tables import REPORTING_YEARS, Tables
 
@@ -43,6 +45,24 @@ def store_results(warehouse: Warehouse, tables: Tables, names: Iterable[str]) ->
     side_by_side(warehouse.spark, lambda name: warehouse.save(name, ANALYSES[name](tables)), names)
 
 
+def store_all_results(warehouse: Warehouse, tables: Tables) -> None:
+    """Store the twelve results and the totals, computing what they have in common only once."""
+    # The shared relations end with the scratch folder, so the caller's tables must not hold them.
+    shared = copy(tables)
+    with Scratch(warehouse.spark) as scratch:
+        shared.share(
+            scratch,
+            grants=["patent_id", "title", "year"],
+            inventors=["inventor_id", "name", "country"],
+            companies=["company_id", "name", "country"],
+            patent_inventors=["*"],
+            patent_companies=["*"],
+            primary_cpc=["patent_id", "technology_area"],
+        )
+        shared.share(scratch, inventor_counts=["*"], linked_countries=["*"])
+        store_results(warehouse, shared, ANALYSES)
+
+
 def leading(results: Results, name: str, n: int) -> DataFrame:
     """A result's first ``n`` rows with their ``position``, whatever order it was stored in."""
     return top_list(results(name), RESULT_ORDER[name], n)
